@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,3 +30,9 @@ def dns_name(value: Column | str) -> Column:
 def site_name(value: Column | str) -> Column:
     """The DNS name in an HTTP host header or a TLS server name, without a port."""
     return F.regexp_replace(ascii_lower(value), r"\.?(:[0-9]+)?\z", "")
+
+
+def in_zones(name: Column | str, zones: Iterable[str]) -> Column:
+    """True if a name in normal form is one of the DNS zones or lies below one."""
+    choices = "|".join(re.escape(zone.lower().removesuffix(".")) for zone in zones)
+    return as_column(name).rlike(rf"(\A|\.)({choices})\z") if choices else F.lit(False)

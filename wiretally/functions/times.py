@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,7 @@ MICROS = 1_000_000
 HOUR = 3600
 DAY = 24 * HOUR
 
-# The reporting period of jobs that are given none, in epoch milliseconds:
-# 2025-03-01 06:00 to 2025-03-14 18:00 UTC.
-DEFAULT_FROM_MS = 1740808800250
-DEFAULT_TO_MS = 1741975200750
-
+_EPOCH = date(1970, 1, 1)
 _SECONDS = r"\A[0-9]{1,10}(\.[0-9]{1,6})?\z"
 
 
@@ -83,6 +80,15 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(slot(time, DAY).cast("int"))
 
 
+def midnight(day: str) -> int:
+    """The epoch second at which a UTC day, written like 2025-03-01, begins."""
+    return (date.fromisoformat(day) - _EPOCH).days * DAY
+
+
+def first_and_last_seen(time: Column | str = "ts") -> tuple[Column, Column]:
+    return F.min(time).alias("first_seen"), F.max(time).alias("last_seen")
+
+
 @dataclass(frozen=True)
 class TimeRange:
     """Whole epoch seconds from `start`, included, to `end`, excluded."""
@@ -99,6 +105,11 @@ class TimeRange:
     def seconds(self) -> int:
         return self.end - self.start
 
+    @property
+    def days(self) -> tuple[int, int]:
+        """The first and the last UTC day that the range touches, counted from 1970."""
+        return self.start // DAY, (self.end - 1) // DAY
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The log rows with a valid `ts` in the range, with that column made a timestamp.
 

@@ -1,4 +1,4 @@
-"""Typed readings of text cells. Text that does not fit a type becomes null and never fails a job."""
+"""Typed readings of text cells. Text that does not fit becomes null and never fails a job."""
 
 from __future__ import annotations
 
@@ -42,10 +42,18 @@ def count_or_zero(value: Column | str) -> Column:
 
 
 def lenient_sum(value: Column | str) -> Column:
-    """Sum of a text column: counts add up, other text adds 0, and only all-null input gives null."""
+    """Sum of a text column: counts add up, other text adds 0, only all-null input gives null."""
     return F.sum(F.when(as_column(value).isNotNull(), count_or_zero(value)))
 
 
+def byte_totals() -> tuple[Column, Column]:
+    """The `sent_bytes` and `received_bytes` of a group of connections; 0 where nothing is known."""
+    return (
+        F.sum(count_or_zero("orig_bytes")).alias("sent_bytes"),
+        F.sum(count_or_zero("resp_bytes")).alias("received_bytes"),
+    )
+
+
 def as_port(value: Column | str) -> Column:
     number = as_count(value)
     return F.when(number <= HIGHEST_PORT, number.try_cast("int"))

@@ -2,19 +2,21 @@
 
 Files are read twice. The first pass only hashes and checks them, so that a torn or foreign file is
 known before any of its rows is written. The second pass reads the accepted files straight into
-their tables, without a shuffle of the rows.
+their tables. Only the list of files is shuffled, not their rows.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.functions.times import as_time, utc_day
 from wiretally.ingest.options import ImportOptions
 from wiretally.session import checkpoint, checkpoint_observing, run_together
 from wiretally.sources.imported import (
@@ -22,6 +24,7 @@ from wiretally.sources.imported import (
     FILE_REPORTS,
     LEDGER,
     LOG_TABLE_SUFFIX,
+    ROW_DAY,
     ImportedLogs,
     stored_name,
 )
@@ -31,8 +34,9 @@ from wiretally.storage import Store
 IMPORTED = "imported"
 UNCHANGED = "unchanged"
 
-# The share of one task, in stored bytes. Opening a file is charged like reading a few bytes more.
-TASK_BYTES = 64 << 20
+# The least and the most stored bytes for one task. Opening a file is charged as some bytes more.
+MIN_TASK_BYTES = 4 << 20
+MAX_TASK_BYTES = 64 << 20
 _OPEN_COST_BYTES = 16 << 10
 
 
@@ -42,58 +46,78 @@ class Load:
 
     files: DataFrame
     files_attempted: int
+    files_failed: int
     files_processed: int
     files_skipped: int
     rows_imported: int
 
 
+@dataclass(frozen=True)
+class _TypeTotals:
+    """The files of one log type, counted by outcome, and the sizes of the accepted ones."""
+
+    log_type: str
+    files: int
+    attempted: int
+    accepted: int
+    processed: int
+    rows: int
+    earlier_rows: int
+    cost: int
+    largest: int
+
+
 def load_files(
     store: Store, files: DataFrame, base: str | None, options: ImportOptions, run_no: int
 ) -> Load:
     """Write the new and changed ones among `files` to `store`. The caller commits.
 
-    `files` are log files as `sources.paths.only_log_files` describes them, one row per path.
+    `files` are log files as `sources.paths.only_log_files` describes them, one row per path. They
+    lie below the folder `base`, or carry their `content` if there is none.
     """
     logs = ImportedLogs(store)
     inspected = _inspect(_with_ledger_entry(files, logs), base, options)
     columns = _table_columns(inspected, logs.columns, options.add_new_columns)
-    judged, totals = _judge(inspected, columns, options, run_no)
+    judged = _judge(inspected, columns).withColumn("run_no", F.lit(run_no))
+    by_type = _totals_by_type(judged)
+    load = Load(
+        files=_file_reports(judged),
+        files_attempted=sum(totals.attempted for totals in by_type),
+        files_failed=sum(totals.attempted - totals.accepted for totals in by_type),
+        files_processed=sum(totals.processed for totals in by_type),
+        files_skipped=sum(totals.files - totals.processed for totals in by_type),
+        rows_imported=sum(totals.rows for totals in by_type),
+    )
 
     accepted = judged.where(F.col("status") == IMPORTED)
-    attempts = _as_reports(judged).where(F.col("status") != UNCHANGED)
-    by_type = _sizes_by_type(accepted)
     writes = [
-        partial(_append_rows, store, accepted, sizes, columns[sizes.log_type], base, options)
-        for sizes in by_type
+        partial(_append_rows, store, accepted, totals, columns[totals.log_type], base, options)
+        for totals in by_type
+        if totals.accepted
     ]
-    if by_type:
-        entries = _ledger_entries(accepted, store.version + 1, options)
-        writes.append(partial(store.upsert, LEDGER, entries, "month", _replace_entries))
-    if totals["attempted"]:
-        writes.append(partial(store.append, FILE_REPORTS, attempts, "month"))
+    if writes:
+        writes.append(partial(_upsert_ledger, logs, accepted, options.replace_changed_files))
+    if load.files_attempted:
+        attempts = load.files.where(F.col("status") != UNCHANGED).hint("rebalance")
+        writes.append(partial(store.append, FILE_REPORTS, attempts))
     run_together(store.spark, writes)
 
-    replaced = {s.log_type for s in by_type if s.earlier_rows and options.replace_changed_files}
-    rows_replaced = sum(sizes.earlier_rows for sizes in by_type if sizes.log_type in replaced)
+    replaced = [t for t in by_type if t.earlier_rows and options.replace_changed_files]
     store.notes.update(
         columns=columns,
-        types_with_replaced_rows=sorted(replaced.union(logs.types_with_replaced_rows)),
-        rows_stored=store.notes.get("rows_stored", 0) + totals["rows"] - rows_replaced,
-    )
-    return Load(
-        files=_as_reports(judged),
-        files_attempted=totals["attempted"],
-        files_processed=totals["processed"],
-        files_skipped=totals["files"] - totals["processed"],
-        rows_imported=totals["rows"],
+        types_with_replaced_rows=sorted(
+            {totals.log_type for totals in replaced}.union(logs.types_with_replaced_rows)
+        ),
+        rows_stored=logs.rows_stored + load.rows_imported - sum(t.earlier_rows for t in replaced),
     )
+    return load
 
 
 def _with_ledger_entry(files: DataFrame, logs: ImportedLogs) -> DataFrame:
-    entry = F.struct(
-        "file_hash", "size_bytes", "modified_at", "loads", "rows_stored", "replaced_before"
+    entries = logs.ledger().selectExpr(
+        "filepath AS path",
+        "struct(file_hash, size_bytes, modified_at, loads, rows_stored, replaced_before) AS entry",
     )
-    entries = logs.ledger().select(F.col("filepath").alias("path"), entry.alias("entry"))
     return files.join(entries, "path", "left")
 
 
@@ -108,7 +132,7 @@ def _inspect(files: DataFrame, base: str | None, options: ImportOptions) -> Data
     pending = (
         listed.where(~F.col("unchanged"))
         .withColumn("expected_hash", F.when(same_size, F.col("entry.file_hash")))
-        .repartition(_task_count(seen["cost"]), "path")
+        .repartition(_task_count(files.sparkSession, seen["cost"] or 0), "path")
     )
     inspected = inspect_files(pending, listed.columns, base, options.quoted_cells).withColumn(
         "unchanged", F.coalesce(F.col("file_hash") == F.col("entry.file_hash"), F.lit(False))
@@ -116,6 +140,15 @@ def _inspect(files: DataFrame, base: str | None, options: ImportOptions) -> Data
     return checkpoint(inspected.unionByName(listed.where("unchanged"), allowMissingColumns=True))
 
 
+def _read_cost() -> Column:
+    return F.zeroifnull("size_bytes") + _OPEN_COST_BYTES
+
+
+def _task_count(spark: SparkSession, cost: int) -> int:
+    even_share = cost / spark.sparkContext.defaultParallelism
+    return max(1, math.ceil(cost / min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, even_share))))
+
+
 def _table_columns(
     inspected: DataFrame, existing: dict[str, list[str]], add_new_columns: bool
 ) -> dict[str, list[str]]:
@@ -142,10 +175,8 @@ def _table_columns(
     return columns
 
 
-def _judge(
-    inspected: DataFrame, columns: dict[str, list[str]], options: ImportOptions, run_no: int
-) -> tuple[DataFrame, dict[str, int]]:
-    """Give every file its `status` and `rows_imported`, and total them."""
+def _judge(inspected: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
+    """Give every file its `status` and `rows_imported`."""
     tables = F.from_json(F.lit(json.dumps(columns)), "map<string, array<string>>")
     unknown = F.array_except("columns", F.try_element_at(tables, F.col("log_type")))
     status = (
@@ -154,12 +185,77 @@ def _judge(
         .when((F.col("data_rows") > 0) & (F.size(unknown) > 0), "unknown_columns")
         .otherwise(IMPORTED)
     )
-    judged = inspected.withColumns(
-        {
-            "status": status,
-            "rows_imported": F.when(status == IMPORTED, F.col("data_rows")).otherwise(0),
-            "run_no": F.lit(run_no),
-            "month": F.trunc("folder_date", "month"),
-        }
+    rows_imported = F.when(F.col("status") == IMPORTED, F.col("data_rows")).otherwise(0)
+    return inspected.withColumn("status", status).withColumn("rows_imported", rows_imported)
+
+
+def _totals_by_type(judged: DataFrame) -> list[_TypeTotals]:
+    """One entry per log type, the most costly first."""
+    accepted = F.col("status") == IMPORTED
+
+    def if_accepted(amount: Column) -> Column:
+        return F.zeroifnull(F.when(accepted, amount))
+
+    rows = judged.groupBy("log_type").agg(
+        F.count("*").alias("files"),
+        F.count_if(~F.col("unchanged")).alias("attempted"),
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(F.col("rows_imported") > 0).alias("processed"),
+        F.sum("rows_imported").alias("rows"),
+        F.sum(if_accepted(F.col("entry.rows_stored"))).alias("earlier_rows"),
+        F.sum(if_accepted(_read_cost())).alias("cost"),
+        F.max(if_accepted(_read_cost())).alias("largest"),
+    )
+    by_type = (_TypeTotals(**row.asDict()) for row in rows.collect())
+    return sorted(by_type, key=lambda totals: totals.cost, reverse=True)
+
+
+def _append_rows(
+    store: Store,
+    accepted: DataFrame,
+    totals: _TypeTotals,
+    columns: list[str],
+    base: str | None,
+    options: ImportOptions,
+) -> None:
+    """Each task takes files that are neighbours in time, and so writes to few of the days."""
+    tasks = _task_count(store.spark, totals.cost)
+    files = accepted.where(F.col("log_type") == totals.log_type)
+    rows = read_rows(
+        files.repartitionByRange(tasks, "folder_date", "path"),
+        {column: stored_name(column) for column in columns},
+        base,
+        options.quoted_cells,
+        spread_over=tasks if totals.largest > 2 * totals.cost / tasks else None,
     )
-    return judged, {}
+    day = utc_day(as_time("ts")) if "ts" in columns else F.lit(None).cast("date")
+    stamped = rows.drop("_row_no").withColumns({COMMIT: F.lit(store.version + 1), ROW_DAY: day})
+    store.append(totals.log_type + LOG_TABLE_SUFFIX, stamped, partition_by=ROW_DAY)
+
+
+def _upsert_ledger(logs: ImportedLogs, accepted: DataFrame, replace_rows: bool) -> None:
+    earlier_rows = F.zeroifnull("entry.rows_stored")
+    replaces = F.lit(replace_rows) & (earlier_rows > 0)
+    entries = accepted.select(
+        F.col("path").alias("filepath"),
+        "log_type",
+        "file_hash",
+        "rows_imported",
+        "run_no",
+        F.current_timestamp().alias("processed_at"),
+        "size_bytes",
+        "modified_at",
+        (F.zeroifnull("entry.loads") + 1).alias("loads"),
+        (F.col("rows_imported") + F.when(replaces, 0).otherwise(earlier_rows)).alias("rows_stored"),
+        F.when(replaces, logs.store.version + 1)
+        .otherwise(F.col("entry.replaced_before"))
+        .alias("replaced_before"),
+    )
+    others = logs.ledger().join(entries.select("filepath"), "filepath", "left_anti")
+    logs.store.replace(LEDGER, others.unionByName(entries).hint("rebalance"))
+
+
+def _file_reports(judged: DataFrame) -> DataFrame:
+    file_hash = F.when(F.col("status") == IMPORTED, F.col("file_hash")).alias("file_hash")
+    where = ["path", "folder", "folder_date", "log_type"]
+    return judged.select(*where, "status", file_hash, "rows_imported", "error", "run_no")

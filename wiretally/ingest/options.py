@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field, fields
-from pathlib import Path
 from typing import Any
 
 
@@ -62,5 +61,5 @@ class ImportConfig:
             raise ValueError(f"bad import configuration: {error}") from error
 
     @classmethod
-    def from_file(cls, path: str, **overrides: Any) -> ImportConfig:
-        return cls.from_settings({**json.loads(Path(path).read_text("utf-8")), **overrides})
+    def from_json(cls, text: str, **overrides: Any) -> ImportConfig:
+        return cls.from_settings({**json.loads(text), **overrides})

@@ -1,8 +1,8 @@
 """The numbered runs of a store: only one is active at a time, and each leaves a report.
 
-    <store>/runs/00000004.started   who runs it; creating this file is what claims the number
-    <store>/runs/00000004.alive     rewritten now and then while it lasts
-    <store>/runs/00000004.json      its report
+    <store>/runs/00000004/owner.json    who runs it; creating it is what claims the number
+    <store>/runs/00000004/alive         rewritten now and then while the run lasts
+    <store>/runs/00000004/report.json   its outcome and totals
 
 A run that was killed leaves no report. It stops counting as active once its process is known to be
 gone or its sign of life is too old, so nobody has to clear a lock by hand.
@@ -27,7 +27,8 @@ from wiretally.storage.folder import Folder
 
 LEASE_SECONDS = 120
 
-_STARTED, _ALIVE, _REPORT = "{:08d}.started", "{:08d}.alive", "{:08d}.json"
+_RUN = "runs/{:08d}"
+_OWNER, _ALIVE, _REPORT = "owner.json", "alive", "report.json"
 _REPORT_SCHEMA = (
     "run_no int, status string, started_at timestamp, finished_at timestamp, "
     "files_processed bigint, files_skipped bigint, rows_imported bigint, rows_stored bigint, "
@@ -55,15 +56,16 @@ class RunTotals:
 @contextmanager
 def exclusive_run(spark: SparkSession, store_dir: str) -> Iterator[RunTotals]:
     """Claim the store's next run, and publish its totals and outcome however it ends."""
-    runs = Folder(spark, f"{store_dir}/runs")
-    last = runs.last_number(_STARTED)
+    root = Folder(spark, store_dir)
+    last = root.last_number(_RUN)
+    run = _RUN.format(last + 1)
     owner = json.dumps({"host": socket.gethostname(), "pid": os.getpid()})
-    if (last and _is_active(runs, last)) or not runs.publish(_STARTED.format(last + 1), owner):
+    if (last and _is_active(root, _RUN.format(last))) or not root.claim(run, _OWNER, owner):
         raise RunInProgress(f"another run is active in {store_dir}")
 
     totals, started_at, error = RunTotals(last + 1), _now(), None
     try:
-        with _signs_of_life(runs, totals.run_no):
+        with _signs_of_life(root, run):
             yield totals
     except BaseException as failure:
         error = f"{type(failure).__name__}: {failure}"
@@ -75,24 +77,24 @@ def exclusive_run(spark: SparkSession, store_dir: str) -> Iterator[RunTotals]:
             "finished_at": _now(),
             "error": error,
         }
-        runs.publish(_REPORT.format(totals.run_no), json.dumps(report))
+        root.write(f"{run}/{_REPORT}", json.dumps(report))
         log.log(logging.ERROR if error else logging.INFO, "run report: %s", report)
 
 
 def run_history(spark: SparkSession, store_dir: str) -> DataFrame:
     """The reports of all runs that have ended: outcome, times and totals."""
-    reader = spark.read.schema(_REPORT_SCHEMA).option("pathGlobFilter", "*.json")
-    return reader.json(f"{store_dir}/runs")
+    reader = spark.read.schema(_REPORT_SCHEMA)
+    return reader.json(f"{store_dir}/runs", pathGlobFilter=_REPORT, recursiveFileLookup=True)
 
 
-def _is_active(runs: Folder, run_no: int) -> bool:
-    if runs.exists(_REPORT.format(run_no)):
+def _is_active(root: Folder, run: str) -> bool:
+    if root.exists(f"{run}/{_REPORT}"):
         return False
-    owner = json.loads(runs.read(_STARTED.format(run_no)))
+    owner = json.loads(root.read(f"{run}/{_OWNER}"))
     if owner["host"] == socket.gethostname() and not _process_exists(owner["pid"]):
         return False
-    sign = _ALIVE if runs.exists(_ALIVE.format(run_no)) else _STARTED
-    return time.time() - runs.modified_at(sign.format(run_no)) < LEASE_SECONDS
+    sign = _ALIVE if root.exists(f"{run}/{_ALIVE}") else _OWNER
+    return time.time() - root.modified_at(f"{run}/{sign}") < LEASE_SECONDS
 
 
 def _process_exists(pid: int) -> bool:
@@ -104,12 +106,12 @@ def _process_exists(pid: int) -> bool:
 
 
 @contextmanager
-def _signs_of_life(runs: Folder, run_no: int) -> Iterator[None]:
+def _signs_of_life(root: Folder, run: str) -> Iterator[None]:
     ended = threading.Event()
 
     def keep_alive() -> None:
         while not ended.wait(LEASE_SECONDS / 4):
-            runs.write(_ALIVE.format(run_no), _now())
+            root.write(f"{run}/{_ALIVE}", _now())
 
     thread = threading.Thread(target=keep_alive, daemon=True)
     thread.start()

@@ -10,47 +10,47 @@ from wiretally.operators.joins import lookup_join
 
 _LAST_ADDRESS = 2**32 - 1
 _BITS_PER_DIGIT = 4
-_BLOCK_BITS = list(range(0, 33, _BITS_PER_DIGIT))
 
 
-def locate_addresses(addresses: DataFrame, geo_ranges: DataFrame) -> DataFrame:
-    """`address`, `country_code` and `city` for each different address that some range encloses.
+def with_location(rows: DataFrame, address: str, geo_ranges: DataFrame) -> DataFrame:
+    """Add the `country_code` and `city` of each row's address; null if no range encloses it.
 
-    Where ranges nest or coincide, the narrowest wins, and then the one with the lowest id.
+    `rows` must all differ, as they do after grouping. Where ranges nest or coincide, the narrowest
+    wins, and then the one with the lowest id.
 
     A range is filed under the aligned blocks of 16^k addresses that it touches, with k chosen so
     that there are at most 17. An address looks in its one block of each size, where it meets only
     ranges of about that size which lie close by, however many and however wide the ranges are.
     """
-    numbers = (
-        addresses.select("address")
-        .distinct()
-        .withColumn("number", ipv4_number("address"))
-        .where(F.col("number").isNotNull())
-        .withColumn("bits", F.explode(F.lit(_BLOCK_BITS)))
-        .withColumn("block", _block(F.col("number")))
+    probes = (
+        rows.withColumn("_number", ipv4_number(address))
+        .withColumn("_bits", F.explode(F.expr(f"sequence(0, 32, {_BITS_PER_DIGIT})")))
+        .withColumn("_block", _block(F.coalesce("_number", F.lit(-1))))
     )
+    encloses = F.col("_number").between(F.col("_first"), F.col("_last"))
     return (
-        lookup_join(numbers, _ranges_by_block(geo_ranges), ["bits", "block"])
-        .where(F.col("number").between(F.col("first_ip"), F.col("last_ip")))
-        .groupBy("address")
-        .agg(F.min("place").alias("place"))
-        .select("address", "place.country_code", "place.city")
+        lookup_join(probes, _ranges_by_block(geo_ranges), ["_bits", "_block"], "left")
+        .where(encloses | (F.col("_bits") == 0))
+        .groupBy(*rows.columns)
+        .agg(F.min(F.when(encloses, F.col("_place"))).alias("_place"))
+        .select(*rows.columns, "_place.country_code", "_place.city")
     )
 
 
 def _ranges_by_block(geo_ranges: DataFrame) -> DataFrame:
-    first, last = F.greatest("first_ip", F.lit(0)), F.least("last_ip", F.lit(_LAST_ADDRESS))
+    first, last = F.col("_first"), F.col("_last")
     width = F.col("last_ip").cast("decimal(20,0)") - F.col("first_ip")
     place = F.struct(width.alias("width"), "range_id", "country_code", "city")
     return (
-        geo_ranges.where(first <= last)
-        .groupBy(first.alias("first_ip"), last.alias("last_ip"))
-        .agg(F.min(place).alias("place"))
-        .withColumn("bits", (F.length(F.hex(last - first + 1)) - 1) * _BITS_PER_DIGIT)
-        .withColumn("block", F.explode(F.sequence(_block(first), _block(last))))
+        geo_ranges.withColumn("_first", F.greatest("first_ip", F.lit(0)))
+        .withColumn("_last", F.least("last_ip", F.lit(_LAST_ADDRESS)))
+        .where(first <= last)
+        .groupBy(first, last)
+        .agg(F.min(place).alias("_place"))
+        .withColumn("_bits", (F.length(F.hex(last - first + 1)) - 1) * _BITS_PER_DIGIT)
+        .withColumn("_block", F.explode(F.sequence(_block(first), _block(last))))
     )
 
 
 def _block(number: Column) -> Column:
-    return F.call_function("shiftright", number, F.col("bits"))
+    return F.call_function("shiftright", number, F.col("_bits"))

@@ -42,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _store_undirected(links: DataFrame, location: str) -> tuple[DataFrame, int]:
-    """Write each different link once. Unlike a checkpoint, files tell the planner their true size."""
+    """Write each different link once. Unlike a checkpoint, files tell Spark their true size."""
     written = Observation()
     undirected = (
         links.where(F.col("source") != F.col("target"))
@@ -115,9 +115,10 @@ def _weighted_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     sources = nodes.where(F.col("out_links") > 0).withColumnRenamed("node", "source")
     has_inflow, share = F.col("in_links") > 0, 1 / F.col("out_links")
+    filed_under = F.when(has_inflow, F.col("source")).otherwise(F.col("target"))
     return checkpoint(
         lookup_join(links, sources, "source")
-        .groupBy(F.when(has_inflow, F.col("source")).otherwise(F.col("target")).alias("source"), "target")
+        .groupBy(filed_under.alias("source"), "target")
         .agg(
             F.sum(share).alias("weight"),
             F.sum(F.when(has_inflow, share).otherwise(0.0)).alias("relayed"),
@@ -126,29 +127,31 @@ def _weighted_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def earliest_arrivals(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """The earliest time `at` which each `node` is reached, following links forward in time.
+    """The earliest time `at` which each `node` is reached, and whether it `is_start`.
 
     `starts` has one `at` per `node`. A link carries on at its own time `ts`, if its source was
     reached strictly earlier. Each pass follows the links of only those nodes whose time has just
     improved, and the search ends when none has.
     """
-    reached, seen = checkpoint_observing(
-        starts.select("node", "at", F.lit(True).alias("improved")), improved=F.count("*")
-    )
-    with SaltedRows.split(checkpoint(links), ["source"]).cached() as contacts:
+    first = starts.selectExpr("node", "at", "true AS is_start", "true AS improved")
+    reached, seen = checkpoint_observing(first, improved=F.count("*"))
+    with SaltedRows.split(links, ["source"]).cached() as contacts:
         while seen["improved"]:
             frontier = reached.where("improved").select(F.col("node").alias("source"), "at")
             arrivals = (
                 contacts.join(frontier)
                 .where(F.col("ts") > F.col("at"))
-                .select(F.col("target").alias("node"), F.col("ts").alias("arrival"))
+                .selectExpr("target AS node", "ts AS arrival", "false AS is_start")
             )
             earliest = F.least(F.min("at"), F.min("arrival"))
             reached, seen = checkpoint_observing(
-                reached.select("node", "at")
-                .unionByName(arrivals, allowMissingColumns=True)
+                reached.unionByName(arrivals, allowMissingColumns=True)
                 .groupBy("node")
-                .agg(earliest.alias("at"), (~earliest.eqNullSafe(F.min("at"))).alias("improved")),
+                .agg(
+                    earliest.alias("at"),
+                    F.bool_or("is_start").alias("is_start"),
+                    (~earliest.eqNullSafe(F.min("at"))).alias("improved"),
+                ),
                 improved=F.count_if("improved"),
             )
     return reached.drop("improved")

@@ -4,7 +4,7 @@ A plain window sorts each group in one task. Here the rows are range-partitioned
 into pieces of equal size instead, so a group is cut wherever it is too big, however its rows are
 spread over time. The window runs inside each piece, and what earlier pieces hold of a cut group is
 carried into the later ones. At most one group is cut at each boundary, so all that is collected or
-broadcast is bounded by the number of pieces.
+broadcast is bounded by the number of pieces, which `spark.sql.shuffle.partitions` limits.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wiretally.session import checkpoint_observing
+from wiretally.session import checkpoint_observing, small_table
 
 _PIECE = "_piece"
 _GROUP = "_group"
+_LOCAL = "_local"
 _CARRY = "_carry"
 
 
@@ -27,10 +27,9 @@ def with_running_sum(
     rows: DataFrame, name: str, value: str, by: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add the sum of `value` up to and including each row. `order` must have no ties in a group."""
-    pieces = _Pieces(rows, [*by, *order])
     local = F.sum(value).over(_within_piece(by, order, Window.currentRow))
-    carried = pieces.carry(by, F.sum(value), F.sum)
-    return pieces.finish(name, local, by, carried, lambda total: total + F.zeroifnull(_CARRY))
+    windowed = _Pieces(rows, [*by, *order]).window(local, by, summary=F.sum(value), fold=F.sum)
+    return windowed.select(*rows.columns, (F.col(_LOCAL) + F.zeroifnull(_CARRY)).alias(name))
 
 
 def with_previous(
@@ -40,26 +39,25 @@ def with_previous(
 
     Rows that tie in `order` must agree in `value`.
     """
-    pieces = _Pieces(rows, [*by, *order])
-    local = F.last(value, ignorenulls=True).over(_within_piece(by, order, -1))
+    local = _last_known(value).over(_within_piece(by, order, -1))
     latest = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
-    carried = pieces.carry(by, latest, lambda values: F.last(values, ignorenulls=True))
-    return pieces.finish(name, local, by, carried, lambda found: F.coalesce(found, _CARRY))
+    windowed = _Pieces(rows, [*by, *order]).window(local, by, summary=latest, fold=_last_known)
+    return windowed.select(*rows.columns, F.coalesce(_LOCAL, _CARRY).alias(name))
 
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Add 1 plus the number of rows strictly before each row. The result is in that order."""
     pieces = _Pieces(rows, order)
     local = F.rank().over(Window.partitionBy(_PIECE).orderBy(*order))
-    earlier_ties = pieces.carry(order, F.count("*"), F.sum)
-    return pieces.finish(
-        name,
-        local,
-        order,
-        earlier_ties,
-        lambda rank: F.col("_offset") + rank - F.zeroifnull(_CARRY),
-        offsets=pieces.offsets(),
-    )
+    windowed = pieces.window(local, by=order, summary=F.count("*"), fold=F.sum)
+    ties_in_earlier_pieces = F.zeroifnull(_CARRY)
+    rank = F.col("_offset") + F.col(_LOCAL) - ties_in_earlier_pieces
+    offsets = F.broadcast(pieces.offsets())
+    return windowed.join(offsets, _PIECE, "left").select(*rows.columns, rank.alias(name))
+
+
+def _last_known(value: str) -> Column:
+    return F.last(value, ignorenulls=True)
 
 
 def _within_piece(by: Sequence[str], order: Sequence[str], frame_end: int) -> WindowSpec:
@@ -71,7 +69,6 @@ class _Pieces:
     """Rows cut into numbered ranges. The cuts come from a sample, so a checkpoint fixes them."""
 
     def __init__(self, rows: DataFrame, order: Sequence[str]) -> None:
-        self._columns = rows.columns
         # With the input partition as the last key, even a mass of equal rows can be cut.
         ranged = (
             rows.withColumn(_PIECE, F.spark_partition_id())
@@ -81,10 +78,30 @@ class _Pieces:
         self._rows, seen = checkpoint_observing(ranged, last=F.max(_PIECE))
         self._count = (seen["last"] or 0) + 1
 
-    def carry(
+    def window(
+        self, local: Column, by: Sequence[str], summary: Column, fold: Callable[[str], Column]
+    ) -> DataFrame:
+        """Add the window function `local`, run with one piece per task, and the carried value.
+
+        That is the `fold` of the `summary` of each earlier piece's part of the row's group.
+        """
+        rows = self._rows.repartitionById(self._count, F.col(_PIECE)).withColumn(_LOCAL, local)
+        if self._count == 1:
+            return rows.withColumn(_CARRY, F.lit(None))
+        carried = F.broadcast(self._carried(by, summary, fold))
+        return rows.withColumn(_GROUP, F.struct(*by)).join(carried, [_PIECE, _GROUP], "left")
+
+    def offsets(self) -> DataFrame:
+        """For each piece, the number of rows in the pieces before it."""
+        sizes = dict(self._rows.groupBy(_PIECE).count().collect())
+        before = accumulate((sizes.get(piece, 0) for piece in range(self._count - 1)), initial=0)
+        schema = f"{_PIECE} int, _offset bigint"
+        return small_table(self._rows.sparkSession, enumerate(before), schema)
+
+    def _carried(
         self, by: Sequence[str], summary: Column, fold: Callable[[str], Column]
     ) -> DataFrame:
-        """For each part of a cut group, the `fold` of the `summary` of all its earlier parts."""
+        """Only a piece's first group can have begun earlier: at most two rows per piece."""
         grouped = self._rows.withColumn(_GROUP, F.struct(*by))
         first_groups = grouped.groupBy(_PIECE).agg(F.min(_GROUP).alias(_GROUP)).select(_GROUP)
         earlier = Window.partitionBy(_GROUP).orderBy(_PIECE)
@@ -95,29 +112,3 @@ class _Pieces:
             .agg(summary.alias(_CARRY))
             .withColumn(_CARRY, fold(_CARRY).over(earlier))
         )
-
-    def offsets(self) -> DataFrame:
-        """For each piece, the number of rows in the pieces before it."""
-        sizes = dict(self._rows.groupBy(_PIECE).count().collect())
-        before = accumulate((sizes.get(piece, 0) for piece in range(self._count - 1)), initial=0)
-        table = pa.table({_PIECE: pa.array(range(self._count), pa.int32()), "_offset": list(before)})
-        return self._rows.sparkSession.createDataFrame(table)
-
-    def finish(
-        self,
-        name: str,
-        local: Column,
-        by: Sequence[str],
-        carried: DataFrame,
-        combine: Callable[[Column], Column],
-        offsets: DataFrame | None = None,
-    ) -> DataFrame:
-        """Run the window with one piece per task, and combine its values with the carried ones."""
-        rows = (
-            self._rows.repartitionById(self._count, F.col(_PIECE))
-            .withColumns({name: local, _GROUP: F.struct(*by)})
-            .join(F.broadcast(carried), [_PIECE, _GROUP], "left")
-        )
-        if offsets is not None:
-            rows = rows.join(F.broadcast(offsets), _PIECE, "left")
-        return rows.select(*self._columns, combine(F.col(name)).alias(name))

@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -65,8 +68,17 @@ def checkpoint_observing(rows: DataFrame, **totals: Column) -> tuple[DataFrame,
     return checkpoint(observed), observation.get
 
 
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
+) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares every use of them a Python task."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> None:
-    """Run independent Spark actions side by side, so that small ones fill gaps left by large ones."""
+    """Run independent Spark actions side by side, so that small ones fill the cluster's gaps."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for future in futures:

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.session import small_table
 from wiretally.sources import reader
 from wiretally.sources.logfiles import map_files
 from wiretally.sources.paths import folder_date, only_log_files
@@ -62,4 +62,4 @@ def list_log_files(spark: SparkSession, base: str, folders: Sequence[DateFolder]
 
 
 def _name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"folder": pa.array(names, pa.string())}))
+    return small_table(spark, [(name,) for name in names], "folder string")

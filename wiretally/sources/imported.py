@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.operators.joins import lookup_join
@@ -16,22 +16,24 @@ LOG_TABLE_SUFFIX = "_log"
 LEDGER = "ledger"
 FILE_REPORTS = "file_reports"
 
-# Every stored row tells which file it came from, and in which of the store's commits.
+# Every stored row tells which file it came from and in which of the store's commits. Tables are
+# partitioned by the UTC day of the row's own time, which is null if that time is not valid.
 SOURCE_PATH = "_source_path"
 COMMIT = "_commit"
+ROW_DAY = "_day"
 
 # One row per path, describing its last load. `loads` counts its loads, `rows_stored` is what
 # readers should see of them, and rows committed before `replaced_before` are hidden.
 LEDGER_SCHEMA = (
     "filepath string, log_type string, file_hash string, rows_imported bigint, run_no int, "
     "processed_at timestamp, size_bytes bigint, modified_at timestamp, loads bigint, "
-    "rows_stored bigint, replaced_before int, month date"
+    "rows_stored bigint, replaced_before int"
 )
 
 # One row per attempt to load a file, successful or not.
 FILE_REPORT_SCHEMA = (
     "path string, folder string, folder_date date, log_type string, status string, "
-    "file_hash string, rows_imported bigint, error string, run_no int, month date"
+    "file_hash string, rows_imported bigint, error string, run_no int"
 )
 
 
@@ -51,15 +53,24 @@ class ImportedLogs:
     def __init__(self, store: Store) -> None:
         self.store = store
 
+    @classmethod
+    def open(cls, spark: SparkSession, store_dir: str) -> ImportedLogs:
+        return cls(Store(spark, store_dir))
+
     @property
     def exists(self) -> bool:
-        return FILE_REPORTS in self.store
+        """Whether an import has ever committed here."""
+        return "columns" in self.store.notes
 
     @property
     def columns(self) -> dict[str, list[str]]:
         """The columns of each log type's table, in the order in which headers brought them."""
         return self.store.notes.get("columns", {})
 
+    @property
+    def rows_stored(self) -> int:
+        return self.store.notes.get("rows_stored", 0)
+
     @property
     def types_with_replaced_rows(self) -> list[str]:
         return self.store.notes.get("types_with_replaced_rows", [])
@@ -83,11 +94,12 @@ class ImportedLogs:
             rows = self._stored(log_type).selectExpr(SOURCE_PATH, COMMIT, *cells)
             return rows.withColumn("log_type", F.lit(log_type))
 
-        rows = reduce(DataFrame.union, map(project, self.columns or [""]))
+        rows = reduce(lambda rows, more: rows.union(more), map(project, self.columns or [""]))
         return self._without_replaced(rows, self.columns)
 
     def _stored(self, log_type: str) -> DataFrame:
-        return self.store.read(log_type + LOG_TABLE_SUFFIX, f"{SOURCE_PATH} string, {COMMIT} int")
+        own_columns = f"{SOURCE_PATH} string, {COMMIT} int, {ROW_DAY} date"
+        return self.store.read(log_type + LOG_TABLE_SUFFIX, own_columns)
 
     def _without_replaced(self, rows: DataFrame, log_types: Iterable[str]) -> DataFrame:
         """Tables in which no file was ever replaced, or that were compacted since, need no join."""

@@ -88,13 +88,15 @@ def read_lines(
 ) -> DataFrame:
     """Every `line` after the header of inspected files, with its `line_no` in the file.
 
+    A file without such lines gives one row in which both are null.
+
     Only decompression is bound to one task per file. With `spread_over`, the text is dealt out to
     that many tasks before it is split, which pays for files too big for one.
     """
     blocks = map_files(files, base, reader.read_blocks, keep, "first_line_no bigint, text string")
     if spread_over:
         blocks = blocks.repartition(spread_over, "path", "first_line_no")
-    lines = F.posexplode(F.split("text", "\n")).alias("offset", "line")
+    lines = F.posexplode_outer(F.split("text", "\n")).alias("offset", "line")
     return blocks.select(*keep, "first_line_no", lines).select(
         *keep, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line"
     )

@@ -172,12 +172,17 @@ def inspect(access: FileAccess, file: File, quoted: bool, hash_text: bool) -> It
 
 
 def read_blocks(access: FileAccess, file: File) -> Iterator[File]:
-    """The text after the header in blocks of whole lines, with the number of each first line."""
+    """The text after the header in blocks of whole lines, with the number of each first line.
+
+    A file that ends with its header gives one result without text.
+    """
     with _as_inspected(access, file) as log:
-        line_no = log.lines_before_header + 2
+        line_no = after_header = log.lines_before_header + 2
         for block in log.blocks():
             yield {"first_line_no": line_no, "text": block}
             line_no += block.count("\n") + 1
+        if line_no == after_header:
+            yield {}
 
 
 def read_quoted_records(access: FileAccess, file: File) -> Iterator[File]:

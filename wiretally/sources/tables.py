@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wiretally.sources.imported import LOG_TABLE_SUFFIX, ImportedLogs
+from wiretally.functions.times import TimeRange, timed
+from wiretally.sources.imported import LOG_TABLE_SUFFIX, ROW_DAY, ImportedLogs
 from wiretally.sources.schemas import SCHEMAS
 from wiretally.storage import Store
 
 Source = str | Mapping[str, DataFrame]
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, source: Source, name: str, days: tuple[int, int] | None = None
+) -> DataFrame:
     """The named table with exactly its declared columns; those it lacks are null.
 
     `source` is one of
@@ -22,17 +26,27 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     - a store that the importer has filled, where a log type never seen reads as empty,
     - a folder holding `<name>.parquet`, which is also where a store's supplied lists go,
     - a mapping of table names to DataFrames.
+
+    `days` allows a store to skip the partitions outside that span. It is no filter otherwise.
     """
     schema = SCHEMAS[name]
     if not isinstance(source, str):
         return conform(source[name], schema)
-    if name.endswith(LOG_TABLE_SUFFIX):
-        logs = ImportedLogs(Store(spark, source))
-        if logs.exists:
-            return conform(logs.table(name.removesuffix(LOG_TABLE_SUFFIX)), schema)
+    if name.endswith(LOG_TABLE_SUFFIX) and (logs := ImportedLogs(Store(spark, source))).exists:
+        rows = logs.table(name.removesuffix(LOG_TABLE_SUFFIX))
+        return conform(rows.where(F.unix_date(ROW_DAY).between(*days)) if days else rows, schema)
     return spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
 
 
+def read_timed(
+    spark: SparkSession, source: Source, name: str, period: TimeRange | None = None
+) -> DataFrame:
+    """A log's rows that have a valid `ts`, in `period` if given, with `ts` made a timestamp."""
+    if period is None:
+        return timed(read_table(spark, source, name))
+    return period.select(read_table(spark, source, name, period.days))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of `schema`, in its order, filled with null where `rows` lacks them."""
     present = set(rows.columns)

@@ -1,5 +1,6 @@
 """Where jobs keep their results: Parquet tables that become visible in one step."""
 
-from wiretally.storage.store import CommitConflict, Store
+from wiretally.storage.batches import apply_once
+from wiretally.storage.store import CommitConflict, Store, open_output
 
-__all__ = ["CommitConflict", "Store"]
+__all__ = ["CommitConflict", "Store", "apply_once", "open_output"]

@@ -42,22 +42,23 @@ class Folder:
             stream.write(bytearray(text.encode()))
 
     def rename(self, name: str, new_name: str) -> bool:
-        """Give a file or folder a name that is still free; False if it is taken."""
-        return not self.exists(new_name) and self._files.rename(
-            self._path(name), self._path(new_name)
-        )
-
-    def publish(self, name: str, text: str) -> bool:
-        """Make a new file appear with all its text at once; False if the name is taken."""
-        draft = f"{name}.draft-{uuid.uuid4().hex}"
-        self.write(draft, text)
-        published = self.rename(draft, name)
-        if not published:
-            self._files.delete(self._path(draft), False)
-        return published
+        return self._files.rename(self._path(name), self._path(new_name))
+
+    def claim(self, subfolder: str, file_name: str, text: str) -> bool:
+        """Make a new subfolder appear with one whole file in it; False if its name is taken.
+
+        Of two racing callers only one succeeds: a folder renamed onto an existing one ends up
+        inside it, where a renamed file would silently take the other's place.
+        """
+        if self.exists(subfolder):
+            return False
+        parent, draft = subfolder.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}"
+        self.write(f"{parent}/{draft}/{file_name}", text)
+        renamed = self.rename(f"{parent}/{draft}", subfolder)
+        return renamed and not self.exists(f"{subfolder}/{draft}")
 
     def last_number(self, name_format: str) -> int:
-        """The highest of the files numbered 1, 2, 3, ..., or 0, found without listing them all."""
+        """The highest of the entries numbered 1, 2, 3, ..., or 0, found without listing them."""
         found, step = 0, 1
         while step:
             if self.exists(name_format.format(found + step)):

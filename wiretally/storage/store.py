@@ -1,10 +1,10 @@
 """A group of Parquet tables that change together or not at all.
 
-Spark writes every change to a new folder, and a numbered commit file names the folders that count:
+Spark writes every change to a new folder, and a numbered commit names the folders that count:
 
-    <store>/tables/conn_log/_write=w3f2a.../part-00000.parquet
-    <store>/tables/hourly_traffic/_write=w9c41.../day=2025-03-01/part-00000.parquet
-    <store>/commits/00000007.json
+    <store>/tables/ledger/_write=w3f2a.../part-00000.parquet
+    <store>/tables/conn_log/_write=w9c41.../_day=2025-03-01/part-00000.parquet
+    <store>/commits/00000007/commit.json
 
 Nothing is overwritten or removed. A job that dies leaves folders that no commit names, so its
 rerun starts from the last good state, and readers never meet a half-written table.
@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wiretally.session import checkpoint_observing
+from wiretally.session import checkpoint_observing, scratch_folder
 from wiretally.storage.folder import Folder
 
-_COMMIT_FILE = "commits/{:08d}.json"
+_COMMIT = "commits/{:08d}"
+_COMMIT_FILE = "commit.json"
 
 
 class CommitConflict(RuntimeError):
@@ -42,12 +43,12 @@ class Store:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self._root = Folder(spark, location)
-        self.version = self._root.last_number(_COMMIT_FILE)
-        commit = (
-            json.loads(self._root.read(_COMMIT_FILE.format(self.version))) if self.version else {}
-        )
-        self._tables: dict[str, dict[str, Any]] = commit.get("tables", {})
-        self.notes: dict[str, Any] = commit.get("notes", {})
+        self.version = self._root.last_number(_COMMIT)
+        commit = {"tables": {}, "notes": {}}
+        if self.version:
+            commit = json.loads(self._root.read(f"{_COMMIT.format(self.version)}/{_COMMIT_FILE}"))
+        self._tables: dict[str, dict[str, Any]] = commit["tables"]
+        self.notes: dict[str, Any] = commit["notes"]
 
     @property
     def location(self) -> str:
@@ -61,25 +62,19 @@ class Store:
         return name in self._tables
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The table's rows. If `schema` is given, a table that does not exist yet reads as empty."""
-        if name not in self:
-            if schema is None:
-                raise KeyError(f"no table {name!r} in {self.location}")
-            return self._no_rows(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-        stored = StructType.fromJson(self._tables[name]["schema"])
-        base = f"{self.location}/{_table_folder(name)}"
-        folders = [f"{base}/{folder}" for folder in self._tables[name]["folders"]]
-        if not folders:
-            return self._no_rows(stored)
-        rows = self.spark.read.schema(stored).option("basePath", base).parquet(*folders)
-        return rows.selectExpr(*(f"`{column}`" for column in stored.names))
+        """The table's rows. Given a `schema`, a table that does not exist yet reads as empty."""
+        if name in self:
+            return self._read_folders(name, self._folders(name))
+        if schema is None:
+            raise KeyError(f"no table {name!r} in {self.location}")
+        return self.spark.read.schema(schema).parquet().limit(0)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows. Their schema becomes the table's: columns they add are null in older rows."""
-        self._set(name, rows, self._folders(name) + self._write(name, rows, partition_by))
+        self._write(name, rows, partition_by, kept=self._folders(name))
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        self._set(name, rows, self._write(name, rows, partition_by))
+        self._write(name, rows, partition_by, kept=[])
 
     def upsert(
         self,
@@ -90,64 +85,67 @@ class Store:
     ) -> None:
         """Replace the partitions that `changes` touches by `merge(stored rows there, changes)`.
 
-        Other partitions are neither read nor written. `partition_by` names a date or a whole
+        Other partitions are neither read nor written. `partition_by` names a date or a bucket
         number that is never null and follows from the table's key.
         """
-        if not self._folders(name):
-            self.replace(name, changes, partition_by)
-            return
-        changes, seen = checkpoint_observing(
-            changes, partitions=F.collect_set(F.col(partition_by).cast("string"))
-        )
-        if not seen["partitions"]:
-            return
-        touched = {f"{partition_by}={value}" for value in seen["partitions"]}
-        stored = self.read(name).where(F.col(partition_by).cast("string").isin(seen["partitions"]))
-        merged = merge(stored, changes)
-        kept = [folder for folder in self._folders(name) if folder.split("/")[-1] not in touched]
-        self._set(name, merged, kept + self._write(name, merged, partition_by))
+        kept = self._partition_folders(name)
+        if kept:
+            changes, seen = checkpoint_observing(changes, touched=F.collect_set(partition_by))
+            endings = tuple(f"/{partition_by}={value}" for value in seen["touched"])
+            outdated = [folder for folder in kept if folder.endswith(endings)]
+            kept = [folder for folder in kept if not folder.endswith(endings)]
+            if outdated:
+                changes = merge(self._read_folders(name, outdated), changes)
+        # Rebalancing gives each partition few files, yet splits one that is too big for a task.
+        self._write(name, changes.hint("rebalance", partition_by), partition_by, kept)
 
     def commit(self) -> None:
         """Show readers all writes made since the last commit, at once."""
         text = json.dumps({"tables": self._tables, "notes": self.notes}, sort_keys=True)
-        if not self._root.publish(_COMMIT_FILE.format(self.version + 1), text):
+        if not self._root.claim(_COMMIT.format(self.version + 1), _COMMIT_FILE, text):
             raise CommitConflict(f"another job has committed to {self.location} meanwhile")
         self.version += 1
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or uncommitted data, which may go once no job reads or writes them."""
+        """Folders of replaced or uncommitted data, which may go once no job is using them."""
         used = {f"{_table_folder(name)}/{f}" for name in self._tables for f in self._folders(name)}
         unused = []
         for table in self._root.subfolders("tables"):
             for write in self._root.subfolders(f"tables/{table}"):
                 folder = f"tables/{table}/{write}"
-                parts = [f"{folder}/{part}" for part in self._root.subfolders(folder)]
-                if used.isdisjoint([folder, *parts]):
-                    unused.append(folder)
-                else:
-                    unused.extend(part for part in parts if part not in used)
+                if folder not in used:
+                    parts = {f"{folder}/{part}" for part in self._root.subfolders(folder)}
+                    unused.extend(sorted(parts - used) if parts & used else [folder])
         return [f"{self.location}/{folder}" for folder in unused]
 
     def _folders(self, name: str) -> list[str]:
+        """Whole writes, and the single partitions that upserts have left of others."""
         return self._tables[name]["folders"] if name in self else []
 
-    def _set(self, name: str, rows: DataFrame, folders: list[str]) -> None:
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": folders}
+    def _partition_folders(self, name: str) -> list[str]:
+        partitions = [folder for folder in self._folders(name) if "/" in folder]
+        for write in (folder for folder in self._folders(name) if "/" not in folder):
+            below = self._root.subfolders(f"{_table_folder(name)}/{write}")
+            partitions.extend(f"{write}/{partition}" for partition in below)
+        return partitions
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        base = f"{self.location}/{_table_folder(name)}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        return rows.selectExpr(*(f"`{column}`" for column in schema.names))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
         write = f"_write=w{uuid.uuid4().hex}"
-        folder = f"{_table_folder(name)}/{write}"
-        if partition_by is None:
-            rows.write.parquet(f"{self.location}/{folder}")
-            return [write]
-        # Rebalancing gives each partition few files, yet splits one that is too big for a task.
-        balanced = rows.hint("rebalance", partition_by)
-        balanced.write.partitionBy(partition_by).parquet(f"{self.location}/{folder}")
-        return [f"{write}/{partition}" for partition in self._root.subfolders(folder)]
+        location = f"{self.location}/{_table_folder(name)}/{write}"
+        rows.write.parquet(location, partitionBy=partition_by)
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, write]}
+
 
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return self.spark.range(1).select(*columns).limit(0)
+def open_output(spark: SparkSession, output_dir: str | None, purpose: str) -> Store:
+    """The store at `output_dir`, or a new one in the shared folder if the caller names none."""
+    return Store(spark, output_dir or scratch_folder(spark, purpose))
 
 
 def _table_folder(name: str) -> str:
