@@ -15,6 +15,7 @@ HOUR = 3600
 DAY = 24 * HOUR
 
 _EPOCH = date(1970, 1, 1)
+_END_OF_TIME = 10**10
 _SECONDS = r"\A[0-9]{1,10}(\.[0-9]{1,6})?\z"
 
 
@@ -101,6 +102,14 @@ class TimeRange:
         """The range of a dashboard request, whose bounds are cut to whole seconds."""
         return cls(from_ms // 1000, to_ms // 1000)
 
+    @classmethod
+    def before(cls, day: str) -> TimeRange:
+        return cls(0, midnight(day))
+
+    @classmethod
+    def since(cls, day: str) -> TimeRange:
+        return cls(midnight(day), _END_OF_TIME)
+
     @property
     def seconds(self) -> int:
         return self.end - self.start
@@ -116,7 +125,9 @@ class TimeRange:
         Ten-digit times sort the same as text and as numbers. Such bounds are therefore applied
         to the stored text first, which lets Parquet skip row groups by their statistics.
         """
-        if 10**9 <= self.start and self.end < 10**10:
-            rows = rows.where((F.col("ts") >= str(self.start)) & (F.col("ts") < str(self.end)))
-            return timed(rows.where(F.length(F.substring_index("ts", ".", 1)) == 10))
-        return timed(rows).where(F.unix_seconds("ts").between(self.start, self.end - 1))
+        if not 10**9 <= self.start < min(self.end, _END_OF_TIME):
+            return timed(rows).where(F.unix_seconds("ts").between(self.start, self.end - 1))
+        if self.end < _END_OF_TIME:
+            rows = rows.where(F.col("ts") < str(self.end))
+        has_ten_digits = F.length(F.substring_index("ts", ".", 1)) == 10
+        return timed(rows.where((F.col("ts") >= str(self.start)) & has_ten_digits))
