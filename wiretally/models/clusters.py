@@ -27,7 +27,8 @@ def device_behaviour_clusters(spark: SparkSession, source: Source, kinds: int =
 
     Clusters are numbered in the order of their centres.
     """
-    shares = (F.count_if(F.col("service") == name) / F.count("*") for name in PROFILE_SERVICES)
+    uses = (F.count_if(F.col("service") == name) for name in PROFILE_SERVICES)
+    shares = (F.zeroifnull(count / F.count("*")) for count in uses)
     hosts, seen = checkpoint_observing(
         read_table(spark, source, "conn_log")
         .where(from_local_host())

@@ -36,7 +36,8 @@ class Lookup:
         return cls(rows, totals["count"], totals["size"] or 0)
 
     def renamed(self, **new_names: str) -> Lookup:
-        return replace(self, rows=self.rows.withColumnsRenamed(new_names))
+        columns = (new_names.get(name, name) for name in self.rows.columns)
+        return replace(self, rows=self.rows.toDF(*columns))
 
 
 @dataclass(frozen=True)

@@ -2,10 +2,10 @@ SELECT id_resp_h AS host, fingerprint, problem,
     count(DISTINCT uid) AS sessions, make_timestamp(min(t)) AS first_seen
 FROM (
     SELECT id_resp_h, fingerprint, uid, t, unnest([
-        CASE WHEN certificate_not_valid_after ~ seconds
+        CASE WHEN certificate_not_valid_after SIMILAR TO seconds
             AND try_cast(certificate_not_valid_after AS DECIMAL(24, 6)) * 1000000 < t
             THEN 'expired' END,
-        CASE WHEN certificate_not_valid_before ~ seconds
+        CASE WHEN certificate_not_valid_before SIMILAR TO seconds
             AND try_cast(certificate_not_valid_before AS DECIMAL(24, 6)) * 1000000 > t
             THEN 'not_yet_valid' END,
         CASE WHEN certificate_subject NOT IN ('', '-', '(empty)')

@@ -1,6 +1,6 @@
 WITH paths AS (
     SELECT DISTINCT path, split(path, '/') AS parts,
-        CASE WHEN len(parts) > 1 AND parts[1] ~ '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}'
+        CASE WHEN len(parts) > 1 AND parts[1] SIMILAR TO '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}'
             THEN try_cast(parts[1] AS DATE) END AS folder_date
     FROM log_archive
 )

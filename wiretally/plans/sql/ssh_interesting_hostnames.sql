@@ -7,5 +7,5 @@ FROM (
 ) ends
 JOIN dns_answers ON answer = address
 WHERE query_lower LIKE '%.%'
-    AND split(query_lower, '.')[1] ~ '(ns|dns|smtp|mail|pop|imap|www|ftp)[0-9]*'
+    AND split(query_lower, '.')[1] SIMILAR TO '(ns|dns|smtp|mail|pop|imap|www|ftp)[0-9]*'
 GROUP BY ALL

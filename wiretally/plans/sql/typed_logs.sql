@@ -6,37 +6,37 @@ formats(seconds, digits, capitals) AS (
 ),
 conn AS (
     SELECT conn_log.*,
-        CASE WHEN ts ~ seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t,
-        CASE WHEN duration ~ seconds THEN (duration::DECIMAL(24, 6) * 1000000)::BIGINT END AS lasted,
-        CASE WHEN orig_bytes ~ digits THEN orig_bytes::BIGINT END AS sent,
-        CASE WHEN resp_bytes ~ digits THEN resp_bytes::BIGINT END AS received,
+        CASE WHEN ts SIMILAR TO seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t,
+        CASE WHEN duration SIMILAR TO seconds THEN (duration::DECIMAL(24, 6) * 1000000)::BIGINT END AS lasted,
+        CASE WHEN orig_bytes SIMILAR TO digits THEN orig_bytes::BIGINT END AS sent,
+        CASE WHEN resp_bytes SIMILAR TO digits THEN resp_bytes::BIGINT END AS received,
         CASE WHEN orig_bytes IS NOT NULL THEN coalesce(sent, 0) END AS sent_lenient,
         CASE WHEN resp_bytes IS NOT NULL THEN coalesce(received, 0) END AS received_lenient,
-        CASE WHEN id_resp_p ~ digits THEN try_cast(id_resp_p AS USMALLINT)::INTEGER END AS port
+        CASE WHEN id_resp_p SIMILAR TO digits THEN try_cast(id_resp_p AS USMALLINT)::INTEGER END AS port
     FROM conn_log, formats
 ),
 dns AS (
     SELECT dns_log.*,
-        CASE WHEN ts ~ seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t,
+        CASE WHEN ts SIMILAR TO seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t,
         translate(query, capitals, lower(capitals)) AS query_lower
     FROM dns_log, formats
 ),
 http AS (
     SELECT http_log.*,
-        CASE WHEN ts ~ seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t,
+        CASE WHEN ts SIMILAR TO seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t,
         translate(host, capitals, lower(capitals)) AS host_lower,
         translate(uri, capitals, lower(capitals)) AS uri_lower
     FROM http_log, formats
 ),
 ssl AS (
     SELECT ssl_log.*,
-        CASE WHEN ts ~ seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t,
+        CASE WHEN ts SIMILAR TO seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t,
         translate(server_name, capitals, lower(capitals)) AS server_name_lower,
         [f FOR f IN split(cert_chain_fps, ',') IF f NOT IN ('', '-', '(empty)')][1] AS fingerprint
     FROM ssl_log, formats
 ),
 ssh AS (
-    SELECT ssh_log.*, CASE WHEN ts ~ seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t
+    SELECT ssh_log.*, CASE WHEN ts SIMILAR TO seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t
     FROM ssh_log, formats
 ),
 conn_in_range AS (FROM conn WHERE t >= 1740808800000000 AND t < 1741975200000000),
@@ -61,22 +61,22 @@ ssh_failures AS (
 ),
 software AS (
     SELECT host, software_type,
-        CASE WHEN ts ~ seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t,
+        CASE WHEN ts SIMILAR TO seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t,
         translate(name, capitals, lower(capitals)) AS name_lower,
         [
-            CASE WHEN part ~ digits THEN part::BIGINT ELSE 0 END
+            CASE WHEN part SIMILAR TO digits THEN part::BIGINT ELSE 0 END
             FOR part IN [version_major, version_minor, version_minor2]
         ] AS parts
     FROM software_log, formats
-    WHERE ts ~ seconds AND version_major ~ digits
+    WHERE ts SIMILAR TO seconds AND version_major SIMILAR TO digits
         AND host NOT IN (FROM missing) AND name NOT IN (FROM missing)
 ),
 harmful_files AS (
     SELECT f.* EXCLUDE (sha1), m.detection_rate,
-        CASE WHEN ts ~ seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t,
+        CASE WHEN ts SIMILAR TO seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t,
         translate(f.sha1, capitals, lower(capitals)) AS sha1
     FROM files_log f, formats, malware_hashes m
-    WHERE lower(f.sha1) = lower(m.sha1) AND m.detection_rate >= 10 AND ts ~ seconds
+    WHERE lower(f.sha1) = lower(m.sha1) AND m.detection_rate >= 10 AND ts SIMILAR TO seconds
         AND f.sha1 NOT IN (FROM missing) AND id_orig_h NOT IN (FROM missing)
 ),
 addresses(address) AS (
@@ -87,7 +87,7 @@ places AS (
     FROM (
         SELECT address, [try_cast(part AS UTINYINT)::BIGINT FOR part IN split(address, '.')] AS o
         FROM addresses
-        WHERE address ~ '(0|[1-9][0-9]*)(\.(0|[1-9][0-9]*)){3}'
+        WHERE address SIMILAR TO '(0|[1-9][0-9]*)(\.(0|[1-9][0-9]*)){3}'
     )
     JOIN geo_ranges ON ((o[1] * 256 + o[2]) * 256 + o[3]) * 256 + o[4] BETWEEN first_ip AND last_ip
     QUALIFY row_number() OVER (PARTITION BY address ORDER BY last_ip - first_ip, range_id) = 1

@@ -61,7 +61,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_observing(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_observing(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `checkpoint`, and also return the named aggregates, computed in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
