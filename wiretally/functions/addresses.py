@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import ipaddress
-import operator
+import re
 from collections.abc import Iterable
 from functools import reduce
 
@@ -20,8 +20,8 @@ _IPV4 = rf"\A{_OCTET}(\.{_OCTET}){{3}}\z"
 def ipv4_number(value: Column | str) -> Column:
     """A dotted IPv4 address as a number; null for any other text, leading zeros included."""
     text = as_column(value)
-    octets = F.split(text, r"\.")
-    parts = (F.get(octets, place).try_cast("smallint").cast("bigint") for place in range(4))
+    octets = (F.substring_index(F.substring_index(text, ".", n), ".", -1) for n in range(1, 5))
+    parts = (octet.try_cast("smallint").cast("bigint") for octet in octets)
     return F.when(text.rlike(_IPV4), reduce(lambda high, low: high * 256 + low, parts))
 
 
@@ -29,14 +29,19 @@ def in_networks(value: Column | str, networks: Iterable[str]) -> Column:
     """True if the address lies in one of the networks; never null.
 
     A network is an IPv4 block such as `10.0.0.0/8`, or the leading groups of IPv6 text such as
-    `fd00:`.
+    `fd00:`. All are folded into one pattern, which turns most addresses down by their first digit.
     """
-    number, text = ipv4_number(value), ascii_lower(value)
-
-    def holds(network: str) -> Column:
-        if network.endswith(":"):
-            return text.startswith(network.lower())
-        block = ipaddress.IPv4Network(network)
-        return number.between(int(block.network_address), int(block.broadcast_address))
-
-    return F.coalesce(reduce(operator.or_, map(holds, networks), F.lit(False)), F.lit(False))
+    choices = "|".join(map(_network_pattern, networks))
+    is_inside = as_column(value).rlike(rf"(?i)\A({choices})") if choices else F.lit(False)
+    return F.coalesce(is_inside, F.lit(False))
+
+
+def _network_pattern(network: str) -> str:
+    if network.endswith(":"):
+        return re.escape(network)
+    block = ipaddress.IPv4Network(network)
+    octets = (
+        _OCTET if last - first == 255 else f"({'|'.join(map(str, range(first, last + 1)))})"
+        for first, last in zip(block[0].packed, block[-1].packed, strict=True)
+    )
+    return r"\.".join(octets) + r"\z"

@@ -81,7 +81,7 @@ def compact_table(spark: SparkSession, store_dir: str, log_type: str) -> None:
     """
     logs = ImportedLogs.open(spark, store_dir)
     if log_type not in logs.columns:
-        raise KeyError(f"no {log_type!r} logs in {store_dir}")
+        raise ValueError(f"no {log_type!r} logs in {store_dir}")
     rows = logs.table(log_type).hint("rebalance", ROW_DAY)
     logs.store.replace(log_type + LOG_TABLE_SUFFIX, rows, partition_by=ROW_DAY)
     others = [other for other in logs.types_with_replaced_rows if other != log_type]

@@ -13,7 +13,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.functions.times import as_time, utc_day
@@ -62,6 +62,7 @@ class _TypeTotals:
     accepted: int
     processed: int
     rows: int
+    reloaded: int
     earlier_rows: int
     cost: int
     largest: int
@@ -90,13 +91,11 @@ def load_files(
     )
 
     accepted = judged.where(F.col("status") == IMPORTED)
-    writes = [
-        partial(_append_rows, store, accepted, totals, columns[totals.log_type], base, options)
-        for totals in by_type
-        if totals.accepted
-    ]
+    append = partial(_append_rows, store, accepted, base, options, utc_day(as_time("ts")))
+    writes = [partial(append, t, columns[t.log_type]) for t in by_type if t.accepted]
     if writes:
-        writes.append(partial(_upsert_ledger, logs, accepted, options.replace_changed_files))
+        entries = _ledger_entries(accepted, store.version + 1, options.replace_changed_files)
+        writes.append(partial(_record, logs, entries, any(t.reloaded for t in by_type)))
     if load.files_attempted:
         attempts = load.files.where(F.col("status") != UNCHANGED).hint("rebalance")
         writes.append(partial(store.append, FILE_REPORTS, attempts))
@@ -126,8 +125,9 @@ def _inspect(files: DataFrame, base: str | None, options: ImportOptions) -> Data
     same_size = F.col("size_bytes") == F.col("entry.size_bytes")
     same_time = F.col("modified_at") == F.col("entry.modified_at")
     untouched = F.coalesce(same_size & same_time & F.lit(not options.rehash), F.lit(False))
+    cost = F.when(untouched, 0).otherwise(F.zeroifnull("size_bytes") + _OPEN_COST_BYTES)
     listed, seen = checkpoint_observing(
-        files.withColumn("unchanged", untouched), cost=F.sum(F.when(~untouched, _read_cost()))
+        files.withColumns({"unchanged": untouched, "cost": cost}), cost=F.sum("cost")
     )
     pending = (
         listed.where(~F.col("unchanged"))
@@ -140,10 +140,6 @@ def _inspect(files: DataFrame, base: str | None, options: ImportOptions) -> Data
     return checkpoint(inspected.unionByName(listed.where("unchanged"), allowMissingColumns=True))
 
 
-def _read_cost() -> Column:
-    return F.zeroifnull("size_bytes") + _OPEN_COST_BYTES
-
-
 def _task_count(spark: SparkSession, cost: int) -> int:
     even_share = cost / spark.sparkContext.defaultParallelism
     return max(1, math.ceil(cost / min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, even_share))))
@@ -191,68 +187,75 @@ def _judge(inspected: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
 
 def _totals_by_type(judged: DataFrame) -> list[_TypeTotals]:
     """One entry per log type, the most costly first."""
-    accepted = F.col("status") == IMPORTED
-
-    def if_accepted(amount: Column) -> Column:
-        return F.zeroifnull(F.when(accepted, amount))
-
-    rows = judged.groupBy("log_type").agg(
-        F.count("*").alias("files"),
-        F.count_if(~F.col("unchanged")).alias("attempted"),
-        F.count_if(accepted).alias("accepted"),
-        F.count_if(F.col("rows_imported") > 0).alias("processed"),
-        F.sum("rows_imported").alias("rows"),
-        F.sum(if_accepted(F.col("entry.rows_stored"))).alias("earlier_rows"),
-        F.sum(if_accepted(_read_cost())).alias("cost"),
-        F.max(if_accepted(_read_cost())).alias("largest"),
+    if_accepted = f"FILTER (WHERE status = '{IMPORTED}')"
+    totals = (
+        "count(*) AS files",
+        "count_if(NOT unchanged) AS attempted",
+        f"count(*) {if_accepted} AS accepted",
+        "count_if(rows_imported > 0) AS processed",
+        "sum(rows_imported) AS rows",
+        f"count(entry) {if_accepted} AS reloaded",
+        f"zeroifnull(sum(entry.rows_stored) {if_accepted}) AS earlier_rows",
+        f"zeroifnull(sum(cost) {if_accepted}) AS cost",
+        f"zeroifnull(max(cost) {if_accepted}) AS largest",
     )
-    by_type = (_TypeTotals(**row.asDict()) for row in rows.collect())
-    return sorted(by_type, key=lambda totals: totals.cost, reverse=True)
+    rows = judged.groupBy("log_type").agg(*map(F.expr, totals)).collect()
+    return sorted((_TypeTotals(**row.asDict()) for row in rows), key=lambda t: t.cost, reverse=True)
 
 
 def _append_rows(
     store: Store,
     accepted: DataFrame,
-    totals: _TypeTotals,
-    columns: list[str],
     base: str | None,
     options: ImportOptions,
+    day: Column,
+    totals: _TypeTotals,
+    columns: list[str],
 ) -> None:
     """Each task takes files that are neighbours in time, and so writes to few of the days."""
     tasks = _task_count(store.spark, totals.cost)
     files = accepted.where(F.col("log_type") == totals.log_type)
     rows = read_rows(
-        files.repartitionByRange(tasks, "folder_date", "path"),
+        files.repartitionByRange(tasks, "path").sortWithinPartitions("path"),
         {column: stored_name(column) for column in columns},
         base,
         options.quoted_cells,
         spread_over=tasks if totals.largest > 2 * totals.cost / tasks else None,
     )
-    day = utc_day(as_time("ts")) if "ts" in columns else F.lit(None).cast("date")
+    day = day if "ts" in columns else F.lit(None).cast("date")
     stamped = rows.drop("_row_no").withColumns({COMMIT: F.lit(store.version + 1), ROW_DAY: day})
-    store.append(totals.log_type + LOG_TABLE_SUFFIX, stamped, partition_by=ROW_DAY)
+
+    written = Observation()
+    counted = stamped.observe(written, F.expr("count(*) AS rows"))
+    store.append(totals.log_type + LOG_TABLE_SUFFIX, counted, partition_by=ROW_DAY)
+    if written.get["rows"] != totals.rows:
+        raise RuntimeError(f"wrote {written.get['rows']} {totals.log_type} rows of {totals.rows}")
 
 
-def _upsert_ledger(logs: ImportedLogs, accepted: DataFrame, replace_rows: bool) -> None:
-    earlier_rows = F.zeroifnull("entry.rows_stored")
-    replaces = F.lit(replace_rows) & (earlier_rows > 0)
-    entries = accepted.select(
-        F.col("path").alias("filepath"),
+def _ledger_entries(accepted: DataFrame, commit: int, replace_rows: bool) -> DataFrame:
+    replaces = f"{replace_rows} AND entry.rows_stored > 0"
+    return accepted.selectExpr(
+        "path AS filepath",
         "log_type",
         "file_hash",
         "rows_imported",
         "run_no",
-        F.current_timestamp().alias("processed_at"),
+        "current_timestamp() AS processed_at",
         "size_bytes",
         "modified_at",
-        (F.zeroifnull("entry.loads") + 1).alias("loads"),
-        (F.col("rows_imported") + F.when(replaces, 0).otherwise(earlier_rows)).alias("rows_stored"),
-        F.when(replaces, logs.store.version + 1)
-        .otherwise(F.col("entry.replaced_before"))
-        .alias("replaced_before"),
+        "zeroifnull(entry.loads) + 1 AS loads",
+        f"rows_imported + if({replaces}, 0, zeroifnull(entry.rows_stored)) AS rows_stored",
+        f"if({replaces}, {commit}, entry.replaced_before) AS replaced_before",
     )
-    others = logs.ledger().join(entries.select("filepath"), "filepath", "left_anti")
-    logs.store.replace(LEDGER, others.unionByName(entries).hint("rebalance"))
+
+
+def _record(logs: ImportedLogs, entries: DataFrame, any_path_known: bool) -> None:
+    """Upsert into the ledger by path. Most runs bring only new paths, and need not rewrite it."""
+    if any_path_known:
+        others = logs.ledger().join(entries.select("filepath"), "filepath", "left_anti")
+        logs.store.replace(LEDGER, others.unionByName(entries).hint("rebalance"))
+    else:
+        logs.store.append(LEDGER, entries.hint("rebalance"))
 
 
 def _file_reports(judged: DataFrame) -> DataFrame:

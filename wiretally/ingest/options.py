@@ -35,6 +35,10 @@ class ImportOptions:
             raise ValueError("dates_per_commit must be at least 1")
 
 
+# Each option's name, by its key in a configuration.
+OPTION_KEYS = {"days_back" if f.name == "days" else f.name: f.name for f in fields(ImportOptions)}
+
+
 @dataclass(frozen=True)
 class ImportConfig:
     """Everything that a scheduled import needs to know."""
@@ -52,9 +56,7 @@ class ImportConfig:
         `cron_interval_hours` is a remark for whoever sets up the schedule, and is ignored.
         """
         rest = {key: value for key, value in settings.items() if key != "cron_interval_hours"}
-        option_keys = {option.name: option.name for option in fields(ImportOptions)}
-        option_keys["days_back"] = option_keys.pop("days")
-        options = {name: rest.pop(key) for key, name in option_keys.items() if key in rest}
+        options = {name: rest.pop(key) for key, name in OPTION_KEYS.items() if key in rest}
         try:
             return cls(**rest, options=ImportOptions(**options))
         except TypeError as error:

@@ -1,4 +1,4 @@
-"""Reports on an import run and on the state of a store. Row counts come from the stored tables."""
+"""Reports on an import run, and on the state of a store as its readers see it."""
 
 from __future__ import annotations
 

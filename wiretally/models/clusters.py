@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.functions.events import from_local_host
-from wiretally.session import checkpoint, checkpoint_observing
+from wiretally.session import checkpoint_observing
 from wiretally.sources.tables import Source, read_table
 
 # The services that make up a host's profile, in order.
@@ -49,16 +49,19 @@ def device_behaviour_clusters(spark: SparkSession, source: Source, kinds: int =
 
 def _fit(hosts: DataFrame, kinds: int, host_count: int, good_cost: float) -> KMeansModel:
     # The seeded start depends on how rows are laid out, so the layout is fixed by the data alone.
-    profiles = checkpoint(
+    profiles, seen = checkpoint_observing(
         hosts.groupBy("profile")
         .count()
         .repartition(math.ceil(host_count / _PROFILES_PER_TASK), "profile")
-        .sortWithinPartitions("profile")
+        .sortWithinPartitions("profile"),
+        different=F.count("*"),
+    )
+    search = KMeans(
+        k=min(kinds, seen["different"]), featuresCol="profile", weightCol="count", tol=1e-3
     )
     fits = []
     for seed in range(MOST_STARTS):
-        search = KMeans(k=kinds, featuresCol="profile", weightCol="count", seed=seed, tol=1e-3)
-        fits.append(search.fit(profiles))
+        fits.append(search.setSeed(seed).fit(profiles))
         if fits[-1].summary.trainingCost <= good_cost:
             break
     return min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wiretally.operators.joins import Lookup, SaltedRows, lookup_join
+from wiretally.operators.joins import Lookup, RepeatedJoin, json_size, lookup_join
 from wiretally.session import checkpoint, checkpoint_observing, scratch_folder
 
 
@@ -82,21 +82,21 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     nodes, seen = checkpoint_observing(_degrees(links), nodes=F.count("*"))
     node_count = max(seen["nodes"], 1)
     base = 1 / node_count
-    inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
+    inflow = Lookup(nodes.select("node", F.lit(0.0).alias("inflow")).limit(0), size=0)
+    relayed = damping * F.col("relayed") * F.zeroifnull("inflow")
 
-    with SaltedRows.split(_weighted_links(links, nodes), ["source"]).cached() as weighted:
+    with RepeatedJoin(_weighted_links(links, nodes), "source") as weighted:
         for _ in range(iterations):
-            passed_on = base * F.col("weight") + damping * F.col("relayed") * F.zeroifnull("inflow")
-            inflow, seen = checkpoint_observing(
-                weighted.join(inflow.withColumnRenamed("node", "source"), "left")
+            inflow = Lookup.measure(
+                weighted.join(inflow.renamed(node="source"), "left")
                 .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(passed_on).alias("inflow")),
-                total=F.sum("inflow"),
+                .agg(F.sum(base * F.col("weight") + relayed).alias("inflow")),
+                inflow=F.sum("inflow"),
             )
-            base = (1 - damping * (seen["total"] or 0.0)) / node_count
+            base = (1 - damping * (inflow.totals["inflow"] or 0.0)) / node_count
 
     score = base + damping * F.zeroifnull("inflow")
-    return nodes.join(inflow, "node", "left").select("node", score.alias("score"), "in_links")
+    return nodes.join(inflow.rows, "node", "left").select("node", score.alias("score"), "in_links")
 
 
 def _degrees(links: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def _weighted_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
     sources = nodes.where(F.col("out_links") > 0).withColumnRenamed("node", "source")
     has_inflow, share = F.col("in_links") > 0, 1 / F.col("out_links")
     filed_under = F.when(has_inflow, F.col("source")).otherwise(F.col("target"))
-    return checkpoint(
+    return (
         lookup_join(links, sources, "source")
         .groupBy(filed_under.alias("source"), "target")
         .agg(
@@ -134,24 +134,23 @@ def earliest_arrivals(starts: DataFrame, links: DataFrame) -> DataFrame:
     improved, and the search ends when none has.
     """
     first = starts.selectExpr("node", "at", "true AS is_start", "true AS improved")
-    reached, seen = checkpoint_observing(first, improved=F.count("*"))
-    with SaltedRows.split(links, ["source"]).cached() as contacts:
-        while seen["improved"]:
-            frontier = reached.where("improved").select(F.col("node").alias("source"), "at")
+    earliest = F.least(F.min("at"), F.min("arrival"))
+    merged = (
+        earliest.alias("at"),
+        F.bool_or("is_start").alias("is_start"),
+        (~earliest.eqNullSafe(F.min("at"))).alias("improved"),
+    )
+    frontier_size = F.sum(F.when(F.col("improved"), json_size("node", "at")))
+
+    reached, seen = checkpoint_observing(first, size=frontier_size)
+    with RepeatedJoin(links, "source") as contacts:
+        while seen["size"]:
+            frontier = reached.where("improved").selectExpr("node AS source", "at")
             arrivals = (
-                contacts.join(frontier)
-                .where(F.col("ts") > F.col("at"))
+                contacts.join(Lookup(frontier, seen["size"]))
+                .where("ts > at")
                 .selectExpr("target AS node", "ts AS arrival", "false AS is_start")
             )
-            earliest = F.least(F.min("at"), F.min("arrival"))
-            reached, seen = checkpoint_observing(
-                reached.unionByName(arrivals, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(
-                    earliest.alias("at"),
-                    F.bool_or("is_start").alias("is_start"),
-                    (~earliest.eqNullSafe(F.min("at"))).alias("improved"),
-                ),
-                improved=F.count_if("improved"),
-            )
+            by_node = reached.unionByName(arrivals, allowMissingColumns=True).groupBy("node")
+            reached, seen = checkpoint_observing(by_node.agg(*merged), size=frontier_size)
     return reached.drop("improved")

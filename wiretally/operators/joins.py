@@ -1,12 +1,16 @@
-"""Many-to-few joins in which one key may hold a large share of the many side."""
+"""Many-to-few joins in which one key may hold a large share of the many side.
+
+The few side is measured first. If it is small it is broadcast, and the many side is not shuffled.
+Otherwise both are shuffled, and each frequent key is split into as many salts as its size asks for.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.session import checkpoint, checkpoint_observing
@@ -22,34 +26,78 @@ MOST_HOT_KEYS = 10_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """The few side of a join, computed once and measured."""
+    """The few side of a join, computed once. Its rows take at most `size` bytes as JSON."""
 
     rows: DataFrame
-    count: int
     size: int
+    totals: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def measure(cls, rows: DataFrame) -> Lookup:
-        """`size` is that of the rows as JSON, which is more than they take in a broadcast."""
-        row_size = F.octet_length(F.to_json(F.struct("*")))
-        rows, totals = checkpoint_observing(rows, count=F.count("*"), size=F.sum(row_size))
-        return cls(rows, totals["count"], totals["size"] or 0)
+    def measure(cls, rows: DataFrame, /, **totals: Column) -> Lookup:
+        """The named aggregates are computed in the same pass."""
+        rows, seen = checkpoint_observing(rows, _size=F.sum(json_size("*")), **totals)
+        return cls(rows, seen.pop("_size") or 0, seen)
+
+    @property
+    def is_small(self) -> bool:
+        return self.size <= BROADCAST_BYTES
 
     def renamed(self, **new_names: str) -> Lookup:
         columns = (new_names.get(name, name) for name in self.rows.columns)
         return replace(self, rows=self.rows.toDF(*columns))
 
 
-@dataclass(frozen=True)
-class SaltedRows:
-    """The many side of a join, each frequent key split into as many salts as its size asks for."""
+def json_size(*columns: str) -> Column:
+    return F.octet_length(F.to_json(F.struct(*columns)))
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame | Lookup, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a table with few rows per key; `how` is inner, left, left_semi or left_anti."""
+    keys = [on] if isinstance(on, str) else list(on)
+    measured = lookup if isinstance(lookup, Lookup) else Lookup.measure(lookup)
+    if measured.is_small:
+        return rows.join(F.broadcast(measured.rows), keys, how)
+    return _Salted.split(rows, keys).join(measured.rows, how)
+
+
+class RepeatedJoin:
+    """`lookup_join` of the same rows with one lookup after another, for use in a `with` block.
+
+    The rows are computed once. When a lookup is first too large to broadcast, they are salted and
+    cached by key, so that later joins move only their lookup.
+    """
+
+    def __init__(self, rows: DataFrame, on: str) -> None:
+        self._rows, self._on = checkpoint(rows), on
+        self._salted: _Salted | None = None
 
+    def __enter__(self) -> RepeatedJoin:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._salted:
+            self._salted.rows.unpersist()
+
+    def join(self, lookup: Lookup, how: str = "inner") -> DataFrame:
+        if lookup.is_small:
+            return lookup_join(self._rows, lookup, self._on, how)
+        if not self._salted:
+            salted = _Salted.split(self._rows, [self._on])
+            by_key = salted.rows.repartition(self._on, "_salt")
+            self._salted = replace(salted, rows=by_key.persist())
+        return self._salted.join(lookup.rows, how)
+
+
+@dataclass(frozen=True)
+class _Salted:
     rows: DataFrame
-    on: Sequence[str]
+    on: list[str]
     hot_keys: DataFrame
 
     @classmethod
-    def split(cls, rows: DataFrame, on: Sequence[str]) -> SaltedRows:
+    def split(cls, rows: DataFrame, on: list[str]) -> _Salted:
         salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MOST_SALTS)).cast("int")
         hot_keys = checkpoint(
             rows.groupBy(*on)
@@ -57,7 +105,7 @@ class SaltedRows:
             .where(F.col("count") > ROWS_PER_SALT)
             .orderBy(F.desc("count"))
             .limit(MOST_HOT_KEYS)
-            .select(*on, salts.alias("_salts"))
+            .select(F.struct(*on).alias("_key"), salts.alias("_salts"))
         )
         # Unlike a random salt, this one is the same when a lost task is run again.
         # The partition's number also separates rows that are exact copies.
@@ -67,37 +115,17 @@ class SaltedRows:
         )
         return cls(salted.drop("_salts"), on, hot_keys)
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, lookup: DataFrame, how: str) -> DataFrame:
         """Join `lookup`, whose rows are repeated for each salt of their key."""
         repeated = _with_salts(lookup, self.on, self.hot_keys).withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         )
-        return self.rows.join(repeated.drop("_salts"), [*self.on, "_salt"], how).drop("_salt")
-
-    @contextmanager
-    def cached(self) -> Iterator[SaltedRows]:
-        """The same rows, kept partitioned by key and salt so that repeated joins never move them."""
-        rows = self.rows.repartition(*self.on, "_salt").persist()
-        try:
-            yield replace(self, rows=rows)
-        finally:
-            rows.unpersist()
-
-
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Lookup, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join `rows` to a table with few rows per key; `how` is inner, left, left_semi or left_anti.
-
-    The lookup is measured first. If it is small it is broadcast and `rows` is not shuffled;
-    otherwise both sides are shuffled, with the frequent keys of `rows` salted.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    measured = lookup if isinstance(lookup, Lookup) else Lookup.measure(lookup)
-    if measured.size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(measured.rows), keys, how)
-    return SaltedRows.split(rows, keys).join(measured.rows, how)
+        # The hint overrules Spark's estimate of the lookup, which is known to be too large.
+        shuffled = repeated.drop("_salts").hint("merge")
+        return self.rows.join(shuffled, [*self.on, "_salt"], how).drop("_salt")
 
 
-def _with_salts(rows: DataFrame, on: Sequence[str], hot_keys: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(hot_keys), list(on), "left").fillna({"_salts": 1})
+def _with_salts(rows: DataFrame, on: list[str], hot_keys: DataFrame) -> DataFrame:
+    """Keys are matched as structs, so that a frequent null is salted like any other key."""
+    keyed = rows.withColumn("_key", F.struct(*on))
+    return keyed.join(F.broadcast(hot_keys), "_key", "left").drop("_key").fillna({"_salts": 1})

@@ -17,11 +17,19 @@ from wiretally.operators.joins import lookup_join
 from wiretally.operators.ordered import with_previous
 from wiretally.session import checkpoint, small_table
 from wiretally.sources.archive import sound_files
-from wiretally.sources.logfiles import is_data_line, read_lines, read_rows, split_cells
+from wiretally.sources.logfiles import CELLS_OF_LINE, IS_DATA_LINE, read_lines, read_rows
 from wiretally.sources.paths import LOG_FILE, describe_paths
 from wiretally.sources.tables import Source, read_table
 from wiretally.storage import open_output
 
+_LINE_TOTALS = {
+    "blank": "blank_lines",
+    "comment": "comment_lines",
+    "short": "short_rows",
+    "long": "long_rows",
+    "exact": "exact_rows",
+}
+
 
 def discover_log_files(spark: SparkSession, source: Source) -> DataFrame:
     """What an import would pick up or ignore, judged by each path alone.
@@ -33,11 +41,12 @@ def discover_log_files(spark: SparkSession, source: Source) -> DataFrame:
     dated = describe_paths(archive).where(F.col("folder_date").isNotNull())
     # A date has at most four spellings, so the calendar bounds this list.
     folders = sorted(dated.select("folder_date", "folder").distinct().collect(), reverse=True)
-    ranks = ((row.folder, rank) for rank, row in enumerate(folders, start=1))
+    numbered = ((row.folder, rank) for rank, row in enumerate(folders, start=1))
+    ranks = small_table(spark, numbered, "folder string, folder_rank int")
     compressed = F.when(F.col("verdict") == LOG_FILE, F.col("path").endswith(".gz"))
     return (
         describe_paths(archive.select("path").distinct())
-        .join(small_table(spark, ranks, "folder string, folder_rank int"), "folder", "left")
+        .join(F.broadcast(ranks), "folder", "left")
         .withColumn("compressed", compressed)
         .select("path", "verdict", "folder_date", "folder_rank", "log_type", "compressed")
     )
@@ -74,8 +83,9 @@ def duplicate_log_files(spark: SparkSession, source: Source) -> DataFrame:
 
     The ledger goes by path, so an import stores the `surplus_rows` of each such copy once more.
     """
+    archive = read_table(spark, source, "log_archive")
     files = checkpoint(
-        sound_files(read_table(spark, source, "log_archive"), ["path", "modified_at"], hash_text=True)
+        sound_files(archive, ["path", "modified_at"], hash_text=True)
         .where(F.col("data_rows") > 0)
         .select("path", "modified_at", "text_hash", "data_rows")
     )
@@ -123,19 +133,25 @@ def ragged_line_audit(
     The lines with too few or too many cells go, unchanged, to the table `ragged_lines`.
     """
     files = sound_files(read_table(spark, source, "log_archive"), ["path", "content"])
-    lines = read_lines(
-        files.withColumn("width", F.size("columns")), ["path", "lines_before_header", "width"]
-    ).withColumn("kind", _line_kind())
+    file = ["path", "lines_before_header"]
+    is_ragged = F.col("kind").isin("short", "long")
+    # One pass over the text serves both results: ragged lines stay apart, all others are counted.
+    tallies = checkpoint(
+        read_lines(files.withColumn("width", F.size("columns")), [*file, "width"])
+        .withColumn("kind", _line_kind())
+        .groupBy(*file, "kind", *(F.when(is_ragged, F.col(c)).alias(c) for c in ("line_no", "line")))
+        .count()
+    )
 
     store = open_output(spark, output_dir, "line-audit")
-    ragged = lines.where(F.col("kind").isin("short", "long"))
-    store.replace("ragged_lines", ragged.select("path", "line_no", "kind", "line"))
+    store.replace("ragged_lines", tallies.where(is_ragged).select("path", "line_no", "kind", "line"))
     store.commit()
 
-    counts = {"blank": "lines", "comment": "lines", "short": "rows", "long": "rows", "exact": "rows"}
-    return lines.groupBy("path", "lines_before_header").agg(
-        *(F.count_if(F.col("kind") == kind).alias(f"{kind}_{unit}") for kind, unit in counts.items())
+    totals = (
+        F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(total)
+        for kind, total in _LINE_TOTALS.items()
     )
+    return tallies.groupBy(*file).agg(*totals)
 
 
 def parse_quoted_cells(
@@ -156,9 +172,9 @@ def parse_quoted_cells(
 
 def _line_kind() -> Column:
     line = F.col("line")
-    surplus = F.sign(F.size(split_cells(line)) - F.col("width")).cast("int")
+    surplus = F.sign(F.size(F.expr(CELLS_OF_LINE)) - F.col("width")).cast("int")
     return (
-        F.when(is_data_line(line), F.get(F.lit(["short", "exact", "long"]), surplus + 1))
+        F.when(F.expr(IS_DATA_LINE), F.get(F.lit(["short", "exact", "long"]), surplus + 1))
         .when(line == "", "blank")
         .when(line.isNotNull(), "comment")
     )

@@ -197,8 +197,8 @@ def top_dns_queries_over_time(
 ) -> DataFrame:
     """Time series of the most requested DNS names. A null name takes a place but gets no line."""
     lookups = _lookups(spark, source, from_ms, to_ms)
-    chosen = _top_name_counts(name_sightings(lookups), limit)
-    return _lookups_per_name(lookups.join(chosen, "query", "left_semi"), interval_seconds)
+    frequent = _lookups_of_top_names(lookups, name_sightings(lookups), limit)
+    return _lookups_per_name(frequent, interval_seconds)
 
 
 def all_dns_queries_over_time(
@@ -294,6 +294,11 @@ def _top_name_counts(names: DataFrame, limit: int) -> DataFrame:
     return top.select("query", F.col("total_count").alias("count"))
 
 
+def _lookups_of_top_names(lookups: DataFrame, names: DataFrame, limit: int) -> DataFrame:
+    """The broadcast holds at most `limit` names, and spares their many lookups a shuffle."""
+    return lookups.join(F.broadcast(_top_name_counts(names, limit)), "query", "left_semi")
+
+
 def _host_pairs(connections: DataFrame) -> DataFrame:
     pairs = connections.groupBy("id_orig_h", "id_resp_h").agg(
         F.min(F.struct("ts", "id_resp_p")).alias("first"),
@@ -315,7 +320,7 @@ def _busiest_hosts(hosts: DataFrame, limit: int) -> DataFrame:
 
 def _top_panels(store: Store, lookups: DataFrame) -> dict[str, DataFrame]:
     names = store.read("unique_dns_queries")
-    frequent = lookups.join(_top_name_counts(names, TOP_NAMES_OVER_TIME), "query", "left_semi")
+    frequent = _lookups_of_top_names(lookups, names, TOP_NAMES_OVER_TIME)
     hosts = (
         store.read("outgoing_bytes_per_host")
         .groupBy(F.col("metric").alias("id_orig_h"))

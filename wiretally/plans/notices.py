@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.functions.events import is_plaintext
-from wiretally.functions.times import as_time, timed
-from wiretally.functions.values import is_set
-from wiretally.sources.tables import Source, read_table
+from wiretally.functions.text import dns_name
+from wiretally.functions.times import DAY, as_time, timed
+from wiretally.functions.values import is_set, items
+from wiretally.operators.asof import asof_join
+from wiretally.sources.tables import Source, read_table, read_timed
 from wiretally.storage import open_output
 
 NOTE = "Notice::Info"
@@ -36,23 +38,28 @@ def plaintext_http_notices(spark: SparkSession, source: Source) -> DataFrame:
 def notice_log(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write the notices of both rules to one table, each with the connection it concerns."""
     store = open_output(spark, output_dir, "notices")
-    store.replace("notices", all_notices(spark, source))
+    store.replace("notices", _all_notices(spark, source))
     store.commit()
     return store.read("notices")
 
 
-def all_notices(spark: SparkSession, source: Source) -> DataFrame:
-    """`rule`, `note`, `msg` and `conn` of every notice that has a valid time."""
-    first = F.min(F.struct("ts", "uid", "id_resp_h", "id_resp_p")).alias("first")
-    sightings = device_sightings(read_table(spark, source, "conn_log"))
-    devices = _with_device_key(sightings.groupBy(*_DEVICE).agg(first).select(*_DEVICE, "first.*"))
-    requests = _plaintext_requests(timed(read_table(spark, source, "http_log")))
+def notices_with_hostnames(
+    spark: SparkSession, source: Source, max_age_seconds: int = DAY
+) -> DataFrame:
+    """The notices of both rules with the name of the responder, for whoever has to read them.
 
-    def entries(rule: str, notices: DataFrame) -> DataFrame:
-        connection = F.struct(*_CONNECTION).alias("conn")
-        return notices.select(F.lit(rule).alias("rule"), "note", "msg", connection)
-
-    return entries("new_device", _announced(devices)).union(entries("plaintext_http", requests))
+    `resp_hostname` is the name that last resolved to that address, for any host, at most
+    `max_age_seconds` before. Unlike a lookup made now, it holds for the time of the notice.
+    """
+    answers = (
+        read_timed(spark, source, "dns_log")
+        .where(is_set("query"))
+        .select("ts", "answers", dns_name("query").alias("resp_hostname"))
+        .withColumn("id_resp_h", F.explode(items("answers")))
+    )
+    ends = (f"conn.{column}" for column in ("ts", "uid", "id_orig_h", "id_resp_h"))
+    notices = _all_notices(spark, source).select("rule", "msg", *ends)
+    return asof_join(notices, answers, ["id_resp_h"], "resp_hostname", max_age_seconds)
 
 
 def device_sightings(connections: DataFrame) -> DataFrame:
@@ -74,6 +81,20 @@ def plaintext_notices(requests: DataFrame) -> DataFrame:
     )
 
 
+def _all_notices(spark: SparkSession, source: Source) -> DataFrame:
+    """`rule`, `note`, `msg` and `conn` of every notice that has a valid time."""
+    first = F.min(F.struct("ts", "uid", "id_resp_h", "id_resp_p")).alias("first")
+    sightings = device_sightings(read_table(spark, source, "conn_log"))
+    devices = _with_device_key(sightings.groupBy(*_DEVICE).agg(first).select(*_DEVICE, "first.*"))
+    requests = _plaintext_requests(timed(read_table(spark, source, "http_log")))
+
+    def entries(rule: str, notices: DataFrame) -> DataFrame:
+        connection = F.struct(*_CONNECTION).alias("conn")
+        return notices.select(F.lit(rule).alias("rule"), "note", "msg", connection)
+
+    return entries("new_device", _announced(devices)).union(entries("plaintext_http", requests))
+
+
 def _with_device_key(rows: DataFrame) -> DataFrame:
     key = F.concat("id_orig_h", F.lit("-"), "id_orig_p", F.lit("/"), "proto")
     return rows.withColumn("device_key", key)

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretally.functions.times import MICROS, divide
+from wiretally.functions.times import MICROS, divide, utc_day
+from wiretally.functions.values import as_count
 from wiretally.operators.intervals import mark_silences
 from wiretally.sources.imported import LOG_TABLE_SUFFIX
 from wiretally.sources.tables import Source, read_timed
@@ -20,7 +21,7 @@ def logging_gaps(
     log_types: Sequence[str] = ("conn", "dns", "http"),
     longer_than_seconds: int = 1800,
 ) -> DataFrame:
-    """Stretches in which a log has no row at all: the sensor was down, or files were not imported."""
+    """Stretches in which a log has no row at all: the sensor was down, or files went missing."""
 
     def times(log_type: str) -> DataFrame:
         rows = read_timed(spark, source, log_type + LOG_TABLE_SUFFIX)
@@ -34,3 +35,30 @@ def logging_gaps(
         .selectExpr("log_type", "previous_end AS gap_start", "start AS gap_end")
         .withColumn("gap_seconds", divide(length, MICROS))
     )
+
+
+def capture_loss_by_day(
+    spark: SparkSession, source: Source, alarming_percent: float = 10
+) -> DataFrame:
+    """How much traffic each of the sensor's processes missed, per UTC day.
+
+    A process, the `peer`, reports how many TCP acknowledgements it saw, and how many of them were
+    `gaps`, for data that it never saw. Where loss is high, all other logs are incomplete. A report
+    counts once however often it was stored, and not at all if it saw no traffic.
+    """
+    percent_lost = 100 * F.col("gaps") / F.col("acks")
+    return (
+        read_timed(spark, source, "capture_loss_log")
+        .select("ts", "peer", as_count("gaps").alias("gaps"), as_count("acks").alias("acks"))
+        .where(F.col("gaps").isNotNull() & (F.col("acks") > 0))
+        .distinct()
+        .groupBy(utc_day("ts").alias("day"), "peer")
+        .agg(
+            F.count("*").alias("reports"),
+            F.sum("gaps").alias("gaps"),
+            F.sum("acks").alias("acks"),
+            (100.0 * F.sum("gaps") / F.sum("acks")).alias("percent_lost"),
+            F.max(percent_lost).alias("worst_percent_lost"),
+            F.count_if(percent_lost >= alarming_percent).alias("alarming_reports"),
+        )
+    )

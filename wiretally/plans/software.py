@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.defaults import LOCAL_NETWORKS
+from wiretally.functions.addresses import in_networks
 from wiretally.functions.text import ascii_lower
 from wiretally.functions.times import first_and_last_seen
 from wiretally.functions.values import as_count, count_or_zero, is_set
@@ -12,6 +16,9 @@ from wiretally.operators.joins import lookup_join
 from wiretally.operators.ordered import with_previous
 from wiretally.sources.tables import Source, read_table, read_timed
 
+# The product and version that lead a banner, like 'SSH-2.0-Shell_9.6p1' or 'Some Agent/2.1 (x)'.
+BANNER = r"\A(?:SSH-[0-9.]+-)?+([A-Za-z][^/(]*?)[/_ -]v?([0-9]+(?:\.[0-9]+){0,2})"
+
 _PARTS = ("major", "minor", "minor2")
 _NO_LIMIT = 2**63 - 1
 
@@ -58,6 +65,34 @@ def vulnerable_software(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def software_from_banners(
+    spark: SparkSession, source: Source, local_networks: Sequence[str] = LOCAL_NETWORKS
+) -> DataFrame:
+    """The software that local hosts name in their SSH banners and HTTP user agents.
+
+    This gives an inventory for sensors, or stretches of time, without a software log. Banners
+    that name no version are left out.
+    """
+
+    def banners(table: str, host: str, banner: str, software_type: str) -> DataFrame:
+        rows = read_timed(spark, source, table).where(is_set(banner))
+        labelled = rows.select("ts", host, F.lit(software_type), banner)
+        return labelled.toDF("ts", "host", "software_type", "banner")
+
+    name, version = (F.regexp_extract("product", BANNER, group) for group in (1, 2))
+    return (
+        banners("ssh_log", "id_orig_h", "client", "SSH::CLIENT")
+        .union(banners("ssh_log", "id_resp_h", "server", "SSH::SERVER"))
+        .union(banners("http_log", "id_orig_h", "user_agent", "HTTP::BROWSER"))
+        .where(in_networks("host", local_networks))
+        .withColumn("product", F.explode(F.regexp_extract_all("banner", F.lit(BANNER), 0)))
+        .groupBy("host", "software_type", "product")
+        .agg(*first_and_last_seen())
+        .groupBy("host", "software_type", name.alias("name"), version.alias("version"))
+        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    )
+
+
 def _sightings(spark: SparkSession, source: Source) -> DataFrame:
     version = F.struct(*(count_or_zero(f"version_{part}").alias(part) for part in _PARTS))
     name = ascii_lower("name").alias("name")

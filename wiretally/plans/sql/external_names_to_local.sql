@@ -1,10 +1,6 @@
 SELECT regexp_replace(query_lower, '\.$', '') AS name, answer AS address,
     make_timestamp(min(t)) AS first_seen, make_timestamp(max(t)) AS last_seen,
     count(DISTINCT id_orig_h) FILTER (id_orig_h NOT IN (FROM missing)) AS clients
-FROM dns_answers
-WHERE t IS NOT NULL AND '.' || name NOT LIKE '%.lan.test' AND (
-    answer SIMILAR TO '[fF][dD]00:.*'
-    OR answer || '.' SIMILAR TO '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){4}'
-    AND answer SIMILAR TO '(10|172\.(1[6-9]|2[0-9]|3[01])|192\.168)\..*'
-)
+FROM dns_answers, formats
+WHERE t IS NOT NULL AND '.' || name NOT LIKE '%.lan.test' AND answer SIMILAR TO local_address
 GROUP BY name, address

@@ -1,14 +1,3 @@
 SELECT rule, 'Notice::Info' AS note, msg,
     struct_pack(ts := make_timestamp(t), uid, id_orig_h, id_orig_p, id_resp_h, id_resp_p) AS conn
-FROM (
-    SELECT 'new_device' AS rule, 'New device seen: ' || device_key AS msg, *
-    FROM device_conn
-    QUALIFY row_number() OVER (
-        PARTITION BY id_orig_h, id_orig_p, proto ORDER BY t, uid, id_resp_h, id_resp_p
-    ) = 1
-    UNION ALL BY NAME
-    SELECT 'plaintext_http' AS rule,
-        'Plaintext HTTP request: ' || coalesce(method, '-') || ' ' || coalesce(uri, '-') AS msg, *
-    FROM http
-    WHERE id_resp_p = '80' AND t IS NOT NULL
-)
+FROM notices

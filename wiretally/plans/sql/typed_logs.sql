@@ -1,18 +1,26 @@
 -- Views shared by the statements. `t` is a row's time in microseconds, null if it is not valid.
 WITH
 missing(marker) AS (VALUES (''), ('-'), ('(empty)')),
-formats(seconds, digits, capitals) AS (
-    VALUES ('[0-9]{1,10}(\.[0-9]{1,6})?', '[0-9]{1,15}', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+formats AS (
+    SELECT '[0-9]{1,10}(\.[0-9]{1,6})?' AS seconds,
+        '[0-9]{1,15}' AS digits,
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS capitals,
+        replace(
+            '[fF][dD]00:.*|(10\.#|172\.(1[6-9]|2[0-9]|3[01])|192\.168)\.#\.#',
+            '#', '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])'
+        ) AS local_address
 ),
 conn AS (
     SELECT conn_log.*,
         CASE WHEN ts SIMILAR TO seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t,
-        CASE WHEN duration SIMILAR TO seconds THEN (duration::DECIMAL(24, 6) * 1000000)::BIGINT END AS lasted,
+        CASE WHEN duration SIMILAR TO seconds
+            THEN (duration::DECIMAL(24, 6) * 1000000)::BIGINT END AS lasted,
         CASE WHEN orig_bytes SIMILAR TO digits THEN orig_bytes::BIGINT END AS sent,
         CASE WHEN resp_bytes SIMILAR TO digits THEN resp_bytes::BIGINT END AS received,
         CASE WHEN orig_bytes IS NOT NULL THEN coalesce(sent, 0) END AS sent_lenient,
         CASE WHEN resp_bytes IS NOT NULL THEN coalesce(received, 0) END AS received_lenient,
-        CASE WHEN id_resp_p SIMILAR TO digits THEN try_cast(id_resp_p AS USMALLINT)::INTEGER END AS port
+        CASE WHEN id_resp_p SIMILAR TO digits
+            THEN try_cast(id_resp_p AS USMALLINT)::INTEGER END AS port
     FROM conn_log, formats
 ),
 dns AS (
@@ -36,7 +44,8 @@ ssl AS (
     FROM ssl_log, formats
 ),
 ssh AS (
-    SELECT ssh_log.*, CASE WHEN ts SIMILAR TO seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t
+    SELECT ssh_log.*,
+        CASE WHEN ts SIMILAR TO seconds THEN (ts::DECIMAL(24, 6) * 1000000)::BIGINT END AS t
     FROM ssh_log, formats
 ),
 conn_in_range AS (FROM conn WHERE t >= 1740808800000000 AND t < 1741975200000000),
@@ -50,6 +59,18 @@ device_conn AS (
     WHERE t IS NOT NULL AND id_orig_h NOT IN (FROM missing) AND id_orig_p NOT IN (FROM missing)
         AND proto NOT IN (FROM missing)
 ),
+notices AS (
+    SELECT 'new_device' AS rule, 'New device seen: ' || device_key AS msg, *
+    FROM device_conn
+    QUALIFY row_number() OVER (
+        PARTITION BY id_orig_h, id_orig_p, proto ORDER BY t, uid, id_resp_h, id_resp_p
+    ) = 1
+    UNION ALL BY NAME
+    SELECT 'plaintext_http' AS rule,
+        'Plaintext HTTP request: ' || coalesce(method, '-') || ' ' || coalesce(uri, '-') AS msg, *
+    FROM http
+    WHERE id_resp_p = '80' AND t IS NOT NULL
+),
 dns_answers AS (
     FROM (SELECT *, unnest(split(answers, ',')) AS answer FROM dns)
     WHERE query NOT IN (FROM missing) AND answer NOT IN (FROM missing)

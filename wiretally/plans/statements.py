@@ -11,7 +11,15 @@ from importlib.resources import files
 
 def statement(name: str, package: str = __package__) -> str:
     """The file `sql/<name>.sql` of a package as one statement, with the views it relies on."""
-    return f"{_read(__package__, 'typed_logs')}SELECT * FROM (\n{_read(package, name)})"
+    return over_typed_logs(_read(package, name))
+
+
+def over_typed_logs(query: str) -> str:
+    return f"{_read(__package__, 'typed_logs')}SELECT * FROM (\n{query})"
+
+
+def has_statement(name: str) -> bool:
+    return (files(__package__) / "sql" / f"{name}.sql").is_file()
 
 
 def _read(package: str, name: str) -> str:

@@ -39,8 +39,5 @@ def sound_files(
     archive: DataFrame, keep: Sequence[str], log_type: str | None = None, hash_text: bool = False
 ) -> DataFrame:
     """The latest versions of the log files that can be loaded, inspected."""
-    files = only_log_files(archive)
-    if log_type is not None:
-        files = files.where(F.col("log_type") == log_type)
-    inspected = inspect_files(latest_versions(files), keep, hash_text=hash_text)
-    return inspected.where(F.col("problem").isNull())
+    files = latest_versions(only_log_files(archive, log_type))
+    return inspect_files(files, keep, hash_text=hash_text).where("problem IS NULL")

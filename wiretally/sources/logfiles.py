@@ -6,20 +6,24 @@ without one, the bytes come from the `content` column, as in an archive table.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wiretally.functions.text import ascii_lower
 from wiretally.sources import reader
 
+# What a `line` after the header holds, in Spark SQL.
+IS_DATA_LINE = f"line <> '' AND NOT startswith(line, '{reader.COMMENT_MARK}')"
+CELLS_OF_LINE = "split(line, '\t')"
+
 _READER_INPUTS = ("folder", "path", "content", "expected_hash", "file_hash", "bytes_read")
 _INSPECTION = (
-    "file_hash string, text_hash string, bytes_read bigint, header string, "
+    "file_hash string, text_hash string, bytes_read bigint, columns array<string>, "
     "lines_before_header bigint, data_rows bigint, error string"
 )
 
@@ -43,7 +47,7 @@ def map_files(
         added=to_arrow_schema(added),
     )
     schema = StructType([*(files.schema[name] for name in keep), *added])
-    return files.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(function, schema)
+    return files.selectExpr(*dict.fromkeys([*keep, *inputs])).mapInArrow(function, schema)
 
 
 def inspect_files(
@@ -61,26 +65,12 @@ def inspect_files(
     identifies the decompressed bytes.
     """
     action = partial(reader.inspect, quoted=quoted_cells, hash_text=hash_text)
-    header_cells = split_cells(F.translate(ascii_lower("header"), ".", "_"))
     problem = (
         F.when(F.col("error").isNotNull(), "unreadable")
-        .when(F.col("header").isNull() | (F.size("columns") == 0), "no_header")
+        .when(F.size("columns") == 0, "no_header")
         .when(F.size(F.array_distinct("columns")) < F.size("columns"), "clashing_columns")
     )
-    return (
-        map_files(files, base, action, keep, _INSPECTION)
-        .withColumn("columns", F.slice(header_cells, 2, F.size(header_cells)))
-        .withColumn("problem", problem)
-        .drop("header")
-    )
-
-
-def split_cells(line: Column | str) -> Column:
-    return F.split(line, "\t")
-
-
-def is_data_line(line: Column) -> Column:
-    return (line != "") & ~line.startswith(reader.COMMENT_MARK)
+    return map_files(files, base, action, keep, _INSPECTION).withColumn("problem", problem)
 
 
 def read_lines(
@@ -96,10 +86,8 @@ def read_lines(
     blocks = map_files(files, base, reader.read_blocks, keep, "first_line_no bigint, text string")
     if spread_over:
         blocks = blocks.repartition(spread_over, "path", "first_line_no")
-    lines = F.posexplode_outer(F.split("text", "\n")).alias("offset", "line")
-    return blocks.select(*keep, "first_line_no", lines).select(
-        *keep, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line"
-    )
+    lines = blocks.selectExpr("*", "posexplode_outer(split(text, '\n')) AS (place, line)")
+    return lines.selectExpr(*keep, "first_line_no + place AS line_no", "line")
 
 
 def read_rows(
@@ -115,22 +103,27 @@ def read_rows(
     a cell that a short line lacks is '', and surplus cells are dropped. With `quoted_cells`, a
     cell starting with a double quote runs to the closing one, and rows also get their `_row_no`.
     """
-    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("columns", name))
-    files, keep = files.withColumn("_places", places), ["path", "_places"]
+    names = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
+    places = "transform(_names, name -> array_position(columns, name)) AS _places"
+    files, keep = files.withColumn("_names", names).selectExpr("*", places), ["path", "_places"]
     if quoted_cells:
         records = "row_no bigint, cells array<string>"
         rows = map_files(files, base, reader.read_quoted_records, keep, records)
         if spread_over:
             rows = rows.repartition(spread_over, "path", "row_no")
     else:
-        rows = (
-            read_lines(files, keep, base, spread_over)
-            .where(is_data_line(F.col("line")))
-            .select(*keep, split_cells("line").alias("cells"))
-        )
+        lines = read_lines(files, keep, base, spread_over).where(IS_DATA_LINE)
+        rows = lines.selectExpr(*keep, f"{CELLS_OF_LINE} AS cells")
     cells = (
         f"IF(_places[{i}] > 0, coalesce(get(cells, int(_places[{i}]) - 1), ''), NULL) AS `{name}`"
         for i, name in enumerate(columns.values())
     )
     numbering = ["row_no AS _row_no"] if quoted_cells else []
     return rows.selectExpr("path AS _source_path", *numbering, *cells)
+
+
+def read_log(files: DataFrame, schema: StructType, base: str | None = None) -> DataFrame:
+    """The rows of the sound ones among `files` as a log table, without storing them."""
+    keep = ["path"] if base else ["path", "content"]
+    sound = inspect_files(files, keep, base).where("problem IS NULL")
+    return read_rows(sound, {name: name for name in schema.names}, base).drop("_source_path")

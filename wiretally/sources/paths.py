@@ -1,4 +1,4 @@
-"""What a path below the sensor's base folder says: `<year-month-day>/<log type>[.<any>].log[.gz]`."""
+"""What a path in the sensor's folder says: `<year-month-day>/<log type>[.<any>].log[.gz]`."""
 
 from __future__ import annotations
 
@@ -36,6 +36,7 @@ def describe_paths(files: DataFrame) -> DataFrame:
     )
 
 
-def only_log_files(files: DataFrame) -> DataFrame:
+def only_log_files(files: DataFrame, log_type: str | None = None) -> DataFrame:
     """The files that an import looks at, with their `folder`, `folder_date` and `log_type`."""
-    return describe_paths(files).where(F.col("verdict") == LOG_FILE).drop("verdict")
+    wanted = F.col("verdict") == LOG_FILE if log_type is None else F.col("log_type") == log_type
+    return describe_paths(files).where(wanted).drop("verdict")

@@ -14,6 +14,7 @@ import hashlib
 import io
 import os
 import re
+import string
 import sys
 import zlib
 from collections.abc import Callable, Iterator, Sequence
@@ -34,6 +35,7 @@ COMMENT_MARK = "#"
 BLOCK_SIZE = 1 << 20
 _BATCH_SIZE = 8 << 20
 _BATCH_ROWS = 10_000
+_COLUMN_SPELLING = str.maketrans(f"{string.ascii_uppercase}.", f"{string.ascii_lowercase}_")
 _DATA_LINE_START = re.compile(rf"\n[^\n{COMMENT_MARK}]")
 _READ_ERRORS = (OSError, EOFError, zlib.error, UnicodeDecodeError)
 
@@ -59,7 +61,11 @@ class FileAccess:
 
     def entries(self, folder: str = "") -> list[fs.FileInfo]:
         files, base = self._located
-        return files.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
+        path = f"{base}/{folder}"
+        if isinstance(files, fs.LocalFileSystem) and os.path.isdir(path):
+            # Arrow's own listing would silently pass over a link that leads nowhere.
+            return files.get_file_info([entry.path for entry in os.scandir(path)])
+        return files.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
     def is_folder(self) -> bool:
         files, base = self._located
@@ -106,10 +112,10 @@ class _LogText:
         if hash_text:
             self.plain = _Hashed(self.plain, "sha256")
         self._text = io.TextIOWrapper(self.plain, encoding="utf-8")
-        self.header, self.lines_before_header = None, 0
+        self.columns, self.lines_before_header = [], 0
         for line in self._text:
             if line.startswith(HEADER_MARK):
-                self.header = line.removesuffix("\n")
+                self.columns = line.removesuffix("\n").translate(_COLUMN_SPELLING).split("\t")[1:]
                 break
             self.lines_before_header += 1
 
@@ -139,7 +145,7 @@ def list_folder(access: FileAccess, row: File) -> Iterator[File]:
 
 
 def inspect(access: FileAccess, file: File, quoted: bool, hash_text: bool) -> Iterator[File]:
-    """Read a file to its end for its hash, header and number of data rows, or the `error`.
+    """Read a file to its end for its hash, columns and number of data rows, or the `error`.
 
     A file whose bytes still have the `expected_hash` is only hashed.
     """
@@ -165,7 +171,7 @@ def inspect(access: FileAccess, file: File, quoted: bool, hash_text: bool) -> It
         "file_hash": log.stored.hash.hexdigest(),
         "text_hash": log.plain.hash.hexdigest() if hash_text else None,
         "bytes_read": log.stored.size,
-        "header": log.header,
+        "columns": log.columns,
         "lines_before_header": log.lines_before_header,
         "data_rows": data_rows,
     }

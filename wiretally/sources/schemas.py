@@ -49,6 +49,7 @@ SCHEMAS: dict[str, StructType] = {
         "ts host host_p software_type name version_major version_minor version_minor2 "
         "version_addl unparsed_version"
     ),
+    "capture_loss_log": text_schema("ts ts_delta peer gaps acks percent_lost"),
     "log_archive": StructType()
     .add("path", StringType())
     .add("modified_at", TimestampType())

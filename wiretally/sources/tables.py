@@ -9,42 +9,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wiretally.functions.times import TimeRange, timed
+from wiretally.sources.archive import latest_versions
 from wiretally.sources.imported import LOG_TABLE_SUFFIX, ROW_DAY, ImportedLogs
+from wiretally.sources.logfiles import read_log
+from wiretally.sources.paths import only_log_files
 from wiretally.sources.schemas import SCHEMAS
-from wiretally.storage import Store
+from wiretally.storage.folder import Folder
 
 Source = str | Mapping[str, DataFrame]
 
 
 def read_table(
-    spark: SparkSession, source: Source, name: str, days: tuple[int, int] | None = None
+    spark: SparkSession, source: Source, name: str, period: TimeRange | None = None
 ) -> DataFrame:
     """The named table with exactly its declared columns; those it lacks are null.
 
-    `source` is one of
+    `source` maps table names to DataFrames, or is a folder. There the table is `<name>.parquet`.
+    A log that is not stored like that comes from the first of these that the folder holds:
 
     - a store that the importer has filled, where a log type never seen reads as empty,
-    - a folder holding `<name>.parquet`, which is also where a store's supplied lists go,
-    - a mapping of table names to DataFrames.
+    - the table of that log's live sink,
+    - the raw files in `log_archive.parquet`.
 
-    `days` allows a store to skip the partitions outside that span. It is no filter otherwise.
+    `period` lets a log that is stored by day skip the other days. It is no filter otherwise.
     """
     schema = SCHEMAS[name]
     if not isinstance(source, str):
         return conform(source[name], schema)
-    if name.endswith(LOG_TABLE_SUFFIX) and (logs := ImportedLogs(Store(spark, source))).exists:
-        rows = logs.table(name.removesuffix(LOG_TABLE_SUFFIX))
-        return conform(rows.where(F.unix_date(ROW_DAY).between(*days)) if days else rows, schema)
-    return spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
+    folder, log_type = Folder(spark, source), name.removesuffix(LOG_TABLE_SUFFIX)
+    if log_type == name or folder.exists(f"{name}.parquet"):
+        return spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
+    if (logs := ImportedLogs.open(spark, source)).exists:
+        return conform(only_days(logs.table(log_type), period), schema)
+    if folder.exists(f"{log_type}/_spark_metadata"):
+        by_day = StructType([*schema]).add(ROW_DAY, "date")
+        rows = spark.read.schema(by_day).parquet(f"{source}/{log_type}")
+        return conform(only_days(rows, period), schema)
+    if folder.exists("log_archive.parquet"):
+        files = only_log_files(read_table(spark, source, "log_archive"), log_type)
+        return read_log(latest_versions(files), schema)
+    raise FileNotFoundError(f"no table {name!r} in {source}")
 
 
 def read_timed(
     spark: SparkSession, source: Source, name: str, period: TimeRange | None = None
 ) -> DataFrame:
     """A log's rows that have a valid `ts`, in `period` if given, with `ts` made a timestamp."""
-    if period is None:
-        return timed(read_table(spark, source, name))
-    return period.select(read_table(spark, source, name, period.days))
+    rows = read_table(spark, source, name, period)
+    return period.select(rows) if period else timed(rows)
+
+
+def only_days(rows: DataFrame, period: TimeRange | None) -> DataFrame:
+    """The partitions of a stored log that `period` touches."""
+    return rows.where(F.unix_date(ROW_DAY).between(*period.days)) if period else rows
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -13,10 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def drop_repeats(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """One row for each `key`, by default all columns, from the first batch that holds it."""
-    columns = list(key or rows.columns)
-    return keep_extremes(rows, columns).dropDuplicates(columns)
+def drop_repeats(rows: DataFrame, time: str, max_delay_seconds: int | None) -> DataFrame:
+    """Each different row once, from the first batch that holds it.
+
+    Without a `max_delay_seconds`, rows are remembered for good. With it, Spark may ignore a row
+    whose `time` is that far behind the newest, and this and later operators forget such times.
+    """
+    thinned = keep_extremes(rows, rows.columns)
+    if max_delay_seconds is not None:
+        thinned = thinned.withWatermark(time, f"{max_delay_seconds} seconds")
+    return thinned.dropDuplicates()
 
 
 def keep_extremes(rows: DataFrame, key: Sequence[str], order: str | None = None) -> DataFrame:

@@ -23,8 +23,8 @@ from wiretally.streaming.sinks import LiveTable, appended_table, store_writer
 def new_devices(connections: DataFrame, output_dir: str) -> LiveTable:
     """One notice per device, from the first batch that shows it. Devices are never forgotten."""
     sightings = device_sightings(connections).select("device_key", "ts", "uid")
-    notices = device_notices(drop_repeats(sightings, ["device_key"]))
-    return appended_table(notices, output_dir, "notices")
+    first_sightings = keep_extremes(sightings, ["device_key"]).dropDuplicates(["device_key"])
+    return appended_table(device_notices(first_sightings), output_dir, "notices")
 
 
 def plaintext_requests(requests: DataFrame, output_dir: str) -> LiveTable:
@@ -88,16 +88,17 @@ def password_guessing(
     min_failures: int = GUESSING_FAILURES,
     period_seconds: int = GUESSING_SECONDS,
     slide_seconds: int = 300,
+    max_delay_seconds: int | None = None,
 ) -> LiveTable:
     """Alert on each originator and sliding period with many different failed SSH logins.
 
     An alert is raised by the batch that reaches `min_failures`, and updated by later ones, however
-    late they come.
+    late they come. To bound the state instead, give up on rows over `max_delay_seconds` late.
     """
     period = F.window("ts", f"{period_seconds} seconds", f"{slide_seconds} seconds")
     totals = ["failures", "first_failure", "last_failure"]
     alerts = (
-        drop_repeats(login_attempts(logins, "F"))
+        drop_repeats(login_attempts(logins, "F"), "ts", max_delay_seconds)
         .groupBy("id_orig_h", period)
         .agg(F.count("*"), F.min("ts"), F.max("ts"))
         .toDF("id_orig_h", "period", *totals)
@@ -118,33 +119,39 @@ def password_guessing(
 
 
 def plaintext_with_connection(
-    requests: DataFrame, connections: DataFrame, output_dir: str, max_age_seconds: int = HOUR
+    requests: DataFrame,
+    connections: DataFrame,
+    output_dir: str,
+    max_age_seconds: int = HOUR,
+    max_delay_seconds: int | None = None,
 ) -> LiveTable:
     """Attach each plaintext request to the record of its connection, whichever arrives first.
 
     They match by uid, if the connection began 0 to `max_age_seconds` before the request. Both sides
-    are kept for good, because a connection is logged only when it ends, which has no limit.
+    are kept for good, because a connection is logged only when it ends, which has no limit. To
+    bound the state instead, give up on rows over `max_delay_seconds` late.
 
-    The join key includes the request's slot of that length, and a connection waits in the two
+    The join key includes the connection's slot of `max_age_seconds`, and a request waits in the two
     slots it can match, so even a uid with very many rows is spread over many tasks.
     """
-    asked = drop_repeats(
-        timed(requests.where(is_plaintext() & is_set("uid"))).select(
-            "uid", F.col("ts").alias("request_ts"), "method", "uri"
-        )
-    ).withColumn("slot", slot("request_ts", max_age_seconds))
-    first_slot = slot("conn_ts", max_age_seconds)
-    logged = drop_repeats(
-        timed(connections.where(is_set("uid"))).select(
-            "uid",
-            F.col("ts").alias("conn_ts"),
-            "conn_state",
-            as_count("orig_bytes").alias("sent_bytes"),
-            as_count("resp_bytes").alias("received_bytes"),
-        )
-    ).withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
-    latest = plus_micros("conn_ts", max_age_seconds * MICROS)
+    asked = timed(requests.where(is_plaintext() & is_set("uid"))).select(
+        "uid", F.col("ts").alias("request_ts"), "method", "uri"
+    )
+    logged = timed(connections.where(is_set("uid"))).select(
+        "uid",
+        F.col("ts").alias("conn_ts"),
+        "conn_state",
+        as_count("orig_bytes").alias("sent_bytes"),
+        as_count("resp_bytes").alias("received_bytes"),
+    )
+    own_slot = slot("request_ts", max_age_seconds)
+    asked = drop_repeats(asked, "request_ts", max_delay_seconds).withColumn(
+        "slot", F.explode(F.array(own_slot - 1, own_slot))
+    )
+    logged = drop_repeats(logged, "conn_ts", max_delay_seconds).withColumn(
+        "slot", slot("conn_ts", max_age_seconds)
+    )
     matches = asked.join(logged, ["uid", "slot"]).where(
-        F.col("request_ts").between(F.col("conn_ts"), latest)
+        f"request_ts >= conn_ts AND request_ts <= conn_ts + INTERVAL {max_age_seconds} SECONDS"
     )
     return appended_table(matches.drop("slot"), output_dir, "matches")

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.sources.imported import LOG_TABLE_SUFFIX
+from wiretally.sources.logfiles import read_log
+from wiretally.sources.paths import only_log_files
 from wiretally.sources.schemas import SCHEMAS
 from wiretally.storage.folder import Folder
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default Spark ignores a file that is a week older than the newest, as late copies are.
+_ANY_AGE = "36500d"
+
 
 def stream_table(
     spark: SparkSession,
@@ -25,24 +31,25 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.load(folder, file_format, **_any_age())
+    return reader.load(folder, file_format, maxFileAge=_ANY_AGE)
 
 
 def watch_log_folders(spark: SparkSession, logs_dir: str) -> DataFrame:
     """The relative `path`, `modified_at` and `size_bytes` of each file that appears in `logs_dir`.
 
-    No file is opened here. Spark reports each path once and passes over empty files, so files should
-    be moved into place when they are complete, as log rotation does.
+    No file is opened here. Spark reports each path once and passes over empty files, so files
+    should be moved into place when they are complete, as log rotation does.
     """
     base = Folder(spark, logs_dir).location
     reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return reader.load(base, "binaryFile", **_any_age()).select(
+    return reader.load(base, "binaryFile", maxFileAge=_ANY_AGE).select(
         F.substr("path", F.lit(len(base) + 2)).alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
     )
 
 
-def _any_age() -> dict[str, str]:
-    """By default Spark ignores a file that is a week older than the newest, as late copies are."""
-    return {"maxFileAge": "36500d"}
+def stream_log_files(spark: SparkSession, logs_dir: str, name: str) -> DataFrame:
+    """The rows of table `name`, straight from the sound raw files that appear in `logs_dir`."""
+    files = only_log_files(watch_log_folders(spark, logs_dir), name.removesuffix(LOG_TABLE_SUFFIX))
+    return read_log(files, SCHEMAS[name], Folder(spark, logs_dir).location)
