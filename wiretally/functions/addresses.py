@@ -10,29 +10,25 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wiretally.functions.text import ascii_lower
-from wiretally.functions.values import as_column
-
 _OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"\A{_OCTET}(\.{_OCTET}){{3}}\z"
 
 
-def ipv4_number(value: Column | str) -> Column:
+def ipv4_number(address: str) -> Column:
     """A dotted IPv4 address as a number; null for any other text, leading zeros included."""
-    text = as_column(value)
-    octets = (F.substring_index(F.substring_index(text, ".", n), ".", -1) for n in range(1, 5))
+    octets = (F.substring_index(F.substring_index(address, ".", n), ".", -1) for n in range(1, 5))
     parts = (octet.try_cast("smallint").cast("bigint") for octet in octets)
-    return F.when(text.rlike(_IPV4), reduce(lambda high, low: high * 256 + low, parts))
+    return F.when(F.col(address).rlike(_IPV4), reduce(lambda high, low: high * 256 + low, parts))
 
 
-def in_networks(value: Column | str, networks: Iterable[str]) -> Column:
+def in_networks(address: str, networks: Iterable[str]) -> Column:
     """True if the address lies in one of the networks; never null.
 
     A network is an IPv4 block such as `10.0.0.0/8`, or the leading groups of IPv6 text such as
     `fd00:`. All are folded into one pattern, which turns most addresses down by their first digit.
     """
     choices = "|".join(map(_network_pattern, networks))
-    is_inside = as_column(value).rlike(rf"(?i)\A({choices})") if choices else F.lit(False)
+    is_inside = F.col(address).rlike(rf"(?i)\A({choices})") if choices else F.lit(False)
     return F.coalesce(is_inside, F.lit(False))
 
 

@@ -10,19 +10,19 @@ from wiretally.functions.values import is_set
 
 def from_local_host() -> Column:
     """A connection opened by a local host whose address is known."""
-    return (F.col("local_orig") == "T") & is_set("id_orig_h")
+    return F.expr("local_orig = 'T'") & is_set("id_orig_h")
 
 
 def is_outbound() -> Column:
     """A connection from a local host to a remote one."""
-    return (F.col("local_orig") == "T") & (F.col("local_resp") == "F")
+    return F.expr("local_orig = 'T' AND local_resp = 'F'")
 
 
 def is_completed() -> Column:
     """A connection that was established and closed in the normal way."""
-    return F.col("conn_state") == "SF"
+    return F.expr("conn_state = 'SF'")
 
 
 def is_plaintext() -> Column:
     """An HTTP request sent to the standard unencrypted port."""
-    return F.col("id_resp_p") == "80"
+    return F.expr("id_resp_p = '80'")

@@ -9,15 +9,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wiretally.functions.values import as_column
-
 
 def ascii_lower(value: Column | str) -> Column:
     """Lower-case A to Z and nothing else, as network protocols compare names.
 
     Most names have no capital letter, and testing for one is several times cheaper than mapping.
     """
-    text = as_column(value)
+    text = F.col(value) if isinstance(value, str) else value
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
@@ -32,7 +30,7 @@ def site_name(value: Column | str) -> Column:
     return F.regexp_replace(ascii_lower(value), r"\.?(:[0-9]+)?\z", "")
 
 
-def in_zones(name: Column | str, zones: Iterable[str]) -> Column:
+def in_zones(name: str, zones: Iterable[str]) -> Column:
     """True if a name in normal form is one of the DNS zones or lies below one."""
     choices = "|".join(re.escape(zone.lower().removesuffix(".")) for zone in zones)
-    return as_column(name).rlike(rf"(\A|\.)({choices})\z") if choices else F.lit(False)
+    return F.col(name).rlike(rf"(\A|\.)({choices})\z") if choices else F.lit(False)

@@ -8,8 +8,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.functions.values import as_column
-
 MICROS = 1_000_000
 HOUR = 3600
 DAY = 24 * HOUR
@@ -21,26 +19,26 @@ _SECONDS = r"\A[0-9]{1,10}(\.[0-9]{1,6})?\z"
 
 def divide(number: Column | str, divisor: int) -> Column:
     """Whole-number division, which stays exact where `/` would go through a double."""
-    return F.call_function("div", as_column(number), F.lit(divisor))
+    return F.call_function("div", number, F.lit(divisor))
 
 
-def is_time(value: Column | str) -> Column:
+def is_time(cell: str) -> Column:
     """True for seconds as the sensor writes them: 1 to 10 digits and up to 6 decimals."""
-    return as_column(value).rlike(_SECONDS)
+    return F.expr(f"{cell} RLIKE r'{_SECONDS}'")
 
 
-def _timestamp(value: Column | str) -> Column:
-    return F.timestamp_seconds(as_column(value).try_cast("decimal(16,6)"))
+def _timestamp(cell: str) -> Column:
+    return F.expr(f"timestamp_seconds(try_cast({cell} AS DECIMAL(16, 6)))")
 
 
-def as_time(value: Column | str) -> Column:
+def as_time(cell: str) -> Column:
     """The cell as a timestamp, or null if it holds no valid epoch seconds."""
-    return F.when(is_time(value), _timestamp(value))
+    return F.when(is_time(cell), _timestamp(cell))
 
 
-def as_micros(value: Column | str) -> Column:
+def as_micros(cell: str) -> Column:
     """The cell as a duration in microseconds, or null if it holds no valid seconds."""
-    return F.unix_micros(as_time(value))
+    return F.unix_micros(as_time(cell))
 
 
 def timed(rows: DataFrame) -> DataFrame:
@@ -128,6 +126,6 @@ class TimeRange:
         if not 10**9 <= self.start < min(self.end, _END_OF_TIME):
             return timed(rows).where(F.unix_seconds("ts").between(self.start, self.end - 1))
         if self.end < _END_OF_TIME:
-            rows = rows.where(F.col("ts") < str(self.end))
-        has_ten_digits = F.length(F.substring_index("ts", ".", 1)) == 10
-        return timed(rows.where((F.col("ts") >= str(self.start)) & has_ten_digits))
+            rows = rows.where(f"ts < '{self.end}'")
+        has_ten_digits = "octet_length(substring_index(ts, '.', 1)) = 10"
+        return timed(rows.where(f"ts >= '{self.start}' AND {has_ten_digits}"))

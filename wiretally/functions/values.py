@@ -1,8 +1,11 @@
-"""Typed readings of text cells. Text that does not fit becomes null and never fails a job."""
+"""Typed readings of text cells. Text that does not fit becomes null and never fails a job.
+
+The functions take the names of columns. Every job uses them many times, so each is handed to the
+JVM as one piece of SQL instead of call by call.
+"""
 
 from __future__ import annotations
 
-import operator
 from functools import reduce
 
 from pyspark.sql import Column
@@ -16,34 +19,28 @@ HIGHEST_PORT = 65535
 _COUNT = r"\A[0-9]{1,15}\z"
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def is_set(*values: Column | str) -> Column:
+def is_set(*cells: str) -> Column:
     """True if none of the cells is null or one of the markers for a missing value; never null."""
-    cells = map(as_column, values)
-    return reduce(operator.and_, (cell.isNotNull() & ~cell.isin(*MISSING) for cell in cells))
+    return F.expr(" AND ".join(f"{cell} IS NOT NULL AND {cell} NOT IN {MISSING}" for cell in cells))
 
 
-def if_set(value: Column | str) -> Column:
+def if_set(cell: str) -> Column:
     """The cell, with every kind of missing value made null."""
-    return F.when(is_set(value), as_column(value))
+    return F.expr(f"CASE WHEN {cell} NOT IN {MISSING} THEN {cell} END")
 
 
-def as_count(value: Column | str) -> Column:
+def as_count(cell: str) -> Column:
     """The cell as a number if it consists of 1 to 15 digits."""
-    cell = as_column(value)
-    return F.when(cell.rlike(_COUNT), cell.try_cast("bigint"))
+    return F.expr(f"CASE {_when_count(cell)} END")
 
 
-def count_or_zero(value: Column | str) -> Column:
-    return F.coalesce(as_count(value), F.lit(0))
+def count_or_zero(cell: str) -> Column:
+    return F.zeroifnull(as_count(cell))
 
 
-def lenient_sum(value: Column | str) -> Column:
+def lenient_sum(cell: str) -> Column:
     """Sum of a text column: counts add up, other text adds 0, only all-null input gives null."""
-    return F.sum(F.when(as_column(value).isNotNull(), count_or_zero(value)))
+    return F.expr(f"sum(CASE {_when_count(cell)} WHEN {cell} IS NOT NULL THEN 0 END)")
 
 
 def byte_totals() -> tuple[Column, Column]:
@@ -54,20 +51,25 @@ def byte_totals() -> tuple[Column, Column]:
     )
 
 
-def as_port(value: Column | str) -> Column:
-    number = as_count(value)
-    return F.when(number <= HIGHEST_PORT, number.try_cast("int"))
+def as_port(cell: str) -> Column:
+    number = f"try_cast({cell} AS INT)"
+    is_port = f"{cell} RLIKE r'{_COUNT}' AND {number} <= {HIGHEST_PORT}"
+    return F.expr(f"CASE WHEN {is_port} THEN {number} END")
 
 
-def as_flag(value: Column | str) -> Column:
-    cell = as_column(value)
-    return F.when(cell == "T", True).when(cell == "F", False)
+def as_flag(cell: str) -> Column:
+    return F.expr(f"CASE {cell} WHEN 'T' THEN true WHEN 'F' THEN false END")
 
 
-def items(value: Column | str) -> Column:
+def items(cell: str) -> Column:
     """The set values of a comma-separated cell, in order; an empty array if there are none."""
-    return reduce(F.array_remove, MISSING, F.split(F.coalesce(as_column(value), F.lit("")), ","))
+    pieces = f"split(coalesce({cell}, ''), ',')"
+    return F.expr(reduce(lambda kept, marker: f"array_remove({kept}, '{marker}')", MISSING, pieces))
+
+
+def first_item(cell: str) -> Column:
+    return F.get(items(cell), 0)
 
 
-def first_item(value: Column | str) -> Column:
-    return F.get(items(value), 0)
+def _when_count(cell: str) -> str:
+    return f"WHEN {cell} RLIKE r'{_COUNT}' THEN try_cast({cell} AS BIGINT)"

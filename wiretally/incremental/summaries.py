@@ -49,9 +49,11 @@ class Summary:
 
     def read(self, spark: SparkSession, store_dir: str) -> DataFrame:
         """The summary of all batches so far; empty before the first."""
-        store = Store(spark, store_dir)
+        return self.stored_in(Store(spark, store_dir))
+
+    def stored_in(self, store: Store) -> DataFrame:
         if self.table not in store:
-            return self.summarise(small_table(spark, [], SCHEMAS[self.log]))
+            return self.summarise(small_table(store.spark, [], SCHEMAS[self.log]))
         return store.read(self.table).drop(_PARTITION)
 
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:

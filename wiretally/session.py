@@ -30,7 +30,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 16
 
 
 def build_session(

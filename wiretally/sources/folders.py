@@ -10,12 +10,11 @@ from datetime import date
 
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wiretally.session import small_table
 from wiretally.sources import reader
 from wiretally.sources.logfiles import map_files
-from wiretally.sources.paths import folder_date, only_log_files
+from wiretally.sources.paths import FOLDER_DATE, only_log_files
 
 _SINGLE_FOLDER = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
@@ -47,7 +46,7 @@ def find_date_folders(
         entries = access.entries() if access.is_folder() else []
         base, names = location, [e.base_name for e in entries if e.type == FileType.Directory]
 
-    dated = _name_table(spark, names).select(folder_date(F.col("folder")), "folder").collect()
+    dated = _name_table(spark, names).selectExpr(FOLDER_DATE, "folder").collect()
     folders = sorted((DateFolder(*row) for row in dated if row[0] is not None), reverse=True)
     if not folders:
         raise NoLogFolders(f"no dated folder at {logs_dir}")

@@ -2,37 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from string import ascii_lowercase, ascii_uppercase
 
-from wiretally.functions.text import ascii_lower
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 LOG_FILE = "log_file"
 
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-
-
-def folder_date(folder: Column) -> Column:
-    """The date that a folder's name means, with or without padding; null if it is no real date."""
-    return F.when(folder.rlike(_DATE), folder.try_cast("date"))
+# The date that a `folder` name means, with or without padding; null if it is no real date.
+FOLDER_DATE = r"""
+    CASE WHEN folder RLIKE r'\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z'
+        THEN try_cast(folder AS DATE) END
+"""
+
+_VERDICT = f"""
+    CASE WHEN folder_date IS NULL THEN 'no_date_folder'
+        WHEN path LIKE '%/%/%' THEN 'nested'
+        WHEN endswith(path, '.log') OR endswith(path, '.log.gz') THEN '{LOG_FILE}'
+        ELSE 'not_a_log' END
+"""
+_LOG_TYPE = f"""
+    CASE WHEN verdict = '{LOG_FILE}' THEN translate(
+        substring_index(substring_index(path, '/', -1), '.', 1),
+        '{ascii_uppercase}-', '{ascii_lowercase}_'
+    ) END
+"""
 
 
 def describe_paths(files: DataFrame) -> DataFrame:
     """Add the `folder`, `folder_date`, `verdict` and `log_type` of each relative `path`."""
-    path = F.col("path")
-    name = F.substring_index(path, "/", -1)
-    verdict = (
-        F.when(F.col("folder_date").isNull(), "no_date_folder")
-        .when(F.substring_index(path, "/", 2) != path, "nested")
-        .when(~name.endswith(".log") & ~name.endswith(".log.gz"), "not_a_log")
-        .otherwise(LOG_FILE)
-    )
-    log_type = F.translate(ascii_lower(F.substring_index(name, ".", 1)), "-", "_")
     return (
-        files.withColumn("folder", F.when(path.contains("/"), F.substring_index(path, "/", 1)))
-        .withColumn("folder_date", folder_date(F.col("folder")))
-        .withColumn("verdict", verdict)
-        .withColumn("log_type", F.when(F.col("verdict") == LOG_FILE, log_type))
+        files.withColumn("folder", F.expr("nullif(substring_index(path, '/', 1), path)"))
+        .withColumn("folder_date", F.expr(FOLDER_DATE))
+        .withColumn("verdict", F.expr(_VERDICT))
+        .withColumn("log_type", F.expr(_LOG_TYPE))
     )
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wiretally.functions.events import from_local_host, is_plaintext
-from wiretally.functions.times import DAY, HOUR, MICROS, plus_micros, slot, timed, utc_day
+from wiretally.functions.times import DAY, HOUR, MICROS, slot, timed, utc_day
 from wiretally.functions.values import as_count, is_set
 from wiretally.plans.notices import device_notices, device_sightings, plaintext_notices
 from wiretally.plans.ssh import GUESSING_FAILURES, GUESSING_SECONDS, login_attempts
 from wiretally.storage import Store
 from wiretally.streaming.combining import drop_repeats, keep_extremes
-from wiretally.streaming.sinks import LiveTable, appended_table, store_writer
+from wiretally.streaming.sinks import LiveTable, appended_table, updated_store
 
 
 def new_devices(connections: DataFrame, output_dir: str) -> LiveTable:
@@ -112,10 +112,10 @@ def password_guessing(
     def upsert(updates: DataFrame, store: Store) -> None:
         store.upsert("alerts", updates.withColumn("day", utc_day("period_start")), "day", newest)
 
-    return LiveTable(
-        store_writer(alerts, output_dir, upsert, "update"),
-        lambda: Store(logins.sparkSession, output_dir).read("alerts", alerts.schema).drop("day"),
-    )
+    def read(store: Store) -> DataFrame:
+        return store.read("alerts", alerts.schema).drop("day")
+
+    return updated_store(alerts, output_dir, upsert, read, "update")
 
 
 def plaintext_with_connection(

@@ -13,7 +13,7 @@ from wiretally.incremental.summaries import Summary
 from wiretally.plans import dashboard
 from wiretally.session import checkpoint_observing, run_together
 from wiretally.storage import Store
-from wiretally.streaming.sinks import LiveTable, store_writer
+from wiretally.streaming.sinks import LiveTable, updated_store
 
 _BOARD = "board"
 _BOARD_SCHEMA = "place int, query string, total_count bigint, first_seen double, last_seen double"
@@ -47,8 +47,11 @@ def top_dns_queries(
     been asked for. The work per batch therefore follows the batch, not the number of known names.
     """
 
+    def read(store: Store) -> DataFrame:
+        return store.read(_BOARD, _BOARD_SCHEMA)
+
     def publish(updated: DataFrame, store: Store) -> None:
-        old_board = store.read(_BOARD, _BOARD_SCHEMA).drop("place")
+        old_board = read(store).drop("place")
         contenders = (
             dashboard.most_requested_first(updated)
             .limit(limit)
@@ -65,10 +68,8 @@ def top_dns_queries(
         )
         store.replace(_BOARD, board.drop("order"))
 
-    return LiveTable(
-        store_writer(dashboard.name_sightings(timed(lookups)), output_dir, publish, "update"),
-        lambda: Store(lookups.sparkSession, output_dir).read(_BOARD, _BOARD_SCHEMA),
-    )
+    names = dashboard.name_sightings(timed(lookups))
+    return updated_store(names, output_dir, publish, read, "update")
 
 
 def dns_volume(lookups: DataFrame, output_dir: str, patience_seconds: int = HOUR) -> LiveTable:
@@ -94,8 +95,7 @@ def dns_volume(lookups: DataFrame, output_dir: str, patience_seconds: int = HOUR
         before = (seen["newest"] or 0) - patience_seconds - _MINUTE // 2
         _close(store, minutes.where(~is_late).drop("newest"), before)
 
-    def read() -> DataFrame:
-        store = Store(lookups.sparkSession, output_dir)
+    def read(store: Store) -> DataFrame:
         closed = store.read(_CLOSED, _COUNTS_SCHEMA).selectExpr("time", "value", "0 AS late")
         late = store.read(_LATE, "time bigint").selectExpr("time", "0 AS value", "1 AS late")
         return (
@@ -107,7 +107,7 @@ def dns_volume(lookups: DataFrame, output_dir: str, patience_seconds: int = HOUR
 
     minute = nearest_multiple(as_time("ts"), _MINUTE)
     rows = lookups.where(is_time("ts")).withColumn("time", minute)
-    return LiveTable(store_writer(rows, output_dir, apply), read)
+    return updated_store(rows, output_dir, apply, read)
 
 
 def close_dns_volume(spark: SparkSession, output_dir: str) -> None:
@@ -144,7 +144,4 @@ def _time_series(
         totals={"value": F.sum},
         partition=lambda: utc_day(F.timestamp_seconds("time")),
     )
-    return LiveTable(
-        store_writer(connections, output_dir, summary.upsert),
-        partial(summary.read, connections.sparkSession, output_dir),
-    )
+    return updated_store(connections, output_dir, summary.upsert, summary.stored_in)

@@ -5,28 +5,43 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wiretally.storage import Store, apply_once
 
 _PROGRESS = "progress"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A streaming job that is ready to start, and the way to `read` what it has stored so far."""
+    """A streaming job that is ready to start, and the way to `read` what it has stored so far.
 
+    The first start fixes for good into how many `partitions` the job's state is split, by default
+    the session's shuffle partitions. Each costs a task and a file in every batch, however small.
+    """
+
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
-    def start(self, every: str = "1 minute") -> StreamingQuery:
+    def start(self, every: str = "1 minute", partitions: int | None = None) -> StreamingQuery:
         """Keep running, with a new batch at most this often."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(self.writer.trigger(processingTime=every), partitions)
 
-    def catch_up(self) -> None:
+    def catch_up(self, partitions: int | None = None) -> None:
         """Work through all input that has arrived and return, for use from a schedule."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(self.writer.trigger(availableNow=True), partitions).awaitTermination()
+
+    def _start(self, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so they can be put back at once."""
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
 
 
 def appended_table(
@@ -36,20 +51,22 @@ def appended_table(
 
     Spark's file sink logs the files of each batch, and its readers see only those.
     """
-    location = f"{output_dir}/{name}"
+    spark, location = rows.sparkSession, f"{output_dir}/{name}"
     writer = _writer(rows, output_dir).format("parquet").option("path", location)
     return LiveTable(
+        spark,
         writer.partitionBy(partition_by) if partition_by else writer,
-        lambda: rows.sparkSession.read.schema(rows.schema).parquet(location),
+        lambda: spark.read.schema(rows.schema).parquet(location),
     )
 
 
-def store_writer(
+def updated_store(
     rows: DataFrame,
     output_dir: str,
     write: Callable[[DataFrame, Store], None],
+    read: Callable[[Store], DataFrame],
     output_mode: str = "append",
-) -> DataStreamWriter:
+) -> LiveTable:
     """Have `write` apply each batch of `rows` to the store at `output_dir`, in one commit."""
 
     def apply(batch: DataFrame, batch_no: int) -> None:
@@ -58,7 +75,8 @@ def store_writer(
             # A batch that is replayed after a crash must still be computed, for Spark's own state.
             batch.write.format("noop").mode("append").save()
 
-    return _writer(rows, output_dir).outputMode(output_mode).foreachBatch(apply)
+    writer = _writer(rows, output_dir).outputMode(output_mode).foreachBatch(apply)
+    return LiveTable(rows.sparkSession, writer, lambda: read(Store(rows.sparkSession, output_dir)))
 
 
 def _writer(rows: DataFrame, output_dir: str) -> DataStreamWriter:

@@ -14,7 +14,7 @@ from wiretally.sources.archive import earliest_versions
 from wiretally.sources.imported import ROW_DAY, ImportedLogs
 from wiretally.sources.paths import only_log_files
 from wiretally.storage import Store
-from wiretally.streaming.sinks import LiveTable, appended_table, store_writer
+from wiretally.streaming.sinks import LiveTable, appended_table, updated_store
 
 
 def connection_sink(connections: DataFrame, output_dir: str) -> LiveTable:
@@ -41,12 +41,12 @@ def file_pickup(files: DataFrame, output_dir: str, logs_dir: str | None = None)
         options = ImportOptions(add_new_columns=True)
         load_files(store, new_files, logs_dir, options, run_no=store.version + 1)
 
-    def totals() -> DataFrame:
-        reports = ImportedLogs.open(files.sparkSession, output_dir).file_reports()
+    def totals(store: Store) -> DataFrame:
+        reports = ImportedLogs(store).file_reports()
         return reports.groupBy("log_type", "folder_date").agg(
             F.count_if(F.col("status") == IMPORTED).alias("files_loaded"),
             F.count_if(F.col("status") != IMPORTED).alias("files_failed"),
             F.sum("rows_imported").alias("rows_loaded"),
         )
 
-    return LiveTable(store_writer(files, output_dir, load), totals)
+    return updated_store(files, output_dir, load, totals)
