@@ -43,7 +43,7 @@ def sql_rows(tables: str, statement: str) -> list[Row]:
 def assert_rows(result: DataFrame, expected: Iterable[Row | tuple]) -> None:
     """The same rows, each as often, in any order. Fractions may differ by their rounding."""
     names = result.columns
-    wanted = [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in expected]
+    wanted = [r if isinstance(r, dict) else dict(zip(names, r, strict=True)) for r in expected]
     found = rows_of(result)
     for have, want in zip(sorted(found, key=_sort_key), sorted(wanted, key=_sort_key)):
         assert list(have) == list(want)

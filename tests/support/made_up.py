@@ -39,6 +39,7 @@ NAMES += ["\U0001d4b3.test", "Ａ.test", "."]
 HASHES = ["ab" * 20, "AB" * 20, "cd" * 20, "ef" * 20, "01" * 20]
 
 _ANCHORS = [1740808800, 1741975200, START, START + 4 * DAY, START + 10 * DAY + 6 * HOUR]
+_FAR_TIMES = ["0", "12.5", "0000000012", "174100000.5", "9999999999.999999"]
 _OFFSETS = [0, 0, 2.5, 30, 150, 450, 900, 1800, HOUR, DAY]
 _COUNTS = ["0", "1", "007", "100", "1500", "4294967297", "999999999999999"] * 5 + BAD_COUNTS
 _PORTS = ["80"] * 6 + ["22", "445", "443", "8080", "080", "65535", "65536", *MARKERS]
@@ -119,7 +120,7 @@ def odd_rows(seed: int) -> dict[str, list[Row]]:
     tables = {name: [_row(random, name) for _ in range(size)] for name, size in _SIZES.items()}
     tables["conn_log"] += _scans() + _call_backs(random) + _uploads(random) + _chain()
     tables["ssh_log"] += _guessing()
-    tables["files_log"].append({"ts": str(START), "fuid": "F", "id_orig_h": "h0", "sha1": HASHES[0]})
+    tables["files_log"] += [_connection(str(START), "h0", "-", fuid="F", sha1=HASHES[0])]
     for rows in tables.values():
         rows += random.sample(rows, len(rows) // 10)
         random.shuffle(rows)
@@ -135,7 +136,7 @@ def _row(random: Random, table: str) -> Row:
     row = {name: random.choice(_POOLS.get(name, ["1", "", None])) for name in SCHEMAS[table].names}
     seconds = random.choice(_ANCHORS) + random.choice(_OFFSETS) * random.choice([1, -1])
     exact = seconds_text(seconds, random.choice([0, 0, 1, -1]))
-    rare = random.choice([*BAD_TIMES, "0", "12.5", "0000000012", "174100000.5", "9999999999.999999"])
+    rare = random.choice(BAD_TIMES + _FAR_TIMES)
     return row | {"ts": random.choice([exact] * 7 + [exact.rstrip("0").rstrip("."), rare])}
 
 
@@ -170,7 +171,7 @@ def _call_backs(random: Random) -> list[Row]:
 def _uploads(random: Random) -> list[Row]:
     amounts = ["0", "10", "10", "11", "11", "50", "51", "53", "56", "-"]
     return [
-        _connection(str(START + day * DAY), f"10.8.0.{host}", "-", orig_bytes=random.choice(amounts))
+        _connection(str(START + day * DAY), f"u{host}", "-", orig_bytes=random.choice(amounts))
         for host in range(12)
         for day in random.sample(range(12), 8)
     ]

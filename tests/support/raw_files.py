@@ -68,7 +68,8 @@ def odd_archive() -> list[Version]:
 
 def _odd_files(sound: bytes) -> dict[str, bytes | None]:
     ragged = ["1741200000 C3", "1741200001 C4 h 5 surplus", "", " ", "   ", "junk C5  "]
-    quotes = ['C1 "/a b" x', 'C2 "/c', "#inside", "", '""d""e"f y', '"#c" z', "C3 /g\"h", 'C4 "/open']
+    quotes = ['C1 "/a b" x', 'C2 "/c', "#inside", "", '""d""e"f y']
+    quotes += ['"#c" z', 'C3 /g"h', 'C4 "/open']
     return {
         "2025-03-06/conn.00:00:00-01:00:00.log.gz": packed(log_text(CONN, *ragged)),
         "2025-03-06/conn.00:00:00-01:00:00.log": log_text(CONN, *ragged),
@@ -97,7 +98,7 @@ def _odd_files(sound: bytes) -> dict[str, bytes | None]:
         "2025-03-06/.log": log_text("a", "1"),
         "2025-03-06/http.quotes.log": log_text("uid uri user_agent", *quotes, newline="\r\n"),
         "2025-3-6/conn.unpadded.log": sound,
-        "2025-3-6/http.a.log": log_text("uid status_code", "C1 200"),
+        "2025-3-6/http.a.log": log_text("uid id.resp_p status_code", "C1 80 200"),
         "2025-03-06/notes.txt": sound,
         "2025-03-06/conn.LOG": sound,
         "2025-03-06/extract/conn.log": sound,

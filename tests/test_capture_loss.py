@@ -17,8 +17,9 @@ def test_loss_is_weighed_by_traffic_and_repeats_count_once(spark):
     cells = [("1", "10", "100")] * 2 + [("2", "0", "900"), ("3", "0", "0"), ("4", "-", "50")]
     cells += [("junk", "1", "1"), ("86400", "9", "100")]
     rows = [dict(zip(("ts", "gaps", "acks"), row)) for row in cells]
+    source = {"capture_loss_log": log_table(spark, "capture_loss_log", rows)}
     assert_rows(
-        capture_loss_by_day(spark, {"capture_loss_log": log_table(spark, "capture_loss_log", rows)}),
+        capture_loss_by_day(spark, source),
         [
             (date(1970, 1, 1), None, 2, 10, 1000, 1.0, 10.0, 1),
             (date(1970, 1, 2), None, 1, 9, 100, 9.0, 9.0, 0),

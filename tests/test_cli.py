@@ -42,7 +42,7 @@ def test_a_configured_import_feeds_a_job(logs_dir, database, tmp_path, capsys, m
 
     assert main(["status", "--database", database]) == 0
     assert "succeeded" in capsys.readouterr().out
-    assert main(["compact", "conn", "--database", database]) == 0
+    assert main(["compact", "--database", database]) == 0
 
     saving = ["--source", database, "--save", str(tmp_path / "top"), "--format", "csv"]
     assert main(["run", "top_originators", "limit=5", *saving]) == 0
@@ -52,6 +52,8 @@ def test_a_configured_import_feeds_a_job(logs_dir, database, tmp_path, capsys, m
     query = "query=SELECT max(uid) FROM conn"
     assert main(["run", "custom_panel", query, "--source", database]) == 0
     assert "|C1" in capsys.readouterr().out
+    assert main(["run", "custom_panel", query, "--source", database, "--since", "2025-03-04"]) == 0
+    assert "|NULL" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("job", ["file_pickup", "connection_sink"])

@@ -53,9 +53,8 @@ def test_a_null_name_takes_a_place_but_gets_no_line(spark):
     assert tuples_of(panel) == [(0, "a", 2)]
 
 
-@pytest.mark.parametrize(("seconds", "interval"), [(3599, 60), (3600, 300), (86400, 300), (86401, 900)])
-def test_longer_ranges_get_longer_intervals(seconds, interval):
-    assert dashboard.interval_for(seconds) == interval
+def test_longer_ranges_get_longer_intervals():
+    assert list(map(dashboard.interval_for, [3599, 3600, 86400, 86401])) == [60, 300, 300, 900]
 
 
 def test_a_refresh_replaces_all_nine_panels(spark, sample_tables, odd_tables, tmp_path):
@@ -91,5 +90,6 @@ def test_a_panel_written_for_a_loosely_typed_database_runs_as_it_is(spark, tmp_p
     """
     assert_rows(custom_panel(spark, store_dir, query, 100_900, 200_900), [(120.0, "a", 20.0)])
     assert_rows(custom_panel(spark, store_dir, "SELECT count(*) FROM meter"), [(6,)])
-    assert_rows(custom_panel(spark, store_dir, "SELECT rows_imported FROM _processed_files"), [(6,)])
+    ledger = custom_panel(spark, store_dir, "SELECT filepath, rows_imported FROM _processed_files")
+    assert_rows(ledger, [("2025-03-01/meter.log", 6)])
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"

@@ -70,12 +70,13 @@ def test_a_daily_run_needs_only_the_latest_logs(spark, tmp_path):
 
     run("0", "a", "b")
     run("86400", "x")
-    assert_rows(run("86400", "B", "c", "c"), [(date(1970, 1, 1), 2, 2, 2), (date(1970, 1, 2), 3, 2, 3)])
+    redone = run("86400", "B", "c", "c")
+    assert_rows(redone, [(date(1970, 1, 1), 2, 2, 2), (date(1970, 1, 2), 3, 2, 3)])
 
 
 def test_the_bounds_hold_when_sketches_are_full(spark):
     rows = 400_000
-    name = "CASE WHEN id % 200 = 0 THEN 'dominant' WHEN id % 400 = 1 THEN 'minor' ELSE string(id) END"
+    name = "IF(id % 200 = 0, 'dominant', IF(id % 400 = 1, 'minor', string(id)))"
     log = spark.range(rows).selectExpr(
         "'0' AS ts", "'h' AS id_orig_h", "string(id) AS id_resp_h", f"{name} AS query"
     )

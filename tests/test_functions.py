@@ -57,9 +57,9 @@ def test_halves_go_to_the_later_interval(check):
 def test_a_range_compares_times_as_numbers(spark, start, end):
     valid = ["0", "12", "0000000012.5", "174100000", "999999999.999999", "1000000000", "9999999999"]
     valid += ["1740999999.999999", "1741000000", "1741000000.999999", "1741000001", "1741000001.0"]
-    rows = small_table(spark, [(ts, ts) for ts in valid + BAD_TIMES], "ts string, text string")
+    rows = small_table(spark, [(ts,) for ts in valid + BAD_TIMES], "ts string")
     period = times.TimeRange.from_millis(start * 1000 + 999, end * 1000 + 999)
-    selected = [row.text for row in period.select(rows).select("text").collect()]
+    selected = [row.ts for row in period.select(rows).collect()]
     assert selected == [ts for ts in valid if start <= int(ts.split(".")[0]) < end]
 
 
@@ -77,8 +77,9 @@ def test_zones_match_whole_labels(check):
 
 
 def test_only_canonical_ipv4_addresses_have_a_number(check):
-    others = dict.fromkeys(["1.2.3", "1.2.3.4.5", "01.2.3.4", "1.2.3.256", "::1", "1.2.3.4\n", None])
-    check(addresses.ipv4_number, others | {"0.0.1.2": 258, "255.255.255.255": 2**32 - 1})
+    numbers = {"0.0.1.2": 258, "255.255.255.255": 2**32 - 1}
+    others = ["1.2.3", "1.2.3.4.5", "01.2.3.4", "1.2.3.256", "::1", "1.2.3.4\n", None]
+    check(addresses.ipv4_number, numbers | dict.fromkeys(others))
 
 
 @pytest.mark.parametrize("prefix_length", [0, 3, 8, 12, 23, 24, 29, 32])

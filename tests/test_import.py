@@ -17,7 +17,7 @@ from wiretally.ingest import (
     ImportOptions,
     ImportRun,
     NoLogFolders,
-    compact_table,
+    compact_store,
     import_logs,
     loader,
     reports,
@@ -86,7 +86,7 @@ def test_runs_follow_files_that_appear_change_and_break(spark, logs_dir, store_d
     assert idle.totals.rows_imported == 0
     assert_stored_like_model(idle.logs, model)
 
-    compact_table(spark, store_dir, "conn")
+    compact_store(spark, store_dir)
     compacted = ImportedLogs.open(spark, store_dir)
     assert compacted.types_with_replaced_rows == []
     assert_stored_like_model(compacted, model)
@@ -98,10 +98,8 @@ def test_days_counts_existing_folders(spark, logs_dir, store_dir):
     assert folders == ["2025-03-14", "2025-03-13", "2025-3-6"]
     run = import_logs(spark, write_files(logs_dir, files), store_dir, ImportOptions(days=3))
     assert_like_model(run, model, model.run(files, folders))
-    assert_rows(
-        reports.folder_totals(run),
-        [("2025-03-14", 1, 0, 1), ("2025-03-13", 0, 0, 0), ("2025-3-6", 2, 0, 2), ("total", 3, 0, 3)],
-    )
+    per_folder = [("2025-03-14", 1, 0, 1), ("2025-03-13", 0, 0, 0), ("2025-3-6", 2, 0, 2)]
+    assert_rows(reports.folder_totals(run), [*per_folder, ("total", 3, 0, 3)])
 
 
 def test_a_dated_folder_can_be_imported_alone(spark, logs_dir, store_dir):

@@ -49,7 +49,8 @@ def test_a_lookup_counts_once_for_each_different_answer(spark, tmp_path):
 def test_a_host_is_announced_by_the_first_run_that_sees_it(spark, tmp_path):
     def run(run_no: int, **seen: str):
         rows = [{"id_orig_h": host, "ts": ts} for host, ts in seen.items()]
-        rows += [{"id_orig_h": "remote", "ts": "1", "local_orig": "F"}, {"id_orig_h": "-", "ts": "1"}]
+        rows += [{"id_orig_h": "remote", "ts": "1", "local_orig": "F"}]
+        rows += [{"id_orig_h": "-", "ts": "1"}]
         connections = log_table(spark, "conn_log", rows * 2, local_orig="T")
         return announce_new_hosts(connections, str(tmp_path), run_no)
 

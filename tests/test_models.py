@@ -113,10 +113,12 @@ def test_each_break_with_habit_is_scored_and_named(spark):
         "port": {"id_resp_p": "23"},
         "size": {"orig_bytes": "900000000"},
         "time": {"ts": str(SCORED + 12 * HOUR)},
+        "burst": {"id_resp_p": "7"},
         "newcomer": {"id_orig_h": "laptop", "orig_bytes": "junk"},
         "roamer": {"id_orig_h": "proxy", "id_resp_h": "stranger"},
     }
-    rows = [habit | {"ts": str(SCORED - DAY + n)} for n in range(50)]
+    rows = [habit | {"ts": str(SCORED - back * DAY)} for back in range(1, 51)]
+    rows += [rows[0] | {"id_resp_p": "7"}] * 500
     rows += [rows[0] | {"id_orig_h": "proxy", "id_resp_h": f"site{n}"} for n in range(50)]
     rows += [habit | {"ts": str(SCORED), "uid": uid} | change for uid, change in later.items()] * 2
     source = {"conn_log": log_table(spark, "conn_log", rows)}
@@ -127,6 +129,7 @@ def test_each_break_with_habit_is_scored_and_named(spark):
     for trait in ("peer", "port", "size", "time"):
         assert found[trait]["reason"] == trait
         assert found[trait]["score"] > found["usual"]["score"] + 5
+    assert found["burst"]["port_bits"] > found["usual"]["port_bits"] + 4
     assert found["roamer"]["score"] < found["peer"]["score"] - 3
     assert [uid for uid, row in found.items() if row["is_new_host"]] == ["newcomer"]
 

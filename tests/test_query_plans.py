@@ -50,7 +50,7 @@ def plan(capsys, configure):
 
 
 @pytest.mark.parametrize(("job", "most_shuffles"), SHUFFLES.items())
-def test_rows_are_scanned_once_and_combined_before_they_move(spark, odd_tables, plan, job, most_shuffles):
+def test_rows_are_combined_before_they_move(spark, odd_tables, plan, job, most_shuffles):
     text = plan(JOBS[job](spark, odd_tables))
     assert text.count("FileScan") == 1
     assert text.count("Exchange") <= most_shuffles

@@ -6,7 +6,9 @@ import pytest
 
 from tests.support.compare import assert_rows, sql_rows
 from wiretally.catalog import JOBS
+from wiretally.functions.times import TimeRange, midnight
 from wiretally.plans.statements import has_statement, statement
+from wiretally.sources.tables import Within
 
 STATED_JOBS = [name for name in JOBS if has_statement(name)]
 
@@ -20,6 +22,7 @@ ADAPTIVE_JOBS = [
     "local_host_groups",
     "malware_exposure_reach",
     "malware_hash_matches",
+    "notices_with_hostnames",
     "peak_concurrent_connections",
     "software_version_changes",
     "sql_injection_requests",
@@ -44,6 +47,14 @@ def test_salting_and_cutting_groups_changes_nothing(spark, odd_tables, name):
     assert_rows(JOBS[name](spark, odd_tables), sql_rows(odd_tables, statement(name)))
 
 
+def test_a_job_can_be_limited_to_a_period(spark, sample_tables):
+    one_day = Within(sample_tables, TimeRange(midnight("2025-03-04"), midnight("2025-03-05")))
+    query = f"{statement('traffic_by_country')} WHERE day = '2025-03-04'"
+    expected = sql_rows(sample_tables, query)
+    assert expected
+    assert_rows(JOBS["traffic_by_country"](spark, one_day), expected)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_accepts_empty_tables(spark, empty_tables, name):
     fixed_sizes = {"dashboard_refresh": 9, "traffic_forecast": 48}

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from wiretally.session import small_table
 from wiretally.storage import CommitConflict, Store, apply_once
 from wiretally.storage.folder import Folder
@@ -83,6 +83,20 @@ def test_an_upsert_leaves_other_partitions_untouched(reopen, table):
     assert any(folder.endswith("/part=1") for folder in store.unused_folders())
 
 
+def test_compaction_rewrites_only_scattered_partitions(reopen, table):
+    store = reopen()
+    for rows in ([("a", 1), ("b", 2), ("c", None)], [("d", 2), ("e", None)]):
+        store.append("parted", table(*rows), "part")
+        store.append("whole", table(*rows))
+    expected, before = rows_of(store.read("whole")), set(store.read("parted").inputFiles())
+    for name, files in (("parted", 3), ("whole", 1)):
+        store.compact(name)
+        assert_rows(store.read(name), expected)
+        assert len(store.read(name).inputFiles()) == files
+    (kept,) = before & set(store.read("parted").inputFiles())
+    assert "/part=1/" in kept
+
+
 def test_each_batch_is_applied_once_in_any_order(reopen):
     applied = []
     for batch_no in (3, 1, 3, 2, 1, 0, 2):

@@ -96,7 +96,8 @@ def test_a_device_is_announced_from_its_first_batch_even_if_older_rows_follow(fe
     devices = feed(notices.new_devices, "conn_log")
     devices.deliver([device | {"ts": "900000", "uid": "first"}])
     found = devices.deliver([device | {"ts": "1", "uid": "older"}])
-    assert_rows(found, [("h-1/tcp", "Notice::Info", "New device seen: h-1/tcp", utc(900000), "first")])
+    notice = ("h-1/tcp", "Notice::Info", "New device seen: h-1/tcp", utc(900000), "first")
+    assert_rows(found, [notice])
 
 
 def test_a_host_returns_after_more_than_a_day_and_is_forgotten_meanwhile(spark, feed):
@@ -138,9 +139,9 @@ def test_requests_meet_their_connection_whichever_comes_first(feed):
     edges = [request("A", ts) for ts in ("999.999999", "1000", "4600", "4600.000001")]
     assert_rows(pairs.deliver(edges, [connection("B", "5"), connection("-", "1")]), [])
     later = [request("B", "2000"), request("B", "2000.0"), request("-", "1000"), *edges]
-    found = pairs.deliver(later, [connection("A", "-"), connection("A", "x"), connection("B", "05")])
+    records = [connection("A", "-"), connection("A", "x"), connection("B", "05")]
     assert_rows(
-        found.select("uid", "request_ts", "sent_bytes"),
+        pairs.deliver(later, records).select("uid", "request_ts", "sent_bytes"),
         [("A", utc(1000), None), ("A", utc(4600), None), ("B", utc(2000), 5)],
     )
 
@@ -173,7 +174,8 @@ def test_only_the_first_version_of_a_file_is_picked_up(feed):
     one, two = log_text("a", "1"), log_text("a b", "1 2", "1 2")
     pickup = feed(tables.file_pickup, "log_archive")
     pickup.deliver([version("x.log", 2, two), version("x.log", 1, one), version("y.log", 1, None)])
-    found = pickup.deliver([version(name, 9, two) for name in ("x.log", "y.log", "x.2.log", "x.txt")])
+    later = [version(name, 9, two) for name in ("x.log", "y.log", "x.2.log", "x.txt")]
+    found = pickup.deliver(later)
     assert_rows(found, [("x", date(2025, 3, 1), 2, 0, 3), ("y", date(2025, 3, 1), 0, 1, 0)])
 
 

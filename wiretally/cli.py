@@ -14,10 +14,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from wiretally.catalog import JOBS, LIVE_JOBS
+from wiretally.functions.times import END_OF_TIME, TimeRange, midnight
 from wiretally.ingest import (
     ImportConfig,
     RunInProgress,
-    compact_table,
+    compact_store,
     reports,
     run_configured_import,
     run_history,
@@ -25,6 +26,7 @@ from wiretally.ingest import (
 from wiretally.ingest.options import OPTION_KEYS
 from wiretally.session import build_session
 from wiretally.sources.imported import ImportedLogs
+from wiretally.sources.tables import Within
 from wiretally.storage import CommitConflict
 from wiretally.streaming import stream_log_files, watch_log_folders
 from wiretally.streaming.tables import file_pickup
@@ -73,11 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--log-level", choices=_LOG_LEVELS)
 
     command("status", _status).add_argument("--database", required=True)
-
-    add = command("compact", _compact).add_argument
-    add("log_type")
-    add("--database", required=True)
-
+    command("compact", _compact).add_argument("--database", required=True)
     command("jobs", _list_jobs)
 
     parameters = {"nargs": "*", "type": _parameter, "metavar": "NAME=VALUE"}
@@ -85,6 +83,8 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=JOBS, metavar="JOB")
     add("parameters", **parameters, help="a parameter of the job, as JSON or plain text")
     add("--source", required=True, help="a store, or a folder of Parquet tables")
+    add("--since", type=midnight, metavar="DAY", help="use only log rows from this UTC day on")
+    add("--before", type=midnight, metavar="DAY", help="use only log rows before this UTC day")
     add("--save", help="write the whole result to this new folder instead of showing its start")
     add("--format", choices=("parquet", "json", "csv"), default="parquet")
     add("--rows", type=int, default=30, help="how many rows to show")
@@ -95,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--logs-dir", required=True, help="the sensor's base folder")
     add("--output-dir", required=True, help="folder for the job's tables and its progress")
     add("--every", help="keep running, like '1 minute'; by default, catch up and end")
+    add("--partitions", type=int, help="parts of the job's state, fixed by its first start")
     return parser
 
 
@@ -123,8 +124,8 @@ def _status(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite a log's table as few files per day."""
-    compact_table(_session(), options.database, options.log_type)
+    """Merge the small files of a store's tables."""
+    compact_store(_session(), options.database)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -140,7 +141,10 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a batch job."""
-    result = JOBS[options.job](_session(), options.source, **dict(options.parameters))
+    source = options.source
+    if options.since or options.before:
+        source = Within(source, TimeRange(options.since or 0, options.before or END_OF_TIME))
+    result = JOBS[options.job](_session(), source, **dict(options.parameters))
     if options.save:
         result.write.save(options.save, options.format, header=True)
     else:
@@ -157,9 +161,9 @@ def _live(options: argparse.Namespace) -> None:
     else:
         table = file_pickup(watch_log_folders(spark, logs_dir), options.output_dir, logs_dir)
     if options.every:
-        table.start(options.every).awaitTermination()
+        table.start(options.every, options.partitions).awaitTermination()
     else:
-        table.catch_up()
+        table.catch_up(options.partitions)
 
 
 def _parameter(text: str) -> tuple[str, Any]:

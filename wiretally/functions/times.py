@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 HOUR = 3600
 DAY = 24 * HOUR
+END_OF_TIME = 10**10
 
 _EPOCH = date(1970, 1, 1)
-_END_OF_TIME = 10**10
 _SECONDS = r"\A[0-9]{1,10}(\.[0-9]{1,6})?\z"
 
 
@@ -106,7 +106,7 @@ class TimeRange:
 
     @classmethod
     def since(cls, day: str) -> TimeRange:
-        return cls(midnight(day), _END_OF_TIME)
+        return cls(midnight(day), END_OF_TIME)
 
     @property
     def seconds(self) -> int:
@@ -118,14 +118,16 @@ class TimeRange:
         return self.start // DAY, (self.end - 1) // DAY
 
     def select(self, rows: DataFrame) -> DataFrame:
-        """The log rows with a valid `ts` in the range, with that column made a timestamp.
+        """The log rows whose `ts` cell is valid and in the range.
 
         Ten-digit times sort the same as text and as numbers. Such bounds are therefore applied
-        to the stored text first, which lets Parquet skip row groups by their statistics.
+        to the stored text, which lets Parquet skip row groups by their statistics.
         """
-        if not 10**9 <= self.start < min(self.end, _END_OF_TIME):
-            return timed(rows).where(F.unix_seconds("ts").between(self.start, self.end - 1))
-        if self.end < _END_OF_TIME:
+        if not 10**9 <= self.start < min(self.end, END_OF_TIME):
+            whole_seconds = "try_cast(substring_index(ts, '.', 1) AS BIGINT)"
+            rows = rows.where(f"{whole_seconds} BETWEEN {self.start} AND {self.end - 1}")
+            return rows.where(is_time("ts"))
+        if self.end < END_OF_TIME:
             rows = rows.where(f"ts < '{self.end}'")
         has_ten_digits = "octet_length(substring_index(ts, '.', 1)) = 10"
-        return timed(rows.where(f"ts >= '{self.start}' AND {has_ten_digits}"))
+        return rows.where(f"ts >= '{self.start}' AND {has_ten_digits}").where(is_time("ts"))

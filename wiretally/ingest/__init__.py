@@ -1,6 +1,6 @@
 """Importing raw log files into one table per log type, each version of a file once."""
 
-from wiretally.ingest.importer import ImportRun, compact_table, import_logs, run_configured_import
+from wiretally.ingest.importer import ImportRun, compact_store, import_logs, run_configured_import
 from wiretally.ingest.options import ImportConfig, ImportOptions
 from wiretally.ingest.runs import RunInProgress, run_history
 from wiretally.sources.folders import NoLogFolders
@@ -11,7 +11,7 @@ __all__ = [
     "ImportRun",
     "NoLogFolders",
     "RunInProgress",
-    "compact_table",
+    "compact_store",
     "import_logs",
     "run_configured_import",
     "run_history",

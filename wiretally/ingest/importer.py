@@ -5,15 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wiretally.ingest.loader import Load, load_files
 from wiretally.ingest.options import ImportConfig, ImportOptions
 from wiretally.ingest.runs import RunTotals, exclusive_run
+from wiretally.session import run_together
 from wiretally.sources.folders import DateFolder, find_date_folders, list_log_files
 from wiretally.sources.imported import FILE_REPORTS, LOG_TABLE_SUFFIX, ROW_DAY, ImportedLogs
+from wiretally.storage import rebalanced
 
 log = logging.getLogger(__name__)
 
@@ -73,19 +75,20 @@ def run_configured_import(spark: SparkSession, config: ImportConfig) -> ImportRu
     return import_logs(spark, config.logs_directory, config.database_path, config.options)
 
 
-def compact_table(spark: SparkSession, store_dir: str, log_type: str) -> None:
-    """Rewrite a table as few files per day, without the rows that later file versions replaced.
+def compact_store(spark: SparkSession, store_dir: str) -> None:
+    """Merge the small files that many runs leave, and drop the rows of replaced file versions.
 
-    Readers see the same rows before and after. If an import commits meanwhile, the later of the
-    two fails with `CommitConflict` and changes nothing.
+    Readers see the same rows before and after. Only a table with replaced rows is rewritten whole.
+    If another job commits meanwhile, the later of the two fails with `CommitConflict`.
     """
     logs = ImportedLogs.open(spark, store_dir)
-    if log_type not in logs.columns:
-        raise ValueError(f"no {log_type!r} logs in {store_dir}")
-    rows = logs.table(log_type).hint("rebalance", ROW_DAY)
-    logs.store.replace(log_type + LOG_TABLE_SUFFIX, rows, partition_by=ROW_DAY)
-    others = [other for other in logs.types_with_replaced_rows if other != log_type]
-    logs.store.notes.update(types_with_replaced_rows=others)
+    if not logs.store.version:
+        raise FileNotFoundError(f"no store at {store_dir}")
+    for log_type in logs.types_with_replaced_rows:
+        rows = rebalanced(logs.table(log_type), ROW_DAY)
+        logs.store.replace(log_type + LOG_TABLE_SUFFIX, rows, partition_by=ROW_DAY)
+    logs.store.notes.pop("types_with_replaced_rows", None)
+    run_together(spark, (partial(logs.store.compact, name) for name in logs.store.table_names))
     logs.store.commit()
 
 

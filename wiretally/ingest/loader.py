@@ -29,7 +29,7 @@ from wiretally.sources.imported import (
     stored_name,
 )
 from wiretally.sources.logfiles import inspect_files, read_rows
-from wiretally.storage import Store
+from wiretally.storage import Store, rebalanced
 
 IMPORTED = "imported"
 UNCHANGED = "unchanged"
@@ -97,7 +97,7 @@ def load_files(
         entries = _ledger_entries(accepted, store.version + 1, options.replace_changed_files)
         writes.append(partial(_record, logs, entries, any(t.reloaded for t in by_type)))
     if load.files_attempted:
-        attempts = load.files.where(F.col("status") != UNCHANGED).hint("rebalance")
+        attempts = rebalanced(load.files.where(F.col("status") != UNCHANGED))
         writes.append(partial(store.append, FILE_REPORTS, attempts))
     run_together(store.spark, writes)
 
@@ -253,9 +253,9 @@ def _record(logs: ImportedLogs, entries: DataFrame, any_path_known: bool) -> Non
     """Upsert into the ledger by path. Most runs bring only new paths, and need not rewrite it."""
     if any_path_known:
         others = logs.ledger().join(entries.select("filepath"), "filepath", "left_anti")
-        logs.store.replace(LEDGER, others.unionByName(entries).hint("rebalance"))
+        logs.store.replace(LEDGER, rebalanced(others.unionByName(entries)))
     else:
-        logs.store.append(LEDGER, entries.hint("rebalance"))
+        logs.store.append(LEDGER, rebalanced(entries))
 
 
 def _file_reports(judged: DataFrame) -> DataFrame:

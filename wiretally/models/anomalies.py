@@ -1,7 +1,7 @@
 """Scoring connections by how far they stray from their host's habits.
 
-A host's habits are how often it has used each peer, port, size and time of day. The score of a new
-connection is its surprise in bits, summed over those four traits.
+A host's habits are how regularly it has used each peer, port, size and time of day. The score of a
+new connection is its surprise in bits, summed over those four traits.
 """
 
 from __future__ import annotations
@@ -38,8 +38,12 @@ def connection_anomaly_scores(
 
 
 def learn_habits(connections: DataFrame) -> DataFrame:
-    """How many `uses` each `host` has made of each `value` of each `trait`."""
-    return _traits(connections).groupBy("host", "trait", "value").agg(F.count("*").alias("uses"))
+    """How many `uses` each `host` has made of each `value` of each `trait`.
+
+    An hour counts as one use however busy it was, so that a single scan makes no habit.
+    """
+    hours = F.count_distinct(slot("ts", HOUR))
+    return _traits(connections).groupBy("host", "trait", "value").agg(hours.alias("uses"))
 
 
 def score_connections(connections: DataFrame, habits: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def json_size(*columns: str) -> Column:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame | Lookup, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a table with few rows per key; `how` is inner, left, left_semi or left_anti."""
+    """Join `rows` to a table with few rows per key; `how` is inner, left, semi or anti."""
     keys = [on] if isinstance(on, str) else list(on)
     measured = lookup if isinstance(lookup, Lookup) else Lookup.measure(lookup)
     if measured.is_small:

@@ -135,16 +135,18 @@ def ragged_line_audit(
     files = sound_files(read_table(spark, source, "log_archive"), ["path", "content"])
     file = ["path", "lines_before_header"]
     is_ragged = F.col("kind").isin("short", "long")
+    if_ragged = (F.when(is_ragged, F.col(column)).alias(column) for column in ("line_no", "line"))
     # One pass over the text serves both results: ragged lines stay apart, all others are counted.
     tallies = checkpoint(
         read_lines(files.withColumn("width", F.size("columns")), [*file, "width"])
         .withColumn("kind", _line_kind())
-        .groupBy(*file, "kind", *(F.when(is_ragged, F.col(c)).alias(c) for c in ("line_no", "line")))
+        .groupBy(*file, "kind", *if_ragged)
         .count()
     )
 
     store = open_output(spark, output_dir, "line-audit")
-    store.replace("ragged_lines", tallies.where(is_ragged).select("path", "line_no", "kind", "line"))
+    ragged = tallies.where(is_ragged).select("path", "line_no", "kind", "line")
+    store.replace("ragged_lines", ragged)
     store.commit()
 
     totals = (

@@ -63,7 +63,7 @@ def certificate_problems(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _sessions(spark: SparkSession, source: Source) -> DataFrame:
-    """TLS sessions with the `fingerprint` of the server's own certificate, which leads the chain."""
+    """TLS sessions with the `fingerprint` of the server's own certificate, the chain's first."""
     return (
         read_timed(spark, source, "ssl_log")
         .where(is_set("id_resp_h", "cert_chain_fps"))

@@ -10,7 +10,7 @@ from wiretally.defaults import FROM_MS, TO_MS
 from wiretally.functions.times import TimeRange
 from wiretally.sources.imported import LOG_TABLE_SUFFIX, ImportedLogs, stored_name
 from wiretally.sources.schemas import SCHEMAS, text_schema
-from wiretally.sources.tables import conform, only_days, read_table
+from wiretally.sources.tables import Within, conform, only_days, read_table
 
 LEDGER_VIEW = "_processed_files"
 
@@ -27,7 +27,7 @@ _TEXT_NAME_OR_MACRO = re.compile(r"""--.*|'[^']*'|"(?P<name>[^"]*)"|\$__(?P<macr
 
 def custom_panel(
     spark: SparkSession,
-    source: str,
+    source: str | Within,
     query: str = RECEIVED_BYTES_PER_PORT,
     from_ms: int = FROM_MS,
     to_ms: int = TO_MS,
@@ -54,9 +54,13 @@ def custom_panel(
 
 
 def _tables_named(
-    spark: SparkSession, source: str, words: set[str], days: TimeRange | None
+    spark: SparkSession, source: str | Within, words: set[str], days: TimeRange | None
 ) -> dict[str, DataFrame]:
     """A store offers every log type with all its columns, any other folder the declared logs."""
+    if isinstance(source, Within):
+        tables = _tables_named(spark, source.source, words, source.period)
+        return tables | {n: source.period.select(t) for n, t in tables.items() if "ts" in t.columns}
+
     logs = ImportedLogs.open(spark, source)
     if not logs.exists:
         declared = (word for word in words if word + LOG_TABLE_SUFFIX in SCHEMAS)

@@ -14,7 +14,8 @@ channels AS (
     WHERE gap IS NOT NULL
     GROUP BY id_orig_h, id_resp_h, id_resp_p
 )
-SELECT id_orig_h, id_resp_h, id_resp_p, len(sizes) + 1 AS contacts, median / 1e6 AS median_gap_seconds,
+SELECT id_orig_h, id_resp_h, id_resp_p, len(sizes) + 1 AS contacts,
+    median / 1e6 AS median_gap_seconds,
     len([g FOR g IN sizes IF abs(g - median) * 10 <= median]) / len(sizes) AS regular_share
 FROM channels
 WHERE contacts >= 10 AND median >= 10000000 AND regular_share >= 0.8

@@ -1,5 +1,6 @@
 SELECT name, count(*) AS connections, count(DISTINCT id_orig_h) AS hosts,
-    coalesce(sum(sent), 0)::BIGINT AS sent_bytes, coalesce(sum(received), 0)::BIGINT AS received_bytes
+    coalesce(sum(sent), 0)::BIGINT AS sent_bytes,
+    coalesce(sum(received), 0)::BIGINT AS received_bytes
 FROM (
     SELECT *, (
         SELECT query_lower

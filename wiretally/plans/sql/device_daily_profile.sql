@@ -12,7 +12,9 @@ SELECT DATE '1970-01-01' + number::INTEGER AS day, * EXCLUDE (number),
         WHERE id_orig_h = d.host AND t // 86400000000 = number AND service NOT IN (FROM missing)
         GROUP BY service ORDER BY count(*) DESC, service LIMIT 1
     ) AS top_service,
-    (SELECT count(*) FROM dns WHERE id_orig_h = d.host AND t // 86400000000 = number) AS dns_lookups,
+    (
+        SELECT count(*) FROM dns WHERE id_orig_h = d.host AND t // 86400000000 = number
+    ) AS dns_lookups,
     (
         SELECT count(*) FROM dns
         WHERE id_orig_h = d.host AND t // 86400000000 = number AND rcode_name = 'NXDOMAIN'

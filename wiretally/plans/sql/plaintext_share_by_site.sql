@@ -6,7 +6,8 @@ WITH visits AS (
 )
 SELECT regexp_replace(regexp_replace(name, ':[0-9]+$', ''), '\.$', '') AS site,
     count(DISTINCT uid) FILTER (plain) AS plaintext_connections,
-    count(DISTINCT id_orig_h) FILTER (plain AND id_orig_h NOT IN (FROM missing)) AS plaintext_clients,
+    count(DISTINCT id_orig_h) FILTER (plain AND id_orig_h NOT IN (FROM missing))
+        AS plaintext_clients,
     count(DISTINCT uid) FILTER (NOT plain) AS tls_connections,
     plaintext_connections / (plaintext_connections + tls_connections) AS plaintext_share
 FROM visits

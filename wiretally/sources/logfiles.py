@@ -35,7 +35,7 @@ def map_files(
     keep: Sequence[str],
     adds: str,
 ) -> DataFrame:
-    """Run a `reader` action on every file, giving the columns in `keep` and those that it `adds`."""
+    """Run a `reader` action on every file, giving the columns in `keep` and those it `adds`."""
     inputs = [name for name in _READER_INPUTS if name in files.columns]
     added = StructType.fromDDL(adds)
     function = partial(

@@ -120,7 +120,7 @@ class _LogText:
             self.lines_before_header += 1
 
     def blocks(self) -> Iterator[str]:
-        """The text after the header, in pieces of whole lines, each without its last line ending."""
+        """The text after the header, in pieces of whole lines, each less its last line ending."""
         while block := self._text.read(BLOCK_SIZE):
             whole = block if block.endswith("\n") else block + self._text.readline()
             yield whole.removesuffix("\n")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,16 @@ from wiretally.sources.paths import only_log_files
 from wiretally.sources.schemas import SCHEMAS
 from wiretally.storage.folder import Folder
 
-Source = str | Mapping[str, DataFrame]
+
+@dataclass(frozen=True)
+class Within:
+    """A source whose logs hold only the rows of one period, so that any job can run on a part."""
+
+    source: Source
+    period: TimeRange
+
+
+Source = str | Mapping[str, DataFrame] | Within
 
 
 def read_table(
@@ -33,11 +43,15 @@ def read_table(
 
     `period` lets a log that is stored by day skip the other days. It is no filter otherwise.
     """
-    schema = SCHEMAS[name]
-    if not isinstance(source, str):
+    schema, is_log = SCHEMAS[name], name.endswith(LOG_TABLE_SUFFIX)
+    if isinstance(source, Within):
+        rows = read_table(spark, source.source, name, source.period)
+        return source.period.select(rows) if is_log else rows
+    if isinstance(source, Mapping):
         return conform(source[name], schema)
+
     folder, log_type = Folder(spark, source), name.removesuffix(LOG_TABLE_SUFFIX)
-    if log_type == name or folder.exists(f"{name}.parquet"):
+    if not is_log or folder.exists(f"{name}.parquet"):
         return spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
     if (logs := ImportedLogs.open(spark, source)).exists:
         return conform(only_days(logs.table(log_type), period), schema)
@@ -56,7 +70,7 @@ def read_timed(
 ) -> DataFrame:
     """A log's rows that have a valid `ts`, in `period` if given, with `ts` made a timestamp."""
     rows = read_table(spark, source, name, period)
-    return period.select(rows) if period else timed(rows)
+    return timed(period.select(rows) if period else rows)
 
 
 def only_days(rows: DataFrame, period: TimeRange | None) -> DataFrame:

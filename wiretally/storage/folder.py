@@ -13,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        path = self._new_path(location)
+        path = self._new_path(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location: str = self._files.makeQualified(path).toString()
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from typing import Any
 from urllib.parse import quote
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wiretally.session import checkpoint_observing, scratch_folder
+from wiretally.session import checkpoint_observing, scratch_folder, small_table
 from wiretally.storage.folder import Folder
 
 _COMMIT = "commits/{:08d}"
@@ -67,7 +68,7 @@ class Store:
             return self._read_folders(name, self._folders(name))
         if schema is None:
             raise KeyError(f"no table {name!r} in {self.location}")
-        return self.spark.read.schema(schema).parquet().limit(0)
+        return small_table(self.spark, [], schema)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows. Their schema becomes the table's: columns they add are null in older rows."""
@@ -96,8 +97,17 @@ class Store:
             kept = [folder for folder in kept if not folder.endswith(endings)]
             if outdated:
                 changes = merge(self._read_folders(name, outdated), changes)
-        # Rebalancing gives each partition few files, yet splits one that is too big for a task.
-        self._write(name, changes.hint("rebalance", partition_by), partition_by, kept)
+        self._write(name, rebalanced(changes, partition_by), partition_by, kept)
+
+    def compact(self, name: str) -> None:
+        """Rewrite as few files those partitions that several writes have added to."""
+        partition_by = self._tables[name]["partition_by"]
+        folders = self._partition_folders(name) if partition_by else self._folders(name)
+        writes = Counter(folder.partition("/")[2] for folder in folders)
+        kept = [folder for folder in folders if writes[folder.partition("/")[2]] == 1]
+        if scattered := sorted(set(folders).difference(kept)):
+            rows = rebalanced(self._read_folders(name, scattered), partition_by)
+            self._write(name, rows, partition_by, kept)
 
     def commit(self) -> None:
         """Show readers all writes made since the last commit, at once."""
@@ -140,7 +150,11 @@ class Store:
         write = f"_write=w{uuid.uuid4().hex}"
         location = f"{self.location}/{_table_folder(name)}/{write}"
         rows.write.parquet(location, partitionBy=partition_by)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, write]}
+        self._tables[name] = {
+            "schema": rows.schema.jsonValue(),
+            "partition_by": partition_by,
+            "folders": [*kept, write],
+        }
 
 
 def open_output(spark: SparkSession, output_dir: str | None, purpose: str) -> Store:
@@ -148,5 +162,10 @@ def open_output(spark: SparkSession, output_dir: str | None, purpose: str) -> St
     return Store(spark, output_dir or scratch_folder(spark, purpose))
 
 
+def rebalanced(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Gather rows into few files per partition, yet split a partition too big for one task."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
+
+
 def _table_folder(name: str) -> str:
     return f"tables/{quote(name, safe='')}"

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretally.functions.times import HOUR, as_time, is_time, nearest_multiple, timed, utc_day
+from wiretally.functions.times import DAY, HOUR, as_time, divide, is_time, nearest_multiple, timed
 from wiretally.incremental.summaries import Summary
 from wiretally.plans import dashboard
 from wiretally.session import checkpoint_observing, run_together
@@ -25,17 +25,23 @@ _CLOSED_BEFORE = "closed_before"
 
 
 def outgoing_bytes_per_host(
-    connections: DataFrame, output_dir: str, interval_seconds: int = 60
+    connections: DataFrame, output_dir: str, interval_seconds: int = 60, part_seconds: int = DAY
 ) -> LiveTable:
-    """Time series of the bytes sent by each host. Rows count however late they come."""
-    return _time_series(connections, output_dir, dashboard.bytes_per_host, interval_seconds)
+    """Time series of the bytes sent by each host. Rows count however late they come.
+
+    A batch rewrites only the stored parts that it touches. With very many hosts, make those
+    shorter with `part_seconds`, which must stay the same from the first start on.
+    """
+    panel = partial(dashboard.bytes_per_host, interval_seconds=interval_seconds)
+    return _time_series(connections, output_dir, panel, part_seconds)
 
 
 def connection_counts(
     connections: DataFrame, output_dir: str, interval_seconds: int = 5
 ) -> LiveTable:
     """Time series of the number of connections. Rows count however late they come."""
-    return _time_series(connections, output_dir, dashboard.rows_per_interval, interval_seconds)
+    panel = partial(dashboard.rows_per_interval, interval_seconds=interval_seconds)
+    return _time_series(connections, output_dir, panel, DAY)
 
 
 def top_dns_queries(
@@ -111,7 +117,7 @@ def dns_volume(lookups: DataFrame, output_dir: str, patience_seconds: int = HOUR
 
 
 def close_dns_volume(spark: SparkSession, output_dir: str) -> None:
-    """Close the minutes that a stopped `dns_volume` job still holds open, as its input has ended."""
+    """Close the minutes that a stopped `dns_volume` job still holds open, for good."""
     store = Store(spark, output_dir)
     minutes = store.read(_OPEN, _COUNTS_SCHEMA)
     (last,) = minutes.agg(F.max("time")).first()
@@ -133,15 +139,15 @@ def _close(store: Store, open_minutes: DataFrame, before: int) -> None:
 def _time_series(
     connections: DataFrame,
     output_dir: str,
-    panel: Callable[[DataFrame, int], DataFrame],
-    interval_seconds: int,
+    panel: Callable[[DataFrame], DataFrame],
+    part_seconds: int,
 ) -> LiveTable:
     """The stored panel is the only state, so no memory is held for intervals that may yet grow."""
     summary = Summary(
         table="panel",
         log="conn_log",
-        summarise=lambda batch: panel(timed(batch), interval_seconds),
+        summarise=lambda batch: panel(timed(batch)),
         totals={"value": F.sum},
-        partition=lambda: utc_day(F.timestamp_seconds("time")),
+        partition=lambda: divide("time", part_seconds),
     )
     return updated_store(connections, output_dir, summary.upsert, summary.stored_in)
