@@ -90,6 +90,8 @@ def test_a_panel_written_for_a_loosely_typed_database_runs_as_it_is(spark, tmp_p
     """
     assert_rows(custom_panel(spark, store_dir, query, 100_900, 200_900), [(120.0, "a", 20.0)])
     assert_rows(custom_panel(spark, store_dir, "SELECT count(*) FROM meter"), [(6,)])
+    outside = "SELECT count(*) FROM meter WHERE ts < $__from / 1000 OR ts >= $__to / 1000"
+    assert_rows(custom_panel(spark, store_dir, outside, 100_900, 200_900, whole_logs=True), [(2,)])
     ledger = custom_panel(spark, store_dir, "SELECT filepath, rows_imported FROM _processed_files")
     assert_rows(ledger, [("2025-03-01/meter.log", 6)])
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"

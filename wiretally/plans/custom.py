@@ -31,30 +31,34 @@ def custom_panel(
     query: str = RECEIVED_BYTES_PER_PORT,
     from_ms: int = FROM_MS,
     to_ms: int = TO_MS,
+    whole_logs: bool = False,
 ) -> DataFrame:
     """Run a dashboard's own SQL; by default, the bytes received per hour and responder port.
 
     Logs go by their type, like `conn` and `dns`, and a store's ledger by `_processed_files`.
     `$__from` and `$__to` stand for the range in milliseconds, cut to whole seconds. A query that
-    uses both reads only the days of that range from a store.
+    uses both sees only the rows with a valid time in that range, as the built-in panels do, so
+    other days are not read. Set `whole_logs` for one that also looks outside its range.
 
     The query may be written as for a loosely typed database: text counts as a number where one is
     needed, or else as null, and double quotes enclose names. It runs in a session of its own, so
-    that neither these rules nor the views reach the caller's.
+    that neither these rules nor the views reach the caller's. A column that is neither grouped nor
+    aggregated must be wrapped in `any_value`.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", False)
     period = TimeRange.from_millis(from_ms, to_ms)
     words = set(re.findall(r"\$?\w+", query.lower()))
-    days = period if {"$__from", "$__to"} <= words else None
-    for name, rows in _tables_named(session, source, words, days).items():
+    if {"$__from", "$__to"} <= words and not whole_logs:
+        source = Within(source, period)
+    for name, rows in _tables_named(session, source, words).items():
         rows.createTempView(f"`{name}`")
     bounds = {"from_ms": period.start * 1000, "to_ms": period.end * 1000}
     return session.sql(_TEXT_NAME_OR_MACRO.sub(_in_spark_sql, query), args=bounds)
 
 
 def _tables_named(
-    spark: SparkSession, source: str | Within, words: set[str], days: TimeRange | None
+    spark: SparkSession, source: str | Within, words: set[str], days: TimeRange | None = None
 ) -> dict[str, DataFrame]:
     """A store offers every log type with all its columns, any other folder the declared logs."""
     if isinstance(source, Within):
