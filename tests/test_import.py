@@ -174,8 +174,10 @@ def test_a_file_of_many_blocks_is_split_among_tasks(spark, logs_dir, store_dir,
     monkeypatch.setattr(loader, "MIN_TASK_BYTES", 1)
     lines = [f"1741000000 C{n} é{'x' * (n % 90)} {n}" for n in range(60_000)]
     files = {"2025-03-01/conn.log.gz": packed(log_text(CONN, *lines, newline="\r\n"))}
+    lines.append("1741000000 small h 1")
+    files["2025-03-01/conn.small.log"] = log_text(CONN, lines[-1])
     table = import_logs(spark, write_files(logs_dir, files), store_dir).logs.table("conn")
-    assert len(table.inputFiles()) > 1
+    assert len(table.inputFiles()) > 2
     stored = tuples_of(table.select("ts", "uid", "id_orig_h", "orig_bytes"))
     assert sorted(map(" ".join, stored)) == sorted(lines)
 

@@ -13,7 +13,7 @@ from tests.support.compare import assert_rows, rows_of, sql_rows
 from wiretally.operators.geolocation import with_location
 from wiretally.operators.graphs import connected_components
 from wiretally.operators.joins import lookup_join
-from wiretally.operators.ordered import with_previous, with_rank, with_running_sum
+from wiretally.operators.ordered import MIN, SUM, with_previous, with_rank, with_running
 from wiretally.plans.statements import over_typed_logs
 from wiretally.plans.topology import host_importance_rank
 from wiretally.session import small_table
@@ -53,7 +53,8 @@ def test_ordered_operators_equal_plain_windows(skewed):
     in_order = Window.partitionBy("key").orderBy("step")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     plain = {
-        with_running_sum(skewed, "x", "step", ["key"], ["step"]): F.sum("step").over(in_order),
+        with_running(skewed, "x", SUM, "step", ["key"], ["step"]): F.sum("step").over(in_order),
+        with_running(skewed, "x", MIN, "value", ["key"], ["step"]): F.min("value").over(in_order),
         with_previous(skewed, "x", "value", ["key"], ["step"]): F.last("value", True).over(before),
         with_rank(skewed, "x", ["key", "value"]): F.rank().over(Window.orderBy("key", "value")),
     }
@@ -66,7 +67,7 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed):
     lookup = spark.range(40).toDF("key")
     assert largest_share(skewed.join(lookup, "key", "left")) >= 0.5
     assert largest_share(lookup_join(skewed, lookup, "key", "left")) < 0.25
-    assert largest_share(with_running_sum(skewed, "x", "step", ["key"], ["step"])) < 0.25
+    assert largest_share(with_running(skewed, "x", SUM, "step", ["key"], ["step"])) < 0.25
     assert largest_share(with_rank(skewed, "x", ["key"])) < 0.25
 
 

@@ -111,8 +111,11 @@ def test_a_host_returns_after_more_than_a_day_and_is_forgotten_meanwhile(spark,
 
     first = [(host, utc(START)) for host in ("steady", "back", "gone")]
     assert_rows(found, [*first, ("back", utc(START + DAY + 1e-6)), ("back", utc(START + 3 * DAY))])
-    state = spark.read.format("statestore").load(str(devices.output_dir / "progress"))
-    assert_rows(state.select("key.host"), [("steady",), ("back",)])
+    state = Store(spark, str(devices.output_dir)).read("active_hosts")
+    assert_rows(state.select("host"), [("steady",), ("back",)])
+
+    stragglers = [seen("back", 2.5 * DAY), seen("gone", 0), seen("unknown", 2 * DAY)]
+    assert_rows(devices.deliver(stragglers), [*rows_of(found), ("unknown", utc(START + 2 * DAY))])
 
 
 def test_guessing_alerts_count_late_failures_and_no_repeats(feed):
@@ -166,6 +169,15 @@ def test_minutes_are_closed_once_and_late_lookups_set_aside(spark, feed):
     assert_rows(closed_last.select("time", "value"), still_open)
 
 
+def test_a_live_store_merges_its_small_files(feed, monkeypatch):
+    monkeypatch.setattr("wiretally.streaming.sinks.BATCHES_PER_COMPACTION", 2)
+    devices = feed(notices.returning_devices, "conn_log")
+    for host in "ab":
+        found = devices.deliver([{"id_orig_h": host, "local_orig": "T", "ts": "0"}])
+    assert_rows(found, [("a", utc(0)), ("b", utc(0))])
+    assert len(found.inputFiles()) == 1
+
+
 def test_only_the_first_version_of_a_file_is_picked_up(feed):
     def version(name: str, day: int, content: bytes | None) -> Row:
         path, modified_at = f"2025-3-1/{name}", datetime(2025, 3, day)

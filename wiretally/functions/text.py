@@ -15,14 +15,15 @@ def ascii_lower(value: Column | str) -> Column:
 
     Most names have no capital letter, and testing for one is several times cheaper than mapping.
     """
-    text = F.col(value) if isinstance(value, str) else value
+    text = _column(value)
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
+    return F.when(F.lower(text) == text, text).otherwise(lowered)
 
 
 def dns_name(value: Column | str) -> Column:
     """A DNS name in lower case, without the one trailing dot that stands for the root."""
-    return F.regexp_replace(ascii_lower(value), r"\.\z", "")
+    name = ascii_lower(value)
+    return F.when(_column(value).endswith("."), F.regexp_replace(name, r"\.\z", "")).otherwise(name)
 
 
 def site_name(value: Column | str) -> Column:
@@ -34,3 +35,7 @@ def in_zones(name: str, zones: Iterable[str]) -> Column:
     """True if a name in normal form is one of the DNS zones or lies below one."""
     choices = "|".join(re.escape(zone.lower().removesuffix(".")) for zone in zones)
     return F.col(name).rlike(rf"(\A|\.)({choices})\z") if choices else F.lit(False)
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

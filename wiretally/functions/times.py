@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 HOUR = 3600
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 END_OF_TIME = 10**10
 
 _EPOCH = date(1970, 1, 1)
 _SECONDS = r"\A[0-9]{1,10}(\.[0-9]{1,6})?\z"
+_TEN_DIGIT_SECONDS = r"\A[0-9]{10}(\.[0-9]{1,6})?\z"
 
 
 def divide(number: Column | str, divisor: int) -> Column:
@@ -129,5 +131,4 @@ class TimeRange:
             return rows.where(is_time("ts"))
         if self.end < END_OF_TIME:
             rows = rows.where(f"ts < '{self.end}'")
-        has_ten_digits = "octet_length(substring_index(ts, '.', 1)) = 10"
-        return rows.where(f"ts >= '{self.start}' AND {has_ten_digits}").where(is_time("ts"))
+        return rows.where(f"ts >= '{self.start}' AND ts RLIKE r'{_TEN_DIGIT_SECONDS}'")

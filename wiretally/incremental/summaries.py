@@ -10,14 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.functions.text import dns_name
-from wiretally.functions.times import HOUR, first_and_last_seen, period_start, timed, utc_day
+from wiretally.functions.times import (
+    HOUR,
+    WEEK,
+    first_and_last_seen,
+    period_start,
+    slot,
+    timed,
+    utc_day,
+)
 from wiretally.functions.values import byte_totals, is_set, items
 from wiretally.session import small_table
 from wiretally.sources.schemas import SCHEMAS
 from wiretally.storage import Store, apply_once
 
-PASSIVE_DNS_BUCKETS = 16
-
 _PARTITION = "_part"
 
 
@@ -29,7 +35,9 @@ class Summary:
     log: the table whose rows it summarises.
     summarise: makes the summary of one batch.
     totals: how to combine each total; all other columns are the key.
-    partition: a function of the key. A batch rewrites only the partitions that it has rows for.
+    partition: where a row of a batch's summary is stored. A batch rewrites only the partitions
+        that it has rows for, so its cost does not grow with the history.
+    key_fixes_partition: if false, a key may lie in several partitions, which reading combines.
     """
 
     table: str
@@ -37,6 +45,7 @@ class Summary:
     summarise: Callable[[DataFrame], DataFrame]
     totals: Mapping[str, Callable[[str], Column]]
     partition: Callable[[], Column]
+    key_fixes_partition: bool = True
 
     def merge(self, batch: DataFrame, store_dir: str, batch_no: int) -> bool:
         """Merge a batch of log rows; False, with no change, if that number was merged before."""
@@ -45,7 +54,7 @@ class Summary:
 
     def upsert(self, batch: DataFrame, store: Store) -> None:
         changes = self.summarise(batch).withColumn(_PARTITION, self.partition())
-        store.upsert(self.table, changes, _PARTITION, self._combine)
+        store.upsert(self.table, changes, _PARTITION, self._merged)
 
     def read(self, spark: SparkSession, store_dir: str) -> DataFrame:
         """The summary of all batches so far; empty before the first."""
@@ -54,12 +63,16 @@ class Summary:
     def stored_in(self, store: Store) -> DataFrame:
         if self.table not in store:
             return self.summarise(small_table(store.spark, [], SCHEMAS[self.log]))
-        return store.read(self.table).drop(_PARTITION)
+        rows = store.read(self.table).drop(_PARTITION)
+        return rows if self.key_fixes_partition else self._combined(rows)
+
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._combined(stored.unionByName(changes))
 
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        key = [column for column in changes.columns if column not in self.totals]
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        key = [column for column in rows.columns if column not in self.totals]
         totals = (combine(name).alias(name) for name, combine in self.totals.items())
-        return stored.unionByName(changes).groupBy(key).agg(*totals)
+        return rows.groupBy(key).agg(*totals)
 
 
 def _hourly_traffic(connections: DataFrame) -> DataFrame:
@@ -87,10 +100,12 @@ HOURLY_TRAFFIC = Summary(
 )
 
 # Every DNS name and answer ever seen together, for looking up what an address was called when.
+# It is stored by week: every batch has names from all over the alphabet, but from few weeks.
 PASSIVE_DNS = Summary(
     table="passive_dns",
     log="dns_log",
     summarise=_names_with_answers,
     totals={"first_seen": F.min, "last_seen": F.max, "lookups": F.sum},
-    partition=lambda: F.pmod(F.hash("name", "answer"), F.lit(PASSIVE_DNS_BUCKETS)),
+    partition=lambda: slot("first_seen", WEEK),
+    key_fixes_partition=False,
 )

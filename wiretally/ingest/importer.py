@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wiretally.ingest.loader import Load, load_files
 from wiretally.ingest.options import ImportConfig, ImportOptions
 from wiretally.ingest.runs import RunTotals, exclusive_run
-from wiretally.session import run_together
 from wiretally.sources.folders import DateFolder, find_date_folders, list_log_files
 from wiretally.sources.imported import FILE_REPORTS, LOG_TABLE_SUFFIX, ROW_DAY, ImportedLogs
 from wiretally.storage import rebalanced
@@ -88,7 +87,7 @@ def compact_store(spark: SparkSession, store_dir: str) -> None:
         rows = rebalanced(logs.table(log_type), ROW_DAY)
         logs.store.replace(log_type + LOG_TABLE_SUFFIX, rows, partition_by=ROW_DAY)
     logs.store.notes.pop("types_with_replaced_rows", None)
-    run_together(spark, (partial(logs.store.compact, name) for name in logs.store.table_names))
+    logs.store.compact_all()
     logs.store.commit()
 
 

@@ -2,7 +2,7 @@
 
 Files are read twice. The first pass only hashes and checks them, so that a torn or foreign file is
 known before any of its rows is written. The second pass reads the accepted files straight into
-their tables. Only the list of files is shuffled, not their rows.
+their tables. Only the list of files is shuffled, and the text of any file too big for one task.
 """
 
 from __future__ import annotations
@@ -68,6 +68,23 @@ class _TypeTotals:
     largest: int
 
 
+@dataclass(frozen=True)
+class _Shares:
+    """The stored bytes of a load that fall to one core, and to one task."""
+
+    per_core: int
+    per_task: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, total_cost: int) -> _Shares:
+        """A core gets at least two tasks, so that uneven ones level out."""
+        per_core = max(2 * MIN_TASK_BYTES, total_cost // spark.sparkContext.defaultParallelism)
+        return cls(per_core, min(MAX_TASK_BYTES, per_core // 2))
+
+    def tasks(self, cost: int) -> int:
+        return max(1, math.ceil(cost / self.per_task))
+
+
 def load_files(
     store: Store, files: DataFrame, base: str | None, options: ImportOptions, run_no: int
 ) -> Load:
@@ -91,7 +108,8 @@ def load_files(
     )
 
     accepted = judged.where(F.col("status") == IMPORTED)
-    append = partial(_append_rows, store, accepted, base, options, utc_day(as_time("ts")))
+    shares = _Shares.of(store.spark, sum(totals.cost for totals in by_type))
+    append = partial(_append_rows, store, accepted, base, options, shares)
     writes = [partial(append, t, columns[t.log_type]) for t in by_type if t.accepted]
     if writes:
         entries = _ledger_entries(accepted, store.version + 1, options.replace_changed_files)
@@ -129,20 +147,18 @@ def _inspect(files: DataFrame, base: str | None, options: ImportOptions) -> Data
     listed, seen = checkpoint_observing(
         files.withColumns({"unchanged": untouched, "cost": cost}), cost=F.sum("cost")
     )
+    total_cost = seen["cost"] or 0
     pending = (
         listed.where(~F.col("unchanged"))
         .withColumn("expected_hash", F.when(same_size, F.col("entry.file_hash")))
-        .repartition(_task_count(files.sparkSession, seen["cost"] or 0), "path")
+        .repartition(_Shares.of(files.sparkSession, total_cost).tasks(total_cost), "path")
     )
     inspected = inspect_files(pending, listed.columns, base, options.quoted_cells).withColumn(
         "unchanged", F.coalesce(F.col("file_hash") == F.col("entry.file_hash"), F.lit(False))
     )
-    return checkpoint(inspected.unionByName(listed.where("unchanged"), allowMissingColumns=True))
-
-
-def _task_count(spark: SparkSession, cost: int) -> int:
-    even_share = cost / spark.sparkContext.defaultParallelism
-    return max(1, math.ceil(cost / min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, even_share))))
+    # Each of the many tasks yields only a few rows, and every later step reads them all.
+    all_files = inspected.unionByName(listed.where("unchanged"), allowMissingColumns=True)
+    return checkpoint(rebalanced(all_files))
 
 
 def _table_columns(
@@ -208,21 +224,26 @@ def _append_rows(
     accepted: DataFrame,
     base: str | None,
     options: ImportOptions,
-    day: Column,
+    shares: _Shares,
     totals: _TypeTotals,
     columns: list[str],
 ) -> None:
-    """Each task takes files that are neighbours in time, and so writes to few of the days."""
-    tasks = _task_count(store.spark, totals.cost)
-    files = accepted.where(F.col("log_type") == totals.log_type)
-    rows = read_rows(
-        files.repartitionByRange(tasks, "path").sortWithinPartitions("path"),
-        {column: stored_name(column) for column in columns},
-        base,
-        options.quoted_cells,
-        spread_over=tasks if totals.largest > 2 * totals.cost / tasks else None,
-    )
-    day = day if "ts" in columns else F.lit(None).cast("date")
+    """Each task takes files that are neighbours in time, and so writes to few of the days.
+
+    A file above a core's share would hold up the whole load, so its text is dealt out to all tasks.
+    """
+    tasks, is_huge = shares.tasks(totals.cost), F.col("cost") > shares.per_core
+    names = {column: stored_name(column) for column in columns}
+
+    def read(which: Column, spread_over: int | None) -> DataFrame:
+        files = accepted.where((F.col("log_type") == totals.log_type) & which)
+        in_order = files.repartitionByRange(tasks, "path").sortWithinPartitions("path")
+        return read_rows(in_order, names, base, options.quoted_cells, spread_over)
+
+    rows = read(~is_huge, spread_over=None)
+    if totals.largest > shares.per_core:
+        rows = rows.union(read(is_huge, spread_over=tasks))
+    day = utc_day(as_time("ts")) if "ts" in columns else F.lit(None).cast("date")
     stamped = rows.drop("_row_no").withColumns({COMMIT: F.lit(store.version + 1), ROW_DAY: day})
 
     written = Observation()

@@ -13,6 +13,7 @@ from wiretally.defaults import SCORE_FROM
 from wiretally.functions.times import HOUR, TimeRange, slot
 from wiretally.functions.values import count_or_zero, is_set
 from wiretally.operators.joins import lookup_join
+from wiretally.session import checkpoint
 from wiretally.sources.tables import Source, read_timed
 from wiretally.storage import open_output
 
@@ -20,6 +21,7 @@ HABITS = "host_habits"
 TRAITS = ("peer", "port", "size", "time")
 
 _CONNECTION = ("ts", "uid", "host", "id_resp_h", "id_resp_p")
+_HABIT = ("host", "trait", "value")
 
 
 def connection_anomaly_scores(
@@ -43,7 +45,7 @@ def learn_habits(connections: DataFrame) -> DataFrame:
     An hour counts as one use however busy it was, so that a single scan makes no habit.
     """
     hours = F.count_distinct(slot("ts", HOUR))
-    return _traits(connections).groupBy("host", "trait", "value").agg(hours.alias("uses"))
+    return _traits(connections).groupBy(*_HABIT).agg(hours.alias("uses"))
 
 
 def score_connections(connections: DataFrame, habits: DataFrame) -> DataFrame:
@@ -53,13 +55,29 @@ def score_connections(connections: DataFrame, habits: DataFrame) -> DataFrame:
     a proxy does with peers, is expected to show more, and these are weighed by how many other hosts
     share them. A host with `is_new_host` has no habits, and is measured against the others alone.
     """
+    traits = _traits(connections)
+    per_trait = [F.col(f"{trait}_bits") for trait in TRAITS]
+    reasons = (F.struct(F.col(f"{t}_bits").alias("bits"), F.lit(t).alias("trait")) for t in TRAITS)
+    return (
+        lookup_join(traits, _surprises(traits.select(*_HABIT).distinct(), habits), _HABIT)
+        .groupBy(*_CONNECTION)
+        .agg(
+            *(F.max(F.when(F.col("trait") == t, F.col("bits"))).alias(f"{t}_bits") for t in TRAITS),
+            F.bool_and("is_new_host").alias("is_new_host"),
+        )
+        .withColumns({"score": sum(per_trait), "reason": F.greatest(*reasons)["trait"]})
+    )
+
+
+def _surprises(values: DataFrame, habits: DataFrame) -> DataFrame:
+    """The `bits` of each different `value` that a `host` shows for a `trait`."""
     by_host = habits.groupBy("host", "trait").agg(
         F.sum("uses").alias("host_uses"), F.count("*").alias("host_values")
     )
     by_value = habits.groupBy("trait", "value").agg(F.count("*").alias("hosts_sharing"))
     by_trait = habits.groupBy("trait").agg(F.count("*").alias("all_habits"))
 
-    rows = lookup_join(_traits(connections), habits, ["host", "trait", "value"], "left")
+    rows = checkpoint(values.join(habits, list(_HABIT), "left"))
     rows = lookup_join(rows, by_host, ["host", "trait"], "left")
     rows = lookup_join(rows, by_value, ["trait", "value"], "left")
     # This side has one row for each of the four traits.
@@ -69,18 +87,8 @@ def score_connections(connections: DataFrame, habits: DataFrame) -> DataFrame:
     for_host = (F.zeroifnull("uses") + F.col("host_values") * among_others) / (
         F.col("host_uses") + F.col("host_values")
     )
-    bits = -F.log2(F.coalesce(for_host, among_others))
-    per_trait = [F.col(f"{trait}_bits") for trait in TRAITS]
-    reasons = (F.struct(F.col(f"{t}_bits").alias("bits"), F.lit(t).alias("trait")) for t in TRAITS)
-    return (
-        rows.withColumn("bits", bits)
-        .groupBy(*_CONNECTION)
-        .agg(
-            *(F.max(F.when(F.col("trait") == t, F.col("bits"))).alias(f"{t}_bits") for t in TRAITS),
-            F.max("host_uses").isNull().alias("is_new_host"),
-        )
-        .withColumns({"score": sum(per_trait), "reason": F.greatest(*reasons)["trait"]})
-    )
+    bits = (-F.log2(F.coalesce(for_host, among_others))).alias("bits")
+    return rows.select(*_HABIT, bits, F.col("host_uses").isNull().alias("is_new_host"))
 
 
 def _traits(connections: DataFrame) -> DataFrame:

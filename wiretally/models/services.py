@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from wiretally.defaults import SCORE_FROM
 from wiretally.functions.times import TimeRange, as_micros
 from wiretally.functions.values import as_count, if_set, is_set
-from wiretally.session import scratch_folder
+from wiretally.operators.groups import first_per_group
+from wiretally.session import checkpoint, scratch_folder
 from wiretally.sources.tables import Source, read_timed
 
 _CATEGORIES = ("proto", "conn_state", "history", "local_resp")
@@ -45,14 +46,15 @@ def service_classifier(
 def train_service_model(connections: DataFrame) -> PipelineModel | None:
     """Learn from the connections whose service the sensor detected; None if there are none."""
     labelled = connections.where(is_set("uid", "service")).select("service", *_features())
-    indexer = StringIndexer(inputCol="service", outputCol="label").fit(labelled)
+    examples = checkpoint(labelled.groupBy("service", *FEATURES).count())
+    indexer = StringIndexer(inputCol="service", outputCol="label").fit(examples)
     if not indexer.labels:
         return None
     hasher = FeatureHasher(
         inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    examples = indexer.transform(labelled.groupBy("service", *FEATURES).count())
-    bayes = NaiveBayes(smoothing=_SMOOTHING, weightCol="count").fit(hasher.transform(examples))
+    encoded = hasher.transform(indexer.transform(examples))
+    bayes = NaiveBayes(smoothing=_SMOOTHING, weightCol="count").fit(encoded)
     namer = IndexToString(
         inputCol="prediction", outputCol="predicted_service", labels=indexer.labels
     )
@@ -62,15 +64,12 @@ def train_service_model(connections: DataFrame) -> PipelineModel | None:
 def predict_services(connections: DataFrame, model: PipelineModel | None) -> DataFrame:
     """One prediction per uid, from the row of it that lacks the fewest measurements."""
     missing = sum(F.col(feature).isNull().cast("int") for feature in FEATURES)
-    described = (
-        connections.where(is_set("uid"))
-        .select("uid", "service", *_features())
-        .groupBy("uid")
-        .agg(
-            F.min(if_set("service")).alias("actual_service"),
-            F.min(F.struct(missing, *FEATURES)).alias("fullest"),
-        )
-        .select("uid", "actual_service", "fullest.*")
+    measured = connections.where(is_set("uid")).select("uid", "service", *_features())
+    described = first_per_group(
+        measured.withColumn("missing", missing),
+        ["uid"],
+        ["missing", *FEATURES],
+        F.min(if_set("service")).alias("actual_service"),
     )
     if model:
         described = model.transform(described)

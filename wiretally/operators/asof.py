@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.functions.times import MICROS, plus_micros
-from wiretally.operators.ordered import with_previous
+from wiretally.functions.times import MICROS
+from wiretally.operators.ordered import MIN, with_running
 
 
 def asof_join(
@@ -19,17 +19,13 @@ def asof_join(
     Of facts at the same moment the smallest value wins; without any the value is null. Both sides
     are merged into one sorted sequence, so no row is ever paired with all the facts of its key.
     """
-    one_per_moment = (
-        facts.groupBy(*on, "ts")
-        .agg(F.min(value).alias(value))
-        .select(*on, "ts", F.struct("ts", value).alias("_fact"))
-    )
-    merged = rows.unionByName(one_per_moment, allowMissingColumns=True).withColumn(
-        "_is_row", F.col("_fact").isNull()
-    )
-    is_recent = F.col("ts") <= plus_micros("_latest.ts", max_age_seconds * MICROS)
+    micros = F.unix_micros("ts")
+    latest_first = F.struct((-micros).alias("negated_time"), value).alias("_fact")
+    merged = rows.unionByName(facts.select(*on, "ts", latest_first), allowMissingColumns=True)
+    merged = merged.withColumn("_is_row", F.col("_fact").isNull())
+    is_recent = micros + F.col("_latest.negated_time") <= max_age_seconds * MICROS
     return (
-        with_previous(merged, "_latest", "_fact", by=on, order=["ts", "_is_row"])
+        with_running(merged, "_latest", MIN, "_fact", by=on, order=["ts", "_is_row"])
         .where("_is_row")
         .select(*rows.columns, F.when(is_recent, F.col("_latest")[value]).alias(value))
     )

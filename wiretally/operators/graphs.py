@@ -77,26 +77,41 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     `links` must hold no link twice. The score of nodes without outgoing links goes to all nodes.
     A score is `base + damping * inflow`, where `base` is the same for all nodes and follows from
     the scores adding up to 1, so an iteration is one join and one sum by target.
+
+    Most links of a network end at servers that link to nothing. Their inflow never comes back, so
+    all iterations but the last follow only the other links.
     """
-    links = checkpoint(links)
-    nodes, seen = checkpoint_observing(_degrees(links), nodes=F.count("*"))
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    links, is_source = checkpoint(links), F.col("out_links") > 0
+    nodes, seen = checkpoint_observing(
+        _degrees(links), nodes=F.count("*"), sources=F.count_if(is_source)
+    )
     node_count = max(seen["nodes"], 1)
+    sources = Lookup.measure(nodes.where(is_source))
+    weighted = checkpoint(_weighted_links(links, sources, damping))
+    to_sources = lookup_join(weighted, sources.renamed(node="target"), "target", "left_semi")
+
     base = 1 / node_count
-    inflow = Lookup(nodes.select("node", F.lit(0.0).alias("inflow")).limit(0), size=0)
-    relayed = damping * F.col("relayed") * F.zeroifnull("inflow")
-
-    with RepeatedJoin(_weighted_links(links, nodes), "source") as weighted:
-        for _ in range(iterations):
-            inflow = Lookup.measure(
-                weighted.join(inflow.renamed(node="source"), "left")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(base * F.col("weight") + relayed).alias("inflow")),
-                inflow=F.sum("inflow"),
-            )
-            base = (1 - damping * (inflow.totals["inflow"] or 0.0)) / node_count
+    inflow = Lookup(nodes.selectExpr("node AS source", "0D AS inflow").limit(0), size=0)
+    with RepeatedJoin(to_sources, "source") as inner_links:
+        for iteration in range(1, iterations + 1):
+            passed_on = base * seen["sources"] + damping * (inflow.totals.get("inflow") or 0.0)
+            if iteration < iterations:
+                received = _inflows(inner_links.join(inflow, "left"), base, "source")
+                inflow = Lookup.measure(received, inflow=F.sum("inflow"))
+            else:
+                received = _inflows(lookup_join(weighted, inflow, "source", "left"), base, "node")
+            base = (1 - damping * passed_on) / node_count
 
     score = base + damping * F.zeroifnull("inflow")
-    return nodes.join(inflow.rows, "node", "left").select("node", score.alias("score"), "in_links")
+    return nodes.join(received, "node", "left").select("node", score.alias("score"), "in_links")
+
+
+def _inflows(links: DataFrame, base: float, name: str) -> DataFrame:
+    """What each target receives over weighted links that carry their source's `inflow`."""
+    carried = base * F.col("weight") + F.col("relayed") * F.zeroifnull("inflow")
+    return links.groupBy(F.col("target").alias(name)).agg(F.sum(carried).alias("inflow"))
 
 
 def _degrees(links: DataFrame) -> DataFrame:
@@ -107,21 +122,20 @@ def _degrees(links: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _weighted_links(links: DataFrame, sources: Lookup, damping: float) -> DataFrame:
     """Each link's share of its source's base (`weight`) and of its source's inflow (`relayed`).
 
     Most links of a network start at clients, which never have an inflow. All such links to one
     target are folded into a single row, filed under that target, before the iterations begin.
     """
-    sources = nodes.where(F.col("out_links") > 0).withColumnRenamed("node", "source")
     has_inflow, share = F.col("in_links") > 0, 1 / F.col("out_links")
     filed_under = F.when(has_inflow, F.col("source")).otherwise(F.col("target"))
     return (
-        lookup_join(links, sources, "source")
+        lookup_join(links, sources.renamed(node="source"), "source")
         .groupBy(filed_under.alias("source"), "target")
         .agg(
             F.sum(share).alias("weight"),
-            F.sum(F.when(has_inflow, share).otherwise(0.0)).alias("relayed"),
+            F.sum(F.when(has_inflow, damping * share).otherwise(0.0)).alias("relayed"),
         )
     )
 

@@ -8,25 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions.times import MICROS, slot
-from wiretally.operators.ordered import with_running_sum
+from wiretally.operators.ordered import SUM, with_running
 
 
 def open_spans(spans: DataFrame, by: Sequence[str], start: Column, end: Column) -> DataFrame:
-    """How many of a group's spans are open, at each `moment` at which one starts or ends.
+    """One row per span: its group, the `moment` it starts, and how many spans are then `open`.
 
-    A span includes its start and excludes its end. `opened` counts the spans that start at the
-    moment and `open` all that hold it. The work grows with the spans, not with their overlaps.
+    A span includes its start and excludes its end. Spans that start together are counted one after
+    the other, so the last of them has the full number. The work grows with the spans, not with
+    their overlaps.
     """
     edges = F.array(
         F.struct(start.alias("moment"), F.lit(1).alias("step")),
         F.struct(end.alias("moment"), F.lit(-1).alias("step")),
     )
-    steps = (
-        spans.select(*by, F.inline(edges))
-        .groupBy(*by, "moment")
-        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("opened"))
-    )
-    return with_running_sum(steps, "open", "step", by, ["moment"]).drop("step")
+    steps = spans.select(*by, F.inline(edges))
+    counted = with_running(steps, "open", SUM, "step", by, order=["moment", "step"])
+    return counted.where(F.col("step") > 0).drop("step")
 
 
 def mark_silences(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,18 +19,41 @@ from pyspark.sql import functions as F
 from wiretally.session import checkpoint_observing, small_table
 
 _PIECE = "_piece"
+_HASH = "_hash"
 _GROUP = "_group"
-_LOCAL = "_local"
 _CARRY = "_carry"
 
 
-def with_running_sum(
-    rows: DataFrame, name: str, value: str, by: Sequence[str], order: Sequence[str]
+class Total(NamedTuple):
+    """An aggregate function, and how to combine its results for two sets of rows."""
+
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[str, str], Column]
+
+
+SUM = Total(F.sum, lambda some, more: F.zeroifnull(some) + F.zeroifnull(more))
+MIN = Total(F.min, F.least)
+MAX = Total(F.max, F.greatest)
+
+
+def with_running(
+    rows: DataFrame,
+    name: str,
+    total: Total,
+    value: Column | str,
+    by: Sequence[str],
+    order: Sequence[str],
+    include_current: bool = True,
 ) -> DataFrame:
-    """Add the sum of `value` up to and including each row. `order` must have no ties in a group."""
-    local = F.sum(value).over(_within_piece(by, order, Window.currentRow))
-    windowed = _Pieces(rows, [*by, *order]).window(local, by, summary=F.sum(value), fold=F.sum)
-    return windowed.select(*rows.columns, (F.col(_LOCAL) + F.zeroifnull(_CARRY)).alias(name))
+    """Add the `total` of `value` over each row's group so far. Ties come in any order."""
+    # Spark sorts by a leading number much faster than by addresses, which all begin alike.
+    pieces = _Pieces(rows.withColumn(_HASH, F.xxhash64(*by)), [_HASH, *order])
+    so_far = _so_far(Window.partitionBy(_HASH, _PIECE, *by).orderBy(*order), include_current)
+    result = pieces.one_per_task().withColumn(name, total.aggregate(value).over(so_far))
+    if pieces.count > 1:
+        result = pieces.with_carry(result, total, value, by, range_key=F.col(_HASH))
+        result = result.withColumn(name, total.combine(name, _CARRY))
+    return result.select(*rows.columns, name)
 
 
 def with_previous(
@@ -39,30 +63,28 @@ def with_previous(
 
     Rows that tie in `order` must agree in `value`.
     """
-    local = _last_known(value).over(_within_piece(by, order, -1))
-    latest = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
-    windowed = _Pieces(rows, [*by, *order]).window(local, by, summary=latest, fold=_last_known)
-    return windowed.select(*rows.columns, F.coalesce(_LOCAL, _CARRY).alias(name))
+    placed = F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_value")))
+    latest = with_running(rows, name, MAX, placed, by, order, include_current=False)
+    return latest.withColumn(name, F.col(name)["_value"])
 
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Add 1 plus the number of rows strictly before each row. The result is in that order."""
     pieces = _Pieces(rows, order)
-    local = F.rank().over(Window.partitionBy(_PIECE).orderBy(*order))
-    windowed = pieces.window(local, by=order, summary=F.count("*"), fold=F.sum)
-    ties_in_earlier_pieces = F.zeroifnull(_CARRY)
-    rank = F.col("_offset") + F.col(_LOCAL) - ties_in_earlier_pieces
-    offsets = F.broadcast(pieces.offsets())
-    return windowed.join(offsets, _PIECE, "left").select(*rows.columns, rank.alias(name))
-
-
-def _last_known(value: str) -> Column:
-    return F.last(value, ignorenulls=True)
+    in_piece = Window.partitionBy(_PIECE).orderBy(*order)
+    result = pieces.one_per_task().withColumn(name, F.rank().over(in_piece).cast("bigint"))
+    if pieces.count > 1:
+        # The carry counts the rows in earlier pieces that tie with this one.
+        result = (
+            pieces.with_carry(result, SUM, F.lit(1), order, range_key=F.struct(*order))
+            .join(F.broadcast(pieces.offsets()), _PIECE, "left")
+            .withColumn(name, F.col(name) + F.col("_offset") - F.zeroifnull(_CARRY))
+        )
+    return result.select(*rows.columns, name)
 
 
-def _within_piece(by: Sequence[str], order: Sequence[str], frame_end: int) -> WindowSpec:
-    ordered = Window.partitionBy(_PIECE, *by).orderBy(*order)
-    return ordered.rowsBetween(Window.unboundedPreceding, frame_end)
+def _so_far(window: WindowSpec, include_current: bool) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
 
 
 class _Pieces:
@@ -76,39 +98,39 @@ class _Pieces:
             .withColumn(_PIECE, F.spark_partition_id())
         )
         self._rows, seen = checkpoint_observing(ranged, last=F.max(_PIECE))
-        self._count = (seen["last"] or 0) + 1
-
-    def window(
-        self, local: Column, by: Sequence[str], summary: Column, fold: Callable[[str], Column]
+        self.count = (seen["last"] or 0) + 1
+
+    def one_per_task(self) -> DataFrame:
+        return self._rows.repartitionById(self.count, F.col(_PIECE))
+
+    def with_carry(
+        self,
+        rows: DataFrame,
+        total: Total,
+        value: Column | str,
+        by: Sequence[str],
+        range_key: Column,
     ) -> DataFrame:
-        """Add the window function `local`, run with one piece per task, and the carried value.
+        """Add the `total` of `value` over the part of each row's group in earlier pieces.
 
-        That is the `fold` of the `summary` of each earlier piece's part of the row's group.
+        `range_key` is what stood for the group when the rows were cut. Only the group with the
+        smallest one in a piece can have begun in an earlier piece.
         """
-        rows = self._rows.repartitionById(self._count, F.col(_PIECE)).withColumn(_LOCAL, local)
-        if self._count == 1:
-            return rows.withColumn(_CARRY, F.lit(None))
-        carried = F.broadcast(self._carried(by, summary, fold))
-        return rows.withColumn(_GROUP, F.struct(*by)).join(carried, [_PIECE, _GROUP], "left")
+        keyed = self._rows.withColumns({_GROUP: F.struct(*by), "_key": range_key})
+        first_keys = keyed.groupBy(_PIECE).agg(F.min("_key").alias("_key")).select("_key")
+        earlier = _so_far(Window.partitionBy(_GROUP).orderBy(_PIECE), include_current=False)
+        carried = (
+            keyed.join(F.broadcast(first_keys), "_key", "left_semi")
+            .groupBy(_GROUP, _PIECE)
+            .agg(total.aggregate(value).alias(_CARRY))
+            .withColumn(_CARRY, total.aggregate(_CARRY).over(earlier))
+        )
+        grouped = rows.withColumn(_GROUP, F.struct(*by))
+        return grouped.join(F.broadcast(carried), [_PIECE, _GROUP], "left")
 
     def offsets(self) -> DataFrame:
         """For each piece, the number of rows in the pieces before it."""
         sizes = dict(self._rows.groupBy(_PIECE).count().collect())
-        before = accumulate((sizes.get(piece, 0) for piece in range(self._count - 1)), initial=0)
+        before = accumulate((sizes.get(piece, 0) for piece in range(self.count - 1)), initial=0)
         schema = f"{_PIECE} int, _offset bigint"
         return small_table(self._rows.sparkSession, enumerate(before), schema)
-
-    def _carried(
-        self, by: Sequence[str], summary: Column, fold: Callable[[str], Column]
-    ) -> DataFrame:
-        """Only a piece's first group can have begun earlier: at most two rows per piece."""
-        grouped = self._rows.withColumn(_GROUP, F.struct(*by))
-        first_groups = grouped.groupBy(_PIECE).agg(F.min(_GROUP).alias(_GROUP)).select(_GROUP)
-        earlier = Window.partitionBy(_GROUP).orderBy(_PIECE)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            grouped.join(F.broadcast(first_groups), _GROUP, "left_semi")
-            .groupBy(_GROUP, _PIECE)
-            .agg(summary.alias(_CARRY))
-            .withColumn(_CARRY, fold(_CARRY).over(earlier))
-        )

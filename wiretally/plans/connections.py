@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wiretally.functions.text import ascii_lower
 from wiretally.functions.times import MICROS, as_micros, as_time, is_time, utc_day
 from wiretally.functions.values import as_count, as_flag, as_port, if_set, is_set, items
+from wiretally.operators.groups import first_per_group
 from wiretally.session import run_together
 from wiretally.sources.tables import Source, read_table
 from wiretally.storage import open_output
@@ -82,19 +83,12 @@ def dedupe_connections(
     """
     connections = read_table(spark, source, "conn_log")
     blanks = " + ".join(f"int(coalesce({column}, '') = '')" for column in connections.columns)
-    best_rows = (
-        connections.where(is_set("uid"))
-        .groupBy("uid")
-        .agg(
-            F.min(F.struct(F.expr(blanks).alias("blanks"), *connections.columns)).alias("best"),
-            F.count("*").alias("copies"),
-        )
-        .select("best.*", "copies")
-        .drop("blanks")
-    )
+    identified = connections.where(is_set("uid")).withColumn("blanks", F.expr(blanks))
+    order = ["blanks", *(column for column in connections.columns if column != "uid")]
+    best_rows = first_per_group(identified, ["uid"], order, F.count("*").alias("copies"))
     store = open_output(spark, output_dir, "unique-connections")
     writes = (
-        partial(store.replace, "conn", best_rows),
+        partial(store.replace, "conn", best_rows.select(*connections.columns, "copies")),
         partial(store.replace, "conn_quarantine", connections.where(~is_set("uid"))),
     )
     run_together(spark, writes)

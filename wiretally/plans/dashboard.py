@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.defaults import FROM_MS, TO_MS
@@ -24,6 +24,7 @@ from wiretally.functions.times import (
     nearest_multiple,
 )
 from wiretally.functions.values import as_count, lenient_sum
+from wiretally.operators.groups import first_per_group
 from wiretally.operators.ordered import with_rank
 from wiretally.session import run_together
 from wiretally.sources.tables import Source, read_timed
@@ -47,6 +48,8 @@ PANEL_MEASURES = {
     "raw_connections": "total_resp",
 }
 
+_PAIR = ("id_orig_h", "id_resp_h")
+
 
 def outgoing_bytes_per_host(
     spark: SparkSession,
@@ -103,8 +106,8 @@ def top_host_pairs(
     limit: int = TOP_PAIRS,
 ) -> DataFrame:
     """The pairs of originator and responder with the most bytes received."""
-    connections = _connections(spark, source, from_ms, to_ms)
-    return _busiest_pairs(_host_pairs(connections), limit)
+    pairs = _connections(spark, source, from_ms, to_ms).groupBy(*_PAIR)
+    return _busiest_pairs(pairs.agg(*_pair_totals()), limit)
 
 
 def top_originators(
@@ -123,8 +126,12 @@ def raw_connections(
     spark: SparkSession, source: Source, from_ms: int = FROM_MS, to_ms: int = TO_MS
 ) -> DataFrame:
     """Every pair of hosts with its byte totals, and the time and port of its first connection."""
-    pairs = _host_pairs(_connections(spark, source, from_ms, to_ms))
-    return pairs.orderBy("ts", F.desc("total_resp"), "id_orig_h", "id_resp_h")
+    connections = _connections(spark, source, from_ms, to_ms)
+    return (
+        first_per_group(connections, _PAIR, ["ts", "id_resp_p"], *_pair_totals())
+        .select(epoch_seconds("ts").alias("ts"), *_PAIR, "id_resp_p", "total_orig", "total_resp")
+        .orderBy("ts", F.desc("total_resp"), *_PAIR)
+    )
 
 
 def connection_listing(
@@ -299,19 +306,13 @@ def _lookups_of_top_names(lookups: DataFrame, names: DataFrame, limit: int) -> D
     return lookups.join(F.broadcast(_top_name_counts(names, limit)), "query", "left_semi")
 
 
-def _host_pairs(connections: DataFrame) -> DataFrame:
-    pairs = connections.groupBy("id_orig_h", "id_resp_h").agg(
-        F.min(F.struct("ts", "id_resp_p")).alias("first"),
-        lenient_sum("orig_bytes").alias("total_orig"),
-        lenient_sum("resp_bytes").alias("total_resp"),
-    )
-    ts = epoch_seconds("first.ts").alias("ts")
-    return pairs.select(ts, "id_orig_h", "id_resp_h", "first.id_resp_p", "total_orig", "total_resp")
+def _pair_totals() -> list[Column]:
+    return [lenient_sum(f"{end}_bytes").alias(f"total_{end}") for end in ("orig", "resp")]
 
 
 def _busiest_pairs(pairs: DataFrame, limit: int) -> DataFrame:
-    totals = pairs.select("id_orig_h", "id_resp_h", "total_orig", "total_resp")
-    return totals.orderBy(F.desc("total_resp"), "id_orig_h", "id_resp_h").limit(limit)
+    totals = pairs.select(*_PAIR, "total_orig", "total_resp")
+    return totals.orderBy(F.desc("total_resp"), *_PAIR).limit(limit)
 
 
 def _busiest_hosts(hosts: DataFrame, limit: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wiretally.functions.events import from_local_host, is_plaintext
 from wiretally.functions.times import connection_end, utc_day
 from wiretally.functions.values import byte_totals, count_or_zero, if_set, is_set
+from wiretally.operators.groups import first_per_group
 from wiretally.operators.intervals import mark_silences, open_spans
 from wiretally.sources.tables import Source, read_timed
 
@@ -94,14 +95,10 @@ def peak_concurrent_connections(spark: SparkSession, source: Source) -> DataFram
         .where(is_set("id_orig_h") & (F.col("end") > F.col("ts")))
         .distinct()
     )
-    peak = F.min(F.struct(-F.col("open"), "moment"))
-    return (
-        open_spans(connections, ["id_orig_h"], F.col("ts"), F.col("end"))
-        .where(F.col("opened") > 0)
-        .groupBy("id_orig_h")
-        .agg(
-            F.max("open").alias("peak_open"),
-            peak["moment"].alias("peak_at"),
-            F.sum("opened").alias("connections"),
-        )
-    )
+    starts = open_spans(connections, ["id_orig_h"], F.col("ts"), F.col("end"))
+    return first_per_group(
+        starts.withColumn("most_first", -F.col("open")),
+        ["id_orig_h"],
+        ["most_first", "moment"],
+        F.count("*").alias("connections"),
+    ).selectExpr("id_orig_h", "-most_first AS peak_open", "moment AS peak_at", "connections")

@@ -14,6 +14,7 @@ from wiretally.functions.text import dns_name
 from wiretally.functions.times import DAY, as_time, timed
 from wiretally.functions.values import is_set, items
 from wiretally.operators.asof import asof_join
+from wiretally.operators.groups import first_per_group
 from wiretally.sources.tables import Source, read_table, read_timed
 from wiretally.storage import open_output
 
@@ -26,8 +27,7 @@ _DEVICE = ("id_orig_h", "id_orig_p", "proto")
 def new_device_notices(spark: SparkSession, source: Source) -> DataFrame:
     """One notice per device, at its earliest connection."""
     sightings = device_sightings(read_table(spark, source, "conn_log"))
-    earliest = sightings.groupBy("device_key").agg(F.min(F.struct("ts", "uid")).alias("first"))
-    return device_notices(earliest.select("device_key", "first.*"))
+    return device_notices(first_per_group(sightings, ["device_key"], ["ts", "uid"]))
 
 
 def plaintext_http_notices(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,9 +83,9 @@ def plaintext_notices(requests: DataFrame) -> DataFrame:
 
 def _all_notices(spark: SparkSession, source: Source) -> DataFrame:
     """`rule`, `note`, `msg` and `conn` of every notice that has a valid time."""
-    first = F.min(F.struct("ts", "uid", "id_resp_h", "id_resp_p")).alias("first")
     sightings = device_sightings(read_table(spark, source, "conn_log"))
-    devices = _with_device_key(sightings.groupBy(*_DEVICE).agg(first).select(*_DEVICE, "first.*"))
+    earliest = first_per_group(sightings, _DEVICE, ["ts", "uid", "id_resp_h", "id_resp_p"])
+    devices = _with_device_key(earliest)
     requests = _plaintext_requests(timed(read_table(spark, source, "http_log")))
 
     def entries(rule: str, notices: DataFrame) -> DataFrame:

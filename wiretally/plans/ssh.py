@@ -35,12 +35,11 @@ def ssh_password_guessing(
     expiry = plus_micros("ts", within_seconds * MICROS)
     guessers = (
         open_spans(login_attempts(logins, "F").distinct(), ["id_orig_h"], F.col("ts"), expiry)
-        .where(F.col("opened") > 0)
         .groupBy("id_orig_h")
         .agg(
             F.min(F.when(F.col("open") >= min_failures, F.col("moment"))).alias("detected_at"),
             F.max("open").alias("peak_failures"),
-            F.sum("opened").alias("total_failures"),
+            F.count("*").alias("total_failures"),
         )
         .where(F.col("detected_at").isNotNull())
     )

@@ -16,6 +16,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable
+from functools import partial
 from typing import Any
 from urllib.parse import quote
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wiretally.session import checkpoint_observing, scratch_folder, small_table
+from wiretally.session import checkpoint_observing, run_together, scratch_folder, small_table
 from wiretally.storage.folder import Folder
 
 _COMMIT = "commits/{:08d}"
@@ -86,8 +87,8 @@ class Store:
     ) -> None:
         """Replace the partitions that `changes` touches by `merge(stored rows there, changes)`.
 
-        Other partitions are neither read nor written. `partition_by` names a date or a bucket
-        number that is never null and follows from the table's key.
+        Other partitions are neither read nor written. `partition_by` names a date or a number
+        that is never null.
         """
         kept = self._partition_folders(name)
         if kept:
@@ -109,6 +110,9 @@ class Store:
             rows = rebalanced(self._read_folders(name, scattered), partition_by)
             self._write(name, rows, partition_by, kept)
 
+    def compact_all(self) -> None:
+        run_together(self.spark, (partial(self.compact, name) for name in self.table_names))
+
     def commit(self) -> None:
         """Show readers all writes made since the last commit, at once."""
         text = json.dumps({"tables": self._tables, "notes": self.notes}, sort_keys=True)

@@ -13,28 +13,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One of each key's rows, from the first batch that holds the key. Keys are never forgotten."""
+    return _thinned(rows, key).dropDuplicates(list(key))
+
+
 def drop_repeats(rows: DataFrame, time: str, max_delay_seconds: int | None) -> DataFrame:
     """Each different row once, from the first batch that holds it.
 
     Without a `max_delay_seconds`, rows are remembered for good. With it, Spark may ignore a row
     whose `time` is that far behind the newest, and this and later operators forget such times.
     """
-    thinned = keep_extremes(rows, rows.columns)
+    thinned = _thinned(rows, rows.columns)
     if max_delay_seconds is not None:
         thinned = thinned.withWatermark(time, f"{max_delay_seconds} seconds")
     return thinned.dropDuplicates()
 
 
-def keep_extremes(rows: DataFrame, key: Sequence[str], order: str | None = None) -> DataFrame:
-    """Of the rows in one Arrow batch that share `key`, keep the first and the last by `order`."""
+def _thinned(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of the rows in one Arrow batch that share `key`, keep the first."""
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by(order) if order else batch
-            numbered = pa.table(ordered.select(key)).append_column("_row", [np.arange(len(batch))])
-            ends = numbered.group_by(key, use_threads=False).aggregate(
-                [("_row", "min"), ("_row", "max")]
-            )
-            yield ordered.take(np.union1d(ends["_row_min"], ends["_row_max"]))
+            numbered = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
 
     return rows.mapInArrow(thin_out, rows.schema)

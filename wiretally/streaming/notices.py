@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wiretally.functions.events import from_local_host, is_plaintext
-from wiretally.functions.times import DAY, HOUR, MICROS, slot, timed, utc_day
+from wiretally.functions.times import DAY, END_OF_TIME, HOUR, MICROS, slot, timed, utc_day
 from wiretally.functions.values import as_count, is_set
+from wiretally.operators.intervals import mark_silences
 from wiretally.plans.notices import device_notices, device_sightings, plaintext_notices
 from wiretally.plans.ssh import GUESSING_FAILURES, GUESSING_SECONDS, login_attempts
+from wiretally.session import checkpoint_observing, run_together
 from wiretally.storage import Store
-from wiretally.streaming.combining import drop_repeats, keep_extremes
+from wiretally.streaming.combining import drop_repeats, one_per_key
 from wiretally.streaming.sinks import LiveTable, appended_table, updated_store
 
+_ACTIVE_HOSTS, _ANNOUNCEMENTS = "active_hosts", "announcements"
+_HORIZON = "forgotten_before_micros"
+
 
 def new_devices(connections: DataFrame, output_dir: str) -> LiveTable:
     """One notice per device, from the first batch that shows it. Devices are never forgotten."""
     sightings = device_sightings(connections).select("device_key", "ts", "uid")
-    first_sightings = keep_extremes(sightings, ["device_key"]).dropDuplicates(["device_key"])
+    first_sightings = one_per_key(sightings, ["device_key"])
     return appended_table(device_notices(first_sightings), output_dir, "notices")
 
 
@@ -37,49 +39,39 @@ def returning_devices(
 ) -> LiveTable:
     """Announce a local host when it first appears, and again after more than `silence_seconds`.
 
-    The state is the last time of each host that is not yet silent for that long, so it does not
-    grow with history. Batches are expected to follow one another in time. A row from before its
-    host's last one announces nothing, and one that is over `silence_seconds` late is ignored.
+    The only state is the table `active_hosts`, with the last time of each host that is not yet
+    silent for that long, so it does not grow with history. Batches are expected to follow one
+    another in time. A row from before its host's last one announces nothing, and one that is over
+    `silence_seconds` late is ignored.
     """
-    silence = silence_seconds * MICROS
-
-    def announce(
-        key: tuple[str], sightings: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        (last_seen,) = state.getOption or (-silence - 1,)
-        times = np.unique(np.concatenate([part["micros"].to_numpy() for part in sightings]))
-        times = np.concatenate([[last_seen], times[times > last_seen]])
-        state.update((int(times[-1]),))
-        forget_at_ms = (int(times[-1]) + silence) // 1000
-        state.setTimeoutTimestamp(max(forget_at_ms, state.getCurrentWatermarkMs()) + 1)
-        announced = times[1:][np.diff(times) > silence]
-        if announced.size:
-            yield pd.DataFrame({"host": key[0], "micros": announced})
-
-    sightings = timed(connections.where(from_local_host())).select(
-        F.col("id_orig_h").alias("host"),
-        slot("ts", silence_seconds).alias("slot"),
-        F.unix_micros("ts").alias("micros"),
-    )
-    # No silence fits inside a slot of its own length, so only a slot's first and last row matter.
-    announcements = (
-        keep_extremes(sightings, ["host", "slot"], order="micros")
-        .select("host", "micros", F.timestamp_micros(F.col("micros") + silence).alias("expiry"))
-        .withWatermark("expiry", f"{silence_seconds} seconds")
-        .groupBy("host")
-        .applyInPandasWithState(
-            announce,
-            outputStructType="host string, micros bigint",
-            stateStructType="last_seen bigint",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+
+    def apply(batch: DataFrame, store: Store) -> None:
+        horizon = store.notes.get(_HORIZON, 0)
+        sightings = batch.where(F.unix_micros("ts") >= horizon).selectExpr("host", "ts", "ts")
+        # A known host counts as active from before any log time until it was last seen.
+        known = store.read(_ACTIVE_HOSTS, "host string, last_seen timestamp").select(
+            "host", F.timestamp_seconds(F.lit(-END_OF_TIME)).alias("since"), "last_seen"
         )
-        .select("host", F.timestamp_micros("micros").alias("seen_at"))
-    )
-    return appended_table(announcements, output_dir, "announcements")
+        periods = mark_silences(
+            known.union(sightings), ["host"], silence_seconds, F.col("since"), F.col("last_seen")
+        )
+        periods, seen = checkpoint_observing(periods, newest=F.unix_micros(F.max("end")))
+        horizon = max(horizon, (seen["newest"] or 0) - silence_seconds * MICROS)
+
+        returns = periods.where(F.col("after_silence") & (F.unix_micros("start") >= 0))
+        recent = periods.where(F.unix_micros("end") >= horizon).groupBy("host")
+        writes = (
+            partial(store.append, _ANNOUNCEMENTS, returns.selectExpr("host", "start AS seen_at")),
+            partial(store.replace, _ACTIVE_HOSTS, recent.agg(F.max("end").alias("last_seen"))),
+        )
+        run_together(store.spark, writes)
+        store.notes[_HORIZON] = horizon
+
+    def read(store: Store) -> DataFrame:
+        return store.read(_ANNOUNCEMENTS, "host string, seen_at timestamp")
+
+    rows = timed(connections.where(from_local_host())).selectExpr("id_orig_h AS host", "ts")
+    return updated_store(rows, output_dir, apply, read)
 
 
 def password_guessing(

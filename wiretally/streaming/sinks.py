@@ -8,8 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wiretally.session import setting
 from wiretally.storage import Store, apply_once
 
+# Every batch adds folders to its store. Merging them now and then keeps reading it cheap.
+BATCHES_PER_COMPACTION = 1000
+
 _PROGRESS = "progress"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -36,12 +40,8 @@ class LiveTable:
 
     def _start(self, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
         """A query copies the session's settings as it starts, so they can be put back at once."""
-        usual = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, partitions or usual)
-        try:
+        with setting(self.spark, _PARTITIONS, partitions or self.spark.conf.get(_PARTITIONS)):
             return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS, usual)
 
 
 def appended_table(
@@ -70,8 +70,12 @@ def updated_store(
     """Have `write` apply each batch of `rows` to the store at `output_dir`, in one commit."""
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        store = Store(batch.sparkSession, output_dir)
-        if not apply_once(store, batch_no, lambda opened: write(batch, opened)):
+        def write_and_tidy(store: Store) -> None:
+            write(batch, store)
+            if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+                store.compact_all()
+
+        if not apply_once(Store(batch.sparkSession, output_dir), batch_no, write_and_tidy):
             # A batch that is replayed after a crash must still be computed, for Spark's own state.
             batch.write.format("noop").mode("append").save()
 

@@ -34,15 +34,16 @@ def stream_table(
     return reader.load(folder, file_format, maxFileAge=_ANY_AGE)
 
 
-def watch_log_folders(spark: SparkSession, logs_dir: str) -> DataFrame:
+def watch_log_folders(spark: SparkSession, logs_dir: str, names: str = "*.log*") -> DataFrame:
     """The relative `path`, `modified_at` and `size_bytes` of each file that appears in `logs_dir`.
 
-    No file is opened here. Spark reports each path once and passes over empty files, so files
-    should be moved into place when they are complete, as log rotation does.
+    Only files that match the glob `names` are reported, and none is opened here. Spark reports each
+    path once and passes over empty files, so files should be moved into place when they are
+    complete, as log rotation does.
     """
     base = Folder(spark, logs_dir).location
     reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return reader.load(base, "binaryFile", maxFileAge=_ANY_AGE).select(
+    return reader.load(base, "binaryFile", pathGlobFilter=names, maxFileAge=_ANY_AGE).select(
         F.substr("path", F.lit(len(base) + 2)).alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
@@ -51,5 +52,7 @@ def watch_log_folders(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def stream_log_files(spark: SparkSession, logs_dir: str, name: str) -> DataFrame:
     """The rows of table `name`, straight from the sound raw files that appear in `logs_dir`."""
-    files = only_log_files(watch_log_folders(spark, logs_dir), name.removesuffix(LOG_TABLE_SUFFIX))
+    log_type = name.removesuffix(LOG_TABLE_SUFFIX)
+    any_spelling = "".join(f"[{c}{c.upper()}]" if c.isalnum() else "?" for c in log_type)
+    files = only_log_files(watch_log_folders(spark, logs_dir, f"{any_spelling}.*"), log_type)
     return read_log(files, SCHEMAS[name], Folder(spark, logs_dir).location)
