@@ -21,7 +21,8 @@ def spark() -> SparkSession:
         # A zone that is not UTC, and off by a fraction of an hour, exposes any reliance on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

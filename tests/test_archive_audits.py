@@ -8,9 +8,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.support.compare import assert_rows, stored_rows
-from tests.support.raw_files import state
+from tests.support.raw_files import odd_archive, state, write_files
 from tests.support.slow_import import LogFile, sound_files
 from wiretally.plans import archive
+from wiretally.sources.archive import latest_versions, pack_log_folder
+from wiretally.sources.tables import read_table
 from wiretally.storage import Store
 
 # A cell that is quoted and may have a tail, or a plain one, and then what ends it.
@@ -38,6 +40,18 @@ def test_copies_are_found_whatever_their_name_and_compression(spark, tables, fil
     assert_rows(archive.duplicate_log_files(spark, tables), expected)
 
 
+def test_packing_a_folder_adds_each_version_of_each_file_once(spark, tmp_path):
+    first = {path: content for path, content in state(odd_archive()).items() if content is not None}
+    changed = {"2025-03-02/conn.grows.log": b"more", "new/deep/file": b""}
+    for files in (first, changed, {}):
+        logs_dir = write_files(tmp_path / "logs", files)
+        assert pack_log_folder(spark, logs_dir, str(tmp_path)) == len(files)
+
+    packed = read_table(spark, str(tmp_path), "log_archive")
+    assert_rows(packed.select("path", "content"), [*first.items(), *changed.items()])
+    assert_rows(latest_versions(packed).select("path", "content"), (first | changed).items())
+
+
 def test_layouts_are_compared_with_the_commonest(spark, tables, files):
     layouts = defaultdict(list)
     for file in files:

@@ -57,5 +57,5 @@ def test_a_job_can_be_limited_to_a_period(spark, sample_tables):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_accepts_empty_tables(spark, empty_tables, name):
-    fixed_sizes = {"dashboard_refresh": 9, "traffic_forecast": 48}
+    fixed_sizes = {"dashboard_refresh": 9, "traffic_forecast": 48, "cell_quality": 46}
     assert len(JOBS[name](spark, empty_tables).collect()) == fixed_sizes.get(name, 0)

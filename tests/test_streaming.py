@@ -12,11 +12,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.compare import assert_rows, rows_of, stored_rows, utc
-from tests.support.made_up import START, Row, odd_rows, seconds_text, write_rows
+from tests.support.made_up import START, Row, log_table, odd_rows, seconds_text, write_rows
 from tests.support.raw_files import CONN, log_text, packed, write_files
 from wiretally.functions.times import DAY, HOUR
 from wiretally.plans import dashboard
-from wiretally.plans.notices import new_device_notices, plaintext_http_notices
+from wiretally.plans.notices import new_device_notices, notice_log, plaintext_http_notices
 from wiretally.storage import Store
 from wiretally.streaming import LiveTable, notices, panels, stream_table, tables, watch_log_folders
 
@@ -100,6 +100,31 @@ def test_a_device_is_announced_from_its_first_batch_even_if_older_rows_follow(fe
     assert_rows(found, [notice])
 
 
+def test_a_device_can_be_a_whole_host_and_be_forgotten(spark, feed):
+    def sighting(host: str, port: str, after: int) -> Row:
+        return {"id_orig_h": host, "id_orig_p": port, "ts": str(START + after)}
+
+    batches = [[sighting("h", "1", 0)], [sighting("h", "2", 1), sighting("other", "-", DAY)]]
+    batches.append([sighting("h", "3", DAY)])
+    job = partial(notices.new_devices, per_port=False, forget_after_seconds=60)
+    *_, found = map(feed(job, "conn_log").deliver, batches)
+    first = [("h", utc(START)), ("other", utc(START + DAY))]
+    assert_rows(found.select("device_key", "ts"), [*first, ("h", utc(START + DAY))])
+
+    stored = {"conn_log": log_table(spark, "conn_log", sum(batches, []))}
+    assert_rows(new_device_notices(spark, stored, per_port=False).select("device_key", "ts"), first)
+
+
+def test_the_live_notice_log_has_the_messages_of_the_stored_one(spark, odd_tables, feed):
+    log = feed(notices.notice_log, "conn_log", "http_log")
+    for half in (0, 1):
+        found = log.deliver(ODD["conn_log"][half::2], ODD["http_log"][half::2])
+    # Which connection of its first batch announces a device is open.
+    fixed = ["rule", "note", "msg", "IF(rule = 'plaintext_http', conn, NULL) AS conn"]
+    expected = notice_log(spark, odd_tables).selectExpr(*fixed)
+    assert_rows(found.selectExpr(*fixed), rows_of(expected))
+
+
 def test_a_host_returns_after_more_than_a_day_and_is_forgotten_meanwhile(spark, feed):
     def seen(host: str, after: float, micros: int = 0) -> Row:
         return {"id_orig_h": host, "local_orig": "T", "ts": seconds_text(START + after, micros)}

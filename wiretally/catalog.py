@@ -59,6 +59,7 @@ LIVE_JOBS: dict[str, tuple[Callable[..., LiveTable], list[str]]] = {
         (live_notices.new_devices, "conn_log"),
         (live_notices.returning_devices, "conn_log"),
         (live_notices.plaintext_requests, "http_log"),
+        (live_notices.notice_log, "conn_log", "http_log"),
         (live_notices.plaintext_with_connection, "http_log", "conn_log"),
         (live_notices.password_guessing, "ssh_log"),
         (panels.outgoing_bytes_per_host, "conn_log"),

@@ -25,6 +25,7 @@ from wiretally.ingest import (
 )
 from wiretally.ingest.options import OPTION_KEYS
 from wiretally.session import build_session
+from wiretally.sources.archive import pack_log_folder
 from wiretally.sources.imported import ImportedLogs
 from wiretally.sources.tables import Within
 from wiretally.storage import CommitConflict
@@ -78,6 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact).add_argument("--database", required=True)
     command("jobs", _list_jobs)
 
+    add = command("pack", _pack).add_argument
+    add("--logs-dir", required=True, help="the sensor's base folder")
+    add("--tables-dir", required=True, help="folder that gets the table log_archive")
+
     parameters = {"nargs": "*", "type": _parameter, "metavar": "NAME=VALUE"}
     add = command("run", _run).add_argument
     add("job", choices=JOBS, metavar="JOB")
@@ -128,6 +133,11 @@ def _compact(options: argparse.Namespace) -> None:
     compact_store(_session(), options.database)
 
 
+def _pack(options: argparse.Namespace) -> None:
+    """Add new versions of raw files to the archive table, which the file audits read."""
+    print(pack_log_folder(_session(), options.logs_dir, options.tables_dir), "files packed")
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the jobs with their parameters."""
     live = [file_pickup, *(job for job, _ in LIVE_JOBS.values())]

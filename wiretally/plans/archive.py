@@ -1,24 +1,24 @@
 """Audits of raw log files before they are imported.
 
 The jobs read `log_archive`, which holds the files below a sensor's base folder as rows, one per
-version. Unless a job says otherwise it looks at each path's latest version. A file is sound if it
-can be read, has a header, and names no column twice.
+version; `sources.archive.pack_log_folder` fills it. Unless a job says otherwise it looks at each
+path's latest version. A file is sound if it can be read, has a header, and names no column twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wiretally.functions.times import MICROS
+from wiretally.functions.times import MICROS, utc_day
 from wiretally.operators.joins import lookup_join
 from wiretally.operators.ordered import with_previous
 from wiretally.session import checkpoint, small_table
 from wiretally.sources.archive import sound_files
 from wiretally.sources.logfiles import CELLS_OF_LINE, IS_DATA_LINE, read_lines, read_rows
-from wiretally.sources.paths import LOG_FILE, describe_paths
+from wiretally.sources.paths import LOG_FILE, describe_paths, only_log_files
 from wiretally.sources.tables import Source, read_table
 from wiretally.storage import open_output
 
@@ -78,6 +78,29 @@ def file_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
     return compared.select(*versions.columns, change.alias("change"))
 
 
+def late_file_arrivals(spark: SparkSession, source: Source) -> DataFrame:
+    """How many days after their folder's date log files appear, or appear in a new version.
+
+    An import of the newest N folders never sees what comes about N days late or more. This tells,
+    per log type, what a given `days_back` would lose.
+    """
+    days_late = F.datediff(utc_day("modified_at"), "folder_date").alias("days_late")
+    # The window holds one row per day of a file, however often it is rewritten.
+    is_new = F.col("days_late") == F.min("days_late").over(Window.partitionBy("path"))
+    return (
+        only_log_files(read_table(spark, source, "log_archive"))
+        .groupBy("log_type", "path", days_late)
+        .agg(F.count("*").alias("versions"), F.sum("size_bytes").alias("size_bytes"))
+        .withColumn("is_new", is_new)
+        .groupBy("log_type", "days_late")
+        .agg(
+            F.count_if("is_new").alias("new_files"),
+            (F.sum("versions") - F.count_if("is_new")).alias("later_versions"),
+            F.sum("size_bytes").alias("size_bytes"),
+        )
+    )
+
+
 def duplicate_log_files(spark: SparkSession, source: Source) -> DataFrame:
     """Sound files that repeat the text of an earlier one, plain or compressed, under another path.
 

@@ -4,27 +4,18 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.functions.text import ascii_lower
-from wiretally.functions.times import MICROS, as_micros, as_time, is_time, utc_day
-from wiretally.functions.values import as_count, as_flag, as_port, if_set, is_set, items
+from wiretally.functions.times import as_time, is_time, utc_day
+from wiretally.functions.values import if_set, is_set, items
 from wiretally.operators.groups import first_per_group
 from wiretally.session import run_together
 from wiretally.sources.tables import Source, read_table
+from wiretally.sources.typed import typed_columns
 from wiretally.storage import open_output
 
-_COUNTS = (
-    "orig_bytes",
-    "resp_bytes",
-    "missed_bytes",
-    "orig_pkts",
-    "orig_ip_bytes",
-    "resp_pkts",
-    "resp_ip_bytes",
-)
-
 # Each protocol log, with the name of its row count and the column in which it names a site.
 _PROTOCOL_LOGS = {
     "dns_log": ("dns_rows", "query"),
@@ -63,13 +54,9 @@ def typed_conn_table(
 
 def typed_connections(connections: DataFrame) -> DataFrame:
     """All columns with their real types, and the `day`. What does not fit its type becomes null."""
-    types: dict[str, Column] = {"ts": as_time("ts"), "duration": as_micros("duration") / MICROS}
-    types |= {column: as_port(column) for column in ("id_orig_p", "id_resp_p")}
-    types |= {column: as_count(column) for column in _COUNTS}
-    types |= {column: as_flag(column) for column in ("local_orig", "local_resp")}
-    types |= {column: items(column) for column in ("service", "tunnel_parents")}
-    typed = connections.withColumns(types).withColumnRenamed("service", "services")
-    return typed.withColumn("day", utc_day("ts"))
+    lists = {column: items(column) for column in ("service", "tunnel_parents")}
+    typed = connections.withColumns(typed_columns(connections) | lists)
+    return typed.withColumnRenamed("service", "services").withColumn("day", utc_day("ts"))
 
 
 def dedupe_connections(

@@ -1,4 +1,4 @@
-"""What is on the local network: its hosts and the services they offer."""
+"""What is on the local network: its hosts, the services they offer and the files they fetch."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions.events import is_completed
+from wiretally.functions.text import ascii_lower
 from wiretally.functions.times import first_and_last_seen, utc_day
-from wiretally.functions.values import as_port, if_set, is_set, items
+from wiretally.functions.values import as_count, as_port, if_set, is_set, items
+from wiretally.operators.groups import first_per_group
 from wiretally.sources.tables import Source, read_timed
 
 
@@ -48,3 +50,24 @@ def known_services(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("id_resp_h").alias("host"), "port", "proto", "service")
         .agg(*first_and_last_seen(), F.count_distinct(if_set("id_orig_h")).alias("clients"))
     )
+
+
+def known_files(spark: SparkSession, source: Source) -> DataFrame:
+    """Every file fetched, by its SHA-1: who fetched it first, and how many hosts did in all.
+
+    When a hash is later reported as harmful, this tells how far it got and where it came in.
+    """
+    per_host = (
+        read_timed(spark, source, "files_log")
+        .where(is_set("sha1", "id_orig_h"))
+        .groupBy(ascii_lower("sha1").alias("sha1"), F.col("id_orig_h").alias("first_host"))
+        .agg(*first_and_last_seen(), F.max(as_count("seen_bytes")).alias("size_bytes"))
+    )
+    return first_per_group(
+        per_host,
+        ["sha1"],
+        ["first_seen", "first_host"],
+        F.max("last_seen").alias("last_seen"),
+        F.count("*").alias("hosts"),
+        F.max("size_bytes").alias("size_bytes"),
+    )

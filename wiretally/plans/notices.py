@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.events import is_plaintext
 from wiretally.functions.text import dns_name
-from wiretally.functions.times import DAY, as_time, timed
+from wiretally.functions.times import DAY, as_time, period_start, timed
 from wiretally.functions.values import is_set, items
 from wiretally.operators.asof import asof_join
 from wiretally.operators.groups import first_per_group
@@ -20,13 +20,17 @@ from wiretally.storage import open_output
 
 NOTE = "Notice::Info"
 
-_CONNECTION = ("ts", "uid", "id_orig_h", "id_orig_p", "id_resp_h", "id_resp_p")
-_DEVICE = ("id_orig_h", "id_orig_p", "proto")
+# The columns that describe a notice's connection, and those that tell one device from another.
+CONNECTION = ("ts", "uid", "id_orig_h", "id_orig_p", "id_resp_h", "id_resp_p")
+DEVICE = ("id_orig_h", "id_orig_p", "proto")
 
 
-def new_device_notices(spark: SparkSession, source: Source) -> DataFrame:
-    """One notice per device, at its earliest connection."""
-    sightings = device_sightings(read_table(spark, source, "conn_log"))
+def new_device_notices(spark: SparkSession, source: Source, per_port: bool = True) -> DataFrame:
+    """One notice per device, at its earliest connection.
+
+    A device is an originating host and source port, or the host alone if `per_port` is false.
+    """
+    sightings = device_sightings(read_table(spark, source, "conn_log"), per_port)
     return device_notices(first_per_group(sightings, ["device_key"], ["ts", "uid"]))
 
 
@@ -43,6 +47,28 @@ def notice_log(spark: SparkSession, source: Source, output_dir: str | None = Non
     return store.read("notices")
 
 
+def notice_digest(spark: SparkSession, source: Source, period_seconds: int = DAY) -> DataFrame:
+    """The notices of each period boiled down to one line per rule and host, for mailing.
+
+    Both rules fire far too often to be read one by one. A line has the time and message of the
+    host's first notice in the period, the time of its last, and their number.
+    """
+    notices = _all_notices(spark, source).select(
+        period_start("conn.ts", period_seconds).alias("period_start"),
+        "rule",
+        F.col("conn.id_orig_h").alias("host"),
+        F.col("conn.ts").alias("first_seen"),
+        F.col("msg").alias("first_msg"),
+    )
+    return first_per_group(
+        notices,
+        ["period_start", "rule", "host"],
+        ["first_seen", "first_msg"],
+        F.max("first_seen").alias("last_seen"),
+        F.count("*").alias("notices"),
+    )
+
+
 def notices_with_hostnames(
     spark: SparkSession, source: Source, max_age_seconds: int = DAY
 ) -> DataFrame:
@@ -62,12 +88,12 @@ def notices_with_hostnames(
     return asof_join(notices, answers, ["id_resp_h"], "resp_hostname", max_age_seconds)
 
 
-def device_sightings(connections: DataFrame) -> DataFrame:
-    """The connections that show a device, with its `device_key`, like '10.0.0.2-51234/tcp'.
-
-    A device is an originating endpoint, so another source port of a host is another device.
-    """
-    return _with_device_key(timed(connections.where(is_set(*_DEVICE))))
+def device_sightings(connections: DataFrame, per_port: bool = True) -> DataFrame:
+    """The connections that show a device, with its `device_key`, like '10.0.0.2-51234/tcp'."""
+    if per_port:
+        return _with_device_key(timed(connections.where(is_set(*DEVICE))))
+    hosts = timed(connections.where(is_set("id_orig_h")))
+    return hosts.withColumn("device_key", F.col("id_orig_h"))
 
 
 def device_notices(first_sightings: DataFrame) -> DataFrame:
@@ -81,18 +107,21 @@ def plaintext_notices(requests: DataFrame) -> DataFrame:
     )
 
 
-def _all_notices(spark: SparkSession, source: Source) -> DataFrame:
-    """`rule`, `note`, `msg` and `conn` of every notice that has a valid time."""
-    sightings = device_sightings(read_table(spark, source, "conn_log"))
-    earliest = first_per_group(sightings, _DEVICE, ["ts", "uid", "id_resp_h", "id_resp_p"])
-    devices = _with_device_key(earliest)
-    requests = _plaintext_requests(timed(read_table(spark, source, "http_log")))
+def notice_entries(first_connections: DataFrame, requests: DataFrame) -> DataFrame:
+    """`rule`, `note`, `msg` and `conn` for each device's first connection and each timed request."""
 
     def entries(rule: str, notices: DataFrame) -> DataFrame:
-        connection = F.struct(*_CONNECTION).alias("conn")
+        connection = F.struct(*CONNECTION).alias("conn")
         return notices.select(F.lit(rule).alias("rule"), "note", "msg", connection)
 
-    return entries("new_device", _announced(devices)).union(entries("plaintext_http", requests))
+    devices = entries("new_device", _announced(_with_device_key(first_connections)))
+    return devices.union(entries("plaintext_http", _plaintext_requests(timed(requests))))
+
+
+def _all_notices(spark: SparkSession, source: Source) -> DataFrame:
+    sightings = device_sightings(read_table(spark, source, "conn_log"))
+    earliest = first_per_group(sightings, DEVICE, ["ts", "uid", "id_resp_h", "id_resp_p"])
+    return notice_entries(earliest, read_table(spark, source, "http_log"))
 
 
 def _with_device_key(rows: DataFrame) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.functions.times import MICROS, divide, utc_day
-from wiretally.functions.values import as_count
+from wiretally.functions.values import as_count, is_set
 from wiretally.operators.intervals import mark_silences
 from wiretally.sources.imported import LOG_TABLE_SUFFIX
-from wiretally.sources.tables import Source, read_timed
+from wiretally.sources.schemas import CELL_KINDS
+from wiretally.sources.tables import Source, read_table, read_timed
+from wiretally.sources.typed import typed_columns
 
 
 def logging_gaps(
@@ -37,6 +39,26 @@ def logging_gaps(
     )
 
 
+def cell_quality(
+    spark: SparkSession,
+    source: Source,
+    log_types: Sequence[str] = ("conn", "dns", "http", "ssl", "x509", "ssh", "files", "software"),
+) -> DataFrame:
+    """How many cells of each time, number or flag column are valid, missing or junk.
+
+    The import stores any text, and the jobs pass over junk in silence. This shows how much their
+    figures leave out, with the smallest junk text of each column as an example.
+    """
+
+    def profile(log_type: str) -> DataFrame:
+        rows = read_table(spark, source, log_type + LOG_TABLE_SUFFIX)
+        tallies = (_tally_cells(*column) for column in typed_columns(rows).items())
+        totals = rows.agg(F.array(*tallies).alias("tallies"))
+        return totals.select(F.lit(log_type).alias("log_type"), F.inline("tallies"))
+
+    return reduce(lambda some, more: some.union(more), map(profile, log_types))
+
+
 def capture_loss_by_day(
     spark: SparkSession, source: Source, alarming_percent: float = 10
 ) -> DataFrame:
@@ -62,3 +84,15 @@ def capture_loss_by_day(
             F.count_if(percent_lost >= alarming_percent).alias("alarming_reports"),
         )
     )
+
+
+def _tally_cells(column: str, value: Column) -> Column:
+    filled, valid = F.count_if(is_set(column)), F.count(value)
+    return F.struct(
+        F.lit(column).alias("column_name"),
+        F.lit(CELL_KINDS[column]).alias("kind"),
+        valid.alias("valid_rows"),
+        (F.count("*") - filled).alias("missing_rows"),
+        (filled - valid).alias("junk_rows"),
+        F.min(F.when(is_set(column) & value.isNull(), F.col(column))).alias("junk_example"),
+    )

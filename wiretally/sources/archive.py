@@ -2,14 +2,44 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.operators.joins import lookup_join
-from wiretally.sources.logfiles import inspect_files
+from wiretally.session import checkpoint_observing
+from wiretally.sources import reader
+from wiretally.sources.folders import absolute, list_all_files
+from wiretally.sources.logfiles import inspect_files, map_files
 from wiretally.sources.paths import only_log_files
+from wiretally.sources.schemas import SCHEMAS
+from wiretally.storage.folder import Folder
+
+_PACKED_BYTES_PER_TASK = 64 << 20
+
+
+def pack_log_folder(spark: SparkSession, logs_dir: str, tables_dir: str) -> int:
+    """Add the files below `logs_dir` to `<tables_dir>/log_archive.parquet`; returns how many.
+
+    A file that is there with the same modification time is not opened again, so calling this on a
+    schedule builds up the history of every file. A row can hold at most 2 GB.
+    """
+    base, location = absolute(logs_dir), f"{tables_dir}/log_archive.parquet"
+    if not reader.FileAccess(base).is_folder():
+        raise FileNotFoundError(f"no folder {logs_dir}")
+    files = list_all_files(spark, base)
+    if Folder(spark, location).exists():
+        packed = spark.read.schema(SCHEMAS["log_archive"]).parquet(location)
+        files = files.join(packed, ["path", "modified_at"], "left_anti")
+    files, seen = checkpoint_observing(files, files=F.count("*"), size=F.sum("size_bytes"))
+    if seen["files"]:
+        tasks = math.ceil((seen["size"] + 1) / _PACKED_BYTES_PER_TASK)
+        in_order = files.repartitionByRange(tasks, "path").sortWithinPartitions("path")
+        versions = map_files(in_order, base, reader.read_content, files.columns, "content binary")
+        versions.write.parquet(location, mode="append")
+    return seen["files"]
 
 
 def latest_versions(archive: DataFrame) -> DataFrame:

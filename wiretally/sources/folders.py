@@ -17,6 +17,7 @@ from wiretally.sources.logfiles import map_files
 from wiretally.sources.paths import FOLDER_DATE, only_log_files
 
 _SINGLE_FOLDER = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+_LISTING = "path string, modified_at timestamp, size_bytes bigint"
 
 
 class NoLogFolders(FileNotFoundError):
@@ -37,14 +38,13 @@ def find_date_folders(
     `days` keeps that many of the existing folders, whatever gaps the calendar has; None or 0
     keeps all. If `logs_dir` is itself a dated folder, it is the only one and `days` is ignored.
     """
-    location = (logs_dir if ":/" in logs_dir else os.path.abspath(logs_dir)).rstrip("/")
+    location = absolute(logs_dir)
     parent, _, name = location.rpartition("/")
     access = reader.FileAccess(location)
     if _SINGLE_FOLDER.fullmatch(name):
         base, names, days = parent, [name] if access.is_folder() else [], None
     else:
-        entries = access.entries() if access.is_folder() else []
-        base, names = location, [e.base_name for e in entries if e.type == FileType.Directory]
+        base, names = location, _subfolders(access)
 
     dated = _name_table(spark, names).selectExpr(FOLDER_DATE, "folder").collect()
     folders = sorted((DateFolder(*row) for row in dated if row[0] is not None), reverse=True)
@@ -56,8 +56,23 @@ def find_date_folders(
 def list_log_files(spark: SparkSession, base: str, folders: Sequence[DateFolder]) -> DataFrame:
     """The log files lying directly in the folders, which are listed in parallel tasks."""
     names = _name_table(spark, [folder.name for folder in folders])
-    listing = "path string, modified_at timestamp, size_bytes bigint"
-    return only_log_files(map_files(names, base, reader.list_folder, [], listing))
+    return only_log_files(map_files(names, base, reader.list_folder, [], _LISTING))
+
+
+def list_all_files(spark: SparkSession, base: str) -> DataFrame:
+    """Every file below `base`, whatever its name. Each first-level folder is a task's to list."""
+    names = _name_table(spark, ["", *_subfolders(reader.FileAccess(base))])
+    return map_files(names, base, reader.list_tree, [], _LISTING)
+
+
+def absolute(logs_dir: str) -> str:
+    """The folder's name in a form that means the same to every task."""
+    return (logs_dir if ":/" in logs_dir else os.path.abspath(logs_dir)).rstrip("/")
+
+
+def _subfolders(access: reader.FileAccess) -> list[str]:
+    entries = access.entries() if access.is_folder() else []
+    return [entry.base_name for entry in entries if entry.type == FileType.Directory]
 
 
 def _name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:

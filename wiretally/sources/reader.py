@@ -67,6 +67,13 @@ class FileAccess:
             return files.get_file_info([entry.path for entry in os.scandir(path)])
         return files.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
+    def tree(self, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
+        """All entries below a first-level folder, or for "" those in the base, by their path."""
+        files, base = self._located
+        selector = fs.FileSelector(f"{base}/{folder}", recursive=folder != "")
+        for entry in files.get_file_info(selector):
+            yield entry.path.removeprefix(base).lstrip("/"), entry
+
     def is_folder(self) -> bool:
         files, base = self._located
         return files.get_file_info(base).type == fs.FileType.Directory
@@ -137,11 +144,28 @@ def list_folder(access: FileAccess, row: File) -> Iterator[File]:
     """The files that lie directly in the row's `folder`."""
     for entry in access.entries(row["folder"]):
         if entry.type != fs.FileType.Directory:
-            yield {
-                "path": f"{row['folder']}/{entry.base_name}",
-                "modified_at": None if entry.mtime_ns is None else entry.mtime_ns // 1000,
-                "size_bytes": entry.size,
-            }
+            yield _listed(f"{row['folder']}/{entry.base_name}", entry)
+
+
+def list_tree(access: FileAccess, row: File) -> Iterator[File]:
+    """The files that lie anywhere below the row's `folder`."""
+    for path, entry in access.tree(row["folder"]):
+        if entry.is_file:
+            yield _listed(path, entry)
+
+
+def _listed(path: str, entry: fs.FileInfo) -> File:
+    micros = None if entry.mtime_ns is None else entry.mtime_ns // 1000
+    return {"path": path, "modified_at": micros, "size_bytes": entry.size}
+
+
+def read_content(access: FileAccess, file: File) -> Iterator[File]:
+    """The file's bytes as they are stored; none if it cannot be opened."""
+    try:
+        with access.open(file) as stream:
+            yield {"content": stream.read()}
+    except OSError:
+        yield {}
 
 
 def inspect(access: FileAccess, file: File, quoted: bool, hash_text: bool) -> Iterator[File]:
@@ -229,7 +253,7 @@ def map_files(
             for result in action(access, file):
                 origins.append(index)
                 results.append(result)
-                size += len(result.get("text", ""))
+                size += len(result.get("text", "")) + len(result.get("content", b""))
                 if size >= _BATCH_SIZE or len(results) >= _BATCH_ROWS:
                     yield combine(batch, origins, results)
                     origins, results, size = [], [], 0

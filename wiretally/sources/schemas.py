@@ -22,6 +22,21 @@ def text_schema(columns: str | list[str]) -> StructType:
 
 _VERSION = StructType([StructField(part, IntegerType()) for part in ("major", "minor", "minor2")])
 
+_COLUMNS_BY_KIND = {
+    "time": "ts certificate_not_valid_before certificate_not_valid_after",
+    "duration": "duration rtt",
+    "count": (
+        "orig_bytes resp_bytes missed_bytes orig_pkts orig_ip_bytes resp_pkts resp_ip_bytes "
+        "request_body_len response_body_len status_code certificate_key_length auth_attempts "
+        "seen_bytes version_major version_minor version_minor2"
+    ),
+    "port": "id_orig_p id_resp_p host_p",
+    "flag": "local_orig local_resp resumed established auth_success",
+}
+
+# What the text of these columns stands for, in whichever log they occur.
+CELL_KINDS = {name: kind for kind, names in _COLUMNS_BY_KIND.items() for name in names.split()}
+
 SCHEMAS: dict[str, StructType] = {
     "conn_log": text_schema(
         f"ts {_ENDS} proto service duration orig_bytes resp_bytes conn_state local_orig local_resp "

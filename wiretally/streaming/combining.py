@@ -13,9 +13,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One of each key's rows, from the first batch that holds the key. Keys are never forgotten."""
-    return _thinned(rows, key).dropDuplicates(list(key))
+def one_per_key(
+    rows: DataFrame, key: Sequence[str], forget_after_seconds: int | None = None
+) -> DataFrame:
+    """One of each key's rows, from the first batch that holds the key.
+
+    A key is remembered for good, or for at least `forget_after_seconds` of its rows' `ts`.
+    """
+    thinned = _thinned(rows, list(key))
+    if forget_after_seconds is None:
+        return thinned.dropDuplicates(list(key))
+    bounded = thinned.withWatermark("ts", f"{forget_after_seconds} seconds")
+    return bounded.dropDuplicatesWithinWatermark(list(key))
 
 
 def drop_repeats(rows: DataFrame, time: str, max_delay_seconds: int | None) -> DataFrame:
@@ -30,7 +39,7 @@ def drop_repeats(rows: DataFrame, time: str, max_delay_seconds: int | None) -> D
     return thinned.dropDuplicates()
 
 
-def _thinned(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _thinned(rows: DataFrame, key: list[str]) -> DataFrame:
     """Of the rows in one Arrow batch that share `key`, keep the first."""
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

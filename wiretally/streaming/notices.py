@@ -11,7 +11,14 @@ from wiretally.functions.events import from_local_host, is_plaintext
 from wiretally.functions.times import DAY, END_OF_TIME, HOUR, MICROS, slot, timed, utc_day
 from wiretally.functions.values import as_count, is_set
 from wiretally.operators.intervals import mark_silences
-from wiretally.plans.notices import device_notices, device_sightings, plaintext_notices
+from wiretally.plans.notices import (
+    CONNECTION,
+    DEVICE,
+    device_notices,
+    device_sightings,
+    notice_entries,
+    plaintext_notices,
+)
 from wiretally.plans.ssh import GUESSING_FAILURES, GUESSING_SECONDS, login_attempts
 from wiretally.session import checkpoint_observing, run_together
 from wiretally.storage import Store
@@ -22,10 +29,20 @@ _ACTIVE_HOSTS, _ANNOUNCEMENTS = "active_hosts", "announcements"
 _HORIZON = "forgotten_before_micros"
 
 
-def new_devices(connections: DataFrame, output_dir: str) -> LiveTable:
-    """One notice per device, from the first batch that shows it. Devices are never forgotten."""
-    sightings = device_sightings(connections).select("device_key", "ts", "uid")
-    first_sightings = one_per_key(sightings, ["device_key"])
+def new_devices(
+    connections: DataFrame,
+    output_dir: str,
+    per_port: bool = True,
+    forget_after_seconds: int | None = None,
+) -> LiveTable:
+    """One notice per device, from the first batch that shows it.
+
+    A device is an originating host and source port, or the host alone if `per_port` is false.
+    Devices are remembered for good. To bound the state instead, give `forget_after_seconds`: a
+    device may then be announced again after that long, and rows that late are ignored.
+    """
+    sightings = device_sightings(connections, per_port).select("device_key", "ts", "uid")
+    first_sightings = one_per_key(sightings, ["device_key"], forget_after_seconds)
     return appended_table(device_notices(first_sightings), output_dir, "notices")
 
 
@@ -34,6 +51,13 @@ def plaintext_requests(requests: DataFrame, output_dir: str) -> LiveTable:
     return appended_table(plaintext_notices(requests), output_dir, "notices")
 
 
+def notice_log(connections: DataFrame, requests: DataFrame, output_dir: str) -> LiveTable:
+    """The notices of both rules in one table, each with the connection it concerns."""
+    sightings = device_sightings(connections).select(*CONNECTION, "proto")
+    entries = notice_entries(one_per_key(sightings, DEVICE), requests)
+    return appended_table(entries, output_dir, "notices")
+
+
 def returning_devices(
     connections: DataFrame, output_dir: str, silence_seconds: int = DAY
 ) -> LiveTable:
