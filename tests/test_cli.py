@@ -39,9 +39,12 @@ def test_a_configured_import_feeds_a_job(logs_dir, database, tmp_path, capsys, m
     config.write_text(json.dumps(settings | {"days_back": None}))
     assert main(["import", "--config", str(config), "--days", "1"]) == 0
     assert "1 rows from 1 files" in log_file.read_text()
+    assert "2025-03-03: 1 files added rows, 1 did not, 1 rows" in log_file.read_text()
 
     assert main(["status", "--database", database]) == 0
-    assert "succeeded" in capsys.readouterr().out
+    status = capsys.readouterr().out
+    assert "succeeded" in status
+    assert "conn.torn.log.gz" in status
     assert main(["compact", "--database", database]) == 0
 
     saving = ["--source", database, "--save", str(tmp_path / "top"), "--format", "csv"]
@@ -62,6 +65,12 @@ def test_a_live_table_feeds_a_job(spark, logs_dir, database, job):
     assert_rows(top_originators(spark, database), [("new", 100), ("old", 7)])
 
 
+def test_packed_files_feed_an_audit(logs_dir, database, capsys):
+    assert main(["pack", "--logs-dir", logs_dir, "--tables-dir", database]) == 0
+    assert main(["run", "header_drift", "--source", database]) == 0
+    assert "ts,uid,id_orig_h,orig_bytes" in capsys.readouterr().out
+
+
 def test_failures_give_exit_code_1(spark, logs_dir, database, caplog):
     assert main(["import", "--logs-dir", f"{logs_dir}/none", "--database", database]) == 1
     assert main(["import", "--logs-dir", logs_dir]) == 1

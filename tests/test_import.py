@@ -149,6 +149,24 @@ def test_rehash_finds_a_change_that_kept_size_and_time(spark, logs_dir, store_di
     assert run.totals.rows_imported == 1
 
 
+def test_a_touched_file_is_hashed_once_and_not_loaded(spark, logs_dir, store_dir):
+    import_logs(spark, write_files(logs_dir, {"2025-03-01/conn.log": ONE_ROW}), store_dir)
+    os.utime(logs_dir / "2025-03-01/conn.log", (1, 1))
+    loads = []
+    for _ in range(2):
+        run = import_logs(spark, str(logs_dir), store_dir, before_commit=loads.append)
+    assert [load.files_opened for load in loads] == [1, 0]
+    assert_rows(run.logs.ledger().select("run_no", "loads", "rows_stored"), [(1, 1, 1)])
+
+
+def test_a_file_counts_as_failing_until_it_is_loaded(spark, logs_dir, store_dir):
+    files = {"2025-03-01/conn.heals.log": b"", "2025-03-01/conn.stays.log": b""}
+    import_logs(spark, write_files(logs_dir, files), store_dir)
+    write_files(logs_dir, {"2025-03-01/conn.heals.log": ONE_ROW})
+    logs = import_logs(spark, str(logs_dir), store_dir).logs
+    assert_rows(reports.failing_files(logs), [("2025-03-01/conn.stays.log", 2, "no_header", None)])
+
+
 @pytest.mark.parametrize("grows", [True, False])
 def test_a_file_changing_during_a_run_is_never_stored_under_the_wrong_hash(
     spark, logs_dir, store_dir, monkeypatch, grows

@@ -115,16 +115,19 @@ def _import(options: argparse.Namespace) -> None:
         handler = logging.FileHandler(config.log_file)
         handler.setFormatter(logging.root.handlers[0].formatter)
         log.addHandler(handler)
-    run_configured_import(_session(), config)
+    run = run_configured_import(_session(), config)
+    for folder in reports.folder_totals(run).orderBy("folder").collect():
+        log.info("%s: %d files added rows, %d did not, %d rows", *folder)
 
 
 def _status(options: argparse.Namespace) -> None:
-    """Show a store's latest runs, and check its tables against the ledger."""
+    """Show a store's latest runs and failing files, and check its tables against the ledger."""
     spark = _session()
     logs = ImportedLogs.open(spark, options.database)
     if not logs.exists:
         raise FileNotFoundError(f"nothing was ever imported to {options.database}")
     run_history(spark, options.database).orderBy("run_no", ascending=False).show(truncate=False)
+    reports.failing_files(logs).orderBy("path", ascending=False).show(truncate=False)
     reports.reconciliation(logs).orderBy("log_type").show(len(logs.columns))
 
 

@@ -58,7 +58,7 @@ def import_logs(
             load = load_files(logs.store, files, base, options, totals.run_no)
             if before_commit:
                 before_commit(load)
-            if load.files_attempted or not logs.store.version:
+            if load.files_opened or not logs.store.version:
                 logs.store.commit()
             totals.files_processed += load.files_processed
             totals.files_skipped += load.files_skipped

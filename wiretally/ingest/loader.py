@@ -39,13 +39,16 @@ MIN_TASK_BYTES = 4 << 20
 MAX_TASK_BYTES = 64 << 20
 _OPEN_COST_BYTES = 16 << 10
 
+# A file that has a new modification time, but turned out to have the same bytes.
+_TOUCHED = "unchanged AND modified_at <> entry.modified_at"
+
 
 @dataclass(frozen=True)
 class Load:
     """The outcome of loading: a `status` and `rows_imported` for every file, and their totals."""
 
     files: DataFrame
-    files_attempted: int
+    files_opened: int
     files_failed: int
     files_processed: int
     files_skipped: int
@@ -59,6 +62,7 @@ class _TypeTotals:
     log_type: str
     files: int
     attempted: int
+    touched: int
     accepted: int
     processed: int
     rows: int
@@ -100,7 +104,7 @@ def load_files(
     by_type = _totals_by_type(judged)
     load = Load(
         files=_file_reports(judged),
-        files_attempted=sum(totals.attempted for totals in by_type),
+        files_opened=sum(totals.attempted + totals.touched for totals in by_type),
         files_failed=sum(totals.attempted - totals.accepted for totals in by_type),
         files_processed=sum(totals.processed for totals in by_type),
         files_skipped=sum(totals.files - totals.processed for totals in by_type),
@@ -111,10 +115,13 @@ def load_files(
     shares = _Shares.of(store.spark, sum(totals.cost for totals in by_type))
     append = partial(_append_rows, store, accepted, base, options, shares)
     writes = [partial(append, t, columns[t.log_type]) for t in by_type if t.accepted]
-    if writes:
+    if any(totals.accepted or totals.touched for totals in by_type):
         entries = _ledger_entries(accepted, store.version + 1, options.replace_changed_files)
-        writes.append(partial(_record, logs, entries, any(t.reloaded for t in by_type)))
-    if load.files_attempted:
+        if any(totals.touched for totals in by_type):
+            entries = entries.unionByName(_touched_entries(judged))
+        any_path_known = any(totals.reloaded or totals.touched for totals in by_type)
+        writes.append(partial(_record, logs, entries, any_path_known))
+    if any(totals.attempted for totals in by_type):
         attempts = rebalanced(load.files.where(F.col("status") != UNCHANGED))
         writes.append(partial(store.append, FILE_REPORTS, attempts))
     run_together(store.spark, writes)
@@ -131,10 +138,7 @@ def load_files(
 
 
 def _with_ledger_entry(files: DataFrame, logs: ImportedLogs) -> DataFrame:
-    entries = logs.ledger().selectExpr(
-        "filepath AS path",
-        "struct(file_hash, size_bytes, modified_at, loads, rows_stored, replaced_before) AS entry",
-    )
+    entries = logs.ledger().selectExpr("filepath AS path", "struct(*) AS entry")
     return files.join(entries, "path", "left")
 
 
@@ -207,6 +211,7 @@ def _totals_by_type(judged: DataFrame) -> list[_TypeTotals]:
     totals = (
         "count(*) AS files",
         "count_if(NOT unchanged) AS attempted",
+        f"count_if({_TOUCHED}) AS touched",
         f"count(*) {if_accepted} AS accepted",
         "count_if(rows_imported > 0) AS processed",
         "sum(rows_imported) AS rows",
@@ -270,6 +275,12 @@ def _ledger_entries(accepted: DataFrame, commit: int, replace_rows: bool) -> Dat
     )
 
 
+def _touched_entries(judged: DataFrame) -> DataFrame:
+    """Noting a touched file's new time spares all later runs from hashing it again."""
+    entry = F.col("entry").withField("modified_at", F.col("modified_at"))
+    return judged.where(_TOUCHED).select(entry.alias("entry")).select("entry.*")
+
+
 def _record(logs: ImportedLogs, entries: DataFrame, any_path_known: bool) -> None:
     """Upsert into the ledger by path. Most runs bring only new paths, and need not rewrite it."""
     if any_path_known:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.ingest.importer import ImportRun
+from wiretally.ingest.loader import IMPORTED
 from wiretally.session import small_table
 from wiretally.sources.imported import SOURCE_PATH, ImportedLogs, stored_name
 
@@ -46,6 +47,13 @@ def folder_totals(run: ImportRun) -> DataFrame:
     )
 
 
+def failing_files(logs: ImportedLogs) -> DataFrame:
+    """The files whose last attempt failed, with the reason and the run that made that attempt."""
+    last_attempt = F.max(F.struct("run_no", "status", "error")).alias("last")
+    attempts = logs.file_reports().groupBy("path").agg(last_attempt)
+    return attempts.select("path", "last.*").where(F.col("status") != IMPORTED)
+
+
 def table_summary(logs: ImportedLogs) -> DataFrame:
     """Each log type's columns, and the numbers of files and rows in its table."""
     schema = "log_type string, table_columns array<string>"

@@ -17,7 +17,7 @@ from wiretally.operators.joins import lookup_join
 from wiretally.operators.ordered import with_previous
 from wiretally.session import checkpoint, small_table
 from wiretally.sources.archive import sound_files
-from wiretally.sources.logfiles import CELLS_OF_LINE, IS_DATA_LINE, read_lines, read_rows
+from wiretally.sources.logfiles import IS_DATA_LINE, read_lines, read_rows
 from wiretally.sources.paths import LOG_FILE, describe_paths, only_log_files
 from wiretally.sources.tables import Source, read_table
 from wiretally.storage import open_output
@@ -197,7 +197,7 @@ def parse_quoted_cells(
 
 def _line_kind() -> Column:
     line = F.col("line")
-    surplus = F.sign(F.size(F.expr(CELLS_OF_LINE)) - F.col("width")).cast("int")
+    surplus = F.sign(F.size(F.split(line, "\t")) - F.col("width")).cast("int")
     return (
         F.when(F.expr(IS_DATA_LINE), F.get(F.lit(["short", "exact", "long"]), surplus + 1))
         .when(line == "", "blank")

@@ -23,7 +23,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task's rows belong to a few days, which it can write side by side without sorting first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The JVM only interprets longer methods, which Spark would generate for logs of many columns.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams that forget nothing need their state on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

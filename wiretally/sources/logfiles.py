@@ -17,9 +17,8 @@ from pyspark.sql.types import StructType
 
 from wiretally.sources import reader
 
-# What a `line` after the header holds, in Spark SQL.
+# Whether a `line` after the header is a data row, in Spark SQL.
 IS_DATA_LINE = f"line <> '' AND NOT startswith(line, '{reader.COMMENT_MARK}')"
-CELLS_OF_LINE = "split(line, '\t')"
 
 _READER_INPUTS = ("folder", "path", "content", "expected_hash", "file_hash", "bytes_read")
 _INSPECTION = (
@@ -104,21 +103,22 @@ def read_rows(
     cell starting with a double quote runs to the closing one, and rows also get their `_row_no`.
     """
     names = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
-    places = "transform(_names, name -> array_position(columns, name)) AS _places"
-    files, keep = files.withColumn("_names", names).selectExpr("*", places), ["path", "_places"]
+    places = "transform(_names, name -> int(array_position(columns, name)) - 1) AS _places"
+    files = files.withColumn("_names", names).selectExpr("*", places, "size(columns) AS _width")
+    keep = ["path", "_places", "_width"]
     if quoted_cells:
         records = "row_no bigint, cells array<string>"
         rows = map_files(files, base, reader.read_quoted_records, keep, records)
         if spread_over:
             rows = rows.repartition(spread_over, "path", "row_no")
+        padded = "concat(cells, array_repeat('', _width))"
     else:
-        lines = read_lines(files, keep, base, spread_over).where(IS_DATA_LINE)
-        rows = lines.selectExpr(*keep, f"{CELLS_OF_LINE} AS cells")
-    cells = (
-        f"IF(_places[{i}] > 0, coalesce(get(cells, int(_places[{i}]) - 1), ''), NULL) AS `{name}`"
-        for i, name in enumerate(columns.values())
-    )
+        rows = read_lines(files, keep, base, spread_over).where(IS_DATA_LINE)
+        padded = "split(concat(line, repeat('\t', _width)), '\t', _width + 1)"
+    # Any more logic per cell would make the generated method too long for the JVM to compile.
+    cells = (f"get(cells, get(_places, {i})) AS `{n}`" for i, n in enumerate(columns.values()))
     numbering = ["row_no AS _row_no"] if quoted_cells else []
+    rows = rows.withColumn("cells", F.expr(padded))
     return rows.selectExpr("path AS _source_path", *numbering, *cells)
 
 
