@@ -143,7 +143,8 @@ def test_random_names_are_flagged_and_ordinary_ones_are_not(spark, sample_tables
 
     planted = {f"{label(16)}.example": "generated" for _ in range(50)}
     planted |= {f"{label(50)}.t.relay.example": "tunnelling" for _ in range(50)}
-    rows = [{"query": name} for name in (*planted, "É.", ".", "a..b")]
+    reverse_lookup = f"{label(16)}.in-addr.arpa"
+    rows = [{"query": name} for name in (*planted, reverse_lookup, "É.", ".", "a..b")]
     added = log_table(spark, "dns_log", rows, id_orig_h="infected", rcode_name="NOERROR")
     source = {"dns_log": read_table(spark, sample_tables, "dns_log").union(added)}
     found = rows_of(generated_dns_name_scores(spark, source))
@@ -153,3 +154,4 @@ def test_random_names_are_flagged_and_ordinary_ones_are_not(spark, sample_tables
     assert sum(kinds[name] == kind for name, kind in planted.items()) >= 95
     web_sites = [row["flagged"] for row in found if row["name"].startswith("www.")]
     assert web_sites and not any(web_sites)
+    assert kinds[reverse_lookup] == "ordinary"

@@ -7,12 +7,13 @@ score is how many bits likelier it is as a random string than as an ordinary lab
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretally.functions.text import dns_name
+from wiretally.functions.text import dns_name, in_zones
 from wiretally.functions.times import as_time
 from wiretally.functions.values import is_set
 from wiretally.sources.tables import Source, read_table
@@ -21,21 +22,31 @@ from wiretally.sources.tables import Source, read_table
 # like the start and the end of a label.
 ALPHABET = string.ascii_lowercase + string.digits
 
+# Shorter labels are often abbreviations or numbers, and tell nothing.
+MIN_LABEL_LENGTH = 5
+
 # A generated label of this length, below the registered domain, is taken to carry data.
 TUNNEL_LABEL_LENGTH = 24
 
+# The zones of reverse lookups, whose names are machine-made by design.
+REVERSE_ZONES = ("in-addr.arpa", "ip6.arpa")
+
 _SYMBOLS = len(ALPHABET) + 1
 # The share of pure chance in the model. It keeps a single odd pair from condemning a label.
 _NOISE = 0.15
 
 
 def generated_dns_name_scores(
-    spark: SparkSession, source: Source, threshold_bits: float = 12.0
+    spark: SparkSession,
+    source: Source,
+    threshold_bits: float = 8.0,
+    trusted_zones: Sequence[str] = REVERSE_ZONES,
 ) -> DataFrame:
     """Every name with each host that asked for it, and the `score` of its most random label.
 
-    A name is `flagged` if that is above `threshold_bits`. Its `kind` is then 'tunnelling' if the
-    label is long and lies below the registered domain, and else 'generated'. Others are 'ordinary'.
+    A name outside the `trusted_zones` is `flagged` if that is above `threshold_bits`. Its `kind` is
+    then 'tunnelling' if the label is long and lies below the registered domain, and else
+    'generated'. Others are 'ordinary'.
     """
     lookups = (
         read_table(spark, source, "dns_log")
@@ -47,7 +58,7 @@ def generated_dns_name_scores(
         F.count_if(F.col("rcode_name") == "NXDOMAIN").alias("failed_lookups"),
         F.min(as_time("ts")).alias("first_seen"),
     )
-    flagged = F.col("worst.score") > threshold_bits
+    flagged = (F.col("worst.score") > threshold_bits) & ~in_zones("name", trusted_zones)
     carries_data = (F.col("worst.depth") > 2) & (F.col("worst.length") >= TUNNEL_LABEL_LENGTH)
     kind = F.when(~flagged, "ordinary").when(carries_data, "tunnelling").otherwise("generated")
     return asked.withColumn("worst", _worst_label("name", learn_pair_bits(lookups))).select(
@@ -83,8 +94,9 @@ def _worst_label(name: str, pair_bits: list[float]) -> Column:
     table = F.from_json(F.lit(str(pair_bits)), "array<double>")
 
     def describe(label: Column, place: Column) -> Column:
-        score = F.aggregate(_pairs(label), F.lit(0.0), lambda total, pair: total + table[pair])
+        bits = F.aggregate(_pairs(label), F.lit(0.0), lambda total, pair: total + table[pair])
         length = F.length(label)
+        score = F.when(length >= MIN_LABEL_LENGTH, bits).otherwise(0.0)
         return F.struct(score.alias("score"), length.alias("length"), (place + 1).alias("depth"))
 
     return F.array_max(F.transform(F.reverse(_labels(name)), describe))
