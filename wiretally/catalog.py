@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from wiretally.incremental import panels as summarised
 from wiretally.models import anomalies, clusters, dns_names, forecast, services
 from wiretally.plans import (
     archive,
@@ -34,7 +35,7 @@ from wiretally.streaming import notices as live_notices
 _MODULES = (
     *(dashboard, custom, notices, archive, connections, sensor, inventory, certificates, software),
     *(ssh, web, names, malware, behaviour, devices, traffic, estimates, topology),
-    *(services, clusters, forecast, anomalies, dns_names),
+    *(summarised, services, clusters, forecast, anomalies, dns_names),
 )
 
 

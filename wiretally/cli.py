@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from wiretally.catalog import JOBS, LIVE_JOBS
 from wiretally.functions.times import END_OF_TIME, TimeRange, midnight
+from wiretally.incremental.updates import update_all
 from wiretally.ingest import (
     ImportConfig,
     RunInProgress,
@@ -79,6 +80,10 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact).add_argument("--database", required=True)
     command("jobs", _list_jobs)
 
+    add = command("update", _update).add_argument
+    add("--database", required=True)
+    add("--summaries-dir", required=True, help="folder that keeps the summaries between updates")
+
     add = command("pack", _pack).add_argument
     add("--logs-dir", required=True, help="the sensor's base folder")
     add("--tables-dir", required=True, help="folder that gets the table log_archive")
@@ -136,6 +141,11 @@ def _compact(options: argparse.Namespace) -> None:
     compact_store(_session(), options.database)
 
 
+def _update(options: argparse.Namespace) -> None:
+    """Merge newly imported rows into the summaries, and show the hosts that are new."""
+    update_all(_session(), options.database, options.summaries_dir).show(truncate=False)
+
+
 def _pack(options: argparse.Namespace) -> None:
     """Add new versions of raw files to the archive table, which the file audits read."""
     print(pack_log_folder(_session(), options.logs_dir, options.tables_dir), "files packed")

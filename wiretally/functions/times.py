@@ -116,8 +116,18 @@ class TimeRange:
 
     @property
     def days(self) -> tuple[int, int]:
-        """The first and the last UTC day that the range touches, counted from 1970."""
-        return self.start // DAY, (self.end - 1) // DAY
+        """The first and the last UTC day that the range touches, counted from 1970.
+
+        For an empty range, the last comes before the first.
+        """
+        first = self.start // DAY
+        return first, (self.end - 1) // DAY if self.seconds > 0 else first - 1
+
+    def split_at_midnights(self) -> tuple[TimeRange, TimeRange, TimeRange]:
+        """The part before the whole UTC days, those days, and the rest. Any may be empty."""
+        first = min(-(-self.start // DAY) * DAY, self.end)
+        last = max(self.end // DAY * DAY, first)
+        return TimeRange(self.start, first), TimeRange(first, last), TimeRange(last, self.end)
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The log rows whose `ts` cell is valid and in the range.

@@ -9,7 +9,7 @@ from wiretally.functions.events import from_local_host
 from wiretally.functions.times import timed
 from wiretally.storage import Store, apply_once
 
-_TABLE = "known_hosts"
+KNOWN_HOSTS = "known_hosts"
 _SCHEMA = "host string, run_no int, first_seen timestamp"
 
 
@@ -25,13 +25,14 @@ def announce_new_hosts(connections: DataFrame, store_dir: str, run_no: int) -> D
             .groupBy(F.col("id_orig_h").alias("host"))
             .agg(F.lit(run_no).alias("run_no"), F.min("ts").alias("first_seen"))
         )
-        store.append(_TABLE, seen.join(store.read(_TABLE, _SCHEMA), "host", "left_anti"))
+        known = store.read(KNOWN_HOSTS, _SCHEMA)
+        store.append(KNOWN_HOSTS, seen.join(known, "host", "left_anti"))
 
     store = Store(connections.sparkSession, store_dir)
     apply_once(store, run_no, append_unknown)
-    return store.read(_TABLE).where(F.col("run_no") == run_no)
+    return store.read(KNOWN_HOSTS).where(F.col("run_no") == run_no)
 
 
 def announced_hosts(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every known host, with the run that announced it and its earliest time in that run."""
-    return Store(spark, store_dir).read(_TABLE, _SCHEMA)
+    return Store(spark, store_dir).read(KNOWN_HOSTS, _SCHEMA)

@@ -20,6 +20,7 @@ from wiretally.functions.times import (
     utc_day,
 )
 from wiretally.functions.values import byte_totals, is_set, items
+from wiretally.plans import dashboard
 from wiretally.session import small_table
 from wiretally.sources.schemas import SCHEMAS
 from wiretally.storage import Store, apply_once
@@ -56,30 +57,48 @@ class Summary:
         changes = self.summarise(batch).withColumn(_PARTITION, self.partition())
         store.upsert(self.table, changes, _PARTITION, self._merged)
 
+    def rebuild(self, rows: DataFrame, store: Store) -> None:
+        store.forget(self.table)
+        self.upsert(rows, store)
+
     def read(self, spark: SparkSession, store_dir: str) -> DataFrame:
         """The summary of all batches so far; empty before the first."""
         return self.stored_in(Store(spark, store_dir))
 
-    def stored_in(self, store: Store) -> DataFrame:
+    def stored_in(self, store: Store, period: TimeRange | None = None) -> DataFrame:
+        """The stored rows. One that is partitioned by day can be limited to those of a `period`."""
         if self.table not in store:
             return self.summarise(small_table(store.spark, [], SCHEMAS[self.log]))
-        rows = store.read(self.table).drop(_PARTITION)
-        return rows if self.key_fixes_partition else self._combined(rows)
-
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._combined(stored.unionByName(changes))
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
+        rows = store.read(self.table)
+        if period:
+            rows = rows.where(F.unix_date(_PARTITION).between(*period.days))
+        rows = rows.drop(_PARTITION)
+        return rows if self.key_fixes_partition else self.combined(rows)
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """One row for each key among `rows`."""
         key = [column for column in rows.columns if column not in self.totals]
         totals = (combine(name).alias(name) for name, combine in self.totals.items())
         return rows.groupBy(key).agg(*totals)
 
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return self.combined(stored.unionByName(changes))
+
 
 def _hourly_traffic(connections: DataFrame) -> DataFrame:
     hours = timed(connections).groupBy(period_start("ts", HOUR).alias("hour_start"), "id_orig_h")
     return hours.agg(F.count("*").alias("connections"), *byte_totals())
 
 
+def _daily_pairs(connections: DataFrame) -> DataFrame:
+    pairs = timed(connections).groupBy(utc_day("ts").alias("day"), "id_orig_h", "id_resp_h")
+    return pairs.agg(F.min(F.struct("ts", "id_resp_p")).alias("first"), *dashboard.pair_totals())
+
+
+def _daily_names(lookups: DataFrame) -> DataFrame:
+    return dashboard.name_sightings(timed(lookups), utc_day("ts").alias("day"))
+
+
 def _names_with_answers(lookups: DataFrame) -> DataFrame:
     answers = F.array_distinct(F.transform(items("answers"), dns_name))
     return (
@@ -109,3 +128,21 @@ PASSIVE_DNS = Summary(
     partition=lambda: slot("first_seen", WEEK),
     key_fixes_partition=False,
 )
+
+# What the dashboard's table panels need to know of each UTC day.
+DAILY_PAIRS = Summary(
+    table="daily_pairs",
+    log="conn_log",
+    summarise=_daily_pairs,
+    totals={"first": F.min, "total_orig": F.sum, "total_resp": F.sum},
+    partition=lambda: F.col("day"),
+)
+DAILY_NAMES = Summary(
+    table="daily_names",
+    log="dns_log",
+    summarise=_daily_names,
+    totals={"total_count": F.sum, "first_seen": F.min, "last_seen": F.max},
+    partition=lambda: F.col("day"),
+)
+
+SUMMARIES = (HOURLY_TRAFFIC, PASSIVE_DNS, DAILY_PAIRS, DAILY_NAMES)

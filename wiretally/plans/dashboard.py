@@ -107,7 +107,7 @@ def top_host_pairs(
 ) -> DataFrame:
     """The pairs of originator and responder with the most bytes received."""
     pairs = _connections(spark, source, from_ms, to_ms).groupBy(*_PAIR)
-    return _busiest_pairs(pairs.agg(*_pair_totals()), limit)
+    return busiest_pairs(pairs.agg(*pair_totals()), limit)
 
 
 def top_originators(
@@ -118,8 +118,8 @@ def top_originators(
     limit: int = TOP_ORIGINATORS,
 ) -> DataFrame:
     """The hosts that sent the most bytes."""
-    hosts = _connections(spark, source, from_ms, to_ms).groupBy("id_orig_h")
-    return _busiest_hosts(hosts.agg(lenient_sum("orig_bytes").alias("total_orig_bytes")), limit)
+    connections = _connections(spark, source, from_ms, to_ms)
+    return _busiest_hosts(connections, lenient_sum("orig_bytes"), limit)
 
 
 def raw_connections(
@@ -127,11 +127,7 @@ def raw_connections(
 ) -> DataFrame:
     """Every pair of hosts with its byte totals, and the time and port of its first connection."""
     connections = _connections(spark, source, from_ms, to_ms)
-    return (
-        first_per_group(connections, _PAIR, ["ts", "id_resp_p"], *_pair_totals())
-        .select(epoch_seconds("ts").alias("ts"), *_PAIR, "id_resp_p", "total_orig", "total_resp")
-        .orderBy("ts", F.desc("total_resp"), *_PAIR)
-    )
+    return pairs_by_time(first_per_group(connections, _PAIR, ["ts", "id_resp_p"], *pair_totals()))
 
 
 def connection_listing(
@@ -172,7 +168,7 @@ def top_dns_queries(
     limit: int = TOP_NAMES,
 ) -> DataFrame:
     """The most often requested DNS names."""
-    return _top_name_counts(name_sightings(_lookups(spark, source, from_ms, to_ms)), limit)
+    return top_name_counts(name_sightings(_lookups(spark, source, from_ms, to_ms)), limit)
 
 
 def unique_dns_queries(
@@ -273,8 +269,8 @@ def rows_per_interval(rows: DataFrame, interval_seconds: int, *by: str) -> DataF
     return rows.groupBy(time, *by).agg(F.count("*").alias("value"))
 
 
-def name_sightings(lookups: DataFrame) -> DataFrame:
-    return lookups.groupBy("query").agg(
+def name_sightings(lookups: DataFrame, *by: Column) -> DataFrame:
+    return lookups.groupBy(*by, "query").agg(
         F.count("*").alias("total_count"), *first_and_last_seen(epoch_seconds("ts"))
     )
 
@@ -283,6 +279,30 @@ def most_requested_first(names: DataFrame) -> DataFrame:
     return names.orderBy(F.desc("total_count"), "query")
 
 
+def top_name_counts(names: DataFrame, limit: int = TOP_NAMES) -> DataFrame:
+    top = most_requested_first(names).limit(limit)
+    return top.select("query", F.col("total_count").alias("count"))
+
+
+def pair_totals() -> list[Column]:
+    return [lenient_sum(f"{end}_bytes").alias(f"total_{end}") for end in ("orig", "resp")]
+
+
+def pairs_by_time(pairs: DataFrame) -> DataFrame:
+    ts = epoch_seconds("ts").alias("ts")
+    listed = pairs.select(ts, *_PAIR, "id_resp_p", "total_orig", "total_resp")
+    return listed.orderBy("ts", F.desc("total_resp"), *_PAIR)
+
+
+def busiest_pairs(pairs: DataFrame, limit: int = TOP_PAIRS) -> DataFrame:
+    totals = pairs.select(*_PAIR, "total_orig", "total_resp")
+    return totals.orderBy(F.desc("total_resp"), *_PAIR).limit(limit)
+
+
+def busiest_originators(pairs: DataFrame, limit: int = TOP_ORIGINATORS) -> DataFrame:
+    return _busiest_hosts(pairs, F.sum("total_orig"), limit)
+
+
 def _connections(spark: SparkSession, source: Source, from_ms: int, to_ms: int) -> DataFrame:
     return read_timed(spark, source, "conn_log", TimeRange.from_millis(from_ms, to_ms))
 
@@ -296,42 +316,24 @@ def _lookups_per_name(lookups: DataFrame, interval_seconds: int) -> DataFrame:
     return rows_per_interval(named, interval_seconds, "metric").orderBy("time", "metric")
 
 
-def _top_name_counts(names: DataFrame, limit: int) -> DataFrame:
-    top = most_requested_first(names).limit(limit)
-    return top.select("query", F.col("total_count").alias("count"))
-
-
 def _lookups_of_top_names(lookups: DataFrame, names: DataFrame, limit: int) -> DataFrame:
     """The broadcast holds at most `limit` names, and spares their many lookups a shuffle."""
-    return lookups.join(F.broadcast(_top_name_counts(names, limit)), "query", "left_semi")
-
-
-def _pair_totals() -> list[Column]:
-    return [lenient_sum(f"{end}_bytes").alias(f"total_{end}") for end in ("orig", "resp")]
+    return lookups.join(F.broadcast(top_name_counts(names, limit)), "query", "left_semi")
 
 
-def _busiest_pairs(pairs: DataFrame, limit: int) -> DataFrame:
-    totals = pairs.select(*_PAIR, "total_orig", "total_resp")
-    return totals.orderBy(F.desc("total_resp"), *_PAIR).limit(limit)
-
-
-def _busiest_hosts(hosts: DataFrame, limit: int) -> DataFrame:
+def _busiest_hosts(rows: DataFrame, sent: Column, limit: int) -> DataFrame:
+    hosts = rows.groupBy("id_orig_h").agg(sent.alias("total_orig_bytes"))
     return hosts.orderBy(F.desc("total_orig_bytes"), "id_orig_h").limit(limit)
 
 
 def _top_panels(store: Store, lookups: DataFrame) -> dict[str, DataFrame]:
-    names = store.read("unique_dns_queries")
+    names, pairs = store.read("unique_dns_queries"), store.read("raw_connections")
     frequent = _lookups_of_top_names(lookups, names, TOP_NAMES_OVER_TIME)
-    hosts = (
-        store.read("outgoing_bytes_per_host")
-        .groupBy(F.col("metric").alias("id_orig_h"))
-        .agg(F.sum("value").alias("total_orig_bytes"))
-    )
     return {
-        "top_dns_queries": _top_name_counts(names, TOP_NAMES),
+        "top_dns_queries": top_name_counts(names),
         "top_dns_queries_over_time": _lookups_per_name(frequent, 60),
-        "top_host_pairs": _busiest_pairs(store.read("raw_connections"), TOP_PAIRS),
-        "top_originators": _busiest_hosts(hosts, TOP_ORIGINATORS),
+        "top_host_pairs": busiest_pairs(pairs),
+        "top_originators": busiest_originators(pairs),
     }
 
 

@@ -81,9 +81,14 @@ class ImportedLogs:
     def file_reports(self) -> DataFrame:
         return self.store.read(FILE_REPORTS, FILE_REPORT_SCHEMA)
 
-    def table(self, log_type: str) -> DataFrame:
-        """The rows of one log type; none if no file of that type was ever loaded."""
-        return self._without_replaced(self._stored(log_type), [log_type])
+    def table(self, log_type: str, after: int = 0) -> DataFrame:
+        """The rows of one log type, or only those imported `after` the commit of that number."""
+        return self._without_replaced(self._stored(log_type, after), [log_type])
+
+    def has_replaced_rows(self, log_type: str, after: int) -> bool:
+        """Whether a changed file has replaced its rows `after` the commit of that number."""
+        replaced = (F.col("log_type") == log_type) & (F.col("replaced_before") > after)
+        return not self.ledger().where(replaced).isEmpty()
 
     def all_rows(self, *columns: str) -> DataFrame:
         """`log_type`, `_source_path` and the given columns, null where absent, of all tables."""
@@ -97,9 +102,11 @@ class ImportedLogs:
         rows = reduce(lambda rows, more: rows.union(more), map(project, self.columns or [""]))
         return self._without_replaced(rows, self.columns)
 
-    def _stored(self, log_type: str) -> DataFrame:
+    def _stored(self, log_type: str, after: int = 0) -> DataFrame:
         own_columns = f"{SOURCE_PATH} string, {COMMIT} int, {ROW_DAY} date"
-        return self.store.read(log_type + LOG_TABLE_SUFFIX, own_columns)
+        rows = self.store.read(log_type + LOG_TABLE_SUFFIX, own_columns, after)
+        # Compaction moves old rows into new folders.
+        return rows.where(F.col(COMMIT) > after) if after else rows
 
     def _without_replaced(self, rows: DataFrame, log_types: Iterable[str]) -> DataFrame:
         """Tables in which no file was ever replaced, or that were compacted since, need no join."""

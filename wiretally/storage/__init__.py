@@ -1,6 +1,6 @@
 """Where jobs keep their results: Parquet tables that become visible in one step."""
 
-from wiretally.storage.batches import apply_once
+from wiretally.storage.batches import apply_once, last_applied
 from wiretally.storage.store import CommitConflict, Store, open_output, rebalanced
 
-__all__ = ["CommitConflict", "Store", "apply_once", "open_output", "rebalanced"]
+__all__ = ["CommitConflict", "Store", "apply_once", "last_applied", "open_output", "rebalanced"]

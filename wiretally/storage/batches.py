@@ -27,3 +27,8 @@ def apply_once(store: Store, batch_no: int, write: Callable[[Store], None]) -> b
     store.notes[_APPLIED] = spans
     store.commit()
     return True
+
+
+def last_applied(store: Store) -> int:
+    """The highest number among the batches applied so far; 0 if there is none."""
+    return max((last for _, last in store.notes.get(_APPLIED, [])), default=0)

@@ -46,9 +46,7 @@ class Store:
         self.spark = spark
         self._root = Folder(spark, location)
         self.version = self._root.last_number(_COMMIT)
-        commit = {"tables": {}, "notes": {}}
-        if self.version:
-            commit = json.loads(self._root.read(f"{_COMMIT.format(self.version)}/{_COMMIT_FILE}"))
+        commit = self._commit(self.version)
         self._tables: dict[str, dict[str, Any]] = commit["tables"]
         self.notes: dict[str, Any] = commit["notes"]
 
@@ -63,10 +61,16 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The table's rows. Given a `schema`, a table that does not exist yet reads as empty."""
+    def read(self, name: str, schema: StructType | str | None = None, after: int = 0) -> DataFrame:
+        """The table's rows, or only those written `after` the commit of that number.
+
+        Given a `schema`, a table that does not exist yet reads as empty.
+        """
         if name in self:
-            return self._read_folders(name, self._folders(name))
+            earlier = self._commit(after)["tables"].get(name, {}).get("folders", [])
+            writes = {folder.partition("/")[0] for folder in earlier}
+            folders = [f for f in self._folders(name) if f.partition("/")[0] not in writes]
+            return self._read_folders(name, folders)
         if schema is None:
             raise KeyError(f"no table {name!r} in {self.location}")
         return small_table(self.spark, [], schema)
@@ -78,6 +82,10 @@ class Store:
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         self._write(name, rows, partition_by, kept=[])
 
+    def forget(self, name: str) -> None:
+        """Leave the table out of the next commit. Its folders stay."""
+        self._tables.pop(name, None)
+
     def upsert(
         self,
         name: str,
@@ -132,6 +140,11 @@ class Store:
                     unused.extend(sorted(parts - used) if parts & used else [folder])
         return [f"{self.location}/{folder}" for folder in unused]
 
+    def _commit(self, version: int) -> dict[str, Any]:
+        if not version:
+            return {"tables": {}, "notes": {}}
+        return json.loads(self._root.read(f"{_COMMIT.format(version)}/{_COMMIT_FILE}"))
+
     def _folders(self, name: str) -> list[str]:
         """Whole writes, and the single partitions that upserts have left of others."""
         return self._tables[name]["folders"] if name in self else []
@@ -145,6 +158,8 @@ class Store:
 
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
+        if not folders:
+            return small_table(self.spark, [], schema)
         base = f"{self.location}/{_table_folder(name)}"
         reader = self.spark.read.schema(schema).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
