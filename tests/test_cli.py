@@ -76,6 +76,8 @@ def test_failures_give_exit_code_1(spark, logs_dir, database, caplog):
     assert main(["import", "--logs-dir", logs_dir]) == 1
     assert main(["status", "--database", database]) == 1
     assert main(["run", "known_hosts", "--source", database]) == 1
+    assert main(["run", "top_originators", "limt=3", "--source", database]) == 1
+    assert "no parameter 'limt'" in caplog.text
     with exclusive_run(spark, database):
         assert main(["import", "--logs-dir", logs_dir, "--database", database]) == 1
     assert "another run is active" in caplog.text

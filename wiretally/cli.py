@@ -156,18 +156,17 @@ def _list_jobs(_: argparse.Namespace) -> None:
     live = [file_pickup, *(job for job, _ in LIVE_JOBS.values())]
     for command, jobs in (("run", JOBS.values()), ("live", live)):
         for job in jobs:
-            parameters = inspect.signature(job).parameters.values()
-            optional = (f"[{p.name}=]" for p in parameters if p.default is not p.empty)
-            print(command, job.__name__, *optional)
+            print(command, job.__name__, *(f"[{name}=]" for name in _parameter_names(job)))
             print("   ", inspect.getdoc(job).splitlines()[0])
 
 
 def _run(options: argparse.Namespace) -> None:
     """Run a batch job."""
-    source = options.source
+    job, source = JOBS[options.job], options.source
+    parameters = _checked(job, options.parameters)
     if options.since or options.before:
         source = Within(source, TimeRange(options.since or 0, options.before or END_OF_TIME))
-    result = JOBS[options.job](_session(), source, **dict(options.parameters))
+    result = job(_session(), source, **parameters)
     if options.save:
         result.write.save(options.save, options.format, header=True)
     else:
@@ -180,7 +179,7 @@ def _live(options: argparse.Namespace) -> None:
     if options.job in LIVE_JOBS:
         job, logs = LIVE_JOBS[options.job]
         streams = (stream_log_files(spark, logs_dir, name) for name in logs)
-        table = job(*streams, options.output_dir, **dict(options.parameters))
+        table = job(*streams, options.output_dir, **_checked(job, options.parameters))
     else:
         table = file_pickup(watch_log_folders(spark, logs_dir), options.output_dir, logs_dir)
     if options.every:
@@ -197,5 +196,18 @@ def _parameter(text: str) -> tuple[str, Any]:
         return name, value
 
 
+def _parameter_names(job: Callable) -> list[str]:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is not parameter.empty]
+
+
+def _checked(job: Callable, parameters: Sequence[tuple[str, Any]]) -> dict[str, Any]:
+    known = _parameter_names(job)
+    for name, _ in parameters:
+        if name not in known:
+            raise ValueError(f"{job.__name__} has no parameter {name!r}; it takes {known}")
+    return dict(parameters)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()

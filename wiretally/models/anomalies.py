@@ -45,7 +45,7 @@ def learn_habits(connections: DataFrame) -> DataFrame:
     An hour counts as one use however busy it was, so that a single scan makes no habit.
     """
     hours = F.count_distinct(slot("ts", HOUR))
-    return _traits(connections).groupBy(*_HABIT).agg(hours.alias("uses"))
+    return _by_trait(_with_traits(connections)).groupBy(*_HABIT).agg(hours.alias("uses"))
 
 
 def score_connections(connections: DataFrame, habits: DataFrame) -> DataFrame:
@@ -55,17 +55,19 @@ def score_connections(connections: DataFrame, habits: DataFrame) -> DataFrame:
     a proxy does with peers, is expected to show more, and these are weighed by how many other hosts
     share them. A host with `is_new_host` has no habits, and is measured against the others alone.
     """
-    traits = _traits(connections)
+    scored = checkpoint(_with_traits(connections).distinct())
+    surprises = checkpoint(_surprises(_by_trait(scored).select(*_HABIT).distinct(), habits))
+    for trait in TRAITS:
+        of_trait = surprises.where(F.col("trait") == trait).selectExpr(
+            "host", f"value AS {trait}", f"bits AS {trait}_bits", "is_new_host"
+        )
+        scored = lookup_join(scored.drop("is_new_host"), of_trait, ["host", trait])
+        scored = checkpoint(scored.drop(trait))
+
     per_trait = [F.col(f"{trait}_bits") for trait in TRAITS]
     reasons = (F.struct(F.col(f"{t}_bits").alias("bits"), F.lit(t).alias("trait")) for t in TRAITS)
-    return (
-        lookup_join(traits, _surprises(traits.select(*_HABIT).distinct(), habits), _HABIT)
-        .groupBy(*_CONNECTION)
-        .agg(
-            *(F.max(F.when(F.col("trait") == t, F.col("bits"))).alias(f"{t}_bits") for t in TRAITS),
-            F.bool_and("is_new_host").alias("is_new_host"),
-        )
-        .withColumns({"score": sum(per_trait), "reason": F.greatest(*reasons)["trait"]})
+    return scored.select(*_CONNECTION, *per_trait, "is_new_host").withColumns(
+        {"score": sum(per_trait), "reason": F.greatest(*reasons)["trait"]}
     )
 
 
@@ -91,8 +93,8 @@ def _surprises(values: DataFrame, habits: DataFrame) -> DataFrame:
     return rows.select(*_HABIT, bits, F.col("host_uses").isNull().alias("is_new_host"))
 
 
-def _traits(connections: DataFrame) -> DataFrame:
-    """Four rows per connection. Sizes go in steps of a factor of eight, times of three hours."""
+def _with_traits(connections: DataFrame) -> DataFrame:
+    """One column per trait. Sizes go in steps of a factor of eight, times of three hours."""
 
     def magnitude(count: str) -> Column:
         return F.floor(F.log2(count_or_zero(count) + 1) / 3)
@@ -106,5 +108,9 @@ def _traits(connections: DataFrame) -> DataFrame:
     return (
         connections.where(is_set("id_orig_h", "id_resp_h"))
         .withColumns({"host": F.col("id_orig_h"), **values})
-        .unpivot(list(_CONNECTION), list(TRAITS), "trait", "value")
+        .select(*_CONNECTION, *TRAITS)
     )
+
+
+def _by_trait(connections: DataFrame) -> DataFrame:
+    return connections.unpivot(list(_CONNECTION), list(TRAITS), "trait", "value")

@@ -52,8 +52,9 @@ def cell_quality(
 
     def profile(log_type: str) -> DataFrame:
         rows = read_table(spark, source, log_type + LOG_TABLE_SUFFIX)
-        tallies = (_tally_cells(*column) for column in typed_columns(rows).items())
-        totals = rows.agg(F.array(*tallies).alias("tallies"))
+        values = typed_columns(rows)
+        judged = rows.withColumns({f"{name}_is_valid": v.isNotNull() for name, v in values.items()})
+        totals = judged.agg(F.array(*map(_tally_cells, values)).alias("tallies"))
         return totals.select(F.lit(log_type).alias("log_type"), F.inline("tallies"))
 
     return reduce(lambda some, more: some.union(more), map(profile, log_types))
@@ -86,13 +87,14 @@ def capture_loss_by_day(
     )
 
 
-def _tally_cells(column: str, value: Column) -> Column:
-    filled, valid = F.count_if(is_set(column)), F.count(value)
+def _tally_cells(column: str) -> Column:
+    is_valid = F.col(f"{column}_is_valid")
+    filled, valid = F.count_if(is_set(column)), F.count_if(is_valid)
     return F.struct(
         F.lit(column).alias("column_name"),
         F.lit(CELL_KINDS[column]).alias("kind"),
         valid.alias("valid_rows"),
         (F.count("*") - filled).alias("missing_rows"),
         (filled - valid).alias("junk_rows"),
-        F.min(F.when(is_set(column) & value.isNull(), F.col(column))).alias("junk_example"),
+        F.min(F.when(is_set(column) & ~is_valid, F.col(column))).alias("junk_example"),
     )

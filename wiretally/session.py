@@ -18,10 +18,15 @@ from pyspark.sql.types import StructType
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-SETTINGS = {
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task's rows belong to a few days, which it can write side by side without sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The JVM only interprets longer methods, which Spark would generate for logs of many columns.
@@ -34,8 +39,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # By default, a stream of files starts a task of its own to look at each new file.
     LISTING_TASKS: "256",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 CONCURRENT_ACTIONS = 16
@@ -44,9 +47,18 @@ CONCURRENT_ACTIONS = 16
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. No job depends on them for its result."""
-    builder = SparkSession.builder.appName("wiretally").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session with the recommended settings. No job depends on them for its result.
+
+    The cluster's own configuration, and `settings`, take precedence over `SQL_DEFAULTS`.
+    """
+    builder = SparkSession.builder.appName("wiretally").config(map=STARTUP_SETTINGS)
+    builder = builder.config(map=dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
