@@ -108,7 +108,7 @@ def plaintext_notices(requests: DataFrame) -> DataFrame:
 
 
 def notice_entries(first_connections: DataFrame, requests: DataFrame) -> DataFrame:
-    """`rule`, `note`, `msg` and `conn` for each device's first connection and each timed request."""
+    """`rule`, `note`, `msg` and `conn` of the devices' first connections and of timed requests."""
 
     def entries(rule: str, notices: DataFrame) -> DataFrame:
         connection = F.struct(*CONNECTION).alias("conn")
