@@ -16,8 +16,6 @@ from wiretally.session import build_session
 def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
-        # Tests run much code briefly, for which the JVM's quick compiler is the faster one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A zone that is not UTC, and off by a fraction of an hour, exposes any reliance on it.

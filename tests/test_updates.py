@@ -8,13 +8,14 @@ from tests.support.compare import assert_rows, rows_of, sql_rows, utc
 from tests.support.made_up import START
 from tests.support.raw_files import log_text, write_files
 from wiretally.cli import main
-from wiretally.functions.times import DAY
+from wiretally.functions.times import DAY, TimeRange
 from wiretally.incremental.panels import panel_from_summaries
 from wiretally.incremental.summaries import HOURLY_TRAFFIC
 from wiretally.incremental.updates import update_all, update_summary
 from wiretally.ingest import ImportOptions, compact_store, import_logs
 from wiretally.plans.dashboard import unique_dns_queries
 from wiretally.plans.statements import statement
+from wiretally.sources.tables import Source, Within
 
 PAIR_PANELS = ["top_host_pairs", "top_originators", "raw_connections"]
 
@@ -71,11 +72,11 @@ def test_rows_that_are_summarised_are_not_read_again(
     assert_rows(top_originators(), [("a", 14), ("b", 16)])
 
 
-def test_a_summary_survives_compaction_and_replaced_files(
+def test_a_summary_survives_compaction_replaced_files_and_other_sources(
     spark, import_file, store_dir, summaries_dir
 ):
-    def sent_bytes() -> int:
-        store = update_summary(spark, store_dir, summaries_dir, HOURLY_TRAFFIC)
+    def sent_bytes(source: Source = store_dir) -> int:
+        store = update_summary(spark, source, summaries_dir, HOURLY_TRAFFIC)
         return sum(row.sent_bytes for row in HOURLY_TRAFFIC.stored_in(store).collect())
 
     import_file("conn.1", (0, "a", 1))
@@ -87,6 +88,8 @@ def test_a_summary_survives_compaction_and_replaced_files(
     assert sent_bytes() == 3
     import_file("conn.1", (0, "a", 40))
     assert sent_bytes() == 42
+    assert sent_bytes(Within(store_dir, TimeRange(START + 1, START + 2))) == 2
+    assert sent_bytes() == 42
 
 
 def test_an_update_announces_the_hosts_of_all_runs_since_the_last(

@@ -1,8 +1,7 @@
 """Keeping summaries in step with the importer, by reading only what it has added.
 
-The number of the importer's commit serves as the number of the batch, so an update may be repeated,
-or left out for some runs. Each summary has a store of its own below one `summaries_dir`, which
-must always be fed from the same source.
+Each summary has a store of its own below one `summaries_dir`. It notes there which of the
+importer's commits it has reached, so an update may be repeated, or left out for some runs.
 """
 
 from __future__ import annotations
@@ -17,7 +16,9 @@ from wiretally.session import run_together
 from wiretally.sources.imported import LOG_TABLE_SUFFIX, ImportedLogs
 from wiretally.sources.schemas import SCHEMAS
 from wiretally.sources.tables import Source, conform, read_table
-from wiretally.storage import Store, apply_once, last_applied
+from wiretally.storage import Store, last_applied
+
+_REACHED = "reached_commit"
 
 
 def update_all(spark: SparkSession, store_dir: str, summaries_dir: str) -> DataFrame:
@@ -39,21 +40,27 @@ def update_summary(
     """Merge the rows imported since the last update, and return the summary's store.
 
     Totals cannot be taken back, so the summary is made afresh if a changed file has replaced rows
-    meanwhile. The same goes for a source that is no import store, as it cannot tell what is new.
+    meanwhile, or if it was last made from another source. A source that is no import store cannot
+    tell what is new, and is always summarised afresh.
     """
     store = Store(spark, f"{summaries_dir}/{summary.table}")
-    done, log_type = last_applied(store), summary.log.removesuffix(LOG_TABLE_SUFFIX)
     logs = ImportedLogs.open(spark, source) if isinstance(source, str) else None
-    if not (logs and logs.exists):
-        rows = read_table(spark, source, summary.log)
-        apply_once(store, done + 1, partial(summary.rebuild, rows))
-        return store
-
-    def catch_up(store: Store) -> None:
-        after = 0 if done and logs.has_replaced_rows(log_type, after=done) else done
-        rows = conform(logs.table(log_type, after), SCHEMAS[summary.log])
-        write = summary.upsert if after else summary.rebuild
-        write(rows, store)
-
-    apply_once(store, logs.store.version, catch_up)
+    if logs and logs.exists:
+        reached = store.notes.get(_REACHED, {}).get(logs.store.location, 0)
+        if reached == logs.store.version:
+            return store
+        _catch_up(summary, store, logs, reached)
+        store.notes[_REACHED] = {logs.store.location: logs.store.version}
+    else:
+        summary.rebuild(read_table(spark, source, summary.log), store)
+        store.notes[_REACHED] = {}
+    store.commit()
     return store
+
+
+def _catch_up(summary: Summary, store: Store, logs: ImportedLogs, reached: int) -> None:
+    log_type, schema = summary.log.removesuffix(LOG_TABLE_SUFFIX), SCHEMAS[summary.log]
+    if 0 < reached < logs.store.version and not logs.has_replaced_rows(log_type, after=reached):
+        summary.upsert(conform(logs.table(log_type, after=reached), schema), store)
+    else:
+        summary.rebuild(conform(logs.table(log_type), schema), store)
