@@ -200,6 +200,13 @@ def test_a_file_of_many_blocks_is_split_among_tasks(spark, logs_dir, store_dir,
     assert sorted(map(" ".join, stored)) == sorted(lines)
 
 
+def test_a_small_file_of_very_many_rows_is_split_among_tasks(spark, logs_dir, store_dir):
+    files = {"2025-03-01/conn.log.gz": packed(log_text(CONN, *["1741000000 C h 1"] * 600_000))}
+    table = import_logs(spark, write_files(logs_dir, files), store_dir).logs.table("conn")
+    assert len(table.inputFiles()) > 1
+    assert table.count() == 600_000
+
+
 def test_quoted_cells_can_be_imported(spark, logs_dir, store_dir):
     write_files(logs_dir, {"2025-03-01/http.log": log_text("uid uri", 'C1 "/a b', 'c"', "C2")})
     run = import_logs(spark, str(logs_dir), store_dir, ImportOptions(quoted_cells=True))

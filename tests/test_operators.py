@@ -71,6 +71,13 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed):
     assert largest_share(with_rank(skewed, "x", ["key"])) < 0.25
 
 
+def test_copies_stay_cut_although_they_compress_to_almost_nothing(spark):
+    copies = spark.range(0, 4000, numPartitions=8).selectExpr("id DIV 4000 AS key")
+    ranked = with_rank(copies, "x", ["key"])
+    assert largest_share(ranked) < 0.5
+    assert_rows(ranked.distinct(), [(0, 1)])
+
+
 def test_the_narrowest_enclosing_range_locates_an_address(spark):
     random = Random(1)
     starts = [random.randrange(1 << random.randint(8, 32)) for _ in range(150)]

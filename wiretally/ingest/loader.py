@@ -34,10 +34,12 @@ from wiretally.storage import Store, rebalanced
 IMPORTED = "imported"
 UNCHANGED = "unchanged"
 
-# The least and the most stored bytes for one task. Opening a file is charged as some bytes more.
+# The least and the most stored bytes for one task. Opening a file is charged as some bytes more,
+# and a row as at least some bytes, however well it is compressed.
 MIN_TASK_BYTES = 4 << 20
 MAX_TASK_BYTES = 64 << 20
 _OPEN_COST_BYTES = 16 << 10
+_ROW_COST_BYTES = 32
 
 # A file that has a new modification time, but turned out to have the same bytes.
 _TOUCHED = "unchanged AND modified_at <> entry.modified_at"
@@ -192,7 +194,7 @@ def _table_columns(
 
 
 def _judge(inspected: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
-    """Give every file its `status` and `rows_imported`."""
+    """Give every file its `status`, its `rows_imported`, and the `cost` of loading those."""
     tables = F.from_json(F.lit(json.dumps(columns)), "map<string, array<string>>")
     unknown = F.array_except("columns", F.try_element_at(tables, F.col("log_type")))
     status = (
@@ -202,7 +204,11 @@ def _judge(inspected: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
         .otherwise(IMPORTED)
     )
     rows_imported = F.when(F.col("status") == IMPORTED, F.col("data_rows")).otherwise(0)
-    return inspected.withColumn("status", status).withColumn("rows_imported", rows_imported)
+    return (
+        inspected.withColumn("status", status)
+        .withColumn("rows_imported", rows_imported)
+        .withColumn("cost", F.greatest("cost", F.col("rows_imported") * _ROW_COST_BYTES))
+    )
 
 
 def _totals_by_type(judged: DataFrame) -> list[_TypeTotals]:

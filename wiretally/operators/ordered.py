@@ -16,7 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wiretally.session import checkpoint_observing, small_table
+from wiretally.session import checkpoint, small_table
+
+_MIN_PIECES = 8
 
 _PIECE = "_piece"
 _HASH = "_hash"
@@ -50,10 +52,8 @@ def with_running(
     pieces = _Pieces(rows.withColumn(_HASH, F.xxhash64(*by)), [_HASH, *order])
     so_far = _so_far(Window.partitionBy(_HASH, _PIECE, *by).orderBy(*order), include_current)
     result = pieces.one_per_task().withColumn(name, total.aggregate(value).over(so_far))
-    if pieces.count > 1:
-        result = pieces.with_carry(result, total, value, by, range_key=F.col(_HASH))
-        result = result.withColumn(name, total.combine(name, _CARRY))
-    return result.select(*rows.columns, name)
+    result = pieces.with_carry(result, total, value, by, range_key=F.col(_HASH))
+    return result.select(*rows.columns, total.combine(name, _CARRY).alias(name))
 
 
 def with_previous(
@@ -72,36 +72,45 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Add 1 plus the number of rows strictly before each row. The result is in that order."""
     pieces = _Pieces(rows, order)
     in_piece = Window.partitionBy(_PIECE).orderBy(*order)
-    result = pieces.one_per_task().withColumn(name, F.rank().over(in_piece).cast("bigint"))
-    if pieces.count > 1:
-        # The carry counts the rows in earlier pieces that tie with this one.
-        result = (
-            pieces.with_carry(result, SUM, F.lit(1), order, range_key=F.struct(*order))
-            .join(F.broadcast(pieces.offsets()), _PIECE, "left")
-            .withColumn(name, F.col(name) + F.col("_offset") - F.zeroifnull(_CARRY))
-        )
-    return result.select(*rows.columns, name)
+    result = pieces.one_per_task().withColumn(name, F.rank().over(in_piece))
+    ties_in_earlier_pieces = F.zeroifnull(_CARRY)
+    rank = F.col("_offset") + F.col(name) - ties_in_earlier_pieces
+    return (
+        pieces.with_carry(result, SUM, F.lit(1), order, range_key=F.struct(*order))
+        .join(F.broadcast(pieces.offsets()), _PIECE, "left")
+        .select(*rows.columns, rank.alias(name))
+    )
 
 
 def _so_far(window: WindowSpec, include_current: bool) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
 
 
+def _piece_count(rows: DataFrame) -> int:
+    """One piece per core or per input file, up to the session's number of shuffle partitions.
+
+    Left to choose, Spark would merge pieces by their compressed size, and so put a mass of equal
+    rows together again.
+    """
+    spark = rows.sparkSession
+    wanted = max(_MIN_PIECES, spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 class _Pieces:
     """Rows cut into numbered ranges. The cuts come from a sample, so a checkpoint fixes them."""
 
     def __init__(self, rows: DataFrame, order: Sequence[str]) -> None:
+        self._count = _piece_count(rows)
         # With the input partition as the last key, even a mass of equal rows can be cut.
-        ranged = (
+        self._rows = checkpoint(
             rows.withColumn(_PIECE, F.spark_partition_id())
-            .repartitionByRange(*order, _PIECE)
+            .repartitionByRange(self._count, *order, _PIECE)
             .withColumn(_PIECE, F.spark_partition_id())
         )
-        self._rows, seen = checkpoint_observing(ranged, last=F.max(_PIECE))
-        self.count = (seen["last"] or 0) + 1
 
     def one_per_task(self) -> DataFrame:
-        return self._rows.repartitionById(self.count, F.col(_PIECE))
+        return self._rows.repartitionById(self._count, F.col(_PIECE))
 
     def with_carry(
         self,
@@ -131,6 +140,6 @@ class _Pieces:
     def offsets(self) -> DataFrame:
         """For each piece, the number of rows in the pieces before it."""
         sizes = dict(self._rows.groupBy(_PIECE).count().collect())
-        before = accumulate((sizes.get(piece, 0) for piece in range(self.count - 1)), initial=0)
+        before = accumulate((sizes.get(piece, 0) for piece in range(self._count - 1)), initial=0)
         schema = f"{_PIECE} int, _offset bigint"
         return small_table(self._rows.sparkSession, enumerate(before), schema)
