@@ -52,14 +52,22 @@ def json_size(*columns: str) -> Column:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Lookup, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame | Lookup,
+    on: str | Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join `rows` to a table with few rows per key; `how` is inner, left, semi or anti."""
+    """Join `rows` to a table with few rows per key; `how` is inner, left, semi or anti.
+
+    A frequent key's rows are split by the partition they come from, and by the columns `spread_by`.
+    Filter `rows` beforehand: a large lookup has their keys counted at once.
+    """
     keys = [on] if isinstance(on, str) else list(on)
     measured = lookup if isinstance(lookup, Lookup) else Lookup.measure(lookup)
     if measured.is_small:
         return rows.join(F.broadcast(measured.rows), keys, how)
-    return _Salted.split(rows, keys).join(measured.rows, how)
+    return _Salted.split(rows, keys, spread_by).join(measured.rows, how)
 
 
 class RepeatedJoin:
@@ -97,7 +105,7 @@ class _Salted:
     hot_keys: DataFrame
 
     @classmethod
-    def split(cls, rows: DataFrame, on: list[str]) -> _Salted:
+    def split(cls, rows: DataFrame, on: list[str], spread_by: Sequence[str] = ()) -> _Salted:
         salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MOST_SALTS)).cast("int")
         hot_keys = checkpoint(
             rows.groupBy(*on)
@@ -107,9 +115,9 @@ class _Salted:
             .limit(MOST_HOT_KEYS)
             .select(F.struct(*on).alias("_key"), salts.alias("_salts"))
         )
-        # Unlike a random salt, this one is the same when a lost task is run again.
-        # The partition's number also separates rows that are exact copies.
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        # Unlike a random salt, this one is the same when a lost task is run again. It separates
+        # even exact copies, and leaves Spark free to prune the columns that it does not name.
+        spread = F.spark_partition_id() + F.hash(*on, *spread_by).cast("bigint")
         salted = _with_salts(rows, on, hot_keys).withColumn(
             "_salt", F.pmod(spread, F.col("_salts")).cast("int")
         )
