@@ -70,12 +70,12 @@ def sound_files(
 ) -> DataFrame:
     """The latest versions of the log files that can be loaded, inspected."""
     files = latest_versions(only_log_files(archive, log_type))
-    if _leaves_most_cores_idle(archive):
+    if leaves_most_cores_idle(archive):
         files = files.hint("rebalance")
     return inspect_files(files, keep, hash_text=hash_text).where("problem IS NULL")
 
 
-def _leaves_most_cores_idle(table: DataFrame) -> bool:
+def leaves_most_cores_idle(table: DataFrame) -> bool:
     """Spark cannot split a Parquet row group, and some tools write a whole table as one."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     if not 0 < len(table.inputFiles()) < cores:

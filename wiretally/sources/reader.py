@@ -53,14 +53,14 @@ class FileAccess:
         self.base = base
 
     @cached_property
-    def _located(self) -> tuple[fs.FileSystem, str]:
+    def located(self) -> tuple[fs.FileSystem, str]:
         local = re.sub(r"\Afile:(//)?", "", self.base)
         if "://" not in local:
             return fs.LocalFileSystem(), os.path.abspath(local)
         return fs.FileSystem.from_uri(re.sub(r"\As3a://", "s3://", self.base))
 
     def entries(self, folder: str = "") -> list[fs.FileInfo]:
-        files, base = self._located
+        files, base = self.located
         path = f"{base}/{folder}"
         if isinstance(files, fs.LocalFileSystem) and os.path.isdir(path):
             # Arrow's own listing would silently pass over a link that leads nowhere.
@@ -69,18 +69,18 @@ class FileAccess:
 
     def tree(self, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
         """All entries below a first-level folder, or for "" those in the base, by their path."""
-        files, base = self._located
+        files, base = self.located
         selector = fs.FileSelector(f"{base}/{folder}", recursive=folder != "")
         for entry in files.get_file_info(selector):
             yield entry.path.removeprefix(base).lstrip("/"), entry
 
     def is_folder(self) -> bool:
-        files, base = self._located
+        files, base = self.located
         return files.get_file_info(base).type == fs.FileType.Directory
 
     def open(self, file: File) -> BinaryIO:
         if self.base is not None:
-            files, base = self._located
+            files, base = self.located
             return files.open_input_stream(f"{base}/{file['path']}", compression=None)
         if file["content"] is None:
             raise OSError("the archive holds no content for this file")
@@ -253,7 +253,7 @@ def map_files(
             for result in action(access, file):
                 origins.append(index)
                 results.append(result)
-                size += len(result.get("text", "")) + len(result.get("content", b""))
+                size += sum(len(v) for v in result.values() if isinstance(v, (str, bytes)))
                 if size >= _BATCH_SIZE or len(results) >= _BATCH_ROWS:
                     yield combine(batch, origins, results)
                     origins, results, size = [], [], 0
