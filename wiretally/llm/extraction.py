@@ -37,7 +37,7 @@ class Costs:
     weights: Features = Features(
         constant=-3.5,
         length=2.0,
-        link_share=-6.0,
+        link_share=-5.0,
         ends_sentence=0.5,
         in_prose_tag=0.5,
         in_furniture=-15.0,

@@ -38,7 +38,13 @@ _STOCK_PHRASE = re.compile(
 )
 _STOCK_LABEL = re.compile(
     r"\W*(?:advert(?:isement)?|sponsored(?: content)?|share this(?: \w+)?|read more|back to top"
-    r"|skip to (?:main )?content|related (?:articles|posts|stories)|\d* ?comments)\W*"
+    r"|skip to (?:main )?content)\W*"
+)
+# The headings after which the rest of their element is furniture.
+_CLOSING_HEADING = re.compile(
+    r"(?:(?:\d+ |reader )?(?:comments|responses)|1 comment|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|you (?:may|might) also like)[\W\d]*",
+    re.IGNORECASE,
 )
 # Classes such as "has-sidebar" or "tag-social" tell a state or a topic, not what the element is.
 _MODIFIER = re.compile(r"\S*?(?<![a-zA-Z])(?:has|with|without|no|tag|category)[-_]\S*")
@@ -46,6 +52,11 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SENTENCE_ENDS = tuple('.!?…"”»。！？')
 _STOCK_CHARACTERS, _NAME_CHARACTERS = 300, 100
 
+# Prose of at least this many characters counts this many times if it stands right beside the h1.
+_TITLED_CHARACTERS, _TITLED_FACTOR = 200, 4
+# At most this many blocks between a headline and its article are taken for the article's lead.
+_LEAD_BLOCKS = 3
+
 
 class Features(NamedTuple):
     """The features of a block, each between 0 and 1, or the weights that a classifier gives them."""
@@ -67,14 +78,17 @@ def block_features(page: Page) -> Iterator[Features]:
     if not page.blocks:
         return
     layout = _Layout(page)
-    furniture = layout.furniture()
-    prose = [0 if block.element in furniture else block.prose for block in page.blocks]
+    furniture = _furniture_blocks(page.blocks, layout.furniture())
+    prose = [0 if marked else block.prose for block, marked in zip(page.blocks, furniture)]
     declared = layout.declared_articles(prose)
     articles = declared or layout.likeliest_articles(prose)
     inside = [False] * len(prose)
     for article in articles:
         inside[article.first : article.stop] = [True] * (article.stop - article.first)
     headline = _headline(page.blocks, furniture, articles[0])
+    if headline is not None and articles[0].first - headline <= _LEAD_BLOCKS + 1:
+        for at in range(headline + 1, articles[0].first):
+            inside[at] = page.blocks[at].element.box.tag in PROSE_TAGS
 
     for at, block in enumerate(page.blocks):
         brief = block.text.lower() if len(block.text) <= _STOCK_CHARACTERS else ""
@@ -84,7 +98,7 @@ def block_features(page: Page) -> Iterator[Features]:
             link_share=0 if at == headline else block.link_share,
             ends_sentence=block.text.endswith(_SENTENCE_ENDS),
             in_prose_tag=block.element.box.tag in PROSE_TAGS,
-            in_furniture=block.element in furniture,
+            in_furniture=furniture[at],
             in_article=inside[at],
             outside_declared_article=bool(declared) and not inside[at],
             is_headline=at == headline,
@@ -93,9 +107,19 @@ def block_features(page: Page) -> Iterator[Features]:
         )
 
 
-def _headline(blocks: Sequence[Block], furniture: set[Element], article: Element) -> int | None:
+def _furniture_blocks(blocks: Sequence[Block], furniture: set[Element]) -> list[bool]:
+    marked, closed_until = [], 0
+    for at, block in enumerate(blocks):
+        box = block.element.box
+        if box.tag in HEADINGS and box.tag != "h1" and _CLOSING_HEADING.fullmatch(block.text):
+            closed_until = max(closed_until, box.parent.stop)
+        marked.append(at < closed_until or block.element in furniture)
+    return marked
+
+
+def _headline(blocks: Sequence[Block], furniture: Sequence[bool], article: Element) -> int | None:
     """The article's first h1, or else the last one before it, or the heading right before it."""
-    usable = [at for at in range(article.stop) if blocks[at].element not in furniture]
+    usable = [at for at in range(article.stop) if not furniture[at]]
     titles = [at for at in usable if blocks[at].element.box.tag == "h1"]
     within = [at for at in titles if at >= article.first]
     before = [at for at in titles if blocks[at].link_share < 1]
@@ -130,9 +154,8 @@ class _Layout:
         furniture, in_article = set(), set()
         for element in self._elements:
             words = self._words.get(element, frozenset())
-            if element.parent in in_article or element.tag in ("article", "main"):
-                in_article.add(element)
-            elif words & ARTICLE_WORDS:
+            is_article = element.tag in ("article", "main") or words & ARTICLE_WORDS
+            if is_article or element.parent in in_article:
                 in_article.add(element)
             on_top = element not in in_article
             hinted = element.tag == "form" or words & FURNITURE_WORDS
@@ -169,13 +192,17 @@ class _Layout:
             is_paragraph = element.stop - element.first <= 1 and element.tag == "div"
             passes_on = element.box is not element or element.tag in LAYOUT_TAGS or is_paragraph
             holders[element] = holders[element.parent] if passes_on else element
-        scores: Counter[Element] = Counter()
+        held: Counter[Element] = Counter()
         for block, characters in zip(self._blocks, prose):
-            holder = holders[block.element]
-            scores[holder] += characters
+            held[holders[block.element]] += characters
+        beside_title = {holders[b.element] for b in self._blocks if b.element.box.tag == "h1"}
+        scores: Counter[Element] = Counter()
+        for holder, characters in held.items():
+            is_titled = characters >= _TITLED_CHARACTERS and holder in beside_title
+            scores[holder] += characters * (_TITLED_FACTOR if is_titled else 1)
             if holder.parent:
                 scores[holders[holder.parent]] += characters / 2
-        best = max(scores, key=lambda e: scores[e] * (1.5 if self._titles(e) else 1))
+        best = max(scores, key=scores.get)
         make = (best.parent, best.tag, best.names)
         alike = [e for e in self._elements if (e.parent, e.tag, e.names) == make]
         return alike if best.names or best.tag == "section" else [best]
