@@ -96,6 +96,7 @@ def similar_sets(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
         holds = np.zeros((len(sets), min(step, columns - first)), np.float32)
         holds[row[part], column[part] - first] = 1
         common += (holds @ holds.T).astype(np.int64)
+    np.fill_diagonal(common, sizes)
     union = sizes[:, None] + sizes - common
     return common * threshold.denominator >= union * threshold.numerator
 

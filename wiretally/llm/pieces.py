@@ -107,6 +107,8 @@ class PieceCodec:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._unknown_id)
         data, piece_starts = text_bytes(self._spellings.take(ids))
+        if (is_control := np.diff(piece_starts) == 0).any():
+            data = _broken_at(data, piece_starts[1:][is_control])
 
         starts, ends = piece_starts[offsets[:-1]], piece_starts[offsets[1:]]
         spelt = np.flatnonzero(starts < ends)
@@ -115,6 +117,13 @@ class PieceCodec:
         return [_as_text(data[start:end].tobytes()) for start, end in zip(starts, ends)]
 
 
+def _broken_at(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The bytes, changed so that no character goes on across any of the positions."""
+    broken, positions = data.copy(), positions[positions < len(data)]
+    broken[positions[data[positions] & 0xC0 == 0x80]] = 0xFF
+    return broken
+
+
 def _as_text(spelling: bytes) -> str:
     try:
         return spelling.decode()
