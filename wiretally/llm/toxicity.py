@@ -217,13 +217,16 @@ def _extended(
 def best_threshold(density: np.ndarray, toxic: np.ndarray, base: Lexicon) -> float:
     """The density that separates the examples with the fewest errors.
 
-    Candidates are the base's own threshold and the geometric middles of the gaps between
-    densities. Of equally good ones, that nearest to the base's wins.
+    Candidates are the geometric middles of the gaps between the examples' densities and the base's
+    threshold. Of equally good ones, that in the widest gap wins. The base's own stays only if it
+    errs less than all of them, or if the examples are of one kind.
     """
-    levels = np.unique(density[density > 0])
-    candidates = np.append(np.sqrt(levels[1:] * levels[:-1]), base.threshold)
     toxic = toxic.astype(bool)
+    if toxic.all() or not toxic.any():
+        return base.threshold
+    levels = np.unique(np.append(density[density > 0], base.threshold))
+    candidates = np.append(np.sqrt(levels[1:] * levels[:-1]), base.threshold)
+    gaps = np.append(levels[1:] / levels[:-1], 1)
     missed = np.searchsorted(np.sort(density[toxic]), candidates)
     cleared = np.searchsorted(np.sort(density[~toxic]), candidates)
-    distance = np.abs(np.log(candidates / base.threshold))
-    return float(candidates[np.lexsort([distance, missed - cleared])[0]])
+    return float(candidates[np.lexsort([-gaps, missed - cleared])[0]])
