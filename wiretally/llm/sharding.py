@@ -86,8 +86,9 @@ def assign_shards(
         F.array(*(_coordinate(rows, name) for name in dimensions), F.lit(0.0)).alias("place"),
         F.xxhash64(group).alias("group_hash"),
         F.xxhash64(named(id_column), group, size).alias("row_hash"),
-        F.lit(0).alias("node"),
     )
+    # All rows start at the root. A literal 0 would be folded away, and leave a join without a key.
+    placed = placed.withColumn("node", F.least("size", F.lit(0)).cast("int"))
     points, seen = checkpoint_observing(
         placed.drop("row"), rows=F.count("*"), size=F.sum("size"), largest=F.max("size")
     )
