@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampType
 
 from wiretally.session import checkpoint, checkpoint_observing
 
@@ -60,7 +61,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a table with few rows per key; `how` is inner, left, semi or anti.
 
-    A frequent key's rows are split by the partition they come from, and by the columns `spread_by`.
+    A frequent key's rows are split by the partition they come from, and by the columns `spread_by`:
+    by default the first whole number or time that is no key, which is cheap to read.
     Filter `rows` beforehand: a large lookup has their keys counted at once.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -106,18 +108,10 @@ class _Salted:
 
     @classmethod
     def split(cls, rows: DataFrame, on: list[str], spread_by: Sequence[str] = ()) -> _Salted:
-        salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MOST_SALTS)).cast("int")
-        hot_keys = checkpoint(
-            rows.groupBy(*on)
-            .count()
-            .where(F.col("count") > ROWS_PER_SALT)
-            .orderBy(F.desc("count"))
-            .limit(MOST_HOT_KEYS)
-            .select(F.struct(*on).alias("_key"), salts.alias("_salts"))
-        )
+        hot_keys = frequent_keys(rows, on).rows
         # Unlike a random salt, this one is the same when a lost task is run again. It separates
         # even exact copies, and leaves Spark free to prune the columns that it does not name.
-        spread = F.spark_partition_id() + F.hash(*on, *spread_by).cast("bigint")
+        spread = F.xxhash64(F.spark_partition_id(), *(spread_by or _narrow_columns(rows, on)[:1]))
         salted = _with_salts(rows, on, hot_keys).withColumn(
             "_salt", F.pmod(spread, F.col("_salts")).cast("int")
         )
@@ -133,6 +127,25 @@ class _Salted:
         return self.rows.join(shuffled, [*self.on, "_salt"], how).drop("_salt")
 
 
+def _narrow_columns(rows: DataFrame, on: Sequence[str]) -> list[str]:
+    fields = (f for f in rows.schema if isinstance(f.dataType, (IntegralType, TimestampType)))
+    return ["`" + f.name.replace("`", "``") + "`" for f in fields if f.name not in on]
+
+
+def frequent_keys(rows: DataFrame, on: Sequence[str]) -> Lookup:
+    """Each `_key` with too many rows for one task, its `_salts`, and in total their `keys`."""
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MOST_SALTS)).cast("int")
+    return Lookup.measure(
+        rows.groupBy(*on)
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"))
+        .limit(MOST_HOT_KEYS)
+        .select(F.struct(*on).alias("_key"), salts.alias("_salts")),
+        keys=F.count("*"),
+    )
+
+
 def _with_salts(rows: DataFrame, on: list[str], hot_keys: DataFrame) -> DataFrame:
     """Keys are matched as structs, so that a frequent null is salted like any other key."""
     keyed = rows.withColumn("_key", F.struct(*on))

@@ -1,7 +1,7 @@
 """Window functions over ordered groups of any size.
 
-A plain window sorts each group in one task. Here the rows are range-partitioned by group and order
-into pieces of equal size instead, so a group is cut wherever it is too big, however its rows are
+A plain window sorts each group in one task, which is right for all but the groups measured to be
+large. Their rows are range-partitioned by group and order into pieces of equal size, however they are
 spread over time. The window runs inside each piece, and what earlier pieces hold of a cut group is
 carried into the later ones. At most one group is cut at each boundary, so all that is collected or
 broadcast is bounded by the number of pieces, which `spark.sql.shuffle.partitions` limits.
@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wiretally.operators.joins import frequent_keys
 from wiretally.session import checkpoint, small_table
 
 _MIN_PIECES = 8
@@ -49,11 +50,26 @@ def with_running(
 ) -> DataFrame:
     """Add the `total` of `value` over each row's group so far. Ties come in any order."""
     # Spark sorts by a leading number much faster than by addresses, which all begin alike.
-    pieces = _Pieces(rows.withColumn(_HASH, F.xxhash64(*by)), [_HASH, *order])
-    so_far = _so_far(Window.partitionBy(_HASH, _PIECE, *by).orderBy(*order), include_current)
-    result = pieces.one_per_task().withColumn(name, total.aggregate(value).over(so_far))
-    result = pieces.with_carry(result, total, value, by, range_key=F.col(_HASH))
-    return result.select(*rows.columns, total.combine(name, _CARRY).alias(name))
+    hashed = rows.withColumn(_HASH, F.xxhash64(*by))
+
+    def running(part: DataFrame, *within: str) -> DataFrame:
+        so_far = _so_far(Window.partitionBy(_HASH, *within).orderBy(*order), include_current)
+        return part.withColumn(name, total.aggregate(value).over(so_far))
+
+    def finished(part: DataFrame) -> DataFrame:
+        return part.select(*rows.columns, total.combine(name, _CARRY).alias(name))
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        return finished(running(groups, *by).withColumn(_CARRY, F.when(F.lit(False), F.col(name))))
+
+    large = frequent_keys(hashed, [_HASH])
+    if not large.totals["keys"]:
+        return in_one_task(hashed)
+    large_keys = F.broadcast(large.rows.select("_key.*"))
+    pieces = _Pieces(hashed.join(large_keys, _HASH, "left_semi"), [_HASH, *order])
+    cut = running(pieces.one_per_task(), _PIECE, *by)
+    cut = pieces.with_carry(cut, total, value, by, range_key=F.col(_HASH))
+    return in_one_task(hashed.join(large_keys, _HASH, "left_anti")).union(finished(cut))
 
 
 def with_previous(

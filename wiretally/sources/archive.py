@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretally.operators.joins import lookup_join
+from wiretally.operators.joins import Lookup, lookup_join
 from wiretally.session import checkpoint_observing
 from wiretally.sources import reader
 from wiretally.sources.folders import absolute, list_all_files
@@ -18,6 +18,7 @@ from wiretally.sources.schemas import SCHEMAS
 from wiretally.storage.folder import Folder
 
 _PACKED_BYTES_PER_TASK = 64 << 20
+_FILTER_WORDS = 1 << 21
 
 
 def pack_log_folder(spark: SparkSession, logs_dir: str, tables_dir: str) -> int:
@@ -51,18 +52,31 @@ def earliest_versions(archive: DataFrame) -> DataFrame:
 
 
 def _one_version(archive: DataFrame, pick: str) -> DataFrame:
-    """Few files have several versions. Joining only those spares the contents a shuffle."""
-    chosen = (
+    """Versions are chosen by their metadata, and files with only one are never shuffled."""
+    chosen = Lookup.measure(
         archive.groupBy("path")
         .agg(F.call_function(pick, "modified_at").alias("_chosen"), F.count("*").alias("_versions"))
         .where(F.col("_versions") > 1)
         .drop("_versions")
     )
-    return (
-        lookup_join(archive, chosen, "path", "left")
-        .where(F.col("_chosen").isNull() | (F.col("_chosen") == F.col("modified_at")))
-        .drop("_chosen")
-    )
+
+    def only_chosen(versions: DataFrame) -> DataFrame:
+        return (
+            lookup_join(versions, chosen, "path", "left")
+            .where(F.col("_chosen").isNull() | (F.col("_chosen") == F.col("modified_at")))
+            .select(archive.columns)
+        )
+
+    if chosen.is_small:
+        return only_chosen(archive)
+    # The paths are too many to broadcast, so a Bloom filter of fixed size stands in for them.
+    word = F.pmod(F.xxhash64("path"), _FILTER_WORDS).alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, pmod(hash(path, {probe}), 64))" for probe in range(3)))
+    known = chosen.rows.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = archive.select("*", word).join(F.broadcast(known), "_word", "left")
+    may_have_several = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    single = probed.where(~may_have_several).select(archive.columns)
+    return single.union(only_chosen(probed.where(may_have_several)))
 
 
 def sound_files(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.functions.times import TimeRange
 from wiretally.operators.joins import lookup_join
 from wiretally.storage import Store
 
@@ -22,12 +24,15 @@ SOURCE_PATH = "_source_path"
 COMMIT = "_commit"
 ROW_DAY = "_day"
 
+# The ledger and the file reports are partitioned by the date of each file's folder.
+FILE_DAY = "folder_date"
+
 # One row per path, describing its last load. `loads` counts its loads, `rows_stored` is what
 # readers should see of them, and rows committed before `replaced_before` are hidden.
 LEDGER_SCHEMA = (
     "filepath string, log_type string, file_hash string, rows_imported bigint, run_no int, "
     "processed_at timestamp, size_bytes bigint, modified_at timestamp, loads bigint, "
-    "rows_stored bigint, replaced_before int"
+    "rows_stored bigint, replaced_before int, folder_date date"
 )
 
 # One row per attempt to load a file, successful or not.
@@ -47,6 +52,11 @@ def stored_name(column: str) -> str:
     return f"%5F{encoded[1:]}" if encoded.startswith("_") else encoded or "%"
 
 
+def only_days(rows: DataFrame, period: TimeRange | None) -> DataFrame:
+    """The partitions of a stored log that `period` touches."""
+    return rows.where(F.unix_date(ROW_DAY).between(*period.days)) if period else rows
+
+
 class ImportedLogs:
     """The logs in a store, as of the commit at which the store was opened."""
 
@@ -75,15 +85,22 @@ class ImportedLogs:
     def types_with_replaced_rows(self) -> list[str]:
         return self.store.notes.get("types_with_replaced_rows", [])
 
-    def ledger(self) -> DataFrame:
-        return self.store.read(LEDGER, LEDGER_SCHEMA)
+    def ledger(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """All entries, or only those of the folders with these `dates`."""
+        return _of_dates(self.store.read(LEDGER, LEDGER_SCHEMA), dates)
 
-    def file_reports(self) -> DataFrame:
-        return self.store.read(FILE_REPORTS, FILE_REPORT_SCHEMA)
+    def file_reports(self, dates: Sequence[date] | None = None) -> DataFrame:
+        return _of_dates(self.store.read(FILE_REPORTS, FILE_REPORT_SCHEMA), dates)
 
-    def table(self, log_type: str, after: int = 0) -> DataFrame:
-        """The rows of one log type, or only those imported `after` the commit of that number."""
-        return self._without_replaced(self._stored(log_type, after), [log_type])
+    def table(self, log_type: str, after: int = 0, period: TimeRange | None = None) -> DataFrame:
+        """The rows of one log type, or only those imported `after` the commit of that number.
+
+        A `period` is applied at the scan, before replaced rows are looked for, if the log has `ts`.
+        """
+        rows = self._stored(log_type, after)
+        if period and "ts" in rows.columns:
+            rows = period.select(only_days(rows, period))
+        return self._without_replaced(rows, [log_type])
 
     def has_replaced_rows(self, log_type: str, after: int) -> bool:
         """Whether a changed file has replaced its rows `after` the commit of that number."""
@@ -123,3 +140,7 @@ class ImportedLogs:
             .where(F.col(COMMIT) >= F.zeroifnull("_from"))
             .drop("_from")
         )
+
+
+def _of_dates(files: DataFrame, dates: Sequence[date] | None) -> DataFrame:
+    return files if dates is None else files.where(F.col(FILE_DAY).isin(list(map(str, dates))))

@@ -6,12 +6,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wiretally.functions.times import TimeRange, timed
 from wiretally.sources.archive import latest_versions
-from wiretally.sources.imported import LOG_TABLE_SUFFIX, ROW_DAY, ImportedLogs
+from wiretally.sources.imported import LOG_TABLE_SUFFIX, ROW_DAY, ImportedLogs, only_days
 from wiretally.sources.logfiles import read_log
 from wiretally.sources.paths import only_log_files
 from wiretally.sources.schemas import SCHEMAS
@@ -41,7 +40,7 @@ def read_table(
     - the table of that log's live sink,
     - the raw files in `log_archive.parquet`.
 
-    `period` lets a log that is stored by day skip the other days. It is no filter otherwise.
+    `period` lets a log that is stored by day leave out other rows. It is no filter otherwise.
     """
     schema, is_log = SCHEMAS[name], name.endswith(LOG_TABLE_SUFFIX)
     if isinstance(source, Within):
@@ -54,7 +53,7 @@ def read_table(
     if not is_log or folder.exists(f"{name}.parquet"):
         return spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
     if (logs := ImportedLogs.open(spark, source)).exists:
-        return conform(only_days(logs.table(log_type), period), schema)
+        return conform(logs.table(log_type, period=period), schema)
     if folder.exists(f"{log_type}/_spark_metadata"):
         by_day = StructType([*schema]).add(ROW_DAY, "date")
         rows = spark.read.schema(by_day).parquet(f"{source}/{log_type}")
@@ -73,11 +72,6 @@ def read_timed(
     return timed(period.select(rows) if period else rows)
 
 
-def only_days(rows: DataFrame, period: TimeRange | None) -> DataFrame:
-    """The partitions of a stored log that `period` touches."""
-    return rows.where(F.unix_date(ROW_DAY).between(*period.days)) if period else rows
-
-
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of `schema`, in its order, filled with null where `rows` lacks them."""
     present = set(rows.columns)
