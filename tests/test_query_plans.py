@@ -7,11 +7,15 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support.raw_files import CONN, log_text, write_files
+from tests.support.compare import assert_rows, stored_rows
+from tests.support.raw_files import CONN, log_text, state, write_files
 from wiretally.catalog import JOBS
-from wiretally.ingest import import_logs
+from wiretally.functions.times import TimeRange
+from wiretally.ingest import ImportOptions, import_logs
 from wiretally.plans import dashboard
 from wiretally.session import checkpoint, shared_folder
+from wiretally.sources.archive import latest_versions
+from wiretally.sources.tables import Within, read_table
 
 # Jobs that must take a single scan of their log, with the most shuffles that each may have.
 SHUFFLES = {
@@ -71,7 +75,31 @@ def test_a_panel_opens_no_file_of_other_days(spark, tmp_path, job):
     import_logs(spark, logs_dir, str(store_dir))
     (other_day,) = store_dir.rglob("_day=1970-01-01/*.parquet")
     other_day.write_text("made up for the test: any job that opens this file fails")
-    assert len(JOBS[job](spark, str(store_dir)).collect()) == 1
+    source = str(store_dir)
+    if job == "custom_panel":
+        source = Within(source, TimeRange.since("2025-03-01"))
+    assert len(JOBS[job](spark, source).collect()) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_panel_still_prunes_where_many_files_were_replaced(spark, tmp_path, plan):
+    store_dir, options = str(tmp_path / "store"), ImportOptions(replace_changed_files=True)
+    for sent in (1, 2):
+        files = {"2025-03-03/conn.log": log_text(CONN, *[f"1741000000 C1 h {sent}"] * 9)}
+        import_logs(spark, write_files(tmp_path, files), store_dir, options)
+    panel = dashboard.top_originators(spark, store_dir)
+    (scan,) = re.findall("FileScan.*", text := plan(panel))
+    assert "SortMergeJoin" in text and "uid" not in scan
+    assert re.search(r"PartitionFilters: \[[^]]*_day.*GreaterThanOrEqual\(ts,1740808800\)", scan)
+    assert_rows(panel, [("h", 18)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_files_with_one_version_are_not_shuffled(spark, odd_tables, plan):
+    latest = latest_versions(read_table(spark, odd_tables, "log_archive"))
+    assert "Exchange" not in plan(latest).partition("FileScan")[0]
+    expected = state(stored_rows(odd_tables, "log_archive")).items()
+    assert_rows(latest.select("path", "content"), expected)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

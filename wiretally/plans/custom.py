@@ -10,7 +10,7 @@ from wiretally.defaults import FROM_MS, TO_MS
 from wiretally.functions.times import TimeRange
 from wiretally.sources.imported import LOG_TABLE_SUFFIX, ImportedLogs, stored_name
 from wiretally.sources.schemas import SCHEMAS, text_schema
-from wiretally.sources.tables import Within, conform, only_days, read_table
+from wiretally.sources.tables import Within, conform, read_table
 
 LEDGER_VIEW = "_processed_files"
 
@@ -19,6 +19,7 @@ SELECT bigint(floor(ts / 3600) * 3600) AS time, id_resp_p AS metric,
     sum(bigint(resp_bytes)) AS "value"
 FROM conn
 WHERE ts >= $__from / 1000 AND ts < $__to / 1000 AND resp_bytes RLIKE r'\\A[0-9]{1,15}\\z'
+    AND ts RLIKE r'\\A[0-9]{1,10}(\\.[0-9]{1,6})?\\z'
 GROUP BY time, metric
 """
 
@@ -31,26 +32,23 @@ def custom_panel(
     query: str = RECEIVED_BYTES_PER_PORT,
     from_ms: int = FROM_MS,
     to_ms: int = TO_MS,
-    whole_logs: bool = False,
 ) -> DataFrame:
     """Run a dashboard's own SQL; by default, the bytes received per hour and responder port.
 
     Logs go by their type, like `conn` and `dns`, and a store's ledger by `_processed_files`.
-    `$__from` and `$__to` stand for the range in milliseconds, cut to whole seconds. A query that
-    uses both sees only the rows with a valid time in that range, as the built-in panels do, so
-    other days are not read. Set `whole_logs` for one that also looks outside its range.
+    `$__from` and `$__to` stand for the range in milliseconds, cut to whole seconds. They are only
+    substituted: the query sees whole tables. To spare it the reading of other days, wrap the source
+    in `Within`.
 
     The query may be written as for a loosely typed database: text counts as a number where one is
     needed, or else as null, and double quotes enclose names. It runs in a session of its own, so
     that neither these rules nor the views reach the caller's. A column that is neither grouped nor
-    aggregated must be wrapped in `any_value`.
+    aggregated must be wrapped in `any_value`, and a sum over nothing but `-` is null, not 0.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", False)
     period = TimeRange.from_millis(from_ms, to_ms)
-    words = set(re.findall(r"\$?\w+", query.lower()))
-    if {"$__from", "$__to"} <= words and not whole_logs:
-        source = Within(source, period)
+    words = set(re.findall(r"\w+", query.lower()))
     for name, rows in _tables_named(session, source, words).items():
         rows.createTempView(f"`{name}`")
     bounds = {"from_ms": period.start * 1000, "to_ms": period.end * 1000}
@@ -73,8 +71,7 @@ def _tables_named(
     tables = {LEDGER_VIEW: logs.ledger()} if LEDGER_VIEW in words else {}
     for log_type in words.intersection(logs.columns):
         columns = [stored_name(column) for column in logs.columns[log_type]]
-        rows = only_days(logs.table(log_type), days if "ts" in columns else None)
-        tables[log_type] = conform(rows, text_schema(columns))
+        tables[log_type] = conform(logs.table(log_type, period=days), text_schema(columns))
     return tables
 
 
