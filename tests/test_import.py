@@ -7,7 +7,6 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
 
 from tests.support.compare import assert_rows, stored_rows, tuples_of
 from tests.support.raw_files import CONN, log_text, odd_archive, packed, state, write_files
@@ -26,6 +25,7 @@ from wiretally.plans.dashboard import top_dns_queries, top_originators
 from wiretally.sources.imported import SOURCE_PATH, ImportedLogs, stored_name
 
 MOMENTS = [datetime(2025, 3, 6), datetime(2025, 3, 12), datetime.max]
+TRUSTING = ImportOptions(trust_size_and_time=True)
 ONE_ROW = log_text(CONN, "1741000000 C1 10.0.0.1 100")
 TWO_ROWS = ONE_ROW + b"1741000001\tC2\t10.0.0.1\t20\n"
 
@@ -137,25 +137,24 @@ def test_a_stopped_run_hides_its_last_rows_and_the_next_one_finishes(spark, logs
     assert_rows(reports.reconciliation(run.logs), [("conn", 2, 3, 3, 2)])
 
 
-def test_rehash_finds_a_change_that_kept_size_and_time(spark, logs_dir, store_dir):
+def test_a_change_that_kept_size_and_time_is_loaded(spark, logs_dir, store_dir):
     import_logs(spark, write_files(logs_dir, {"2025-03-01/conn.log": ONE_ROW}), store_dir)
     path = logs_dir / "2025-03-01/conn.log"
     before = path.stat()
     path.write_bytes(ONE_ROW.replace(b"C1", b"C7"))
     os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
 
-    assert import_logs(spark, str(logs_dir), store_dir).totals.rows_imported == 0
-    run = import_logs(spark, str(logs_dir), store_dir, ImportOptions(rehash=True))
-    assert run.totals.rows_imported == 1
+    assert import_logs(spark, str(logs_dir), store_dir, TRUSTING).totals.rows_imported == 0
+    assert import_logs(spark, str(logs_dir), store_dir).totals.rows_imported == 1
 
 
-def test_a_touched_file_is_hashed_once_and_not_loaded(spark, logs_dir, store_dir):
+def test_a_touch_is_noted_only_where_times_are_trusted(spark, logs_dir, store_dir):
     import_logs(spark, write_files(logs_dir, {"2025-03-01/conn.log": ONE_ROW}), store_dir)
     os.utime(logs_dir / "2025-03-01/conn.log", (1, 1))
     loads = []
-    for _ in range(2):
-        run = import_logs(spark, str(logs_dir), store_dir, before_commit=loads.append)
-    assert [load.files_opened for load in loads] == [1, 0]
+    for options in (None, TRUSTING, TRUSTING):
+        run = import_logs(spark, str(logs_dir), store_dir, options, loads.append)
+    assert [load.has_written for load in loads] == [False, True, False]
     assert_rows(run.logs.ledger().select("run_no", "loads", "rows_stored"), [(1, 1, 1)])
 
 
@@ -167,25 +166,36 @@ def test_a_file_counts_as_failing_until_it_is_loaded(spark, logs_dir, store_dir)
     assert_rows(reports.failing_files(logs), [("2025-03-01/conn.stays.log", 2, "no_header", None)])
 
 
-@pytest.mark.parametrize("grows", [True, False])
-def test_a_file_changing_during_a_run_is_never_stored_under_the_wrong_hash(
-    spark, logs_dir, store_dir, monkeypatch, grows
-):
-    write_files(logs_dir, {"2025-03-01/conn.log": ONE_ROW})
-    read_rows = loader.read_rows
+def test_files_that_change_during_a_run_wait_for_the_next(spark, logs_dir, store_dir, monkeypatch):
+    changes = {"grows": TWO_ROWS, "emptied": b"", "removed": None}
+    changes["rewritten"] = ONE_ROW.replace(b"C1", b"C7")
+    paths = {name: f"2025-03-01/conn.{name}.log" for name in changes}
+    write_files(logs_dir, dict.fromkeys([*paths.values(), "2025-03-01/other.log"], ONE_ROW))
+    judge = loader._judge
 
-    def change_and_read(*args, **kwargs):
-        changed = TWO_ROWS if grows else ONE_ROW.replace(b"C1", b"C7")
-        write_files(logs_dir, {"2025-03-01/conn.log": changed})
-        return read_rows(*args, **kwargs)
+    def change_and_judge(*args):
+        write_files(logs_dir, {paths[name]: content for name, content in changes.items()})
+        return judge(*args)
 
-    monkeypatch.setattr(loader, "read_rows", change_and_read)
-    if grows:
-        assert import_logs(spark, str(logs_dir), store_dir).logs.table("conn").count() == 1
-    else:
-        with pytest.raises(PythonException, match="FileChanged"):
-            import_logs(spark, str(logs_dir), store_dir)
-        assert not ImportedLogs.open(spark, store_dir).exists
+    monkeypatch.setattr(loader, "_judge", change_and_judge)
+    logs = import_logs(spark, str(logs_dir), store_dir).logs
+    failed = [(paths[name], 1, "changed_while_read", None) for name in changes if name != "grows"]
+    assert_rows(reports.failing_files(logs), failed)
+    assert_rows(reports.reconciliation(logs), [("conn", 1, 1, 1, 1), ("other", 1, 1, 1, 1)])
+
+    retried = import_logs(spark, str(logs_dir), store_dir).logs.table("conn")
+    assert_rows(retried.select("uid"), [("C1",), ("C1",), ("C2",), ("C7",)])
+
+
+def test_a_ledger_kept_in_one_piece_is_taken_over(spark, logs_dir, store_dir):
+    files = {"2025-03-01/conn.log": ONE_ROW, "2025-3-2/conn.log": ONE_ROW}
+    logs = import_logs(spark, write_files(logs_dir, files), store_dir).logs
+    logs.store.replace("ledger", logs.ledger().drop("folder_date"))
+    logs.store.replace("file_reports", logs.file_reports())
+    del logs.store.notes["bookkeeping_by_date"]
+    logs.store.commit()
+    run = import_logs(spark, write_files(logs_dir, {"2025-3-2/conn.log": TWO_ROWS}), store_dir)
+    assert_rows(reports.reconciliation(run.logs), [("conn", 2, 4, 4, 2)])
 
 
 def test_a_file_of_many_blocks_is_split_among_tasks(spark, logs_dir, store_dir, monkeypatch):
@@ -237,8 +247,8 @@ def test_jobs_read_a_store_by_the_time_of_rows_not_of_folders(spark, logs_dir, s
 
 def test_configuration_is_read_from_json():
     text = '{"logs_directory": "a", "database_path": "b", "days_back": 7, "cron_interval_hours": 6}'
-    config = ImportConfig.from_json(text, rehash=True)
-    assert config == ImportConfig("a", "b", ImportOptions(days=7, rehash=True))
+    config = ImportConfig.from_json(text, trust_size_and_time=True)
+    assert config == ImportConfig("a", "b", ImportOptions(days=7, trust_size_and_time=True))
 
 
 @pytest.mark.parametrize("flaw", [{"days_back": -1}, {"dates_per_commit": 0}, {"day_back": 1}])

@@ -40,7 +40,8 @@ def import_logs(
 
     Folders are taken newest first, a few dates at a time. The rows and ledger entries of each
     such step are committed together, so a run may be stopped anywhere and simply started again.
-    A bad file is reported and tried again by the next run; it never fails this one.
+    A bad file is reported and tried again by the next run; it never fails this one. The same
+    holds for a file that is rewritten or removed while the run reads it.
 
     `before_commit` sees each step after its rows are written and before any reader can. By
     raising, it ends the run without that step.
@@ -55,10 +56,11 @@ def import_logs(
         outcomes = []
         for step in _steps(folders, options.dates_per_commit):
             files = list_log_files(spark, base, step)
-            load = load_files(logs.store, files, base, options, totals.run_no)
+            dates = [folder.date for folder in step]
+            load = load_files(logs.store, files, dates, base, options, totals.run_no)
             if before_commit:
                 before_commit(load)
-            if load.files_opened or not logs.store.version:
+            if load.has_written or not logs.store.version:
                 logs.store.commit()
             totals.files_processed += load.files_processed
             totals.files_skipped += load.files_skipped

@@ -3,6 +3,7 @@
 Files are read twice. The first pass only hashes and checks them, so that a torn or foreign file is
 known before any of its rows is written. The second pass reads the accepted files straight into
 their tables. Only the list of files is shuffled, and the text of any file too big for one task.
+If a file changes between the passes, it is reported and the second pass is made again without it.
 """
 
 from __future__ import annotations
@@ -10,17 +11,22 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
+from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.functions.times import as_time, utc_day
 from wiretally.ingest.options import ImportOptions
 from wiretally.session import checkpoint, checkpoint_observing, run_together
+from wiretally.sources import reader
 from wiretally.sources.imported import (
     COMMIT,
+    FILE_DAY,
     FILE_REPORTS,
     LEDGER,
     LOG_TABLE_SUFFIX,
@@ -28,11 +34,13 @@ from wiretally.sources.imported import (
     ImportedLogs,
     stored_name,
 )
-from wiretally.sources.logfiles import inspect_files, read_rows
+from wiretally.sources.logfiles import inspect_files, map_files, read_rows
+from wiretally.sources.paths import FOLDER_DATE
 from wiretally.storage import Store, rebalanced
 
 IMPORTED = "imported"
 UNCHANGED = "unchanged"
+CHANGED_WHILE_READ = "changed_while_read"
 
 # The least and the most stored bytes for one task. Opening a file is charged as some bytes more,
 # and a row as at least some bytes, however well it is compressed.
@@ -41,6 +49,8 @@ MAX_TASK_BYTES = 64 << 20
 _OPEN_COST_BYTES = 16 << 10
 _ROW_COST_BYTES = 32
 
+_BY_DATE = "bookkeeping_by_date"
+
 # A file that has a new modification time, but turned out to have the same bytes.
 _TOUCHED = "unchanged AND modified_at <> entry.modified_at"
 
@@ -50,7 +60,7 @@ class Load:
     """The outcome of loading: a `status` and `rows_imported` for every file, and their totals."""
 
     files: DataFrame
-    files_opened: int
+    has_written: bool
     files_failed: int
     files_processed: int
     files_skipped: int
@@ -92,21 +102,69 @@ class _Shares:
 
 
 def load_files(
-    store: Store, files: DataFrame, base: str | None, options: ImportOptions, run_no: int
+    store: Store,
+    files: DataFrame,
+    dates: Sequence[date],
+    base: str | None,
+    options: ImportOptions,
+    run_no: int,
 ) -> Load:
     """Write the new and changed ones among `files` to `store`. The caller commits.
 
     `files` are log files as `sources.paths.only_log_files` describes them, one row per path. They
-    lie below the folder `base`, or carry their `content` if there is none.
+    lie below the folder `base`, or carry their `content` if there is none. Their folders have the
+    given `dates`, and no other part of the ledger is read or written.
     """
     logs = ImportedLogs(store)
-    inspected = _inspect(_with_ledger_entry(files, logs), base, options)
+    _partition_old_bookkeeping(logs)
+    inspected = _inspect(_with_ledger_entry(files, logs.ledger(dates)), base, options)
+    while True:
+        try:
+            return _write_inspected(logs, inspected, base, options, run_no)
+        except PythonException as failure:
+            if reader.FileChanged.__name__ not in str(failure):
+                raise
+            inspected, changed = _without_changed(inspected, base)
+            if not changed:
+                raise
+            store.discard()
+
+
+def _partition_old_bookkeeping(logs: ImportedLogs) -> None:
+    """Earlier versions of the library kept the ledger and the file reports in one piece each."""
+    if FILE_REPORTS in logs.store and not logs.store.notes.get(_BY_DATE):
+        ledger = logs.ledger().withColumn("folder", F.substring_index("filepath", "/", 1))
+        dated = ledger.withColumn(FILE_DAY, F.expr(FOLDER_DATE)).drop("folder")
+        for name, rows in ((LEDGER, dated), (FILE_REPORTS, logs.file_reports())):
+            logs.store.replace(name, rebalanced(rows, FILE_DAY), FILE_DAY)
+        logs.store.notes[_BY_DATE] = True
+        logs.store.commit()
+
+
+def _without_changed(inspected: DataFrame, base: str | None) -> tuple[DataFrame, int]:
+    """The files, with a problem for those that are no longer as inspected, and their number."""
+    is_due = F.col("problem").isNull() & ~F.col("unchanged")
+    due = inspected.where(is_due).repartition(inspected.sparkSession.sparkContext.defaultParallelism)
+    rechecked = map_files(due, base, reader.recheck, inspected.columns, "has_changed boolean")
+    marked = rechecked.withColumn("problem", F.when(F.col("has_changed"), CHANGED_WHILE_READ))
+    files, seen = checkpoint_observing(
+        marked.unionByName(inspected.where(~is_due), allowMissingColumns=True),
+        changed=F.count_if("has_changed"),
+    )
+    return files.drop("has_changed"), seen["changed"]
+
+
+def _write_inspected(
+    logs: ImportedLogs, inspected: DataFrame, base: str | None, options: ImportOptions, run_no: int
+) -> Load:
+    store = logs.store
     columns = _table_columns(inspected, logs.columns, options.add_new_columns)
     judged = _judge(inspected, columns).withColumn("run_no", F.lit(run_no))
     by_type = _totals_by_type(judged)
+    notes_touches = options.trust_size_and_time and any(totals.touched for totals in by_type)
     load = Load(
         files=_file_reports(judged),
-        files_opened=sum(totals.attempted + totals.touched for totals in by_type),
+        has_written=notes_touches or any(totals.attempted for totals in by_type),
         files_failed=sum(totals.attempted - totals.accepted for totals in by_type),
         files_processed=sum(totals.processed for totals in by_type),
         files_skipped=sum(totals.files - totals.processed for totals in by_type),
@@ -117,19 +175,20 @@ def load_files(
     shares = _Shares.of(store.spark, sum(totals.cost for totals in by_type))
     append = partial(_append_rows, store, accepted, base, options, shares)
     writes = [partial(append, t, columns[t.log_type]) for t in by_type if t.accepted]
-    if any(totals.accepted or totals.touched for totals in by_type):
+    if notes_touches or any(totals.accepted for totals in by_type):
         entries = _ledger_entries(accepted, store.version + 1, options.replace_changed_files)
-        if any(totals.touched for totals in by_type):
+        if notes_touches:
             entries = entries.unionByName(_touched_entries(judged))
-        any_path_known = any(totals.reloaded or totals.touched for totals in by_type)
+        any_path_known = notes_touches or any(totals.reloaded for totals in by_type)
         writes.append(partial(_record, logs, entries, any_path_known))
     if any(totals.attempted for totals in by_type):
-        attempts = rebalanced(load.files.where(F.col("status") != UNCHANGED))
-        writes.append(partial(store.append, FILE_REPORTS, attempts))
+        attempts = rebalanced(load.files.where(F.col("status") != UNCHANGED), FILE_DAY)
+        writes.append(partial(store.append, FILE_REPORTS, attempts, FILE_DAY))
     run_together(store.spark, writes)
 
     replaced = [t for t in by_type if t.earlier_rows and options.replace_changed_files]
     store.notes.update(
+        {_BY_DATE: True},
         columns=columns,
         types_with_replaced_rows=sorted(
             {totals.log_type for totals in replaced}.union(logs.types_with_replaced_rows)
@@ -139,8 +198,8 @@ def load_files(
     return load
 
 
-def _with_ledger_entry(files: DataFrame, logs: ImportedLogs) -> DataFrame:
-    entries = logs.ledger().selectExpr("filepath AS path", "struct(*) AS entry")
+def _with_ledger_entry(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    entries = ledger.selectExpr("filepath AS path", "struct(*) AS entry")
     return files.join(entries, "path", "left")
 
 
@@ -148,7 +207,7 @@ def _inspect(files: DataFrame, base: str | None, options: ImportOptions) -> Data
     """Inspect the files that may differ from their ledger entry, and mark the rest `unchanged`."""
     same_size = F.col("size_bytes") == F.col("entry.size_bytes")
     same_time = F.col("modified_at") == F.col("entry.modified_at")
-    untouched = F.coalesce(same_size & same_time & F.lit(not options.rehash), F.lit(False))
+    untouched = F.coalesce(same_size & same_time & F.lit(options.trust_size_and_time), F.lit(False))
     cost = F.when(untouched, 0).otherwise(F.zeroifnull("size_bytes") + _OPEN_COST_BYTES)
     listed, seen = checkpoint_observing(
         files.withColumns({"unchanged": untouched, "cost": cost}), cost=F.sum("cost")
@@ -278,6 +337,7 @@ def _ledger_entries(accepted: DataFrame, commit: int, replace_rows: bool) -> Dat
         "zeroifnull(entry.loads) + 1 AS loads",
         f"rows_imported + if({replaces}, 0, zeroifnull(entry.rows_stored)) AS rows_stored",
         f"if({replaces}, {commit}, entry.replaced_before) AS replaced_before",
+        FILE_DAY,
     )
 
 
@@ -289,11 +349,14 @@ def _touched_entries(judged: DataFrame) -> DataFrame:
 
 def _record(logs: ImportedLogs, entries: DataFrame, any_path_known: bool) -> None:
     """Upsert into the ledger by path. Most runs bring only new paths, and need not rewrite it."""
+
+    def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes.select("filepath"), "filepath", "left_anti").unionByName(changes)
+
     if any_path_known:
-        others = logs.ledger().join(entries.select("filepath"), "filepath", "left_anti")
-        logs.store.replace(LEDGER, rebalanced(others.unionByName(entries)))
+        logs.store.upsert(LEDGER, entries, FILE_DAY, newest)
     else:
-        logs.store.append(LEDGER, rebalanced(entries))
+        logs.store.append(LEDGER, rebalanced(entries, FILE_DAY), FILE_DAY)
 
 
 def _file_reports(judged: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ class ImportOptions:
     replace_changed_files: let a changed file's rows take the place of its earlier ones. By
         default they are appended, and the earlier rows stay.
     quoted_cells: let a cell that starts with a double quote span tabs and lines, as in CSV.
-    rehash: hash even those files whose size and modification time are still the ledger's.
+    trust_size_and_time: do not hash a file whose size and modification time are still the
+        ledger's. That saves reading old files, but overlooks a change that keeps both.
     dates_per_commit: commit after this many dates, which bounds what a stopped run loses.
     """
 
@@ -25,7 +26,7 @@ class ImportOptions:
     add_new_columns: bool = False
     replace_changed_files: bool = False
     quoted_cells: bool = False
-    rehash: bool = False
+    trust_size_and_time: bool = False
     dates_per_commit: int = 31
 
     def __post_init__(self) -> None:

@@ -25,7 +25,8 @@ def file_outcomes(run: ImportRun) -> DataFrame:
     """What became of each log file in a run.
 
     `status` is 'imported', 'unchanged', or the reason for not loading it: 'unreadable',
-    'no_header', 'clashing_columns' or 'unknown_columns'. Only imported files have a `file_hash`.
+    'no_header', 'clashing_columns', 'unknown_columns' or 'changed_while_read'. Only imported files
+    have a `file_hash`.
     """
     return run.files.select("path", "log_type", "status", "file_hash", "rows_imported")
 
@@ -70,8 +71,8 @@ def table_summary(logs: ImportedLogs) -> DataFrame:
 def reconciliation(logs: ImportedLogs) -> DataFrame:
     """For each log type, the rows that the ledger accounts for beside the rows that readers see.
 
-    The two differ only if someone has tampered with the store's folders. `distinct_times`, the
-    number of different `ts` texts, shows how much of a table is repetition.
+    The two differ only if rows have expired, or if someone has tampered with the store's folders.
+    `distinct_times`, the number of different `ts` texts, shows how much of a table is repetition.
     """
     return (
         _entries_and_rows(logs, "ts")

@@ -23,7 +23,7 @@ IS_DATA_LINE = f"line <> '' AND NOT startswith(line, '{reader.COMMENT_MARK}')"
 _READER_INPUTS = ("folder", "path", "content", "expected_hash", "file_hash", "bytes_read")
 _INSPECTION = (
     "file_hash string, text_hash string, bytes_read bigint, columns array<string>, "
-    "lines_before_header bigint, data_rows bigint, error string"
+    "lines_before_header bigint, data_rows bigint, error string, problem string"
 )
 
 
@@ -64,12 +64,7 @@ def inspect_files(
     identifies the decompressed bytes.
     """
     action = partial(reader.inspect, quoted=quoted_cells, hash_text=hash_text)
-    problem = (
-        F.when(F.col("error").isNotNull(), "unreadable")
-        .when(F.size("columns") == 0, "no_header")
-        .when(F.size(F.array_distinct("columns")) < F.size("columns"), "clashing_columns")
-    )
-    return map_files(files, base, action, keep, _INSPECTION).withColumn("problem", problem)
+    return map_files(files, base, action, keep, _INSPECTION)
 
 
 def read_lines(
@@ -107,10 +102,12 @@ def read_rows(
     files = files.withColumn("_names", names).selectExpr("*", places, "size(columns) AS _width")
     keep = ["path", "_places", "_width"]
     if quoted_cells:
-        records = "row_no bigint, cells array<string>"
-        rows = map_files(files, base, reader.read_quoted_records, keep, records)
+        records = "first_row_no bigint, records array<array<string>>"
+        blocks = map_files(files, base, reader.read_quoted_records, keep, records)
         if spread_over:
-            rows = rows.repartition(spread_over, "path", "row_no")
+            blocks = blocks.repartition(spread_over, "path", "first_row_no")
+        rows = blocks.selectExpr("*", "posexplode(records) AS (place, cells)")
+        rows = rows.selectExpr(*keep, "first_row_no + place AS row_no", "cells")
         padded = "concat(cells, array_repeat('', _width))"
     else:
         rows = read_lines(files, keep, base, spread_over).where(IS_DATA_LINE)
@@ -122,8 +119,18 @@ def read_rows(
     return rows.selectExpr("path AS _source_path", *numbering, *cells)
 
 
-def read_log(files: DataFrame, schema: StructType, base: str | None = None) -> DataFrame:
-    """The rows of the sound ones among `files` as a log table, without storing them."""
+def read_log(
+    files: DataFrame, schema: StructType, base: str | None = None, reports_dir: str | None = None
+) -> DataFrame:
+    """The rows of the sound ones among `files` as a log table, without storing them.
+
+    Each of the others leaves a report in `reports_dir`, if that is given.
+    """
     keep = ["path"] if base else ["path", "content"]
-    sound = inspect_files(files, keep, base).where("problem IS NULL")
+    if reports_dir:
+        action = partial(reader.inspect_and_report, reports=reader.FileAccess(reports_dir))
+        inspected = map_files(files, base, action, keep, _INSPECTION)
+    else:
+        inspected = inspect_files(files, keep, base)
+    sound = inspected.where("problem IS NULL")
     return read_rows(sound, {name: name for name in schema.names}, base).drop("_source_path")

@@ -12,6 +12,7 @@ import csv
 import gzip
 import hashlib
 import io
+import json
 import os
 import re
 import string
@@ -20,6 +21,7 @@ import zlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import islice
 from typing import Any, BinaryIO
 
 import pyarrow as pa
@@ -35,6 +37,7 @@ COMMENT_MARK = "#"
 BLOCK_SIZE = 1 << 20
 _BATCH_SIZE = 8 << 20
 _BATCH_ROWS = 10_000
+_RECORDS_PER_BLOCK = 1000
 _COLUMN_SPELLING = str.maketrans(f"{string.ascii_uppercase}.", f"{string.ascii_lowercase}_")
 _DATA_LINE_START = re.compile(rf"\n[^\n{COMMENT_MARK}]")
 _READ_ERRORS = (OSError, EOFError, zlib.error, UnicodeDecodeError)
@@ -43,7 +46,7 @@ File = dict[str, Any]
 
 
 class FileChanged(RuntimeError):
-    """A file was rewritten between its inspection and the reading of its rows."""
+    """A file was rewritten or removed between its inspection and the reading of its rows."""
 
 
 class FileAccess:
@@ -122,7 +125,7 @@ class _LogText:
         self.columns, self.lines_before_header = [], 0
         for line in self._text:
             if line.startswith(HEADER_MARK):
-                self.columns = line.removesuffix("\n").translate(_COLUMN_SPELLING).split("\t")[1:]
+                self.columns = column_spelling(line.removesuffix("\n")).split("\t")[1:]
                 break
             self.lines_before_header += 1
 
@@ -140,6 +143,16 @@ class _LogText:
                 yield cells
 
 
+def column_spelling(name: str) -> str:
+    return name.translate(_COLUMN_SPELLING)
+
+
+def header_problem(columns: Sequence[str]) -> str | None:
+    if len(set(columns)) < len(columns):
+        return "clashing_columns"
+    return None if columns else "no_header"
+
+
 def list_folder(access: FileAccess, row: File) -> Iterator[File]:
     """The files that lie directly in the row's `folder`."""
     for entry in access.entries(row["folder"]):
@@ -169,7 +182,7 @@ def read_content(access: FileAccess, file: File) -> Iterator[File]:
 
 
 def inspect(access: FileAccess, file: File, quoted: bool, hash_text: bool) -> Iterator[File]:
-    """Read a file to its end for its hash, columns and number of data rows, or the `error`.
+    """Read a file to its end for its hash, columns and number of data rows, and its `problem`.
 
     A file whose bytes still have the `expected_hash` is only hashed.
     """
@@ -189,9 +202,10 @@ def inspect(access: FileAccess, file: File, quoted: bool, hash_text: bool) -> It
             else:
                 data_rows = sum(len(_DATA_LINE_START.findall("\n" + b)) for b in log.blocks())
     except _READ_ERRORS as error:
-        yield {"error": f"{type(error).__name__}: {error}"}
+        yield {"problem": "unreadable", "error": f"{type(error).__name__}: {error}"}
         return
     yield {
+        "problem": header_problem(log.columns),
         "file_hash": log.stored.hash.hexdigest(),
         "text_hash": log.plain.hash.hexdigest() if hash_text else None,
         "bytes_read": log.stored.size,
@@ -201,6 +215,34 @@ def inspect(access: FileAccess, file: File, quoted: bool, hash_text: bool) -> It
     }
 
 
+def inspect_and_report(access: FileAccess, file: File, reports: FileAccess) -> Iterator[File]:
+    """Like `inspect`, and leave one line of JSON for a file with a problem.
+
+    The report is named after the file's path, so a task that is run again adds no second one.
+    """
+    for found in inspect(access, file, quoted=False, hash_text=False):
+        if found["problem"]:
+            files, folder = reports.located
+            files.create_dir(folder)
+            name = hashlib.sha256(file["path"].encode()).hexdigest()
+            report = {"path": file["path"], "problem": found["problem"], "error": found.get("error")}
+            with files.open_output_stream(f"{folder}/{name}.json") as stream:
+                stream.write(json.dumps(report).encode())
+        yield found
+
+
+def recheck(access: FileAccess, file: File) -> Iterator[File]:
+    """Whether the bytes that were inspected are gone, or are others now."""
+    try:
+        with _as_inspected(access, file) as log:
+            while log.stored.read(BLOCK_SIZE):
+                pass
+    except FileChanged:
+        yield {"has_changed": True}
+    else:
+        yield {"has_changed": False}
+
+
 def read_blocks(access: FileAccess, file: File) -> Iterator[File]:
     """The text after the header in blocks of whole lines, with the number of each first line.
 
@@ -216,17 +258,24 @@ def read_blocks(access: FileAccess, file: File) -> Iterator[File]:
 
 
 def read_quoted_records(access: FileAccess, file: File) -> Iterator[File]:
+    """The cells of the data rows in blocks, with the number of each block's first row."""
     with _as_inspected(access, file) as log:
-        for row_no, cells in enumerate(log.quoted_records(), start=1):
-            yield {"row_no": row_no, "cells": cells}
+        records, row_no = log.quoted_records(), 1
+        while block := list(islice(records, _RECORDS_PER_BLOCK)):
+            size = sum(map(len, map("\t".join, block)))
+            yield {"first_row_no": row_no, "records": block, "nested_size": size}
+            row_no += len(block)
 
 
 @contextmanager
 def _as_inspected(access: FileAccess, file: File) -> Iterator[_LogText]:
     """Read exactly the bytes that were inspected, even if the file has grown since."""
-    with access.open(file) as stream:
-        log = _LogText(stream, file)
-        yield log
+    try:
+        with access.open(file) as stream:
+            log = _LogText(stream, file)
+            yield log
+    except _READ_ERRORS as error:
+        raise FileChanged(file["path"]) from error
     if log.stored.hash.hexdigest() != file["file_hash"]:
         raise FileChanged(file["path"])
 
@@ -254,6 +303,7 @@ def map_files(
                 origins.append(index)
                 results.append(result)
                 size += sum(len(v) for v in result.values() if isinstance(v, (str, bytes)))
+                size += result.get("nested_size", 0)
                 if size >= _BATCH_SIZE or len(results) >= _BATCH_ROWS:
                     yield combine(batch, origins, results)
                     origins, results, size = [], [], 0

@@ -13,9 +13,10 @@ rerun starts from the last good state, and readers never meet a half-written tab
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 from typing import Any
 from urllib.parse import quote
@@ -29,6 +30,9 @@ from wiretally.storage.folder import Folder
 
 _COMMIT = "commits/{:08d}"
 _COMMIT_FILE = "commit.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+log = logging.getLogger(__name__)
 
 
 class CommitConflict(RuntimeError):
@@ -108,6 +112,13 @@ class Store:
                 changes = merge(self._read_folders(name, outdated), changes)
         self._write(name, rebalanced(changes, partition_by), partition_by, kept)
 
+    def replace_partitions(self, name: str, values: Iterable[object], rows: DataFrame) -> None:
+        """Put `rows` in the place of the partitions with these values, even if none is for them."""
+        by = self._tables[name]["partition_by"]
+        endings = tuple(f"/{by}={_NULL_PARTITION if v is None else v}" for v in values)
+        kept = [folder for folder in self._partition_folders(name) if not folder.endswith(endings)]
+        self._write(name, rebalanced(rows, by), by, kept)
+
     def compact(self, name: str) -> None:
         """Rewrite as few files those partitions that several writes have added to."""
         partition_by = self._tables[name]["partition_by"]
@@ -128,6 +139,10 @@ class Store:
             raise CommitConflict(f"another job has committed to {self.location} meanwhile")
         self.version += 1
 
+    def discard(self) -> None:
+        """Forget the writes made since the last commit. Their folders stay."""
+        self._tables = self._commit(self.version)["tables"]
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or uncommitted data, which may go once no job is using them."""
         used = {f"{_table_folder(name)}/{f}" for name in self._tables for f in self._folders(name)}
@@ -178,7 +193,9 @@ class Store:
 
 def open_output(spark: SparkSession, output_dir: str | None, purpose: str) -> Store:
     """The store at `output_dir`, or a new one in the shared folder if the caller names none."""
-    return Store(spark, output_dir or scratch_folder(spark, purpose))
+    store = Store(spark, output_dir or scratch_folder(spark, purpose))
+    log.info("writing the tables of %s to %s", purpose, store.location)
+    return store
 
 
 def rebalanced(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

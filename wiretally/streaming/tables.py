@@ -29,17 +29,20 @@ def file_pickup(files: DataFrame, output_dir: str, logs_dir: str | None = None)
 
     `files` is either a stream of archive rows, which carry their content, or what
     `watch_log_folders` reports for `logs_dir`. Later versions of a path are ignored, even after a
-    bad first one; following changed files is the work of the scheduled import.
+    bad first one; following changed files is the work of the scheduled import. A batch opens the
+    ledger and the reports of only those dates for which it has files.
 
     The output is a store like the importer's, so it serves all batch jobs as a source. Reading the
     `LiveTable` gives the files loaded and failed, and the rows, per log type and folder date.
     """
 
     def load(batch: DataFrame, store: Store) -> None:
-        taken = ImportedLogs(store).file_reports().select("path")
-        new_files = earliest_versions(only_log_files(batch)).join(taken, "path", "left_anti")
+        arrived = only_log_files(batch)
+        dates = [row.folder_date for row in arrived.select("folder_date").distinct().collect()]
+        taken = ImportedLogs(store).file_reports(dates).select("path")
+        new_files = earliest_versions(arrived).join(taken, "path", "left_anti")
         options = ImportOptions(add_new_columns=True)
-        load_files(store, new_files, logs_dir, options, run_no=store.version + 1)
+        load_files(store, new_files, dates, logs_dir, options, run_no=store.version + 1)
 
     def totals(store: Store) -> DataFrame:
         reports = ImportedLogs(store).file_reports()
