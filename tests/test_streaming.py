@@ -8,6 +8,7 @@ from functools import partial
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,16 @@ from wiretally.functions.times import DAY, HOUR
 from wiretally.plans import dashboard
 from wiretally.plans.notices import new_device_notices, notice_log, plaintext_http_notices
 from wiretally.storage import Store
-from wiretally.streaming import LiveTable, notices, panels, stream_table, tables, watch_log_folders
+from wiretally.streaming import (
+    LiveTable,
+    notices,
+    panels,
+    rejected_files,
+    stream_log_files,
+    stream_table,
+    tables,
+    watch_log_folders,
+)
 
 ODD = odd_rows(seed=7)
 ALL_TIME = {"from_ms": 0, "to_ms": 10**14}
@@ -141,6 +151,20 @@ def test_a_host_returns_after_more_than_a_day_and_is_forgotten_meanwhile(spark,
 
     stragglers = [seen("back", 2.5 * DAY), seen("gone", 0), seen("unknown", 2 * DAY)]
     assert_rows(devices.deliver(stragglers), [*rows_of(found), ("unknown", utc(START + 2 * DAY))])
+    set_aside = Store(spark, str(devices.output_dir)).read(notices.LATE_SIGHTINGS)
+    assert_rows(set_aside, [("gone", utc(START))])
+
+
+def test_wrong_times_hide_no_later_host(feed):
+    def seen(**times: int) -> list[Row]:
+        return [{"id_orig_h": h, "local_orig": "T", "ts": str(ts)} for h, ts in times.items()]
+
+    devices = feed(notices.returning_devices, "conn_log")
+    first = seen(steady=START, wrong=START, hasty=START + 99 * DAY) + seen(wrong=9741000000)
+    devices.deliver(first)
+    found = devices.deliver(seen(steady=START + 1, new=START + 1, wrong=START + 2 * DAY))
+    expected = first + seen(new=START + 1, wrong=START + 2 * DAY)
+    assert_rows(found, [(row["id_orig_h"], utc(int(row["ts"]))) for row in expected])
 
 
 def test_guessing_alerts_count_late_failures_and_no_repeats(feed):
@@ -233,19 +257,51 @@ def test_watched_folders_become_a_source_for_jobs(spark, tmp_path):
     assert_rows(dashboard.top_originators(spark, output_dir), [("10.0.0.1", 200)])
 
 
-def test_a_limit_on_delay_bounds_the_state_of_the_join(spark, feed):
-    def both(uid: str, second: int) -> tuple[list[Row], list[Row]]:
-        rows = [{"uid": uid, "ts": str(START + second), "id_resp_p": "80"}]
-        return rows, rows
+def test_a_live_job_reports_the_files_that_it_rejects(spark, tmp_path):
+    text, output_dir = log_text("ts id.resp_p", "1741000000 80"), str(tmp_path / "output")
+    contents = {"http.log": text, "http.torn.log.gz": packed(text)[:-3], "http.json.log": b"{}"}
+    logs_dir = write_files(tmp_path / "logs", {f"2025-03-03/{n}": c for n, c in contents.items()})
+    requests = stream_log_files(spark, logs_dir, "http_log", output_dir)
+    job = notices.plaintext_requests(requests, output_dir)
+    job.catch_up()
+    assert job.read().count() == 1
+    assert_rows(
+        rejected_files(spark, output_dir).drop("error"),
+        [("2025-03-03/http.torn.log.gz", "unreadable"), ("2025-03-03/http.json.log", "no_header")],
+    )
+
+
+def rows_per_file(folder: Path) -> list[int]:
+    return [pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")]
 
-    job = partial(notices.plaintext_with_connection, max_delay_seconds=HOUR)
-    pairs = feed(job, "http_log", "conn_log")
-    pairs.deliver(*both("old", 0))
-    pairs.deliver(*both("new", DAY))
-    assert_rows(pairs.deliver(*both("too late", 1)).select("uid"), [("old",), ("new",)])
-    for side in ("left", "right"):
-        state = spark.read.load(str(pairs.output_dir / "progress"), "statestore", joinSide=side)
-        assert_rows(state.select("value.uid").distinct(), [("new",)])
+
+def test_a_live_panel_writes_only_what_each_batch_brings(feed):
+    panel = feed(panels.outgoing_bytes_per_host, "conn_log")
+    for minute in range(3):
+        panel.deliver([{"ts": str(START + 60 * minute), "id_orig_h": str(n)} for n in range(10)])
+    assert sum(rows_per_file(panel.output_dir / "tables")) == 30
+
+
+def test_a_pickup_opens_no_bookkeeping_of_other_dates(feed):
+    def version(day: int) -> list[Row]:
+        file = {"path": f"2025-3-{day}/x.log", "content": log_text("a", "1"), "size_bytes": 1}
+        return [file | {"modified_at": datetime(2025, 3, day)}]
+
+    pickup = feed(tables.file_pickup, "log_archive")
+    pickup.deliver(version(1))
+    ledger, reports = pickup.output_dir.rglob("folder_date=2025-03-01/*.parquet")
+    for file in (ledger, reports):
+        file.write_text("made up for the test: any job that opens this file fails")
+    found = pickup.deliver(version(2)).where("folder_date = '2025-03-02'")
+    assert_rows(found, [("x", date(2025, 3, 2), 1, 0, 1)])
+
+
+def test_the_pairs_of_one_uid_come_from_many_tasks_and_rows_are_stored_once(feed):
+    rows = [{"uid": "hot", "ts": str(START + second), "id_resp_p": "80"} for second in range(100)]
+    pairs = feed(notices.plaintext_with_connection, "http_log", "conn_log")
+    assert pairs.deliver(rows * 2, rows).count() == 5050
+    assert max(rows_per_file(pairs.output_dir / "tables" / "matches")) < 5050 / 2
+    assert sum(rows_per_file(pairs.output_dir / "tables" / "requests_and_connections")) == 200
 
 
 def test_a_limit_on_delay_bounds_the_state_of_guessing_alerts(spark, feed):

@@ -13,6 +13,7 @@ from wiretally.functions.text import dns_name
 from wiretally.functions.times import (
     HOUR,
     WEEK,
+    TimeRange,
     first_and_last_seen,
     period_start,
     slot,
@@ -23,7 +24,7 @@ from wiretally.functions.values import byte_totals, is_set, items
 from wiretally.plans import dashboard
 from wiretally.session import small_table
 from wiretally.sources.schemas import SCHEMAS
-from wiretally.storage import Store, apply_once
+from wiretally.storage import Store, apply_once, rebalanced
 
 _PARTITION = "_part"
 
@@ -57,6 +58,11 @@ class Summary:
         changes = self.summarise(batch).withColumn(_PARTITION, self.partition())
         store.upsert(self.table, changes, _PARTITION, self._merged)
 
+    def append(self, batch: DataFrame, store: Store) -> None:
+        """Add a batch's totals beside the others. Only for a summary that reading combines."""
+        totals = self.summarise(batch).withColumn(_PARTITION, self.partition())
+        store.append(self.table, rebalanced(totals, _PARTITION), _PARTITION)
+
     def rebuild(self, rows: DataFrame, store: Store) -> None:
         store.forget(self.table)
         self.upsert(rows, store)

@@ -6,6 +6,11 @@ goes on where it was, with no row lost or repeated.
 """
 
 from wiretally.streaming.sinks import LiveTable
-from wiretally.streaming.sources import stream_log_files, stream_table, watch_log_folders
+from wiretally.streaming.sources import (
+    rejected_files,
+    stream_log_files,
+    stream_table,
+    watch_log_folders,
+)
 
-__all__ = ["LiveTable", "stream_log_files", "stream_table", "watch_log_folders"]
+__all__ = ["LiveTable", "rejected_files", "stream_log_files", "stream_table", "watch_log_folders"]

@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame
 
 
 def one_per_key(
-    rows: DataFrame, key: Sequence[str], forget_after_seconds: int | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    forget_after_seconds: int | None = None,
+    keys_repeat: bool = False,
 ) -> DataFrame:
     """One of each key's rows, from the first batch that holds the key.
 
     A key is remembered for good, or for at least `forget_after_seconds` of its rows' `ts`.
+    Thinning sends every row through Python, which pays only if most `keys_repeat` within a batch.
     """
-    thinned = _thinned(rows, list(key))
+    thinned = _thinned(rows, list(key)) if keys_repeat else rows
     if forget_after_seconds is None:
         return thinned.dropDuplicates(list(key))
     bounded = thinned.withWatermark("ts", f"{forget_after_seconds} seconds")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from wiretally.functions.events import from_local_host, is_plaintext
 from wiretally.functions.times import DAY, END_OF_TIME, HOUR, MICROS, slot, timed, utc_day
 from wiretally.functions.values import as_count, is_set
 from wiretally.operators.intervals import mark_silences
+from wiretally.operators.joins import lookup_join
 from wiretally.plans.notices import (
     CONNECTION,
     DEVICE,
@@ -20,14 +23,24 @@ from wiretally.plans.notices import (
     plaintext_notices,
 )
 from wiretally.plans.ssh import GUESSING_FAILURES, GUESSING_SECONDS, login_attempts
-from wiretally.session import checkpoint_observing, run_together
-from wiretally.storage import Store
+from wiretally.session import checkpoint, checkpoint_observing, run_together
+from wiretally.storage import Store, rebalanced
 from wiretally.streaming.combining import drop_repeats, one_per_key
 from wiretally.streaming.sinks import LiveTable, appended_table, updated_store
 
 _ACTIVE_HOSTS, _ANNOUNCEMENTS = "active_hosts", "announcements"
+LATE_SIGHTINGS = "late_sightings"
 _HORIZON = "forgotten_before_micros"
 
+# Time has passed only once this many hosts say so, since any one may have a wrong time.
+_CLOCK_WITNESSES = 2
+
+_SEEN, _MATCHES = "requests_and_connections", "matches"
+_MATCH_SCHEMA = (
+    "uid string, request_ts timestamp, method string, uri string, conn_ts timestamp, "
+    "conn_state string, sent_bytes bigint, received_bytes bigint"
+)
+
 
 def new_devices(
     connections: DataFrame,
@@ -42,7 +55,7 @@ def new_devices(
     device may then be announced again after that long, and rows that late are ignored.
     """
     sightings = device_sightings(connections, per_port).select("device_key", "ts", "uid")
-    first_sightings = one_per_key(sightings, ["device_key"], forget_after_seconds)
+    first_sightings = one_per_key(sightings, ["device_key"], forget_after_seconds, not per_port)
     return appended_table(device_notices(first_sightings), output_dir, "notices")
 
 
@@ -65,31 +78,40 @@ def returning_devices(
 
     The only state is the table `active_hosts`, with the last time of each host that is not yet
     silent for that long, so it does not grow with history. Batches are expected to follow one
-    another in time. A row from before its host's last one announces nothing, and one that is over
-    `silence_seconds` late is ignored.
+    another in time. A row from before its host's last one announces nothing. One that is no newer
+    than a sighting already forgotten cannot be judged, and goes to the table `late_sightings`.
+
+    A wrong time hides nothing. Rows dated in the future are judged apart from the others, and
+    neither they nor a single host that runs ahead make the job forget anyone.
     """
 
     def apply(batch: DataFrame, store: Store) -> None:
         horizon = store.notes.get(_HORIZON, 0)
-        sightings = batch.where(F.unix_micros("ts") >= horizon).selectExpr("host", "ts", "ts")
+        is_late = F.unix_micros("ts") < horizon
+        sightings = batch.where(~is_late).selectExpr("host", "ts", "ts")
         # A known host counts as active from before any log time until it was last seen.
         known = store.read(_ACTIVE_HOSTS, "host string, last_seen timestamp").select(
             "host", F.timestamp_seconds(F.lit(-END_OF_TIME)).alias("since"), "last_seen"
         )
-        periods = mark_silences(
-            known.union(sightings), ["host"], silence_seconds, F.col("since"), F.col("last_seen")
+        is_ahead = F.unix_seconds("last_seen") > time.time() + silence_seconds
+        spans, timeline = known.union(sightings).withColumn("ahead", is_ahead), ["host", "ahead"]
+        periods = checkpoint(
+            mark_silences(spans, timeline, silence_seconds, F.col("since"), F.col("last_seen"))
+        )
+        hosts = periods.groupBy(timeline).agg(F.max("end").alias("last_seen"))
+        is_silent = F.unix_micros("last_seen") < _time_reached(hosts) - silence_seconds * MICROS
+        hosts, seen = checkpoint_observing(
+            hosts, horizon=F.max(F.when(is_silent, F.unix_micros("last_seen") + 1))
         )
-        periods, seen = checkpoint_observing(periods, newest=F.unix_micros(F.max("end")))
-        horizon = max(horizon, (seen["newest"] or 0) - silence_seconds * MICROS)
 
         returns = periods.where(F.col("after_silence") & (F.unix_micros("start") >= 0))
-        recent = periods.where(F.unix_micros("end") >= horizon).groupBy("host")
         writes = (
             partial(store.append, _ANNOUNCEMENTS, returns.selectExpr("host", "start AS seen_at")),
-            partial(store.replace, _ACTIVE_HOSTS, recent.agg(F.max("end").alias("last_seen"))),
+            partial(store.replace, _ACTIVE_HOSTS, hosts.where(~is_silent).drop("ahead")),
+            partial(store.append, LATE_SIGHTINGS, batch.where(is_late)),
         )
         run_together(store.spark, writes)
-        store.notes[_HORIZON] = horizon
+        store.notes[_HORIZON] = max(horizon, seen["horizon"] or 0)
 
     def read(store: Store) -> DataFrame:
         return store.read(_ANNOUNCEMENTS, "host string, seen_at timestamp")
@@ -98,6 +120,12 @@ def returning_devices(
     return updated_store(rows, output_dir, apply, read)
 
 
+def _time_reached(hosts: DataFrame) -> int:
+    """The latest time, in microseconds, at or after which enough hosts were seen."""
+    newest = hosts.where("NOT ahead").orderBy(F.desc("last_seen")).limit(_CLOCK_WITNESSES)
+    return min((row[0] for row in newest.select(F.unix_micros("last_seen")).collect()), default=0)
+
+
 def password_guessing(
     logins: DataFrame,
     output_dir: str,
@@ -135,39 +163,67 @@ def password_guessing(
 
 
 def plaintext_with_connection(
-    requests: DataFrame,
-    connections: DataFrame,
-    output_dir: str,
-    max_age_seconds: int = HOUR,
-    max_delay_seconds: int | None = None,
+    requests: DataFrame, connections: DataFrame, output_dir: str, max_age_seconds: int = HOUR
 ) -> LiveTable:
     """Attach each plaintext request to the record of its connection, whichever arrives first.
 
-    They match by uid, if the connection began 0 to `max_age_seconds` before the request. Both sides
-    are kept for good, because a connection is logged only when it ends, which has no limit. To
-    bound the state instead, give up on rows over `max_delay_seconds` late.
-
-    The join key includes the connection's slot of `max_age_seconds`, and a request waits in the two
-    slots it can match, so even a uid with very many rows is spread over many tasks.
+    They match by uid, if the connection began 0 to `max_age_seconds` before the request. A
+    connection is logged only when it ends, which has no limit, so each different row of both sides
+    is stored once, by day. A batch joins its new rows to only the days that they can match.
     """
     asked = timed(requests.where(is_plaintext() & is_set("uid"))).select(
-        "uid", F.col("ts").alias("request_ts"), "method", "uri"
+        "uid", "ts", F.lit(True).alias("is_request"), "method", "uri"
     )
     logged = timed(connections.where(is_set("uid"))).select(
         "uid",
-        F.col("ts").alias("conn_ts"),
+        "ts",
+        F.lit(False).alias("is_request"),
         "conn_state",
         as_count("orig_bytes").alias("sent_bytes"),
         as_count("resp_bytes").alias("received_bytes"),
     )
-    own_slot = slot("request_ts", max_age_seconds)
-    asked = drop_repeats(asked, "request_ts", max_delay_seconds).withColumn(
-        "slot", F.explode(F.array(own_slot - 1, own_slot))
-    )
-    logged = drop_repeats(logged, "conn_ts", max_delay_seconds).withColumn(
-        "slot", slot("conn_ts", max_age_seconds)
+    rows = asked.unionByName(logged, allowMissingColumns=True).withColumn("day", slot("ts", DAY))
+    reach = math.ceil(max_age_seconds / DAY)
+
+    def apply(batch: DataFrame, store: Store) -> None:
+        new, seen = checkpoint_observing(batch.distinct(), days=F.collect_set("day"))
+        days = {day + step for day in seen["days"] for step in range(-reach, reach + 1)}
+        old = store.read(_SEEN, rows.schema).where(F.col("day").isin(sorted(days)))
+        old = checkpoint(old.join(new.select("uid").distinct(), "uid", "left_semi"))
+        new = checkpoint(new.subtract(old))
+        matches = _matches(new, new.union(old), max_age_seconds).union(
+            _matches(old, new, max_age_seconds)
+        )
+        writes = (
+            partial(store.append, _MATCHES, matches),
+            partial(store.append, _SEEN, rebalanced(new, "day"), "day"),
+        )
+        run_together(store.spark, writes)
+
+    return updated_store(rows, output_dir, apply, lambda store: store.read(_MATCHES, _MATCH_SCHEMA))
+
+
+def _matches(requests: DataFrame, connections: DataFrame, max_age_seconds: int) -> DataFrame:
+    """The requests among the first rows, each with its connections among the second.
+
+    Requests are dealt out by all their values, so the pairs of a frequent uid come from all tasks.
+    The key includes a slot of `max_age_seconds`, of which a request can match two.
+    """
+    own_slot, values = slot("ts", max_age_seconds), ["request_ts", "method", "uri"]
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = (
+        requests.where("is_request")
+        .select("uid", F.col("ts").alias("request_ts"), "method", "uri", own_slot.alias("slot"))
+        .repartition(tasks, "uid", *values)
+        .withColumn("slot", F.explode(F.array(F.col("slot") - 1, "slot")))
     )
-    matches = asked.join(logged, ["uid", "slot"]).where(
-        f"request_ts >= conn_ts AND request_ts <= conn_ts + INTERVAL {max_age_seconds} SECONDS"
+    logged = connections.where("NOT is_request").select(
+        "uid",
+        own_slot.alias("slot"),
+        F.col("ts").alias("conn_ts"),
+        "conn_state",
+        "sent_bytes",
+        "received_bytes",
     )
-    return appended_table(matches.drop("slot"), output_dir, "matches")
+    in_time = f"request_ts BETWEEN conn_ts AND conn_ts + INTERVAL {max_age_seconds} SECONDS"
+    return lookup_join(asked, logged, ["uid", "slot"], spread_by=values).where(in_time).drop("slot")

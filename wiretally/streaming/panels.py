@@ -25,15 +25,11 @@ _CLOSED_BEFORE = "closed_before"
 
 
 def outgoing_bytes_per_host(
-    connections: DataFrame, output_dir: str, interval_seconds: int = 60, part_seconds: int = DAY
+    connections: DataFrame, output_dir: str, interval_seconds: int = 60
 ) -> LiveTable:
-    """Time series of the bytes sent by each host. Rows count however late they come.
-
-    A batch rewrites only the stored parts that it touches. With very many hosts, make those
-    shorter with `part_seconds`, which must stay the same from the first start on.
-    """
+    """Time series of the bytes sent by each host. Rows count however late they come."""
     panel = partial(dashboard.bytes_per_host, interval_seconds=interval_seconds)
-    return _time_series(connections, output_dir, panel, part_seconds)
+    return _time_series(connections, output_dir, panel)
 
 
 def connection_counts(
@@ -41,7 +37,7 @@ def connection_counts(
 ) -> LiveTable:
     """Time series of the number of connections. Rows count however late they come."""
     panel = partial(dashboard.rows_per_interval, interval_seconds=interval_seconds)
-    return _time_series(connections, output_dir, panel, DAY)
+    return _time_series(connections, output_dir, panel)
 
 
 def top_dns_queries(
@@ -137,17 +133,15 @@ def _close(store: Store, open_minutes: DataFrame, before: int) -> None:
 
 
 def _time_series(
-    connections: DataFrame,
-    output_dir: str,
-    panel: Callable[[DataFrame], DataFrame],
-    part_seconds: int,
+    connections: DataFrame, output_dir: str, panel: Callable[[DataFrame], DataFrame]
 ) -> LiveTable:
-    """The stored panel is the only state, so no memory is held for intervals that may yet grow."""
+    """Each batch appends its own totals, and reading adds them up. There is no other state."""
     summary = Summary(
         table="panel",
         log="conn_log",
         summarise=lambda batch: panel(timed(batch)),
         totals={"value": F.sum},
-        partition=lambda: divide("time", part_seconds),
+        partition=lambda: divide("time", DAY),
+        key_fixes_partition=False,
     )
-    return updated_store(connections, output_dir, summary.upsert, summary.stored_in)
+    return updated_store(connections, output_dir, summary.append, summary.stored_in)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.session import small_table
 from wiretally.sources.imported import LOG_TABLE_SUFFIX
 from wiretally.sources.logfiles import read_log
 from wiretally.sources.paths import only_log_files
@@ -16,6 +17,9 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 # By default Spark ignores a file that is a week older than the newest, as late copies are.
 _ANY_AGE = "36500d"
 
+_REJECTED = "rejected_files"
+_REJECTED_SCHEMA = "path string, problem string, error string"
+
 
 def stream_table(
     spark: SparkSession,
@@ -50,9 +54,23 @@ def watch_log_folders(spark: SparkSession, logs_dir: str, names: str = "*.log*")
     )
 
 
-def stream_log_files(spark: SparkSession, logs_dir: str, name: str) -> DataFrame:
-    """The rows of table `name`, straight from the sound raw files that appear in `logs_dir`."""
+def stream_log_files(spark: SparkSession, logs_dir: str, name: str, output_dir: str) -> DataFrame:
+    """The rows of table `name`, straight from the sound raw files that appear in `logs_dir`.
+
+    Every other file of that log is reported in the job's `output_dir`; see `rejected_files`.
+    """
     log_type = name.removesuffix(LOG_TABLE_SUFFIX)
     any_spelling = "".join(f"[{c}{c.upper()}]" if c.isalnum() else "?" for c in log_type)
     files = only_log_files(watch_log_folders(spark, logs_dir, f"{any_spelling}.*"), log_type)
-    return read_log(files, SCHEMAS[name], Folder(spark, logs_dir).location)
+    base, home = (Folder(spark, folder).location for folder in (logs_dir, output_dir))
+    return read_log(files, SCHEMAS[name], base, reports_dir=f"{home}/{_REJECTED}")
+
+
+def rejected_files(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The `path`, `problem` and `error` of each raw file that a live job could not use.
+
+    A stream sees each path once. To have a mended file read, deliver it under a new name.
+    """
+    if not Folder(spark, output_dir).exists(_REJECTED):
+        return small_table(spark, [], _REJECTED_SCHEMA)
+    return spark.read.json(f"{output_dir}/{_REJECTED}", _REJECTED_SCHEMA)
