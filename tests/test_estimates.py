@@ -64,14 +64,19 @@ def test_names_per_day_and_week_are_within_a_twentieth(spark, tables):
 
 
 def test_a_daily_run_needs_only_the_latest_logs(spark, tmp_path):
-    def run(ts: str, *names: str) -> DataFrame:
+    def run(ts: str, *names: str, batch_no: int | None = None) -> DataFrame:
         lookups = log_table(spark, "dns_log", [{"query": name} for name in names], ts=ts)
-        return estimates.approx_distinct_names_rolling(spark, {"dns_log": lookups}, str(tmp_path))
+        source = {"dns_log": lookups}
+        return estimates.approx_distinct_names_rolling(spark, source, str(tmp_path), batch_no)
 
     run("0", "a", "b")
     run("86400", "x")
     redone = run("86400", "B", "c", "c")
-    assert_rows(redone, [(date(1970, 1, 1), 2, 2, 2), (date(1970, 1, 2), 3, 2, 3)])
+    assert_rows(redone, [(date(1970, 1, 1), 2, 2, 2), (date(1970, 1, 2), 3, 3, 4)])
+    assert_rows(run("0", "a"), rows_of(redone))
+    for _ in range(2):
+        added = run("0", "late", batch_no=1)
+    assert_rows(added, [(date(1970, 1, 1), 3, 3, 3), (date(1970, 1, 2), 3, 3, 5)])
 
 
 def test_the_bounds_hold_when_sketches_are_full(spark):

@@ -10,7 +10,7 @@ from wiretally.functions.times import utc_day
 from wiretally.functions.values import as_count, if_set, is_set
 from wiretally.session import checkpoint_observing
 from wiretally.sources.tables import Source, read_table, read_timed
-from wiretally.storage import open_output
+from wiretally.storage import Store, apply_once, open_output
 
 # HyperLogLog sketches of 2^12 and 2^14 registers have standard errors of 1.6% and 0.8%.
 PEER_SKETCH_BITS = 12
@@ -79,12 +79,14 @@ def approx_transfer_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_distinct_names_rolling(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_no: int | None = None
 ) -> DataFrame:
     """About how many different DNS names were asked for on each day, and in the week it ends.
 
-    Stores one sketch for each day in `source`, in place of any earlier one of that day. Sketches
-    of other days stay, so a daily run needs only the latest days' logs.
+    Each day's sketch is merged with the one stored before, so a daily run needs only the latest
+    logs, and no run lowers a figure. With a `batch_no`, the rows are taken to be new: their lookups
+    are added, once per number. Without one they may repeat earlier rows, and a day keeps the
+    highest count of any run.
     """
     sketches = (
         read_timed(spark, source, "dns_log")
@@ -96,9 +98,21 @@ def approx_distinct_names_rolling(
             F.hll_sketch_agg("name", NAME_SKETCH_BITS).alias("sketch"),
         )
     )
+    lookups = (F.max if batch_no is None else F.sum)("lookups").alias("lookups")
+
+    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+        by_day = stored.unionByName(new).groupBy("day")
+        return by_day.agg(lookups, F.hll_union_agg("sketch").alias("sketch"))
+
+    def write(target: Store) -> None:
+        target.upsert(DAILY_NAMES, sketches, "day", merged)
+
     store = open_output(spark, output_dir, "name-sketches")
-    store.upsert(DAILY_NAMES, sketches, "day", merge=lambda _, recomputed: recomputed)
-    store.commit()
+    if batch_no is None:
+        write(store)
+        store.commit()
+    else:
+        apply_once(store, batch_no, write)
     return rolling_distinct_names(store.read(DAILY_NAMES))
 
 
