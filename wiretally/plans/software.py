@@ -10,32 +10,38 @@ from pyspark.sql import functions as F
 from wiretally.defaults import LOCAL_NETWORKS
 from wiretally.functions.addresses import in_networks
 from wiretally.functions.text import ascii_lower
-from wiretally.functions.times import first_and_last_seen
+from wiretally.functions.times import first_and_last_seen, timed
 from wiretally.functions.values import as_count, count_or_zero, is_set
 from wiretally.operators.joins import lookup_join
 from wiretally.operators.ordered import with_previous
-from wiretally.sources.tables import Source, read_table, read_timed
+from wiretally.sources.tables import Source, read_table
 
-# The product and version that lead a banner, like 'SSH-2.0-Shell_9.6p1' or 'Some Agent/2.1 (x)'.
-BANNER = r"\A(?:SSH-[0-9.]+-)?+([A-Za-z][^/(]*?)[/_ -]v?([0-9]+(?:\.[0-9]+){0,2})"
+# What names no product in a banner: the protocol of 'SSH-2.0-Shell_9.6p1', and text in brackets.
+BANNER_ASIDES = r"\ASSH-[0-9.]+-|\((?:[^()]++|\([^()]*+\)?)*+\)?|\[[^\]]*+\]?"
 
+# A product's name and its whole version, like 'Shell_9.6p1' or 'Some Agent/2.1.0.7'.
+PRODUCT = r"(?:\A|[ ;,])([A-Za-z][^/;,]{0,99}?)[/_ -]v?([0-9][^ /;,]*)"
+
+_VERSION = r"\A([0-9]+)(?:\.([0-9]+))?(?:\.([0-9]+))?[._-]?(.*)"
 _PARTS = ("major", "minor", "minor2")
+_SOFTWARE = ("host", "software_type", "name")
 _NO_LIMIT = 2**63 - 1
 
 
-def software_version_changes(spark: SparkSession, source: Source) -> DataFrame:
+def software_version_changes(
+    spark: SparkSession, source: Source, with_banners: bool = False
+) -> DataFrame:
     """Each time a host's software was seen in another version than just before.
 
     An unexpected change, above all a downgrade, can mean that a program was swapped by an intruder.
-    Sightings at the same moment count from the lowest version up.
+    Sightings at the same moment count from the lowest version up. `with_banners` adds the
+    `banner_sightings` to those of the software log.
     """
-    software = ["host", "software_type", "name"]
-    sightings = _sightings(spark, source).where(is_set("software_type")).distinct()
     return (
-        with_previous(sightings, "before", "version", by=software, order=["ts", "version"])
+        _histories(spark, source, with_banners)
         .where(F.col("version") != F.col("before"))
         .select(
-            *software,
+            *_SOFTWARE,
             F.col("ts").alias("changed_at"),
             _version_text("before").alias("old_version"),
             _version_text("version").alias("new_version"),
@@ -44,62 +50,143 @@ def software_version_changes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def vulnerable_software(spark: SparkSession, source: Source) -> DataFrame:
+def vulnerable_software(
+    spark: SparkSession, source: Source, with_banners: bool = False
+) -> DataFrame:
     """Hosts seen running a version that a rule in `vulnerable_versions` marks as flawed.
 
     A rule includes both its bounds. What a bound leaves open, wholly or in part, is no limit.
+    `with_banners` adds the `banner_sightings` to those of the software log.
     """
-    installed = _sightings(spark, source).groupBy("host", "name", "version")
-    rules = read_table(spark, source, "vulnerable_versions").select(
-        "rule_id",
-        "advisory",
-        ascii_lower("name").alias("name"),
-        _bound("min_version", 0).alias("lowest"),
-        _bound("max_version", _NO_LIMIT).alias("highest"),
-    )
+    installed = _sightings(spark, source, with_banners).groupBy("host", "name", "version")
     return (
-        lookup_join(installed.agg(*first_and_last_seen()), rules, "name")
+        lookup_join(installed.agg(*first_and_last_seen()), _rules(spark, source), "name")
         .where(F.col("version").between(F.col("lowest"), F.col("highest")))
         .withColumn("version", _version_text("version"))
         .select("host", "rule_id", "version", "advisory", "first_seen", "last_seen")
     )
 
 
+def software_patch_status(spark: SparkSession, source: Source) -> DataFrame:
+    """What each host runs now, by the software log and banners together, and how it got there.
+
+    `changes` and `downgrades` count the steps to the `current_version`. `open_flaws` lists the rules
+    that match it, and `past_flaws` those that matched only earlier versions.
+    """
+    version, before = F.col("version"), F.col("before")
+    versions = (
+        _histories(spark, source, with_banners=True)
+        .groupBy(*_SOFTWARE, "version")
+        .agg(
+            F.max("ts").alias("ts"),
+            F.count_if(version != before).alias("changes"),
+            F.count_if(version < before).alias("downgrades"),
+            F.bool_or("in_banners").alias("in_banners"),
+        )
+    )
+    spans = F.collect_list(F.struct("rule_id", "lowest", "highest")).alias("rules")
+    matching = F.filter("rules", lambda rule: version.between(rule["lowest"], rule["highest"]))
+    return (
+        lookup_join(versions, _rules(spark, source).groupBy("name").agg(spans), "name", "left")
+        .withColumn("flaws", F.coalesce(matching["rule_id"], F.array()))
+        .groupBy(*_SOFTWARE)
+        .agg(
+            F.max(F.struct("ts", "version", "flaws")).alias("last"),
+            F.sum("changes").alias("changes"),
+            F.sum("downgrades").alias("downgrades"),
+            F.flatten(F.collect_set("flaws")).alias("flaws"),
+            F.bool_or("in_banners").alias("in_banners"),
+        )
+        .select(
+            *_SOFTWARE,
+            _version_text("last.version").alias("current_version"),
+            F.col("last.ts").alias("last_seen"),
+            "changes",
+            "downgrades",
+            F.sort_array(F.array_distinct("last.flaws")).alias("open_flaws"),
+            F.sort_array(F.array_except("flaws", "last.flaws")).alias("past_flaws"),
+            "in_banners",
+        )
+    )
+
+
 def software_from_banners(
     spark: SparkSession, source: Source, local_networks: Sequence[str] = LOCAL_NETWORKS
 ) -> DataFrame:
     """The software that local hosts name in their SSH banners and HTTP user agents.
 
-    This gives an inventory for sensors, or stretches of time, without a software log. Banners
-    that name no version are left out.
+    This gives an inventory for sensors, or stretches of time, without a software log. Every product
+    outside brackets counts, with its whole version. Those that name no version are left out.
     """
+    logs = (read_table(spark, source, name) for name in ("ssh_log", "http_log"))
+    banners = timed(_banners(*logs, local_networks)).groupBy("host", "software_type", "banner")
+    return (
+        _with_products(banners.agg(*first_and_last_seen()))
+        .groupBy(*_SOFTWARE, "version")
+        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    )
+
+
+def banner_sightings(
+    logins: DataFrame, requests: DataFrame, local_networks: Sequence[str] = LOCAL_NETWORKS
+) -> DataFrame:
+    """Each product in each banner of a local host, in the text columns of a software log."""
+    parts = enumerate([*_PARTS, "addl"], start=1)
+    return _with_products(_banners(logins, requests, local_networks)).select(
+        "ts",
+        *_SOFTWARE,
+        *(F.regexp_extract("version", _VERSION, at).alias(f"version_{part}") for at, part in parts),
+        F.col("banner").alias("unparsed_version"),
+    )
+
 
-    def banners(table: str, host: str, banner: str, software_type: str) -> DataFrame:
-        rows = read_timed(spark, source, table).where(is_set(banner))
-        labelled = rows.select("ts", host, F.lit(software_type), banner)
+def _banners(logins: DataFrame, requests: DataFrame, local_networks: Sequence[str]) -> DataFrame:
+    def banners(rows: DataFrame, host: str, banner: str, software_type: str) -> DataFrame:
+        labelled = rows.where(is_set(banner)).select("ts", host, F.lit(software_type), banner)
         return labelled.toDF("ts", "host", "software_type", "banner")
 
-    name, version = (F.regexp_extract("product", BANNER, group) for group in (1, 2))
     return (
-        banners("ssh_log", "id_orig_h", "client", "SSH::CLIENT")
-        .union(banners("ssh_log", "id_resp_h", "server", "SSH::SERVER"))
-        .union(banners("http_log", "id_orig_h", "user_agent", "HTTP::BROWSER"))
+        banners(logins, "id_orig_h", "client", "SSH::CLIENT")
+        .union(banners(logins, "id_resp_h", "server", "SSH::SERVER"))
+        .union(banners(requests, "id_orig_h", "user_agent", "HTTP::BROWSER"))
         .where(in_networks("host", local_networks))
-        .withColumn("product", F.explode(F.regexp_extract_all("banner", F.lit(BANNER), 0)))
-        .groupBy("host", "software_type", "product")
-        .agg(*first_and_last_seen())
-        .groupBy("host", "software_type", name.alias("name"), version.alias("version"))
-        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     )
 
 
-def _sightings(spark: SparkSession, source: Source) -> DataFrame:
+def _with_products(banners: DataFrame) -> DataFrame:
+    outside_brackets = F.regexp_replace("banner", BANNER_ASIDES, ";")
+    products = F.explode(F.regexp_extract_all(outside_brackets, F.lit(PRODUCT), 0))
+    name, version = (F.regexp_extract("product", PRODUCT, group) for group in (1, 2))
+    return banners.withColumn("product", products).withColumns({"name": name, "version": version})
+
+
+def _sightings(spark: SparkSession, source: Source, with_banners: bool) -> DataFrame:
+    rows = read_table(spark, source, "software_log").withColumn("in_banners", F.lit(False))
+    if with_banners:
+        named = banner_sightings(*(read_table(spark, source, n) for n in ("ssh_log", "http_log")))
+        rows = rows.unionByName(named.withColumn("in_banners", F.lit(True)), True)
     version = F.struct(*(count_or_zero(f"version_{part}").alias(part) for part in _PARTS))
     name = ascii_lower("name").alias("name")
     return (
-        read_timed(spark, source, "software_log")
+        timed(rows)
         .where(is_set("host", "name") & as_count("version_major").isNotNull())
-        .select("ts", "host", "software_type", name, version.alias("version"))
+        .select("ts", "host", "software_type", name, version.alias("version"), "in_banners")
+    )
+
+
+def _histories(spark: SparkSession, source: Source, with_banners: bool) -> DataFrame:
+    """The different sightings, each with the version seen just `before`."""
+    sightings = _sightings(spark, source, with_banners).where(is_set("software_type")).distinct()
+    return with_previous(sightings, "before", "version", by=_SOFTWARE, order=["ts", "version"])
+
+
+def _rules(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "vulnerable_versions").select(
+        "rule_id",
+        "advisory",
+        ascii_lower("name").alias("name"),
+        _bound("min_version", 0).alias("lowest"),
+        _bound("max_version", _NO_LIMIT).alias("highest"),
     )
 
 
