@@ -8,7 +8,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of, sql_rows, utc
@@ -19,7 +18,7 @@ from wiretally.models.anomalies import connection_anomaly_scores
 from wiretally.models.clusters import PROFILE_SERVICES, device_behaviour_clusters
 from wiretally.models.dns_names import generated_dns_name_scores
 from wiretally.models.forecast import traffic_forecast
-from wiretally.models.services import predict_services, service_classifier
+from wiretally.models.services import load_version, predict_services, service_classifier
 from wiretally.plans.statements import over_typed_logs
 from wiretally.sources.tables import read_table, read_timed
 
@@ -36,7 +35,7 @@ def test_the_classifier_errs_a_third_as_often_as_a_fixed_guess(spark, sample_tab
 
     later = read_timed(spark, sample_tables, "conn_log", TimeRange.since(SCORE_FROM))
     disguised = later.withColumns({"service": F.lit("x"), "id_resp_p": F.lit("1")})
-    again = predict_services(disguised, PipelineModel.load(model_dir))
+    again = predict_services(disguised, load_version(spark, model_dir, 1))
     assert_rows(again, [row | {"actual_service": "x"} for row in found])
 
 

@@ -10,6 +10,9 @@ FIRST_DAY = "2025-03-01"
 SCORE_FROM = "2025-03-12"
 FORECAST_FROM = "2025-03-13"
 
+# The UTC days at whose start the service model is learnt anew.
+TRAINING_DAYS = ("2025-03-06", SCORE_FROM)
+
 # The private address blocks, and the DNS zones served inside them.
 LOCAL_NETWORKS = ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16", "fd00:")
 LOCAL_ZONES = ("lan.test",)

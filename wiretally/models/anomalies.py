@@ -55,14 +55,14 @@ def score_connections(connections: DataFrame, habits: DataFrame) -> DataFrame:
     a proxy does with peers, is expected to show more, and these are weighed by how many other hosts
     share them. A host with `is_new_host` has no habits, and is measured against the others alone.
     """
-    scored = checkpoint(_with_traits(connections).distinct())
-    surprises = checkpoint(_surprises(_by_trait(scored).select(*_HABIT).distinct(), habits))
-    for trait in TRAITS:
-        of_trait = surprises.where(F.col("trait") == trait).selectExpr(
-            "host", f"value AS {trait}", f"bits AS {trait}_bits", "is_new_host"
-        )
-        scored = lookup_join(scored.drop("is_new_host"), of_trait, ["host", trait])
-        scored = checkpoint(scored.drop(trait))
+    traits = _by_trait(checkpoint(_with_traits(connections).distinct()))
+    surprises = _surprises(traits.select(*_HABIT).distinct(), habits)
+    bits = (F.max(F.when(F.col("trait") == t, F.col("bits"))).alias(f"{t}_bits") for t in TRAITS)
+    scored = (
+        lookup_join(traits, surprises, _HABIT)
+        .groupBy(*_CONNECTION, *TRAITS)
+        .agg(*bits, F.bool_or("is_new_host").alias("is_new_host"))
+    )
 
     per_trait = [F.col(f"{trait}_bits") for trait in TRAITS]
     reasons = (F.struct(F.col(f"{t}_bits").alias("bits"), F.lit(t).alias("trait")) for t in TRAITS)
@@ -113,4 +113,6 @@ def _with_traits(connections: DataFrame) -> DataFrame:
 
 
 def _by_trait(connections: DataFrame) -> DataFrame:
-    return connections.unpivot(list(_CONNECTION), list(TRAITS), "trait", "value")
+    """Each connection once for each `trait`, with that trait's `value`."""
+    pairs = (F.struct(F.lit(trait).alias("trait"), F.col(trait).alias("value")) for trait in TRAITS)
+    return connections.select("*", F.inline(F.array(*pairs)))

@@ -22,10 +22,13 @@ MOST_STARTS = 10
 _PROFILES_PER_TASK = 200_000
 
 
-def device_behaviour_clusters(spark: SparkSession, source: Source, kinds: int = 6) -> DataFrame:
+def device_behaviour_clusters(
+    spark: SparkSession, source: Source, kinds: int = 6, most_starts: int = MOST_STARTS
+) -> DataFrame:
     """Each local host's `profile`, its shares of `PROFILE_SERVICES`, and its k-means cluster.
 
-    Clusters are numbered in the order of their centres.
+    Clusters are numbered in the order of their centres. The search stops at a good fit, or takes
+    the best of `most_starts`.
     """
     uses = (F.count_if(F.col("service") == name) for name in PROFILE_SERVICES)
     shares = (F.zeroifnull(count / F.count("*")) for count in uses)
@@ -40,14 +43,17 @@ def device_behaviour_clusters(spark: SparkSession, source: Source, kinds: int =
     if not seen["variance"]:
         return hosts.withColumn("cluster_id", F.lit(0))
 
-    model = _fit(hosts, kinds, seen["hosts"], GOOD_FIT * seen["variance"] * seen["hosts"])
+    good_cost = GOOD_FIT * seen["variance"] * seen["hosts"]
+    model = _fit(hosts, kinds, seen["hosts"], good_cost, most_starts)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     cluster_id = F.get(numbers, "prediction").alias("cluster_id")
     return model.transform(hosts).select(*hosts.columns, cluster_id)
 
 
-def _fit(hosts: DataFrame, kinds: int, host_count: int, good_cost: float) -> KMeansModel:
+def _fit(
+    hosts: DataFrame, kinds: int, host_count: int, good_cost: float, most_starts: int
+) -> KMeansModel:
     # The seeded start depends on how rows are laid out, so the layout is fixed by the data alone.
     profiles, seen = checkpoint_observing(
         hosts.groupBy("profile")
@@ -60,7 +66,7 @@ def _fit(hosts: DataFrame, kinds: int, host_count: int, good_cost: float) -> KMe
         k=min(kinds, seen["different"]), featuresCol="profile", weightCol="count", tol=1e-3
     )
     fits = []
-    for seed in range(MOST_STARTS):
+    for seed in range(most_starts):
         fits.append(search.setSeed(seed).fit(profiles))
         if fits[-1].summary.trainingCost <= good_cost:
             break

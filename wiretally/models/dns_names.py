@@ -41,12 +41,13 @@ def generated_dns_name_scores(
     source: Source,
     threshold_bits: float = 8.0,
     trusted_zones: Sequence[str] = REVERSE_ZONES,
+    min_label_length: int = MIN_LABEL_LENGTH,
 ) -> DataFrame:
     """Every name with each host that asked for it, and the `score` of its most random label.
 
     A name outside the `trusted_zones` is `flagged` if that is above `threshold_bits`. Its `kind` is
     then 'tunnelling' if the label is long and lies below the registered domain, and else
-    'generated'. Others are 'ordinary'.
+    'generated'. Others are 'ordinary'. Labels shorter than `min_label_length` score 0.
     """
     lookups = (
         read_table(spark, source, "dns_log")
@@ -61,7 +62,8 @@ def generated_dns_name_scores(
     flagged = (F.col("worst.score") > threshold_bits) & ~in_zones("name", trusted_zones)
     carries_data = (F.col("worst.depth") > 2) & (F.col("worst.length") >= TUNNEL_LABEL_LENGTH)
     kind = F.when(~flagged, "ordinary").when(carries_data, "tunnelling").otherwise("generated")
-    return asked.withColumn("worst", _worst_label("name", learn_pair_bits(lookups))).select(
+    worst = _worst_label("name", learn_pair_bits(lookups), min_label_length)
+    return asked.withColumn("worst", worst).select(
         *asked.columns, "worst.score", flagged.alias("flagged"), kind.alias("kind")
     )
 
@@ -89,14 +91,14 @@ def learn_pair_bits(lookups: DataFrame) -> list[float]:
     return (-np.log2((1 - _NOISE) * learnt * _SYMBOLS + _NOISE)).ravel().tolist()
 
 
-def _worst_label(name: str, pair_bits: list[float]) -> Column:
+def _worst_label(name: str, pair_bits: list[float], min_length: int) -> Column:
     """The `score`, `length` and `depth`, counted from the right, of the most random label."""
     table = F.from_json(F.lit(str(pair_bits)), "array<double>")
 
     def describe(label: Column, place: Column) -> Column:
         bits = F.aggregate(_pairs(label), F.lit(0.0), lambda total, pair: total + table[pair])
         length = F.length(label)
-        score = F.when(length >= MIN_LABEL_LENGTH, bits).otherwise(0.0)
+        score = F.when(length >= min_length, bits).otherwise(0.0)
         return F.struct(score.alias("score"), length.alias("length"), (place + 1).alias("depth"))
 
     return F.array_max(F.transform(F.reverse(_labels(name)), describe))

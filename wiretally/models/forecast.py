@@ -20,12 +20,14 @@ def traffic_forecast(
     history_from: str = FIRST_DAY,
     forecast_from: str = FORECAST_FROM,
     days: int = 2,
+    min_days_for_trend: int = MIN_DAYS_FOR_TREND,
 ) -> DataFrame:
     """The `forecast` for each hour of `days` days, learnt only from the days before them.
 
     Beside it stand the `actual` count, as far as the logs have it, and as a `baseline` the mean of
     all past hours. A past day without any rows is an outage and is left out. Spark reduces the logs
-    to one count per hour, so the fit that follows is as small as the calendar.
+    to one count per hour, so the fit that follows is as small as the calendar. With fewer than
+    `min_days_for_trend` days of history, the forecast has no trend.
     """
     period = TimeRange(midnight(history_from), midnight(forecast_from) + days * DAY)
     hourly = read_timed(spark, source, "conn_log", period).groupBy(slot("ts", HOUR)).count()
@@ -38,7 +40,7 @@ def traffic_forecast(
     rows = zip(
         range(midnight(forecast_from), period.end, HOUR),
         actual.ravel().tolist(),
-        extend_daily_pattern(history, days).ravel().tolist(),
+        extend_daily_pattern(history, days, min_days_for_trend).ravel().tolist(),
         strict=True,
     )
     return small_table(spark, rows, "second bigint, actual bigint, forecast double").select(
@@ -49,7 +51,9 @@ def traffic_forecast(
     )
 
 
-def extend_daily_pattern(history: np.ndarray, days: int) -> np.ndarray:
+def extend_daily_pattern(
+    history: np.ndarray, days: int, min_days_for_trend: int = MIN_DAYS_FOR_TREND
+) -> np.ndarray:
     """Continue a table of days by hours: the usual shape of a day, scaled by a linear trend.
 
     The shape is each hour's mean without its highest and lowest quarter of days. For the trend, no
@@ -60,7 +64,7 @@ def extend_daily_pattern(history: np.ndarray, days: int) -> np.ndarray:
         return np.zeros((days, history.shape[1]))
     quarter = observed.size // 4
     shape = np.sort(history[observed], axis=0)[quarter : observed.size - quarter].mean(axis=0)
-    if observed.size < MIN_DAYS_FOR_TREND:
+    if observed.size < min_days_for_trend:
         return np.tile(shape, (days, 1))
     levels = np.minimum(history[observed], 2 * shape + 1).sum(axis=1)
     trend = np.polynomial.Polynomial.fit(observed, levels / levels.mean(), deg=1)

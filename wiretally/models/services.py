@@ -6,18 +6,24 @@ measurement as no evidence, and never sees an address or a port.
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretally.defaults import SCORE_FROM
-from wiretally.functions.times import TimeRange, as_micros
+from wiretally.defaults import SCORE_FROM, TRAINING_DAYS
+from wiretally.functions.times import END_OF_TIME, TimeRange, as_micros, midnight
 from wiretally.functions.values import as_count, if_set, is_set
 from wiretally.operators.groups import first_per_group
 from wiretally.session import checkpoint, scratch_folder
 from wiretally.sources.tables import Source, read_timed
+from wiretally.storage import open_output
+from wiretally.storage.folder import Folder
 
 _CATEGORIES = ("proto", "conn_state", "history", "local_resp")
 _COUNTS = ("orig_bytes", "resp_bytes")
@@ -26,6 +32,9 @@ FEATURES = (*_CATEGORIES, *_COUNTS, "duration")
 _HASHED_FEATURES = 1 << 12
 _SMOOTHING = 0.02
 
+SCORED = "scored_connections"
+_VERSION, _VERSION_FILE = "versions/{:06d}", "version.json"
+
 
 def service_classifier(
     spark: SparkSession, source: Source, score_from: str = SCORE_FROM, model_dir: str | None = None
@@ -33,16 +42,83 @@ def service_classifier(
     """Learn from the connections before the day `score_from`, and name the service of later ones.
 
     Gives one row per uid, with the `actual_service` that the sensor detected, if any. The model is
-    saved to `model_dir`, which must not exist yet, for `PipelineModel.load` and `predict_services`.
+    saved as the next version in `model_dir`, for `label_connections`.
     """
     earlier = read_timed(spark, source, "conn_log", TimeRange.before(score_from))
     model = train_service_model(earlier)
-    if model:
-        model.save(model_dir or scratch_folder(spark, "service-model"))
+    save_version(spark, model, model_dir or scratch_folder(spark, "service-models"))
     later = read_timed(spark, source, "conn_log", TimeRange.since(score_from))
     return predict_services(later, model)
 
 
+def score_with_saved_models(
+    spark: SparkSession,
+    source: Source,
+    training_days: Sequence[str] = TRAINING_DAYS,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Retrain at the start of each of the `training_days`, and label each later connection.
+
+    Every training learns from all that came before its day, and is saved as a new version. A
+    connection is then labelled by the version that was the newest at its time, loaded from
+    `model_dir`. The result is stored as the table `scored_connections`.
+    """
+    if not training_days:
+        raise ValueError("training_days must not be empty")
+    model_dir = model_dir or scratch_folder(spark, "service-models")
+    starts = sorted(map(midnight, training_days))
+    store = open_output(spark, output_dir, "scored-connections")
+    store.forget(SCORED)
+    for start, end in zip(starts, [*starts[1:], END_OF_TIME]):
+        earlier = read_timed(spark, source, "conn_log", TimeRange(0, start))
+        version = save_version(spark, train_service_model(earlier), model_dir)
+        later = read_timed(spark, source, "conn_log", TimeRange(start, end))
+        store.append(SCORED, label_connections(later, model_dir, version))
+    store.commit()
+    return store.read(SCORED)
+
+
+def save_version(spark: SparkSession, model: PipelineModel | None, model_dir: str) -> int:
+    """Save a model under the next free number, which is returned. Earlier versions stay as they are.
+
+    A number appears only once its model is whole. A training without labels is a version too.
+    """
+    home, files = Folder(spark, model_dir), None
+    if model:
+        files = f"models/{uuid.uuid4().hex}"
+        model.save(f"{home.location}/{files}")
+    version = home.last_number(_VERSION) + 1
+    while not home.claim(_VERSION.format(version), _VERSION_FILE, json.dumps({"files": files})):
+        version += 1
+    return version
+
+
+def load_version(spark: SparkSession, model_dir: str, version: int) -> PipelineModel | None:
+    home = Folder(spark, model_dir)
+    if not home.exists(folder := _VERSION.format(version)):
+        raise FileNotFoundError(f"no version {version} of a model in {model_dir}")
+    files = json.loads(home.read(f"{folder}/{_VERSION_FILE}"))["files"]
+    return PipelineModel.load(f"{home.location}/{files}") if files else None
+
+
+def label_connections(
+    connections: DataFrame, model_dir: str, version: int | None = None
+) -> DataFrame:
+    """Name the service of every timed row with a uid, by a saved version; by default the newest."""
+    spark = connections.sparkSession
+    version = version or Folder(spark, model_dir).last_number(_VERSION)
+    model = load_version(spark, model_dir, version)
+    described = connections.where(is_set("uid")).select(
+        "ts",
+        "uid",
+        F.lit(version).alias("model_version"),
+        if_set("service").alias("actual_service"),
+        *_features(),
+    )
+    return _predicted(described, model).select(*described.columns[:4], "predicted_service")
+
+
 def train_service_model(connections: DataFrame) -> PipelineModel | None:
     """Learn from the connections whose service the sensor detected; None if there are none."""
     labelled = connections.where(is_set("uid", "service")).select("service", *_features())
@@ -71,11 +147,13 @@ def predict_services(connections: DataFrame, model: PipelineModel | None) -> Dat
         ["missing", *FEATURES],
         F.min(if_set("service")).alias("actual_service"),
     )
+    return _predicted(described, model).select("uid", "actual_service", "predicted_service")
+
+
+def _predicted(described: DataFrame, model: PipelineModel | None) -> DataFrame:
     if model:
-        described = model.transform(described)
-    else:
-        described = described.withColumn("predicted_service", F.lit(None).cast("string"))
-    return described.select("uid", "actual_service", "predicted_service")
+        return model.transform(described)
+    return described.withColumn("predicted_service", F.lit(None).cast("string"))
 
 
 def _features() -> list[Column]:
