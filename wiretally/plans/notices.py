@@ -42,7 +42,7 @@ def plaintext_http_notices(spark: SparkSession, source: Source) -> DataFrame:
 def notice_log(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write the notices of both rules to one table, each with the connection it concerns."""
     store = open_output(spark, output_dir, "notices")
-    store.replace("notices", _all_notices(spark, source))
+    store.replace("notices", _both_rules(spark, source))
     store.commit()
     return store.read("notices")
 
@@ -53,12 +53,22 @@ def notice_digest(spark: SparkSession, source: Source, period_seconds: int = DAY
     Both rules fire far too often to be read one by one. A line has the time and message of the
     host's first notice in the period, the time of its last, and their number.
     """
-    notices = _all_notices(spark, source).select(
-        period_start("conn.ts", period_seconds).alias("period_start"),
+    return digest(as_findings(_both_rules(spark, source)), period_seconds)
+
+
+def as_findings(notices: DataFrame) -> DataFrame:
+    """Notices in the columns that all rules and policies share."""
+    return notices.selectExpr("rule", "conn.ts", "conn.id_orig_h AS host", "msg AS detail")
+
+
+def digest(findings: DataFrame, period_seconds: int = DAY) -> DataFrame:
+    """One line per period, `rule` and `host` of findings that also have a `ts` and a `detail`."""
+    notices = findings.select(
+        period_start("ts", period_seconds).alias("period_start"),
         "rule",
-        F.col("conn.id_orig_h").alias("host"),
-        F.col("conn.ts").alias("first_seen"),
-        F.col("msg").alias("first_msg"),
+        "host",
+        F.col("ts").alias("first_seen"),
+        F.col("detail").alias("first_msg"),
     )
     return first_per_group(
         notices,
@@ -84,7 +94,7 @@ def notices_with_hostnames(
         .withColumn("id_resp_h", F.explode(items("answers")))
     )
     ends = (f"conn.{column}" for column in ("ts", "uid", "id_orig_h", "id_resp_h"))
-    notices = _all_notices(spark, source).select("rule", "msg", *ends)
+    notices = _both_rules(spark, source).select("rule", "msg", *ends)
     return asof_join(notices, answers, ["id_resp_h"], "resp_hostname", max_age_seconds)
 
 
@@ -118,10 +128,15 @@ def notice_entries(first_connections: DataFrame, requests: DataFrame) -> DataFra
     return devices.union(entries("plaintext_http", _plaintext_requests(timed(requests))))
 
 
-def _all_notices(spark: SparkSession, source: Source) -> DataFrame:
-    sightings = device_sightings(read_table(spark, source, "conn_log"))
+def replayed_notices(connections: DataFrame, requests: DataFrame) -> DataFrame:
+    """The `notice_entries` of stored logs."""
+    sightings = device_sightings(connections)
     earliest = first_per_group(sightings, DEVICE, ["ts", "uid", "id_resp_h", "id_resp_p"])
-    return notice_entries(earliest, read_table(spark, source, "http_log"))
+    return notice_entries(earliest, requests)
+
+
+def _both_rules(spark: SparkSession, source: Source) -> DataFrame:
+    return replayed_notices(*(read_table(spark, source, log) for log in ("conn_log", "http_log")))
 
 
 def _with_device_key(rows: DataFrame) -> DataFrame:
