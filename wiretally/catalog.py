@@ -22,6 +22,8 @@ from wiretally.plans import (
     malware,
     names,
     notices,
+    policies,
+    salvage,
     sensor,
     software,
     ssh,
@@ -34,7 +36,7 @@ from wiretally.streaming import notices as live_notices
 
 _MODULES = (
     *(dashboard, custom, notices, archive, connections, sensor, inventory, certificates, software),
-    *(ssh, web, names, malware, behaviour, devices, traffic, estimates, topology),
+    *(ssh, web, names, malware, behaviour, devices, traffic, estimates, topology, policies, salvage),
     *(summarised, services, clusters, forecast, anomalies, dns_names),
 )
 
