@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_rows, rows_of, sql_rows, tuples_of
-from tests.support.made_up import log_table
+from tests.support.made_up import log_table, write_tables
 from tests.support.raw_files import log_text, write_files
 from wiretally.ingest import import_logs
 from wiretally.plans import dashboard
@@ -59,11 +59,13 @@ def test_longer_ranges_get_longer_intervals():
 
 def test_a_refresh_replaces_all_nine_panels(spark, sample_tables, odd_tables, tmp_path):
     for tables in (sample_tables, odd_tables):
-        summary = dashboard.dashboard_refresh(spark, tables, output_dir=str(tmp_path))
+        folders = {"output_dir": str(tmp_path), "publish_dir": f"{tmp_path}/open"}
+        summary = dashboard.dashboard_refresh(spark, tables, **folders)
         published, totals = Store(spark, str(tmp_path)), []
         for panel, measure in dashboard.PANEL_MEASURES.items():
             rows = sql_rows(tables, statement(panel))
             assert_rows(published.read(panel), rows)
+            assert len(pq.read_table(tmp_path / "open" / panel)) == len(rows)
             totals.append((panel, len(rows), sum(row[measure] or 0 for row in rows)))
         assert_rows(summary, totals)
 
@@ -91,7 +93,19 @@ def test_a_panel_written_for_a_loosely_typed_database_runs_as_it_is(spark, tmp_p
     assert_rows(custom_panel(spark, store_dir, query, 100_900, 200_900), [(120.0, "a", 20.0)])
     assert_rows(custom_panel(spark, store_dir, "SELECT count(*) FROM meter"), [(6,)])
     outside = "SELECT count(*) FROM meter WHERE ts < $__from / 1000 OR ts >= $__to / 1000"
-    assert_rows(custom_panel(spark, store_dir, outside, 100_900, 200_900, whole_logs=True), [(2,)])
+    assert_rows(custom_panel(spark, store_dir, outside, 100_900, 200_900), [(2,)])
     ledger = custom_panel(spark, store_dir, "SELECT filepath, rows_imported FROM _processed_files")
     assert_rows(ledger, [("2025-03-01/meter.log", 6)])
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
+def test_the_macros_hide_no_rows_from_the_rest_of_a_query(spark, tmp_path):
+    rows = [{"ts": ts, "id_orig_h": h} for ts, h in (("5", "old"), ("150", "old"), ("150", "new"))]
+    tables = write_tables(tmp_path, {"conn_log": rows})
+    never_before = """
+        SELECT id_orig_h FROM conn WHERE ts >= $__from / 1000 AND ts < $__to / 1000
+        AND id_orig_h NOT IN (SELECT id_orig_h FROM conn WHERE ts < $__from / 1000)
+    """
+    assert_rows(custom_panel(spark, tables, never_before, 100_000, 200_000), [("new",)])
+    commented = "SELECT count(*) FROM conn -- not only from $__from to $__to"
+    assert_rows(custom_panel(spark, tables, commented, 100_000, 200_000), [(3,)])

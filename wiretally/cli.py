@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
@@ -14,7 +15,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from wiretally.catalog import JOBS, LIVE_JOBS
-from wiretally.functions.times import END_OF_TIME, TimeRange, midnight
+from wiretally.functions.times import DAY, END_OF_TIME, TimeRange, midnight
 from wiretally.incremental.updates import update_all
 from wiretally.ingest import (
     ImportConfig,
@@ -25,6 +26,8 @@ from wiretally.ingest import (
     run_history,
 )
 from wiretally.ingest.options import OPTION_KEYS
+from wiretally.ingest.publishing import publish_store
+from wiretally.ingest.retention import expire_rows
 from wiretally.session import build_session
 from wiretally.sources.archive import pack_log_folder
 from wiretally.sources.imported import ImportedLogs
@@ -36,11 +39,14 @@ from wiretally.streaming.tables import file_pickup
 log = logging.getLogger("wiretally")
 
 _LOG_LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR")
+_DATED_PARAMETERS = (
+    "from_ms to_ms ranges_ms history_from forecast_from score_from training_days".split()
+)
 _IMPORT_SWITCHES = {
     "--add-new-columns": "widen tables instead of rejecting files with new columns",
     "--replace-changed-files": "let a changed file replace its rows instead of adding to them",
     "--quoted-cells": "let a cell that starts with a double quote span tabs and lines",
-    "--rehash": "hash even files whose size and time are unchanged",
+    "--trust-size-and-time": "do not hash files whose size and time are unchanged",
 }
 
 
@@ -84,6 +90,16 @@ def _parser() -> argparse.ArgumentParser:
     add("--database", required=True)
     add("--summaries-dir", required=True, help="folder that keeps the summaries between updates")
 
+    add = command("publish", _publish).add_argument
+    add("--database", required=True)
+    add("--publish-dir", required=True, help="folder that other tools read")
+    add("--from-ms", type=int, default=0, help="start of the panels' range")
+    add("--to-ms", type=int, default=END_OF_TIME * 1000, help="end of the panels' range")
+
+    add = command("expire", _expire).add_argument
+    add("--database", required=True)
+    add("--keep-days", type=int, required=True, help="how long before now a row may lie")
+
     add = command("pack", _pack).add_argument
     add("--logs-dir", required=True, help="the sensor's base folder")
     add("--tables-dir", required=True, help="folder that gets the table log_archive")
@@ -146,6 +162,17 @@ def _update(options: argparse.Namespace) -> None:
     update_all(_session(), options.database, options.summaries_dir).show(truncate=False)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Publish a store's logs, its ledger and the panels as plain Parquet folders."""
+    folders, span = (options.database, options.publish_dir), (options.from_ms, options.to_ms)
+    publish_store(_session(), *folders, *span).show(1000, truncate=False)
+
+
+def _expire(options: argparse.Namespace) -> None:
+    """Take the rows that are past their retention out of a store's tables."""
+    expire_rows(_session(), options.database, options.keep_days * DAY, int(time.time())).show(1000)
+
+
 def _pack(options: argparse.Namespace) -> None:
     """Add new versions of raw files to the archive table, which the file audits read."""
     print(pack_log_folder(_session(), options.logs_dir, options.tables_dir), "files packed")
@@ -164,6 +191,10 @@ def _run(options: argparse.Namespace) -> None:
     """Run a batch job."""
     job, source = JOBS[options.job], options.source
     parameters = _checked(job, options.parameters)
+    for name in _parameter_names(job):
+        if name in _DATED_PARAMETERS and name not in parameters:
+            usual = inspect.signature(job).parameters[name].default
+            log.warning("%s is not given, so the site's default applies: %s", name, usual)
     if options.since or options.before:
         source = Within(source, TimeRange(options.since or 0, options.before or END_OF_TIME))
     result = job(_session(), source, **parameters)
@@ -178,7 +209,7 @@ def _live(options: argparse.Namespace) -> None:
     spark, logs_dir = _session(), options.logs_dir
     if options.job in LIVE_JOBS:
         job, logs = LIVE_JOBS[options.job]
-        streams = (stream_log_files(spark, logs_dir, name) for name in logs)
+        streams = (stream_log_files(spark, logs_dir, name, options.output_dir) for name in logs)
         table = job(*streams, options.output_dir, **_checked(job, options.parameters))
     else:
         table = file_pickup(watch_log_folders(spark, logs_dir), options.output_dir, logs_dir)

@@ -13,6 +13,7 @@ from wiretally.incremental.updates import update_summary
 from wiretally.plans import dashboard
 from wiretally.session import scratch_folder
 from wiretally.sources.tables import Source, read_table
+from wiretally.storage import Store, last_applied
 
 # Each panel with the summary that answers it, and how to make it from that summary's totals.
 _PANELS: dict[str, tuple[Summary, Callable[[DataFrame], DataFrame]]] = {
@@ -34,14 +35,17 @@ def panel_from_summaries(
 ) -> DataFrame:
     """The same rows as the table panel of that name, without scanning the logs of whole days.
 
-    The summary in `summaries_dir` is first brought up to date. Besides newly imported rows, only
-    the partial days at the two ends of the range are read from the logs, however long it is.
+    Only the partial days at the two ends of the range are read from the logs, however long it is.
+    A summary in `summaries_dir` into which the caller merges numbered batches is used as it stands.
+    Any other is first brought up to date, for which an import store gives just its new rows.
     """
     if panel not in _PANELS:
         raise ValueError(f"panel must be one of {', '.join(_PANELS)}")
     summary, make_panel = _PANELS[panel]
     summaries_dir = summaries_dir or scratch_folder(spark, "summaries")
-    store = update_summary(spark, source, summaries_dir, summary)
+    store = Store(spark, f"{summaries_dir}/{summary.table}")
+    if not last_applied(store):
+        store = update_summary(spark, source, summaries_dir, summary)
 
     head, whole_days, tail = TimeRange.from_millis(from_ms, to_ms).split_at_midnights()
     rows = summary.stored_in(store, whole_days)

@@ -29,6 +29,7 @@ from wiretally.operators.ordered import with_rank
 from wiretally.session import run_together
 from wiretally.sources.tables import Source, read_timed
 from wiretally.storage import Store, open_output
+from wiretally.storage.plain import publish_tables
 
 TOP_NAMES = 30
 TOP_NAMES_OVER_TIME = 20
@@ -222,11 +223,13 @@ def dashboard_refresh(
     from_ms: int = FROM_MS,
     to_ms: int = TO_MS,
     output_dir: str | None = None,
+    publish_dir: str | None = None,
 ) -> DataFrame:
     """Publish all nine panels in place of the last ones, and return each one's size and total.
 
     Readers switch to the new panels all at once. The top lists are cut from the fuller panels once
-    those are written, which saves four of ten scans of the logs.
+    those are written, which saves four of ten scans of the logs. With `publish_dir`, other tools
+    find each panel as plain Parquet in the subfolder of its name.
     """
     store = open_output(spark, output_dir, "dashboard")
     from_logs = (
@@ -239,6 +242,8 @@ def dashboard_refresh(
     _write_panels(store, {job.__name__: job(spark, source, from_ms, to_ms) for job in from_logs})
     _write_panels(store, _top_panels(store, _lookups(spark, source, from_ms, to_ms)))
     store.commit()
+    if publish_dir:
+        publish_tables(spark, {panel: store.read(panel) for panel in PANEL_MEASURES}, publish_dir)
 
     summaries = (
         store.read(panel).select(

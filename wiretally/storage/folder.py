@@ -44,6 +44,12 @@ class Folder:
     def rename(self, name: str, new_name: str) -> bool:
         return self._files.rename(self._path(name), self._path(new_name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename to a place whose parent need not exist yet, or fail."""
+        self._files.mkdirs(self._path(new_name).getParent())
+        if not self.rename(name, new_name):
+            raise OSError(f"cannot move {name} to {new_name} in {self.location}")
+
     def claim(self, subfolder: str, file_name: str, text: str) -> bool:
         """Make a new subfolder appear with one whole file in it; False if its name is taken.
 
