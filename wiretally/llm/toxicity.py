@@ -122,10 +122,10 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
         return folded, minhash.get().band_keys(shingle_sets(folded, _COPY_SHINGLE_WORDS))
 
     different = (
-        labelled.repartition(spark.sparkContext.defaultParallelism, "text")
-        .groupBy("text")
+        labelled.groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
         .withColumn("example", F.xxhash64("text"))
+        .repartition(spark.sparkContext.defaultParallelism, "example")
     )
     examples = checkpoint(map_column(different, "text", compute, "text string, bands array<long>"))
     first_in_all_bands = (
