@@ -33,8 +33,8 @@ def brute_force(rows: list[tuple[int, str]], width: int) -> list[tuple]:
 
 
 def edited(text: list[str], edits: int, seed: object) -> str:
-    changed = list(text)
-    for at, word in zip(random.Random(str(seed)).sample(range(len(text)), edits), words(edits, seed)):
+    changed, places = list(text), random.Random(str(seed)).sample(range(len(text)), edits)
+    for at, word in zip(places, words(edits, seed)):
         changed[at] = word
     return " ".join(changed)
 

@@ -46,9 +46,9 @@ LAYOUTS = [
     "<article>{title}{start}<div class=ad-slot>{talk}</div><div>Advertisement</div>{menu}"
     "<form>{talk}<button>Send</button></form>{rest}<div class=comments>{talk}</div></article>",
     "{title}<section>{start}</section><aside>{talk}</aside><section>{rest}</section>{menu}",
-    "<div role=main>{title}{body}</div><div><article><a href=/n>Next</a><p>A teaser.</article></div>",
+    "<div role=main>{title}{body}</div><div><article><a href=/n>Next</a><p>A teaser.</article>",
     "<main><div>{title}{body}</div><div><h3>3 Comments</h3><div><b>Al</b>{talk}</div></div></main>",
-    "{menu}{title}{body}<p hidden>{talk}{menu}".replace("<p hidden>{talk}", "<div hidden>{talk}</div>"),
+    "{menu}{title}{body}<div hidden>{talk}</div>{menu}",
 ]
 
 

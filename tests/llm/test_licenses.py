@@ -24,7 +24,8 @@ def names(matches: list[tuple]) -> list[str]:
 
 def test_every_template_is_found_as_itself_wherever_it_stands(scanner):
     for before in (0, 1, 7, 130):
-        texts = [f"{prose(before, 1)} {text.upper()} {prose(before, 2)}" for _, text in COMMON_TEMPLATES]
+        around = prose(before, 1)
+        texts = [f"{around} {text.upper()} {around}" for _, text in COMMON_TEMPLATES]
         assert list(map(names, scanner.scan(texts))) == [[name] for name, _ in COMMON_TEMPLATES]
 
 
@@ -80,7 +81,7 @@ def test_the_sample_equals_a_search_for_its_notices(spark, sample_tables):
         "MIT": r"the MIT License\b",
     }
     expected = [
-        (row["doc_id"], [n for n, notice in notices.items() if re.search(notice, row["text"], re.I)])
+        (row["doc_id"], [name for name in notices if re.search(notices[name], row["text"], re.I)])
         for row in stored_rows(sample_tables, "documents")
     ]
     assert_rows(license_findings(spark, sample_tables).drop("matches"), expected)

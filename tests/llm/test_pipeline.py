@@ -41,3 +41,7 @@ def test_each_stage_drops_its_own_cases_from_what_the_last_one_kept(spark, tmp_p
         assert_rows(spark.read.parquet(f"{tables}/stages/{name}"), [(*r, *EXTRA) for r in rows])
     decoded = pieces.decode(encoded, PIECE_MODEL, keep=["doc_id", "round_trips"])
     assert_rows(decoded, [(doc_id, True, text or "") for doc_id, text in clean])
+
+
+def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []

@@ -46,7 +46,8 @@ def test_odd_vectors_have_defined_results(spark):
     rows += [(8, [1.0, None]), (9, [math.nan]), (10, [-math.inf])]
     table = small_table(spark, rows, "vec_id bigint, id array<float>")
     table = table.withColumns({"vector": quantise(F.col("id"), 2), "score": F.lit("x")})
-    assert_rows(top_inner_products(table, table, 9, skip_own_id=True), brute_force(usable, usable, 9))
+    found = top_inner_products(table, table, 9, skip_own_id=True)
+    assert_rows(found, brute_force(usable, usable, 9))
     assert top_inner_products(table, table.limit(0), 3).collect() == []
     assert top_inner_products(table.limit(0), table, 3).collect() == []
     with pytest.raises(TypeError, match="quantise"):

@@ -46,10 +46,11 @@ def test_header_lines_become_equivalent_fields(version):
 
     offsets, records = zip(*convert("old.arc"))
     assert list(offsets) == [sum(map(len, content[:at])) for at in range(4)]
+    http = "application/http;msgtype=response"
     names = ("WARC-Type", "WARC-Target-URI", "WARC-Date", "Content-Type")
     assert [tuple(map(each.fields.get, names)) for each in records] == [
         ("warcinfo", None, "1999-01-02T03:04:05Z", "application/warc-fields"),
-        ("response", "http://a.test/a%20b", "1999-01-02T03:04:05Z", "application/http;msgtype=response"),
+        ("response", "http://a.test/a%20b", "1999-01-02T03:04:05Z", http),
         ("response", "dns:a.test", "2000-01-02T03:04:00Z", "text/dns"),
         ("resource", "ftp://a.test/", "2000-01-02T03:04:00Z", "application/octet-stream"),
     ]
@@ -120,4 +121,5 @@ def test_a_folder_is_converted_and_read_back(spark, tmp_path):
 
 def test_no_files_give_no_records(spark, tmp_path):
     none, folder = small_table(spark, [], "path string"), str(tmp_path)
-    assert resolve_revisits(read_warc(convert_to_warc(none, folder, folder), folder)).collect() == []
+    written = convert_to_warc(none, folder, folder)
+    assert resolve_revisits(read_warc(written, folder)).collect() == []

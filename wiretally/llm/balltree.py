@@ -41,8 +41,8 @@ class Ball:
 class Search:
     """Branch and bound for a block of queries (Ram and Gray, 2012).
 
-    No point in a ball scores more than `query · centre + |query| × radius`. A query leaves out every
-    ball for which that is below its floor: the kth best score known so far, here or in other shards.
+    No point in a ball scores more than `query · centre + |query| × radius`. A query skips every
+    ball for which that is below its floor: the kth best score known so far from any shard.
     """
 
     def __init__(
@@ -61,7 +61,8 @@ class Search:
         self._point_ids, self._points, self._real_points = ids, points, points.astype(float)
         longest = np.linalg.norm(self._real_points, axis=1).max() * self._norms.max()
         self._reals_are_exact = longest < 2.0**52
-        root, everyone = Ball.around(self._real_points, np.argsort(ids), leaf_rows), self._everyone
+        root = Ball.around(self._real_points, np.argsort(ids), leaf_rows)
+        everyone = np.arange(len(self._ids))
         first_leaf = np.empty(len(everyone), np.int64)
         self._descend(root, everyone, first_leaf)
 
@@ -79,15 +80,11 @@ class Search:
         query, place = np.nonzero(self._best_scores > LOWEST)
         return self._ids[query], self._best_ids[query, place], self._best_scores[query, place]
 
-    @property
-    def _everyone(self) -> np.ndarray:
-        return np.arange(len(self._ids))
-
     def _bounds(self, ball: Ball, active: np.ndarray) -> np.ndarray:
         return self._reals[active] @ ball.centre + self._norms[active] * ball.radius
 
     def _descend(self, ball: Ball, active: np.ndarray, first_leaf: np.ndarray) -> None:
-        """Let each query follow its own highest bounds to one leaf, which raises its floor early."""
+        """Let each query follow its own highest bounds to one leaf, to raise its floor early."""
         if not ball.children:
             first_leaf[active] = ball.rows[0]
             self._scan(ball, active)

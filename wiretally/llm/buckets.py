@@ -90,15 +90,15 @@ def _dealt(members: DataFrame, turn: int) -> DataFrame:
 
 
 def _tiled(members: DataFrame) -> DataFrame:
-    """The members in a `cell` for every two parts of their bucket, unless both are of its `main`."""
+    """The members in a `cell` for every two parts of their bucket, but for two of its `main`."""
     outer, inner, draw = F.col("outer_parts"), F.col("main_parts"), F.xxhash64("node", "bucket")
     is_main = F.col("label") == F.col("main")
     part = F.when(is_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0).cast("long"), F.when(is_main, outer).otherwise(outer + inner) - 1)
+    partners = F.when(is_main, outer).otherwise(outer + inner)
     cell = F.xxhash64("bucket", F.least("part", "partner"), F.greatest("part", "partner"))
     return (
         members.withColumn("part", part)
-        .withColumn("partner", F.explode(partners))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
         .where("part <> partner")
         .select("node", "label", cell.alias("cell"))
     )
@@ -188,7 +188,8 @@ class _Judge:
             .agg(F.collect_list(F.struct("node", "label", "text")).alias("texts"))
         )
         added = "nodes array<struct<node: bigint, old_label: bigint, label: bigint>>"
-        return map_column(filled, "texts", compute, added, ["cell"]).select("cell", F.inline("nodes"))
+        compared = map_column(filled, "texts", compute, added, ["cell"])
+        return compared.select("cell", F.inline("nodes"))
 
     def regroup(self, crowd: DataFrame) -> DataFrame:
         """The nodes in new buckets, such that any two that are linked share a bucket or a label.

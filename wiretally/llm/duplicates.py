@@ -130,8 +130,8 @@ def _with_leaders(
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    width = similarity.shingle_words
-    minhash = PerWorker(texts.sparkSession, CirculantMinHash, similarity.bands, similarity.band_rows)
+    spark, width = texts.sparkSession, similarity.shingle_words
+    minhash = PerWorker(spark, CirculantMinHash, similarity.bands, similarity.band_rows)
 
     def compute(column: pa.Array) -> tuple[list[int], list[bytes], pa.Array]:
         sets = shingle_sets(column, width)

@@ -19,9 +19,13 @@ BLOCK_TAGS = HEADINGS | frozenset(
 )
 
 # The elements without content, those whose content is no markup, and those that show no prose.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
-SILENT_TAGS = frozenset("audio button canvas datalist object option select svg template video".split())
+SILENT_TAGS = frozenset(
+    "audio button canvas datalist object option select svg template video".split()
+)
 
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
 IMPLIED_ENDS = {

@@ -45,6 +45,7 @@ COMMON_EXCEPTIONS = (
 )
 
 _SPACE, _TEXT_END, _DROPPED = ord(" "), ord("\n"), 0
+_LOOSE_ACCENTS = range(0x300, 0x370)
 _MOST_SPELLINGS = 64
 
 
@@ -84,7 +85,7 @@ class Folding:
         plain = unicodedata.normalize("NFKC", character)
         plain = plain if len(plain) == 1 and character not in self._latin else character
         category = unicodedata.category(plain)
-        if category in ("Cf", "Me") or "̀" <= plain <= "ͯ":
+        if category in ("Cf", "Me") or ord(plain) in _LOOSE_ACCENTS:
             return _DROPPED
         if category[0] in "LM":
             return ord(self._latin.get(plain) or plain.lower()[0])

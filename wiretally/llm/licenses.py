@@ -125,15 +125,15 @@ class Scanner:
     def scan(self, texts: Sequence[str]) -> list[list[tuple[str, float, int, int]]]:
         tokens = self._tokenise(texts)
         shingles = run_hashes(tokens.hashes, SHINGLE_WORDS)
-        known = self._known.find(shingles)
-        matches = [m for size in self._classes for m in size.matches(shingles, tokens.offsets, known)]
+        known, offsets = self._known.find(shingles), tokens.offsets
+        matches = [m for size in self._classes for m in size.matches(shingles, offsets, known)]
 
         found, claimed = [[] for _ in texts], set()
         for match in sorted(matches):
             first, last = match.shingles[0], match.shingles[-1]
             if 2 * len(claimed.intersection(match.shingles)) <= len(match.shingles):
                 claimed.update(match.shingles)
-                text = owners(tokens.offsets, first)
+                text = owners(offsets, first)
                 span = (tokens.starts[first], tokens.ends[last + SHINGLE_WORDS - 1])
                 start, end = (int(at - tokens.text_starts[text]) for at in span)
                 found[text].append((self._names[match.template], match.containment, start, end))
@@ -184,8 +184,8 @@ class _SizeClass:
         reached = np.maximum(np.concatenate([known, known - self._stride]), first)
         starts, one_each = np.unique(reached - (reached - first) % self._stride, return_index=True)
         stops = np.minimum(starts + 2 * self._stride, end[one_each])
-        enough = np.searchsorted(known, stops) - np.searchsorted(known, starts) >= self._least_needed
-        return np.column_stack([starts, stops])[enough].tolist()
+        held = np.searchsorted(known, stops) - np.searchsorted(known, starts)
+        return np.column_stack([starts, stops])[held >= self._least_needed].tolist()
 
     def _retrieve(self, window: np.ndarray) -> set[int]:
         keys = self._band_keys(window)

@@ -13,7 +13,7 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
 from wiretally.llm.tasks import lists
-from wiretally.llm.words import Words, combine, mix, offsets_of, run_hashes
+from wiretally.llm.words import Words, combine, offsets_of, run_hashes
 
 _SHINGLES_PER_STEP = 1024
 _CELLS_PER_PRODUCT = 1 << 22

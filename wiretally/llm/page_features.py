@@ -59,7 +59,7 @@ _LEAD_BLOCKS = 3
 
 
 class Features(NamedTuple):
-    """The features of a block, each between 0 and 1, or the weights that a classifier gives them."""
+    """The features of a block, each between 0 and 1, or a classifier's weights for them."""
 
     constant: float
     length: float
@@ -170,7 +170,7 @@ class _Layout:
         return furniture
 
     def declared_articles(self, prose: Sequence[float]) -> list[Element]:
-        """The outermost elements that the markup calls the article, unless they are mere teasers."""
+        """The outermost elements that the markup calls the article, unless they are teasers."""
         sums = _Sums(prose)
         for tag in ("article", "main"):
             found: list[Element] = []

@@ -56,7 +56,7 @@ def corpus_lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's toxicity `score`, the label `predicted` by it, and whether it is `held_out`."""
+    """Each document's toxicity `score`, its `predicted` label, and whether it is `held_out`."""
     docs, lexicon = read_texts(spark, tables_dir, "documents"), corpus_lexicon(spark, tables_dir)
     return score_toxicity(docs, lexicon, keep=["doc_id"]).select(
         "doc_id",
@@ -89,7 +89,7 @@ def nearest_embeddings(
 
 
 def shard_assignments(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
-    """Each document's `shard` and `slot`, with shards of equal bytes by language, source and length.
+    """Each document's `shard` and `slot`, in equal shards cut by language, source and length.
 
     A document's `size` is that of its text plus a separator, and `text_crc32` lets a reader of the
     shard check the text. Equal texts take the least of their metadata, so that they stay together.
@@ -110,14 +110,16 @@ def shard_assignments(spark: SparkSession, tables_dir: str, shards: int = 8) ->
         .agg(F.min("metadata").alias("shared"), F.max("metadata").alias("other"))
         .where("shared <> other")
     )
-    placed = lookup_join(manifest, copies.drop("other"), "text_hash", "left")
-    placed = placed.withColumn("metadata", F.coalesce("shared", "metadata")).select("*", "metadata.*")
+    placed = (
+        lookup_join(manifest, copies.drop("other"), "text_hash", "left")
+        .withColumn("metadata", F.coalesce("shared", "metadata"))
+        .select("*", "metadata.*")
+    )
     assigned = assign_shards(
         placed, F.col("size"), dimensions, shards=shards, group=F.col("text_hash")
     )
-    return assigned.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:

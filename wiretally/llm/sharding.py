@@ -156,7 +156,7 @@ def _grow_tree(points: DataFrame, axes: int, shards: int, slack: int) -> list[Da
                 children |= {node: left, node + left: leaves[node] - left}
 
         axes_of = small_table(spark, splits.values(), f"{_SPLIT}, right int")
-        keyed = points.join(F.broadcast(axes_of), "node").select("node", "size", _key().alias("key"))
+        keyed = points.join(F.broadcast(axes_of), "node").withColumn("key", _key())
         cuts = [(*splits[node], cut) for node, cut in _weighted_cuts(keyed, ranges, slack).items()]
         levels.append(small_table(spark, cuts, f"{_SPLIT}, right int, cut bigint"))
         points, leaves = _descend(points, levels[-1]), children
@@ -167,6 +167,7 @@ def _weighted_cuts(keyed: DataFrame, ranges: list[_Range], slack: int) -> dict[i
     """For each node, the key before which its rows weigh as nearly as possible what is wanted."""
     cuts = {}
     up_to_here = Window.partitionBy("node").orderBy("first")
+    extent = (F.min("key").alias("first"), F.max("key").alias("last"))
     while ranges:
         searched = small_table(
             keyed.sparkSession,
@@ -177,7 +178,7 @@ def _weighted_cuts(keyed: DataFrame, ranges: list[_Range], slack: int) -> dict[i
             keyed.join(F.broadcast(searched), "node")
             .where("key BETWEEN first AND last")
             .groupBy("node", "wanted", F.expr("shiftright(key, shift)"))
-            .agg(F.min("key").alias("first"), F.max("key").alias("last"), F.sum("size").alias("size"))
+            .agg(*extent, F.sum("size").alias("size"))
             .withColumn("wanted", F.col("wanted") - F.sum("size").over(up_to_here) + F.col("size"))
             .where("0 <= wanted AND wanted < size")
         )

@@ -31,6 +31,7 @@ def count_tokens(
 
     `tokenizer_path` names a byte-level BPE in the JSON format of the `tokenizers` library, and the
     counts equal that library's: no token is added, and a special string in the text is one token.
+    They can differ only next to letters so new that just one of `regex` and the library knows them.
     Nothing is shuffled.
 
     Null and empty texts count 0. Repeated rows stay repeated, other columns may hold nulls, and
@@ -56,7 +57,7 @@ def _merge_tables(tokenizer: Mapping) -> tuple[list[int], list[tuple[int, int, i
         or any(token[flag] for token in specials for flag in ("single_word", "lstrip", "rstrip"))
     )
     if unsupported:
-        raise ValueError("only a plain byte-level BPE tokenizer without a normaliser can be counted")
+        raise ValueError("only a plain byte-level BPE without a normaliser can be counted")
     symbol = model["vocab"]
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     return (

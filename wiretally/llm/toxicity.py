@@ -112,7 +112,7 @@ def learn_lexicon(
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
-    """`example`, folded `text` and `toxic`. A family of near copies would make all its words rude."""
+    """`example`, folded `text` and `toxic`. Near copies would make all their words look rude."""
     spark = labelled.sparkSession
     folding = PerWorker(spark, Folding)
     minhash = PerWorker(spark, CirculantMinHash, _COPY_BANDS, _COPY_ROWS, 20)

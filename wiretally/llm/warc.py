@@ -211,8 +211,8 @@ def _convert_file(source: str, target: str, orders: list[File], level: int) -> F
             if offset in originals:
                 record = record.as_revisit(*originals[offset])
                 report["revisits"] += 1
-            plain = record.serialised()
-            output.write(gzip.compress(plain, level, mtime=0) if arc_path.endswith(".gz") else plain)
+            plain, is_packed = record.serialised(), arc_path.endswith(".gz")
+            output.write(gzip.compress(plain, level, mtime=0) if is_packed else plain)
     return report
 
 
