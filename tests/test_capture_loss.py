@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from collections import defaultdict
 from datetime import date
 
@@ -27,7 +28,8 @@ def test_loss_is_weighed_by_traffic_and_repeats_count_once(spark):
     )
 
 
-def test_a_log_without_a_table_is_read_from_the_archive(spark, sample_tables):
+def test_a_log_without_a_table_is_read_from_the_archive(spark, sample_tables, tmp_path):
+    shutil.copy(f"{sample_tables}/log_archive.parquet", tmp_path)
     model = SlowStore(add_new_columns=True)
     model.run(state(stored_rows(sample_tables, "log_archive")))
     days = defaultdict(list)
@@ -36,5 +38,5 @@ def test_a_log_without_a_table_is_read_from_the_archive(spark, sample_tables):
             days[utc(float(ts)).date()].append(int(gaps))
 
     assert days
-    found = capture_loss_by_day(spark, sample_tables).select("day", "reports", "gaps")
+    found = capture_loss_by_day(spark, str(tmp_path)).select("day", "reports", "gaps")
     assert_rows(found, [(day, len(gaps), sum(gaps)) for day, gaps in days.items()])
