@@ -36,8 +36,8 @@ from wiretally.streaming import notices as live_notices
 
 _MODULES = (
     *(dashboard, custom, notices, archive, connections, sensor, inventory, certificates, software),
-    *(ssh, web, names, malware, behaviour, devices, traffic, estimates, topology, policies, salvage),
-    *(summarised, services, clusters, forecast, anomalies, dns_names),
+    *(ssh, web, names, malware, behaviour, devices, traffic, estimates, topology),
+    *(policies, salvage, summarised, services, clusters, forecast, anomalies, dns_names),
 )
 
 

@@ -144,7 +144,8 @@ def _partition_old_bookkeeping(logs: ImportedLogs) -> None:
 def _without_changed(inspected: DataFrame, base: str | None) -> tuple[DataFrame, int]:
     """The files, with a problem for those that are no longer as inspected, and their number."""
     is_due = F.col("problem").isNull() & ~F.col("unchanged")
-    due = inspected.where(is_due).repartition(inspected.sparkSession.sparkContext.defaultParallelism)
+    cores = inspected.sparkSession.sparkContext.defaultParallelism
+    due = inspected.where(is_due).repartition(cores)
     rechecked = map_files(due, base, reader.recheck, inspected.columns, "has_changed boolean")
     marked = rechecked.withColumn("problem", F.when(F.col("has_changed"), CHANGED_WHILE_READ))
     files, seen = checkpoint_observing(

@@ -80,7 +80,7 @@ def score_with_saved_models(
 
 
 def save_version(spark: SparkSession, model: PipelineModel | None, model_dir: str) -> int:
-    """Save a model under the next free number, which is returned. Earlier versions stay as they are.
+    """Save a model under the next free number, which is returned. Earlier versions stay.
 
     A number appears only once its model is whole. A training without labels is a version too.
     """

@@ -1,10 +1,10 @@
 """Window functions over ordered groups of any size.
 
 A plain window sorts each group in one task, which is right for all but the groups measured to be
-large. Their rows are range-partitioned by group and order into pieces of equal size, however they are
-spread over time. The window runs inside each piece, and what earlier pieces hold of a cut group is
-carried into the later ones. At most one group is cut at each boundary, so all that is collected or
-broadcast is bounded by the number of pieces, which `spark.sql.shuffle.partitions` limits.
+large. Their rows are range-partitioned by group and order into pieces of equal size, however they
+are spread over time. The window runs inside each piece, and what earlier pieces hold of a cut group
+is carried into the later ones. At most one group is cut at each boundary, so what is carried is
+bounded by the number of pieces, which `spark.sql.shuffle.partitions` limits.
 """
 
 from __future__ import annotations

@@ -70,8 +70,8 @@ def vulnerable_software(
 def software_patch_status(spark: SparkSession, source: Source) -> DataFrame:
     """What each host runs now, by the software log and banners together, and how it got there.
 
-    `changes` and `downgrades` count the steps to the `current_version`. `open_flaws` lists the rules
-    that match it, and `past_flaws` those that matched only earlier versions.
+    `changes` and `downgrades` count the steps to the `current_version`. `open_flaws` lists the
+    rules that match it, and `past_flaws` those that matched only earlier versions.
     """
     version, before = F.col("version"), F.col("before")
     versions = (

@@ -31,7 +31,7 @@ _JSON_PUNCTUATION = re.compile(r"[ \t]*([{:,}])[ \t]*")
 
 
 def salvage(access: FileAccess, file: File) -> Iterator[File]:
-    """A file's recoverable `rows` in blocks, as mappings of columns to cells, or why it has none."""
+    """A file's recoverable `rows` in blocks, as pairs of column and cell, or why it has none."""
     content, header = file["content"], None
     try:
         for line in _lines(content):
@@ -56,7 +56,7 @@ def salvage(access: FileAccess, file: File) -> Iterator[File]:
 
 
 def _lines(content: bytes) -> Iterator[str]:
-    """The lines that are valid UTF-8 and not empty, less one that a cut in gzip leaves unfinished."""
+    """The lines that are valid UTF-8 and not empty, less one that torn gzip leaves open."""
     if content.startswith(_GZIP_MARK):
         parts = _inflated(content)
     else:

@@ -225,7 +225,7 @@ def inspect_and_report(access: FileAccess, file: File, reports: FileAccess) -> I
             files, folder = reports.located
             files.create_dir(folder)
             name = hashlib.sha256(file["path"].encode()).hexdigest()
-            report = {"path": file["path"], "problem": found["problem"], "error": found.get("error")}
+            report = {key: (file | found).get(key) for key in ("path", "problem", "error")}
             with files.open_output_stream(f"{folder}/{name}.json") as stream:
                 stream.write(json.dumps(report).encode())
         yield found
