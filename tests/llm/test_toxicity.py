@@ -43,7 +43,8 @@ def test_disguises_are_folded(text, folded):
         ("idiots idiotic", 20),
         ("idiotype", 0),
         ("utter trash", 100),
-        ("1oser", 1000),
+        ("1oser 1d10t", 1010),
+        ("ioser ldiot", 0),
     ],
 )
 def test_only_whole_and_outermost_matches_weigh(text, weight):

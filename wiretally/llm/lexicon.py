@@ -21,9 +21,10 @@ HOMOGLYPHS = {
     "u": "υ", "v": "ν", "w": "ԝ", "x": "хХχΧ", "y": "уУΥ", "z": "Ζ",
 }
 
-# Digits and signs, and the letters in whose place they are written.
+# Digits and signs, and the letters in whose place they are written. The digit 1 stands for both i
+# and l, so it is left as it is and matches either.
 STAND_INS = {
-    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
+    "0": "o", "1": "1", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i",
 }
 
@@ -103,7 +104,9 @@ class Folding:
         return np.delete(points, 1 + np.flatnonzero(is_space[1:] & is_space[:-1]))
 
     def lines(self, texts: Sequence[str]) -> list[str]:
-        return [line.strip() for line in _spelt(self.points(texts)).split("\n")[:-1]]
+        """The folded texts, with the digit 1 read as i."""
+        folded = _spelt(self.points(texts)).replace("1", "i")
+        return [line.strip() for line in folded.split("\n")[:-1]]
 
     def _replace_stand_ins(self, points: np.ndarray) -> None:
         """A digit is a letter if its run of stand-ins touches one, a sign if the run leads to one.
@@ -139,10 +142,9 @@ class Matcher:
             for term, folded in zip(terms, self._folding.lines(list(terms)))
             if folded
         }
-        # The digit 1 folds to i, but is also written for l.
-        misread = {spelling: w for p, w in patterns.items() if w for spelling in _with_i_for_l(p)}
-        for pattern, weight in (misread | patterns).items():
-            self._automaton.add_word(pattern, (len(pattern), weight))
+        for pattern, weight in patterns.items():
+            for spelling in _spellings(pattern):
+                self._automaton.add_word(spelling, (len(spelling), weight))
         self._automaton.make_automaton()
 
     def weigh(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,6 +164,7 @@ class Matcher:
         return words, matches, np.bincount(text, weights, len(texts)).astype(float)
 
 
-def _with_i_for_l(pattern: str) -> list[str]:
-    choices = ("il" if character == "l" else character for character in pattern)
+def _spellings(pattern: str) -> list[str]:
+    """The pattern itself, and with the digit 1 for any of its last six letters i and l."""
+    choices = (f"{character}1" if character in "il" else character for character in pattern)
     return ["".join(spelling) for spelling in islice(product(*choices), _MOST_SPELLINGS)]
