@@ -32,6 +32,13 @@ def test_odd_rows_are_counted_as_the_library_counts_them(spark):
     assert_rows(counted, [(*row, "other", *n) for row, n in zip(rows, library_counts(texts))])
 
 
+def test_characters_of_any_unicode_version_are_counted_as_the_library_counts_them(spark):
+    points = [*range(0x3000), *range(0xA000, 0xAC00), *range(0x10000, 0x12000)]
+    texts = [f"a{character}'s 1{character}'re" for character in map(chr, points)]
+    counted = count_tokens(documents(spark, zip(points, texts)), BYTE_TOKENIZER, keep=["doc_id"])
+    assert_rows(counted, [(point, *count) for point, count in zip(points, library_counts(texts))])
+
+
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     a, b, c = b"abc"
     counter = TokenCounter(list(range(256)), [(b, c, 256), (a, a, 257), (257, a, 258)], [])

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wiretally.llm.tasks import PerWorker, map_column
 from wiretally.llm.vocabularies import read_vocabulary
@@ -19,6 +20,9 @@ from wiretally.llm.words import WHITE_SPACE, WordCache, Words, offsets_of, text_
 # How byte-level tokenizers cut a text into the words inside which they merge.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Unicode has no gaps up to here, so all its versions agree on which characters are letters.
+_LAST_SETTLED = "\u0377"
+
 
 def count_tokens(
     docs: DataFrame,
@@ -31,7 +35,6 @@ def count_tokens(
 
     `tokenizer_path` names a byte-level BPE in the JSON format of the `tokenizers` library, and the
     counts equal that library's: no token is added, and a special string in the text is one token.
-    They can differ only next to letters so new that just one of `regex` and the library knows them.
     Nothing is shuffled.
 
     Null and empty texts count 0. Repeated rows stay repeated, other columns may hold nulls, and
@@ -88,7 +91,7 @@ class TokenCounter:
 
         longest_first = sorted(specials, key=len, reverse=True)
         self._specials = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        self._words = regex.compile(WORD_PATTERN)
+        self._pattern, self._cutter = regex.compile(WORD_PATTERN), ByteLevel(add_prefix_space=False)
         self._word_ends = _sure_word_ends(specials)
         self._cache = WordCache(self._count_stretch)
 
@@ -100,10 +103,16 @@ class TokenCounter:
         parts = self._specials.split(stretch.decode(errors="replace"))
         tokens = len(parts) - 1
         for part in parts:
-            for word in map(str.encode, self._words.findall(part)):
+            for word in map(str.encode, self._words(part)):
                 tokens += len(word) - self.count_merges(word)
         return (tokens,)
 
+    def _words(self, text: str) -> list[str]:
+        """Only the tokenizer's slower cutter knows which newer characters it takes for letters."""
+        if text.isascii() or max(text) <= _LAST_SETTLED:
+            return self._pattern.findall(text)
+        return [text[start:end] for _, (start, end) in self._cutter.pre_tokenize_str(text)]
+
     def count_merges(self, word: bytes) -> int:
         """How often two neighbouring symbols of the word merge: lowest rank first, then leftmost.
 
