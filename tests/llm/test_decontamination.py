@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tests.llm.made_up import documents, prose, words
 from tests.support.compare import assert_rows, stored_rows
+from wiretally.llm import decontamination
 from wiretally.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from wiretally.llm.queries import contamination_flags
 from wiretally.session import small_table
@@ -67,6 +68,30 @@ def test_only_leaking_rows_go_even_without_any_broadcast(spark, as_if_large):
     assert_rows(drop_contaminated(docs, benchmark(spark)), [(*r, "key", "window") for r in clean])
 
 
+def test_a_stock_phrase_counts_but_pairs_no_document_with_every_item(spark, monkeypatch):
+    phrase, paired = prose(12, "instruction"), []
+    passages = decontamination._consistent_passages
+
+    def watched(hits):
+        paired.extend(map(tuple, hits.select("key.id", "item.id").distinct().collect()))
+        return passages(hits)
+
+    monkeypatch.setattr(decontamination, "_consistent_passages", watched)
+    items = [(at, f"{phrase} {prose(28, at)}") for at in range(30)]
+    rows = [(at, f"{phrase} unrelated {prose(20, at)}") for at in range(100, 140)]
+    rows += [(1, items[1][1]), (2, f"{prose(8, 2)} and then {phrase}"), (3, prose(8, 3))] * 2
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert_rows(leaks, [(1, 1, 40, 1.0, False), (2, 2, 20, 0.5, False)])
+    assert sorted(paired) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_a_variant_leaks_all_the_items_that_share_its_template(spark):
+    items = [(at, QUESTION.format("Ada", "Ben", at, 99, "km", "Ada", 98)) for at in range(12)]
+    docs = documents(spark, [(1, QUESTION.format("Cy", "Di", 40, 90, "miles", "Cy", 20))])
+    expected = [(1, item_id, 28, 1.0, True) for item_id, _ in items]
+    assert_rows(find_leaks(docs, benchmark(spark, items)), expected)
+
+
 def test_empty_tables_leak_nothing(spark):
     assert find_leaks(documents(spark, []), benchmark(spark)).collect() == []
     flags = flag_contaminated(documents(spark, [(1, ORIGINAL)] * 2), benchmark(spark, []))

@@ -2,6 +2,10 @@
 
 Both sides are cut into windows by `templates`, and hash-joined on them. A Bloom filter of bounded
 size keeps the corpus's other windows out of that join, so the benchmark may have any size.
+
+Many items may share a stock phrase, such as an instruction, that is common in the corpus too. Where
+such phrases cover too little of an item to leak it, they are compared only for the documents that
+match it elsewhere. That changes no result, and spares pairing all those documents with all items.
 """
 
 from __future__ import annotations
@@ -17,10 +21,14 @@ from wiretally.llm.tasks import PerWorker, document_key, map_column, named, unus
 from wiretally.llm.templates import FILTER_PROBES, FIXED, NAME, WINDOWS, Canonicaliser
 from wiretally.llm.words import strings
 from wiretally.operators.joins import Lookup, lookup_join
+from wiretally.session import checkpoint
 
 # The Bloom filter has between 2**17 and 2**21 words, which is 1 to 16 MB.
 _FILTER_BITS = (17, 21)
 
+# A window is a stock phrase if more items than this share it.
+STOCK_ITEMS = 8
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -39,6 +47,10 @@ class LeakRule:
         if not 1 <= self.min_fixed_words <= self.window_words:
             raise ValueError("min_fixed_words must lie between 1 and window_words")
 
+    def is_met(self, covered_words: Column, item_words: Column) -> Column:
+        is_long = covered_words >= self.enough_words
+        return is_long | (covered_words / item_words >= self.min_coverage)
+
 
 def find_leaks(
     docs: DataFrame,
@@ -125,7 +137,7 @@ def _leaks(
         WINDOWS,
         ["key"],
     ).select("key", F.inline("windows"))
-    hits = lookup_join(windows.drop("first", "last", "kinds"), items, "window")
+    hits = _hits(windows.drop("first", "last", "kinds"), items, rule)
 
     covered = F.count_distinct("word")
     return (
@@ -133,10 +145,8 @@ def _leaks(
         .withColumn("word", F.explode("words"))
         .groupBy("key", "item", "item_words")
         .agg(covered.alias("covered_words"), F.max("changed").alias("reparameterised"))
+        .where(rule.is_met(F.col("covered_words"), F.col("item_words")))
         .withColumn("coverage", F.col("covered_words") / F.col("item_words"))
-        .where(
-            (F.col("coverage") >= rule.min_coverage) | (F.col("covered_words") >= rule.enough_words)
-        )
         .selectExpr("key", "item.id AS item_id", "covered_words", "coverage", "reparameterised")
     )
 
@@ -156,6 +166,35 @@ def _item_windows(benchmark: DataFrame, cutter: PerWorker[Canonicaliser]) -> Loo
     )
 
 
+def _hits(windows: DataFrame, items: Lookup, rule: LeakRule) -> DataFrame:
+    """The equal windows of each document and each item that it may leak."""
+    stock = _stock_windows(items, rule)
+    if not stock.size:
+        return lookup_join(windows, items, "window")
+    windows = checkpoint(windows)
+    telling = items.rows.join(stock.rows, ["item", "window"], "left_anti")
+    hits = lookup_join(windows, telling, "window")
+    wanted = lookup_join(hits.select("key", "item").distinct(), stock, "item")
+    return hits.unionByName(wanted.join(windows.distinct(), ["key", "window"]))
+
+
+def _stock_windows(items: Lookup, rule: LeakRule) -> Lookup:
+    """The stock phrases of those items that all their stock phrases together would not leak."""
+    shared = (
+        items.rows.groupBy("window")
+        .agg(F.count_distinct("item").alias("items"))
+        .where(F.col("items") > STOCK_ITEMS)
+    )
+    stock = lookup_join(items.rows, shared, "window", "left_semi")
+    safe = (
+        stock.withColumn("word", F.explode(F.sequence("first", "last")))
+        .groupBy("item", "item_words")
+        .agg(F.count_distinct("word").alias("stock_words"))
+        .where(~rule.is_met(F.col("stock_words"), F.col("item_words")))
+    )
+    return Lookup.measure(stock.join(safe, "item", "left_semi"))
+
+
 def _bloom_filter(items: Lookup) -> np.ndarray:
     """A window's high bits pick a word of the filter, and its low bits the bits set there."""
     bits = int(np.clip((8 * items.totals["windows"]).bit_length(), *_FILTER_BITS))
