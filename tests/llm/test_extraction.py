@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.made_up import prose
 from tests.support.compare import assert_rows, stored_rows
-from wiretally.llm.extraction import Costs, extract_main_text, main_blocks
+from wiretally.llm.extraction import Costs, extract_main_text, learn_costs, main_blocks
 from wiretally.llm.html_blocks import Page
 from wiretally.llm.mincut import cheapest_labelling
 from wiretally.llm.queries import page_texts
@@ -79,6 +79,29 @@ def test_neighbours_keep_a_block_that_the_classifier_would_drop():
     assert "the source" not in main_blocks(page, Costs(adjacent=0, sibling=0))
 
 
+def reading_list(seed: int) -> tuple[str, str]:
+    """A page whose article ends in a list of links, and that article."""
+    links = [prose(3 + at, (seed, at)) for at in range(3 + seed % 4)]
+    items = "".join(f"<li><a href=/more>{link}</a>" for link in links)
+    page = LAYOUTS[0].format(**PARTS | {"body": f"{PARTS['body']}<ul>{items}</ul>"})
+    return page, "\n".join([TITLE, *PARAGRAPHS, *links])
+
+
+def test_learnt_costs_find_held_out_articles_that_the_built_in_ones_cut(spark):
+    examples = [*map(reading_list, range(20)), (None, "x"), ("", ""), (PARTS["body"], None)]
+    costs = learn_costs(small_table(spark, examples * 2, "html string, article string"))
+    held_out = [reading_list(seed) for seed in range(20, 30)]
+    pages = small_table(spark, held_out, "html string, blocks string")
+    assert_rows(extract_main_text(pages, costs).select("html", "text"), held_out)
+    assert extract_main_text(pages).where("text = blocks").isEmpty()
+    assert costs.weights.is_stock_label == Costs().weights.is_stock_label
+
+
+def test_without_examples_the_costs_stay(spark):
+    pages = small_table(spark, [(None, "x", 1)], "html string, article string, page int")
+    assert learn_costs(pages) == learn_costs(pages.limit(0)) == Costs()
+
+
 def test_the_cut_is_the_smallest_of_the_best_labellings():
     draw = random.Random(1)
     for _ in range(300):

@@ -9,22 +9,29 @@ the menus goes.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import mul
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wiretally.llm.html_blocks import Element, Page
 from wiretally.llm.mincut import cheapest_labelling
 from wiretally.llm.page_features import Features, block_features
-from wiretally.llm.tasks import map_column
+from wiretally.llm.tasks import map_column, named
 from wiretally.llm.words import strings
 
 # Capacities are whole numbers, in this many parts of one unit of log odds.
 _PRECISION = 100
 _FAR_APART = 8
 
+# For learning, features are rounded to this many steps. Two of them are fractions and eight flags,
+# so that any number of labelled blocks folds into at most 21 * 21 * 2**9 rows.
+_FEATURE_STEPS = 20
+_MOST_NEWTON_STEPS = 100
+
 
 @dataclass(frozen=True)
 class Costs:
@@ -72,7 +79,7 @@ def extract_main_text(
     """
 
     def compute(column: pa.Array) -> tuple[list[str], list[int], list[int]]:
-        read = [Page(html.removeprefix("\N{BYTE ORDER MARK}")) for html in strings(column)]
+        read = _read_pages(column)
         articles = [main_blocks(page, costs) for page in read]
         texts = ["\n".join(article) for article in articles]
         return texts, [len(page.blocks) for page in read], list(map(len, articles))
@@ -81,6 +88,42 @@ def extract_main_text(
     return map_column(pages, html_column, compute, added, keep)
 
 
+def learn_costs(
+    pages: DataFrame,
+    base: Costs = Costs(),
+    *,
+    pull: float = 0.1,
+    html_column: str = "html",
+    article_column: str = "article",
+) -> Costs:
+    """`base`, with its classifier fitted to all pages whose `article` is known.
+
+    A block is content if it is a line of its page's article, white space aside. The weights are
+    those of a logistic regression that `pull` draws towards the base's, so that a feature which the
+    examples never show keeps its weight.
+
+    Rows with null HTML or a null article are ignored, while an empty article says that the page has
+    no content. Repeated rows all count, other columns are ignored, and an empty table gives `base`.
+    """
+    if pull <= 0:
+        raise ValueError("pull must be positive")
+
+    def compute(column: pa.Array) -> list[list]:
+        html, articles = column.flatten()
+        return [list(map(_labelled_blocks, _read_pages(html), strings(articles)))]
+
+    html, article = named(html_column).alias("html"), named(article_column).alias("article")
+    known = pages.select(F.struct(html, article).alias("page")).where("page.article IS NOT NULL")
+    added = "blocks array<struct<steps: array<tinyint>, is_content: boolean>>"
+    blocks = map_column(known, "page", compute, added, keep=[]).select(F.inline("blocks"))
+    kinds = sorted(blocks.groupBy("steps", "is_content").count().collect())
+    if not kinds:
+        return base
+    steps, is_content, counts = (np.array(values, float) for values in zip(*kinds))
+    weights = _regress(steps / _FEATURE_STEPS, is_content, counts, np.array(base.weights), pull)
+    return replace(base, weights=Features(*weights.tolist()))
+
+
 def main_blocks(page: Page, costs: Costs = Costs()) -> list[str]:
     """The texts of the blocks on the content side of the cut."""
     log_odds = (sum(map(mul, features, costs.weights)) for features in block_features(page))
@@ -90,6 +133,40 @@ def main_blocks(page: Page, costs: Costs = Costs()) -> list[str]:
     return [block.text for block, is_content in zip(page.blocks, chosen) if is_content]
 
 
+def _read_pages(html: pa.Array) -> list[Page]:
+    return [Page(text.removeprefix("\N{BYTE ORDER MARK}")) for text in strings(html)]
+
+
+def _labelled_blocks(page: Page, article: str) -> list[tuple[list[int], bool]]:
+    lines = {" ".join(line.split()) for line in article.split("\n")}
+    return [
+        ([round(_FEATURE_STEPS * value) for value in features], block.text in lines)
+        for block, features in zip(page.blocks, block_features(page))
+    ]
+
+
+def _regress(
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray, pull: float
+) -> np.ndarray:
+    """Newton's method on the penalised log loss. Each step is halved as often as is best."""
+
+    def loss(weights: np.ndarray) -> float:
+        log_odds = features @ weights
+        misfit = counts @ (np.logaddexp(0, log_odds) - labels * log_odds)
+        return misfit + pull * np.sum((weights - prior) ** 2) / 2
+
+    weights = prior
+    for _ in range(_MOST_NEWTON_STEPS):
+        chance = np.exp(-np.logaddexp(0, -features @ weights))
+        slope = features.T @ (counts * (chance - labels)) + pull * (weights - prior)
+        curvature = (features.T * counts * chance * (1 - chance)) @ features
+        step = np.linalg.solve(curvature + pull * np.eye(len(prior)), slope)
+        if np.abs(step).max() < 0.1 / _PRECISION:
+            break
+        weights = min((weights - step / 2**halvings for halvings in range(50)), key=loss)
+    return weights
+
+
 def _smoothness(page: Page, costs: Costs) -> Iterator[tuple[int, int, float]]:
     boxes = [block.element.box for block in page.blocks]
     last_child: dict[Element | None, int] = {}
