@@ -20,6 +20,7 @@ from wiretally.session import small_table
 TITLE, PARAGRAPHS = "The title", [f"{prose(60, 1)}.", "Yes.", f"{prose(45, 2)}.", "The end"]
 PARTS = {
     "title": f"<h1>{TITLE}</h1>",
+    "subtitle": f"<h2>{TITLE}</h2>",
     "body": "".join(f"<p>{text}</p>" for text in PARAGRAPHS),
     "start": "".join(f"<p>{text}" for text in PARAGRAPHS[:2]),
     "rest": "".join(f"<p>{text}" for text in PARAGRAPHS[2:]),
@@ -27,6 +28,7 @@ PARTS = {
     "lines": "<br> <br>".join(PARAGRAPHS),
     "menu": "<ul><li><a href=/>Home</a><li><a href='/a'>About us</a><li><a href=/c>Contact</ul>",
     "talk": f"<p>{prose(40, 3)}.</p>",
+    "rant": f"<p>{prose(400, 4)}.</p>",
     "small": "<p>© 2025 Example. All rights reserved.</p>",
 }
 LAYOUTS = [
@@ -49,6 +51,36 @@ LAYOUTS = [
     "<div role=main>{title}{body}</div><div><article><a href=/n>Next</a><p>A teaser.</article>",
     "<main><div>{title}{body}</div><div><h3>3 Comments</h3><div><b>Al</b>{talk}</div></div></main>",
     "{menu}{title}{body}<div hidden>{talk}</div>{menu}",
+    # The site's name is the h1, or a notice comes before the title.
+    "<div id=top><h1>Site</h1>{menu}</div><div id=content>{subtitle}{body}</div><div>{small}</div>",
+    "<div class=logo><h1>Site</h1></div>{menu}<article>{subtitle}{body}</article>{small}",
+    "<div><p>We use cookies. By going on you accept our privacy policy.</div>{menu}{title}{body}",
+    # What looks like furniture wraps the article.
+    "<div class='content sidebar-right'><div>{subtitle}{body}</div><div class=sidebar>{talk}</div>"
+    "</div><div>{small}</div>",
+    "<div class=layout-sidebar><article>{title}{body}</article><aside>{rant}</aside></div>"
+    "<div class=comments>{rant}{rant}</div><div>{small}</div>",
+    "<article class=comments-open>{title}{body}</article><div id=comments>{rant}</div>{small}",
+    "<form><div>{menu}</div><div>{subtitle}{body}</div></form><div>{small}</div>",
+    "<form>{menu}<article>{title}{body}</article></form><div class=comments>{rant}</div>{small}",
+    "<nav>{menu}<article>{title}{body}</article><footer>{small}</footer>",
+    # Only their structure tells the comments.
+    "<article>{title}{body}<section><article>{talk}</article><article>{rant}</article></section>",
+    "<main><article>{subtitle}{body}</article><div>" + "<article><b>Al</b>{talk}</article>" * 2,
+    "<main><div>{title}{body}</div><div>" + "<div class=y><b>Al</b>{talk}</div>" * 2,
+    "<div>{title}{body}</div><ol>" + "<li><cite>Al says:</cite>{rant}" * 2,
+    # An advert breaks the text off.
+    "<div>{title}<div class=a>{start}</div><div class=ad>{talk}</div><div class=b>{rest}</div>",
+    "<div><div>{title}</div><div>{start}</div><div class=advert>{talk}</div><div>{rest}</div>",
+    # Less usual attributes and names.
+    "<div itemprop=articleBody>{title}{body}</div><div>{rant}{rant}</div>",
+    "<div role=main>{title}{body}</div><div>{rant}{rant}</div>",
+    "<article>{title}{body}<div class=kommentare>{talk}</div><div id=publicidad>{talk}</div>",
+    "<article>{title}{body}<div class=usercomments>{talk}</div><div class=adbox>{talk}</div>",
+    "<article>{title}{start}<div aria-label=Advertisement>{talk}</div>{rest}</article>",
+    # None of this is furniture.
+    "<article>{title}{start}<div class=commentary>{rest}</div></article>",
+    "<article>{title}<article>{start}</article><article>{rest}</article></article>",
 ]
 
 
@@ -73,6 +105,23 @@ def test_markup_becomes_blocks(markup, blocks):
     assert [block.text for block in Page(markup).blocks] == blocks
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_glossary_after_the_lead_is_no_comment_thread(tag):
+    lead, meaning = PARAGRAPHS[0], PARAGRAPHS[2]
+    glossary = f"<li><b>Term</b><p>{meaning}" * 2
+    page = Page(f"<{tag}><header>{PARTS['title']}<p>{lead}</header><ul>{glossary}</ul></{tag}>")
+    assert main_blocks(page) == [TITLE, lead, "Term", meaning, "Term", meaning]
+
+
+def test_any_jumble_of_tags_gives_some_of_its_blocks_in_order():
+    draw = random.Random(2)
+    fragments = re.findall("<[^>]*>", "".join(LAYOUTS)) + [*PARTS.values()] * 9
+    for _ in range(2000):
+        page = Page("".join(draw.choices(fragments, k=draw.randint(0, 30))))
+        blocks = (block.text for block in page.blocks)
+        assert all(text in blocks for text in main_blocks(page))
+
+
 def test_neighbours_keep_a_block_that_the_classifier_would_drop():
     page = Page(f"<article>{PARTS['talk']}<p><a href=/source>the source</a>{PARTS['talk']}")
     assert "the source" in main_blocks(page)
@@ -133,6 +182,8 @@ def test_odd_pages_have_defined_texts(spark):
         None: "",
         "": "",
         PARTS["menu"]: "",
+        "<form><p>Enter your name.</form><footer>{small}</footer>".format(**PARTS): "",
+        "<nav>{menu}</nav><div class=comments>{rant}</div>".format(**PARTS): "",
         "Bare text": "Bare text",
         "<p>".join(many): "\n".join(many),
         "<div><b>" * 10_000 + "Deep.": "Deep.",

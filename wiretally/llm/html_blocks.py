@@ -51,7 +51,11 @@ _HUGE_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """`names` holds its class, id, role and itemprop. It spans the blocks `first` to `stop` - 1."""
+    """An element that spans the blocks `first` to `stop` - 1.
+
+    `names` holds its class, id, role, itemprop and a one-word label. `is_main` says that its tag or
+    attributes declare it the page's main content.
+    """
 
     tag: str
     parent: Element | None
@@ -61,6 +65,7 @@ class Element:
     names: str = ""
     is_silent: bool = False
     is_link: bool = False
+    is_main: bool = False
     box: Element | None = None
 
 
@@ -147,7 +152,7 @@ class Page:
 
         parent = self._current
         element = self._current = Element(tag, parent, parent.depth + 1, len(self.blocks))
-        element.box = element if is_box else parent.box
+        element.box, element.is_main = element if is_box else parent.box, tag == "main"
         element.is_silent, element.is_link = parent.is_silent or tag in SILENT_TAGS, parent.is_link
         if attribute_text:
             _apply_attributes(element, attribute_text)
@@ -184,7 +189,10 @@ class Page:
 def _apply_attributes(element: Element, text: str) -> None:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
     names = filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))
-    element.names = " ".join(names)
+    label = attributes.get("aria-label", "")
+    element.names = " ".join([*names, label] if label.isalpha() else names)
+    element.is_main |= attributes.get("role") == "main"
+    element.is_main |= attributes.get("itemprop") == "articleBody"
     element.is_link |= element.tag == "a" and "href" in attributes
     element.is_silent |= "hidden" in attributes or bool(
         "style" in attributes and _INVISIBLE_STYLE.search(attributes["style"])

@@ -4,30 +4,41 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from wiretally.llm.html_blocks import HEADINGS, Block, Element, Page
 
-# The elements that are furniture by their tag, and the words that mark it in a class, id or role.
-FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
+# The elements that are furniture by their tag, those that are so unless they wrap the article (as a
+# nav does that is never closed), and the words that mark furniture in a class, id or role.
+FURNITURE_TAGS = frozenset("aside dialog footer menu search".split())
+WRAPPING_TAGS = frozenset(["form", "nav"])
 FURNITURE_WORDS = frozenset(
     """
     ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog breadcrumb
     breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer discussion disqus foot footer gdpr login menu menubar modal nav
-    navbar navigation newsletter notice outbrain overlay pager pagination paywall popup promo rail
-    recommended related replies reply respond search share sharing side sidebar signup skip social
-    sponsor sponsored subscribe taboola tags toolbar topbar trending widget
+    copyright dialog disclaimer discussion disqus foot footer gdpr login logo menu menubar modal
+    nav navbar navigation newsletter notice outbrain overlay pager pagination paywall popup promo
+    rail recommended related replies reply respond search share sharing side sidebar signup skip
+    social sponsor sponsored subscribe taboola tags toolbar topbar trending widget
     """.split()
 )
 
+# The same in other languages, and where it is run together with other words, as in "usercomments".
+_FURNITURE_STEM = re.compile(
+    r"comment(?!ar[yi]|ator)|kommentar|comentario|cookie|sidebar|footer|newsletter"
+    r"|werbung|publicite|publicidad|^ads?(?:banner|box|container|slot|unit|wrap)"
+)
+
 # Words for the top of a page. Inside an article, they mark the place of its title instead.
 HEADER_WORDS = frozenset("banner head header masthead".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# Whole names that an element around the article may bear beside a word for furniture.
+CONTENT_NAMES = ARTICLE_WORDS | {"content", "main", "page"}
+
 # The elements that hold running text, and those that only arrange it within an article.
 PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 LAYOUT_TAGS = PROSE_TAGS | frozenset("dd dl dt figcaption figure li ol ul".split())
@@ -50,12 +61,14 @@ _CLOSING_HEADING = re.compile(
 _MODIFIER = re.compile(r"\S*?(?<![a-zA-Z])(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SENTENCE_ENDS = tuple('.!?…"”»。！？')
-_STOCK_CHARACTERS, _NAME_CHARACTERS = 300, 100
+_STOCK_CHARACTERS, _NAME_CHARACTERS, _AUTHOR_CHARACTERS = 300, 100, 60
 
 # Prose of at least this many characters counts this many times if it stands right beside the h1.
 _TITLED_CHARACTERS, _TITLED_FACTOR = 200, 4
 # At most this many blocks between a headline and its article are taken for the article's lead.
 _LEAD_BLOCKS = 3
+# A block with this share of its characters in links is taken for part of a menu.
+_MENU_LINKS = 0.8
 
 
 class Features(NamedTuple):
@@ -86,12 +99,14 @@ def block_features(page: Page) -> Iterator[Features]:
     for article in articles:
         inside[article.first : article.stop] = [True] * (article.stop - article.first)
     headline = _headline(page.blocks, furniture, articles[0])
+    if headline is not None and not declared:
+        inside[:headline] = [False] * headline
     if headline is not None and articles[0].first - headline <= _LEAD_BLOCKS + 1:
         for at in range(headline + 1, articles[0].first):
             inside[at] = page.blocks[at].element.box.tag in PROSE_TAGS
 
     for at, block in enumerate(page.blocks):
-        brief = block.text.lower() if len(block.text) <= _STOCK_CHARACTERS else ""
+        brief = _if_brief(block)
         yield Features(
             constant=1,
             length=min(math.log2(1 + len(block.text) / 6) / 6, 1),
@@ -107,6 +122,10 @@ def block_features(page: Page) -> Iterator[Features]:
         )
 
 
+def _if_brief(block: Block) -> str:
+    return block.text.lower() if len(block.text) <= _STOCK_CHARACTERS else ""
+
+
 def _furniture_blocks(blocks: Sequence[Block], furniture: set[Element]) -> list[bool]:
     marked, closed_until = [], 0
     for at, block in enumerate(blocks):
@@ -118,11 +137,17 @@ def _furniture_blocks(blocks: Sequence[Block], furniture: set[Element]) -> list[
 
 
 def _headline(blocks: Sequence[Block], furniture: Sequence[bool], article: Element) -> int | None:
-    """The article's first h1, or else the last one before it, or the heading right before it."""
+    """The article's first h1, or else the last one before it, or the heading right before it.
+
+    An h1 names the site instead if a menu parts it from an article with a heading of its own.
+    """
     usable = [at for at in range(article.stop) if not furniture[at]]
     titles = [at for at in usable if blocks[at].element.box.tag == "h1"]
     within = [at for at in titles if at >= article.first]
     before = [at for at in titles if blocks[at].link_share < 1]
+    if before and blocks[article.first].element.box.tag in HEADINGS:
+        if any(block.link_share >= _MENU_LINKS for block in blocks[before[-1] : article.first]):
+            before = []
     adjoining = [at for at in usable if at == article.first - 1]
     adjoining = [at for at in adjoining if blocks[at].element.box.tag in HEADINGS]
     return next(iter(within or before[::-1] or adjoining), None)
@@ -135,54 +160,106 @@ class _Layout:
         self._blocks, self._elements = page.blocks, page.elements
         self._words = {e: _name_words(e.names) for e in page.elements if e.names}
         self._prose = _Sums([block.prose for block in page.blocks])
-        self._titles = _Sums([block.element.box.tag == "h1" for block in page.blocks])
+        tags = [block.element.box.tag for block in page.blocks]
+        self._titles = _Sums([tag == "h1" for tag in tags])
+        self._paragraphs = _Sums([tag == "p" for tag in tags])
+        self._articles = [element for element in page.elements if element.tag == "article"]
+        self._mains = [element for element in page.elements if element.is_main]
 
     def furniture(self) -> set[Element]:
-        """A form or a telling name around the whole article, as many layouts have, is ignored."""
-        around_main = set()
-        element = next((e for e in self._elements if e.tag == "main"), None)
-        while element:
-            around_main.add(element)
-            element = element.parent
+        """A form or a telling name around the whole article, as many layouts have, is ignored.
+
+        Less certain signs of such a wrapper are trusted only if nothing like an article is left.
+        """
         dominant = {e for e in self._elements if self._prose(e) > self._prose.total / 2}
-        furniture = self._marked(ignored=around_main | set(filter(self._titles, dominant)))
-        if all(block.element in furniture or not block.prose for block in self._blocks):
-            return self._marked(ignored={e for e in dominant if e.tag == "form"} | around_main)
-        return furniture
+        wrappers = {*_lineage(next(iter(self._mains), None)), *filter(self._titles, dominant)}
+        posts = {*self._nested_articles(), *self._thread_posts()}
+        furniture = self._marked(posts, wrappers)
 
-    def _marked(self, ignored: set[Element]) -> set[Element]:
-        furniture, in_article = set(), set()
+        left = (block for block in self._blocks if block.prose and block.element not in furniture)
+        left = [block for block in left if not _STOCK_PHRASE.search(_if_brief(block))]
+        has_title = any(block.element.box.tag == "h1" for block in left)
+        if has_title or sum(block.prose for block in left) >= _TITLED_CHARACTERS:
+            return furniture
+        titled = filter(self._titles, self._articles)
+        wrappers.update(_lineage(max(titled, key=self._prose, default=None)))
+        if not left and self._prose.total >= _TITLED_CHARACTERS:
+            named = (e for e in dominant if CONTENT_NAMES.intersection(e.names.split()))
+            wrappers.update(named, (e for e in dominant if e.tag == "form"))
+        return self._marked(posts, wrappers)
+
+    def _marked(self, posts: set[Element], wrappers: set[Element]) -> set[Element]:
+        furniture, in_article = set(posts), set()
         for element in self._elements:
             words = self._words.get(element, frozenset())
-            is_article = element.tag in ("article", "main") or words & ARTICLE_WORDS
+            is_article = element.tag == "article" or element.is_main or words & ARTICLE_WORDS
             if is_article or element.parent in in_article:
                 in_article.add(element)
             on_top = element not in in_article
-            hinted = element.tag == "form" or words & FURNITURE_WORDS
+            hinted = element.tag in WRAPPING_TAGS or words & FURNITURE_WORDS
             hinted = hinted or words & HEADER_WORDS and (on_top or "banner" in words)
+            hinted = hinted or any(map(_FURNITURE_STEM.search, words))
             if (
                 element.parent in furniture
                 or element.tag in FURNITURE_TAGS
                 or (element.tag == "header" and on_top)
-                or (hinted and element not in ignored and element.tag not in HEADINGS)
+                or (hinted and element not in wrappers and element.tag not in HEADINGS)
             ):
                 furniture.add(element)
         return furniture
 
+    def _nested_articles(self) -> Iterator[Element]:
+        """Articles that follow the paragraphs of one around them are comments, or else its body."""
+        nested: dict[Element, list[Element]] = {}
+        outer = None
+        for article in self._articles:
+            if outer and article.first < outer.stop:
+                nested.setdefault(outer, []).append(article)
+            else:
+                outer = article
+        for outer, inner in nested.items():
+            is_body = len(inner) == 1 and self._prose(inner[0]) > self._prose(outer) / 2
+            if self._paragraphs.between(outer.first, inner[0].first) and not is_body:
+                yield from (article for article in inner if not self._titles(article))
+
+    def _thread_posts(self) -> Iterator[Element]:
+        """Siblings of one make after the titled story, that each open with a line like a name."""
+        story_stop = self._story_stop()
+        by_make: defaultdict[tuple, list[Element]] = defaultdict(list)
+        for element in self._elements:
+            if element.first >= story_stop and element.tag in ("article", "div", "li"):
+                by_make[_make(element)].append(element)
+        for posts in by_make.values():
+            if len(posts) > 1 and all(map(self._opens_with_name, posts)):
+                yield from posts
+
+    def _story_stop(self) -> int:
+        """Where the titled article ends, or the first element with a title and more than a lead."""
+        titled = list(filter(self._titles, self._elements))
+        stories = (e for e in titled if self._prose(e) >= _TITLED_CHARACTERS)
+        stop = min((e.stop for e in stories if self._paragraphs(e) > 1), default=len(self._blocks))
+        return max((e.stop for e in titled if e.tag == "article"), default=stop)
+
+    def _opens_with_name(self, element: Element) -> bool:
+        if element.stop - element.first < 2:
+            return False
+        opening = self._blocks[element.first]
+        return len(opening.text) <= _AUTHOR_CHARACTERS and opening.element.box.tag not in PROSE_TAGS
+
     def declared_articles(self, prose: Sequence[float]) -> list[Element]:
         """The outermost elements that the markup calls the article, unless they are teasers."""
         sums = _Sums(prose)
-        for tag in ("article", "main"):
+        for elements in (self._articles, self._mains):
             found: list[Element] = []
-            for element in self._elements:
-                if element.tag == tag and sums(element):
-                    if not found or element.first >= found[-1].stop:
-                        found.append(element)
+            for element in filter(sums, elements):
+                if not found or element.first >= found[-1].stop:
+                    found.append(element)
             titled = [element for element in found if self._titles(element)]
             found = titled or [element for element in found if sums(element) >= sums.total / 10]
             if titled or sum(map(sums, found)) >= sums.total / 3 and found:
-                longest = max(map(sums, found))
-                return [element for element in found if sums(element) >= longest / 4]
+                longest = max(found, key=sums)
+                found = titled or [e for e in found if e is longest or not self._opens_with_name(e)]
+                return [element for element in found if sums(element) >= sums(longest) / 4]
         return []
 
     def likeliest_articles(self, prose: Sequence[float]) -> list[Element]:
@@ -203,9 +280,19 @@ class _Layout:
             if holder.parent:
                 scores[holders[holder.parent]] += characters / 2
         best = max(scores, key=scores.get)
-        make = (best.parent, best.tag, best.names)
-        alike = [e for e in self._elements if (e.parent, e.tag, e.names) == make]
-        return alike if best.names or best.tag == "section" else [best]
+        is_told_apart = best.names or best.tag == "section"
+        parts = [e for e in self._elements if _make(e) == _make(best)] if is_told_apart else [best]
+        if best.depth > 1 and self._titles(best.parent) and not self._titles(best):
+            parts += self._continuations(parts[-1], _Sums(prose), held)
+        return parts
+
+    def _continuations(self, part: Element, sums: _Sums, held: Counter) -> Iterator[Element]:
+        """The siblings in which a text goes on after furniture, such as an advert, broke it off."""
+        for element in self._elements:
+            if element.parent is part.parent and element.first > part.stop:
+                is_next = not sums.between(part.stop, element.first)
+                if is_next and held[element] >= _TITLED_CHARACTERS:
+                    yield (part := element)
 
 
 class _Sums:
@@ -218,6 +305,19 @@ class _Sums:
     def __call__(self, element: Element) -> float:
         return self._running[element.stop] - self._running[element.first]
 
+    def between(self, first: int, stop: int) -> float:
+        return self._running[stop] - self._running[first]
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _make(element: Element) -> tuple:
+    return element.parent, element.tag, element.names
+
 
 def _name_words(names: str) -> frozenset[str]:
     telling = (n for n in names.split() if len(n) <= _NAME_CHARACTERS and not _MODIFIER.match(n))
