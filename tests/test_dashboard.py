@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of, sql_rows, tuples_of
 from tests.support.made_up import log_table, write_tables
@@ -70,6 +71,19 @@ def test_a_refresh_replaces_all_nine_panels(spark, sample_tables, odd_tables, tm
         assert_rows(summary, totals)
 
 
+def test_a_refresh_reads_each_lookup_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda name: reads.add(1) or name).asNondeterministic()
+    lookups = log_table(spark, "dns_log", [{"query": name} for name in "aab"], ts="0")
+    source = {
+        "dns_log": lookups.withColumn("query", counted("query")),
+        "conn_log": log_table(spark, "conn_log", []),
+    }
+    summary = dashboard.dashboard_refresh(spark, source, 0, 1000)
+    assert [row.total for row in summary.where("panel LIKE '%dns%'").collect()] == [3] * 4
+    assert reads.value == 3
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_files_of_a_listing_are_in_order(spark, odd_tables, tmp_path):
     dashboard.connection_listing(spark, odd_tables, output_dir=str(tmp_path))

@@ -26,7 +26,7 @@ from wiretally.functions.times import (
 from wiretally.functions.values import as_count, lenient_sum
 from wiretally.operators.groups import first_per_group
 from wiretally.operators.ordered import with_rank
-from wiretally.session import run_together
+from wiretally.session import checkpoint, run_together
 from wiretally.sources.tables import Source, read_timed
 from wiretally.storage import Store, open_output
 from wiretally.storage.plain import publish_tables
@@ -227,20 +227,21 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish all nine panels in place of the last ones, and return each one's size and total.
 
-    Readers switch to the new panels all at once. The top lists are cut from the fuller panels once
-    those are written, which saves four of ten scans of the logs. With `publish_dir`, other tools
-    find each panel as plain Parquet in the subfolder of its name.
+    Readers switch to the new panels all at once. One scan of the lookups feeds all four DNS panels,
+    and the top hosts are cut from the written pairs, so the logs are scanned four times, not ten.
+    With `publish_dir`, other tools find each panel as plain Parquet in the subfolder of its name.
     """
     store = open_output(spark, output_dir, "dashboard")
-    from_logs = (
-        outgoing_bytes_per_host,
-        connections_per_5s,
-        raw_connections,
-        unique_dns_queries,
-        dns_volume_over_time,
+    series = {
+        job.__name__: job(spark, source, from_ms, to_ms)
+        for job in (outgoing_bytes_per_host, connections_per_5s)
+    }
+    writes = (
+        partial(_write_pair_panels, store, raw_connections(spark, source, from_ms, to_ms)),
+        partial(_write_dns_panels, store, _lookups(spark, source, from_ms, to_ms)),
+        partial(_write_panels, store, series),
     )
-    _write_panels(store, {job.__name__: job(spark, source, from_ms, to_ms) for job in from_logs})
-    _write_panels(store, _top_panels(store, _lookups(spark, source, from_ms, to_ms)))
+    run_together(spark, writes)
     store.commit()
     if publish_dir:
         publish_tables(spark, {panel: store.read(panel) for panel in PANEL_MEASURES}, publish_dir)
@@ -331,15 +332,30 @@ def _busiest_hosts(rows: DataFrame, sent: Column, limit: int) -> DataFrame:
     return hosts.orderBy(F.desc("total_orig_bytes"), "id_orig_h").limit(limit)
 
 
-def _top_panels(store: Store, lookups: DataFrame) -> dict[str, DataFrame]:
-    names, pairs = store.read("unique_dns_queries"), store.read("raw_connections")
-    frequent = _lookups_of_top_names(lookups, names, TOP_NAMES_OVER_TIME)
-    return {
+def _write_pair_panels(store: Store, pairs: DataFrame) -> None:
+    store.replace("raw_connections", pairs)
+    pairs = store.read("raw_connections")
+    tops = {"top_host_pairs": busiest_pairs(pairs), "top_originators": busiest_originators(pairs)}
+    _write_panels(store, tops)
+
+
+def _write_dns_panels(store: Store, lookups: DataFrame) -> None:
+    minutes = checkpoint(name_sightings(lookups, nearest_multiple("ts", 60).alias("time")))
+    count = F.sum("total_count")
+    names = minutes.groupBy("query").agg(
+        count.alias("total_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    frequent = _lookups_of_top_names(minutes, names, TOP_NAMES_OVER_TIME)
+    lines = frequent.selectExpr("time", "query AS metric", "total_count AS value")
+    panels = {
+        "unique_dns_queries": most_requested_first(names),
         "top_dns_queries": top_name_counts(names),
-        "top_dns_queries_over_time": _lookups_per_name(frequent, 60),
-        "top_host_pairs": busiest_pairs(pairs),
-        "top_originators": busiest_originators(pairs),
+        "top_dns_queries_over_time": lines.orderBy("time", "metric"),
+        "dns_volume_over_time": minutes.groupBy("time").agg(count.alias("value")).orderBy("time"),
     }
+    _write_panels(store, panels)
 
 
 def _write_panels(store: Store, panels: Mapping[str, DataFrame]) -> None:
