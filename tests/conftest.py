@@ -6,9 +6,10 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import made_up
+from wiretally.catalog import JOBS
 from wiretally.session import build_session
 
 
@@ -49,6 +50,17 @@ def tables(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def run(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Run a job, by its name, on tables that are given as lists of rows."""
+
+    def run_job(job: str, **tables: list[dict]) -> DataFrame:
+        source = {name: made_up.log_table(spark, name, tables[name]).coalesce(1) for name in tables}
+        return JOBS[job](spark, source)
+
+    return run_job
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""

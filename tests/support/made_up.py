@@ -95,6 +95,11 @@ _SIZES = {"conn_log": 1200, "dns_log": 900, "http_log": 400, "ssl_log": 300, "x5
 _SIZES |= {"ssh_log": 300, "files_log": 40, "software_log": 400}
 
 
+def rows(columns: str, *lines: str, **shared: str) -> list[Row]:
+    """One row for each line of cells between spaces, with the `shared` cells added."""
+    return [shared | dict(zip(columns.split(), line.split(), strict=True)) for line in lines]
+
+
 def log_table(spark: SparkSession, name: str, rows: list[Row], **shared: str) -> DataFrame:
     """A table of `rows`, with the `shared` cells added and all other columns null."""
     schema = SCHEMAS[name]

@@ -2,32 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
-import pytest
-from pyspark.sql import DataFrame
-
 from tests.support.compare import assert_rows, utc
-from tests.support.made_up import log_table
-from wiretally.catalog import JOBS
+from tests.support.made_up import rows
 from wiretally.defaults import FROM_MS
 from wiretally.functions.times import DAY
 
 
-def rows(columns: str, *lines: str, **shared: str) -> list[dict]:
-    return [shared | dict(zip(columns.split(), line.split(), strict=True)) for line in lines]
-
-
-@pytest.fixture
-def run(spark) -> Callable[..., DataFrame]:
-    def run_job(job: str, **tables: list[dict]) -> DataFrame:
-        source = {name: log_table(spark, name, table).coalesce(1) for name, table in tables.items()}
-        return JOBS[job](spark, source)
-
-    return run_job
-
-
 def test_known_hosts_are_local_ends_of_completed_connections(run):
     columns = "ts id_orig_h id_resp_h local_orig local_resp conn_state"
     log = rows(columns, "5 a b T F SF", "86399 a - T T SF", "86400 c a F T SF", "1 d d T T S0")
