@@ -26,8 +26,8 @@ from wiretally.session import checkpoint
 # The Bloom filter has between 2**17 and 2**21 words, which is 1 to 16 MB.
 _FILTER_BITS = (17, 21)
 
-# A window is a stock phrase if more items than this share it.
-STOCK_ITEMS = 8
+# A window is a stock phrase if the benchmark uses it more often than this.
+STOCK_USES = 8
 
 
 @dataclass(frozen=True)
@@ -168,24 +168,20 @@ def _item_windows(benchmark: DataFrame, cutter: PerWorker[Canonicaliser]) -> Loo
 
 def _hits(windows: DataFrame, items: Lookup, rule: LeakRule) -> DataFrame:
     """The equal windows of each document and each item that it may leak."""
-    stock = _stock_windows(items, rule)
-    if not stock.size:
+    uses = items.rows.groupBy("window").count()
+    shared = Lookup.measure(uses.where(F.col("count") > STOCK_USES))
+    if not shared.size:
         return lookup_join(windows, items, "window")
     windows = checkpoint(windows)
+    stock = _too_little_to_leak(lookup_join(items.rows, shared, "window", "left_semi"), rule)
     telling = items.rows.join(stock.rows, ["item", "window"], "left_anti")
     hits = lookup_join(windows, telling, "window")
     wanted = lookup_join(hits.select("key", "item").distinct(), stock, "item")
     return hits.unionByName(wanted.join(windows.distinct(), ["key", "window"]))
 
 
-def _stock_windows(items: Lookup, rule: LeakRule) -> Lookup:
+def _too_little_to_leak(stock: DataFrame, rule: LeakRule) -> Lookup:
     """The stock phrases of those items that all their stock phrases together would not leak."""
-    shared = (
-        items.rows.groupBy("window")
-        .agg(F.count_distinct("item").alias("items"))
-        .where(F.col("items") > STOCK_ITEMS)
-    )
-    stock = lookup_join(items.rows, shared, "window", "left_semi")
     safe = (
         stock.withColumn("word", F.explode(F.sequence("first", "last")))
         .groupBy("item", "item_words")
