@@ -19,6 +19,9 @@ AWKWARD = [
     *("<|endoftext|>", "<|", "<s>", "<0x41>"),
 ]
 
+# Names that the operators and their joins use themselves, and names that need quoting.
+CLASHING = ("key", "row", "window", "is_kept", "count", "_key", "_salt", "_salts", "a.b", "c`d")
+
 
 def words(count: int, seed: object) -> list[str]:
     draw = random.Random(str(seed))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tests.llm.made_up import documents, prose, words
+from tests.llm.made_up import CLASHING, documents, prose, words
 from tests.support.compare import assert_rows, stored_rows
 from wiretally.llm import decontamination
 from wiretally.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
@@ -64,8 +64,10 @@ def test_copies_and_consistent_variants_leak_and_nothing_else(spark):
 def test_only_leaking_rows_go_even_without_any_broadcast(spark, as_if_large):
     clean = [(1, "same id, other text"), (None, "no id"), (2, None), (3, ""), (3, "")]
     leaking = [(None, ORIGINAL), *((at % 9, ORIGINAL) for at in range(20))]
-    docs = documents(spark, clean + leaking, "key", "window")
-    assert_rows(drop_contaminated(docs, benchmark(spark)), [(*r, "key", "window") for r in clean])
+    docs = documents(spark, clean + leaking, *CLASHING)
+    kept = drop_contaminated(docs, benchmark(spark))
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept, [(*row, *CLASHING) for row in clean])
 
 
 def test_a_stock_phrase_counts_but_pairs_no_document_with_every_item(spark, monkeypatch):

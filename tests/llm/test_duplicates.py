@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.made_up import documents, prose, words
+from tests.llm.made_up import CLASHING, documents, prose, words
 from tests.support.compare import assert_rows, sql_rows
 from wiretally.llm import buckets
 from wiretally.llm.duplicates import Similarity, drop_near_duplicates, find_near_duplicates
@@ -106,9 +106,10 @@ def test_odd_rows_have_defined_components(spark):
 
 
 def test_one_row_of_each_group_stays_without_any_broadcast(spark, as_if_large):
-    docs = documents(spark, [*ODD_ROWS, *REPEATED * 6], "key", "is_kept", "count")
-    expected = [(*row, "key", "is_kept", "count") for row, (*_, kept) in ODD_ROWS.items() if kept]
-    assert_rows(drop_near_duplicates(docs), expected)
+    docs = documents(spark, [*ODD_ROWS, *REPEATED * 6], *CLASHING)
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept, [(*row, *CLASHING) for row, (*_, stays) in ODD_ROWS.items() if stays])
 
 
 def test_an_empty_table_gives_an_empty_one(spark):

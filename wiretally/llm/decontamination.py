@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.llm.tasks import PerWorker, document_key, map_column, named, unused_name
+from wiretally.llm.tasks import PerWorker, document_key, keyed_rows, map_column, named
 from wiretally.llm.templates import FILTER_PROBES, FIXED, NAME, WINDOWS, Canonicaliser
 from wiretally.llm.words import strings
 from wiretally.operators.joins import Lookup, lookup_join
@@ -116,10 +116,9 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, unchanged."""
-    key = unused_name(docs, "key")
-    leaking = _leaks(docs, benchmark, rule, id_column, text_column).select(F.col("key").alias(key))
-    keyed = docs.withColumn(key, document_key(id_column, text_column))
-    return lookup_join(keyed, leaking.distinct(), key, "left_anti").drop(key)
+    leaking = _leaks(docs, benchmark, rule, id_column, text_column).select("key").distinct()
+    keyed = keyed_rows(docs, id_column, text_column)
+    return lookup_join(keyed, leaking, "key", "left_anti").select("row.*")
 
 
 def _leaks(

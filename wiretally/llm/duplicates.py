@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wiretally.llm.buckets import link_buckets
 from wiretally.llm.minhash import CirculantMinHash, miss_probability, shingle_sets
-from wiretally.llm.tasks import PerWorker, document_key, map_column, named, unused_name
+from wiretally.llm.tasks import PerWorker, document_key, keyed_rows, map_column, named
 from wiretally.operators.joins import Lookup, lookup_join
 from wiretally.session import checkpoint
 
@@ -81,21 +81,19 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, unchanged. Of repeated rows, one stays."""
-    key, is_kept = unused_name(docs, "key"), unused_name(docs, "is_kept")
     surplus = Lookup.measure(
         _with_leaders(docs, similarity, id_column, text_column)
-        .groupBy(F.col("key").alias(key), (F.col("key") == F.col("leader")).alias(is_kept))
+        .groupBy("key", (F.col("key") == F.col("leader")).alias("is_kept"))
         .count()
-        .where(~F.col(is_kept) | (F.col("count") > 1))
+        .where("NOT is_kept OR count > 1")
         .drop("count"),
-        repeated=F.count_if(is_kept),
+        repeated=F.count_if("is_kept"),
     )
-    keyed = docs.withColumn(key, document_key(id_column, text_column))
-    marked = lookup_join(keyed, surplus, key, "left")
-    kept = marked.where(F.col(is_kept).isNull())
+    marked = lookup_join(keyed_rows(docs, id_column, text_column), surplus, "key", "left")
+    kept = marked.where("is_kept IS NULL")
     if surplus.totals["repeated"]:
-        kept = kept.union(marked.where(is_kept).dropDuplicates([key]))
-    return kept.drop(key, is_kept)
+        kept = kept.union(marked.where("is_kept").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _with_leaders(

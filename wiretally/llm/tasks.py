@@ -105,13 +105,6 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def document_key(id_column: str, text_column: str) -> Column:
     """A key that tells documents apart even if ids are null or repeated. Null ids sort last."""
     return F.struct(
@@ -119,3 +112,8 @@ def document_key(id_column: str, text_column: str) -> Column:
         named(id_column).alias("id"),
         F.xxhash64(named(text_column)).alias("hash"),
     )
+
+
+def keyed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Each document's `key`, and its whole `row` as a struct, in which no name can clash."""
+    return docs.select(document_key(id_column, text_column), F.struct("*")).toDF("key", "row")
