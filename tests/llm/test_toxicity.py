@@ -12,6 +12,7 @@ import pytest
 
 from tests.llm.made_up import documents, prose, words
 from tests.support.compare import assert_rows, rows_of, stored_rows
+from wiretally.llm import toxicity
 from wiretally.llm.lexicon import COMMON_LEXICON, Folding, Lexicon, Matcher
 from wiretally.llm.queries import toxicity_scores
 from wiretally.llm.toxicity import best_threshold, drop_toxic, learn_lexicon, score_toxicity
@@ -90,6 +91,21 @@ def test_stems_are_learnt_but_not_the_words_of_a_much_copied_text(spark):
     assert (matcher.weigh(texts)[2] >= lexicon.threshold).tolist() == [True, False, False]
 
 
+def test_an_id_that_many_texts_share_does_not_swell_the_sample(spark, monkeypatch):
+    sampled, without_copies = [], toxicity._without_copies
+
+    def watched(labelled):
+        sampled.extend(row.text for row in labelled.collect())
+        return without_copies(labelled)
+
+    monkeypatch.setattr(toxicity, "_without_copies", watched)
+    shared, other = [prose(20, at) for at in range(50)], prose(20, "other")
+    docs = documents(spark, [*((1, text) for text in [None, *shared]), (2, other)])
+    labels = small_table(spark, [(1, 0), (2, 0)], "doc_id bigint, toxic int")
+    learn_lexicon(docs, labels, max_examples=2)
+    assert sorted(sampled) == sorted([min(shared), other])
+
+
 def test_the_threshold_lies_in_the_middle_of_the_best_gap():
     density, base = np.array([0, 1.0, 4.0, 9.0]), Lexicon({}, threshold=0.25)
     assert best_threshold(density, np.array([0, 1, 1, 1]), base) == 0.5

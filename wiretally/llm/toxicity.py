@@ -89,8 +89,9 @@ def learn_lexicon(
     toxic texts. Harmless words that begin with a learnt stem become exceptions. The threshold is
     the one that errs least on a quarter of the examples, with terms learnt from the others.
 
-    Labels with a null id or value are ignored, an id with several labels takes the highest, and
-    copies of a text count once. Without examples of both kinds, the result is `base`.
+    Labels with a null id or value are ignored. An id gives one example, with the highest of its
+    labels and the first of its texts in sort order. Copies of a text count once. Without examples
+    of both kinds, the result is `base`.
     """
     sample = (
         labels.select(named(id_column).alias("id"), named(label_column).cast("int").alias("label"))
@@ -101,7 +102,8 @@ def learn_lexicon(
         .limit(max_examples)
     )
     texts = docs.select(named(id_column).alias("id"), named(text_column).alias("text"))
-    examples = _without_copies(texts.join(F.broadcast(sample), "id"))
+    labelled = texts.join(F.broadcast(sample), "id")
+    examples = _without_copies(labelled.groupBy("id", "toxic").agg(F.min("text").alias("text")))
     examples = examples.withColumn("tuning", F.pmod("example", 4) == 0)
     uses, totals = _term_uses(examples)
 
