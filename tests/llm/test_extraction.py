@@ -78,6 +78,9 @@ LAYOUTS = [
     "<article>{title}{body}<div class=kommentare>{talk}</div><div id=publicidad>{talk}</div>",
     "<article>{title}{body}<div class=usercomments>{talk}</div><div class=adbox>{talk}</div>",
     "<article>{title}{start}<div aria-label=Advertisement>{talk}</div>{rest}</article>",
+    # The footer has no markup of its own.
+    "{menu}{title}{body}{small}",
+    "<div>{title}{body}<p>Copyright 2025 Example Ltd.<p>Powered by Example{menu}</div>",
     # None of this is furniture.
     "<article>{title}{start}<div class=commentary>{rest}</div></article>",
     "<article>{title}<article>{start}</article><article>{rest}</article></article>",
@@ -113,6 +116,15 @@ def test_a_glossary_after_the_lead_is_no_comment_thread(tag):
     assert main_blocks(page) == [TITLE, lead, "Term", meaning, "Term", meaning]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    ["{title}{start}<p>© A. Painter{rest}", "<article>{title}{body}<p>© A. Painter</article>"],
+)
+def test_a_credit_within_the_article_is_no_footer(layout):
+    kept = main_blocks(Page(layout.format(**PARTS)))
+    assert sorted(kept) == sorted([TITLE, *PARAGRAPHS, "© A. Painter"])
+
+
 def test_any_jumble_of_tags_gives_some_of_its_blocks_in_order():
     draw = random.Random(2)
     fragments = re.findall("<[^>]*>", "".join(LAYOUTS)) + [*PARTS.values()] * 9

@@ -51,6 +51,7 @@ _STOCK_LABEL = re.compile(
     r"\W*(?:advert(?:isement)?|sponsored(?: content)?|share this(?: \w+)?|read more|back to top"
     r"|skip to (?:main )?content)\W*"
 )
+_COPYRIGHT_LINE = re.compile(r"©|copyright\W*(?:©|\(c\)|\d{4}\b)|\(c\) \d{4}\b")
 # The headings after which the rest of their element is furniture.
 _CLOSING_HEADING = re.compile(
     r"(?:(?:\d+ |reader )?(?:comments|responses)|1 comment|leave a (?:comment|reply)"
@@ -67,6 +68,8 @@ _STOCK_CHARACTERS, _NAME_CHARACTERS, _AUTHOR_CHARACTERS = 300, 100, 60
 _TITLED_CHARACTERS, _TITLED_FACTOR = 200, 4
 # At most this many blocks between a headline and its article are taken for the article's lead.
 _LEAD_BLOCKS = 3
+# At most this many characters of prose follow the copyright line of a page.
+_IMPRINT_CHARACTERS = 40
 # A block with this share of its characters in links is taken for part of a menu.
 _MENU_LINKS = 0.8
 
@@ -104,6 +107,7 @@ def block_features(page: Page) -> Iterator[Features]:
     if headline is not None and articles[0].first - headline <= _LEAD_BLOCKS + 1:
         for at in range(headline + 1, articles[0].first):
             inside[at] = page.blocks[at].element.box.tag in PROSE_TAGS
+    imprint = len(prose) if declared else _imprint_start(page.blocks, prose)
 
     for at, block in enumerate(page.blocks):
         brief = _if_brief(block)
@@ -113,7 +117,7 @@ def block_features(page: Page) -> Iterator[Features]:
             link_share=0 if at == headline else block.link_share,
             ends_sentence=block.text.endswith(_SENTENCE_ENDS),
             in_prose_tag=block.element.box.tag in PROSE_TAGS,
-            in_furniture=furniture[at],
+            in_furniture=furniture[at] or at >= imprint,
             in_article=inside[at],
             outside_declared_article=bool(declared) and not inside[at],
             is_headline=at == headline,
@@ -126,6 +130,19 @@ def _if_brief(block: Block) -> str:
     return block.text.lower() if len(block.text) <= _STOCK_CHARACTERS else ""
 
 
+def _imprint_start(blocks: Sequence[Block], prose: Sequence[float]) -> int:
+    """Where a footer without markup begins: at a copyright line that hardly any prose follows."""
+    start, following = len(blocks), 0.0
+    for at in reversed(range(1, len(blocks))):
+        if following > _IMPRINT_CHARACTERS:
+            break
+        is_heading = blocks[at].element.box.tag in HEADINGS
+        if prose[at] and not is_heading and _COPYRIGHT_LINE.match(_if_brief(blocks[at])):
+            start = at
+        following += prose[at]
+    return start
+
+
 def _furniture_blocks(blocks: Sequence[Block], furniture: set[Element]) -> list[bool]:
     marked, closed_until = [], 0
     for at, block in enumerate(blocks):
