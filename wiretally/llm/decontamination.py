@@ -11,21 +11,17 @@ match it elsewhere. That changes no result, and spares pairing all those documen
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wiretally.llm.bloom import BloomFilter, sparse_join
 from wiretally.llm.tasks import PerWorker, document_key, keyed_rows, map_column, named
-from wiretally.llm.templates import FILTER_PROBES, FIXED, NAME, WINDOWS, Canonicaliser
+from wiretally.llm.templates import FIXED, NAME, WINDOWS, Canonicaliser
 from wiretally.llm.words import strings
 from wiretally.operators.joins import Lookup, lookup_join
 from wiretally.session import checkpoint
 
-# The Bloom filter has between 2**17 and 2**21 words, which is 1 to 16 MB.
-_FILTER_BITS = (17, 21)
-
 # A window is a stock phrase if the benchmark uses it more often than this.
 STOCK_USES = 8
 
@@ -118,7 +114,7 @@ def drop_contaminated(
     """The rows in which `find_leaks` finds nothing, unchanged."""
     leaking = _leaks(docs, benchmark, rule, id_column, text_column).select("key").distinct()
     keyed = keyed_rows(docs, id_column, text_column)
-    return lookup_join(keyed, leaking, "key", "left_anti").select("row.*")
+    return sparse_join(keyed, leaking, "key", "left_anti").select("row.*")
 
 
 def _leaks(
@@ -127,7 +123,8 @@ def _leaks(
     cutter = PerWorker(docs.sparkSession, Canonicaliser, rule.window_words, rule.min_fixed_words)
     items = _item_windows(benchmark, cutter)
     widths = items.totals["widths"] or [rule.window_words]
-    known = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
+    bloom = BloomFilter.of(items.rows, F.col("window"), 8 * items.totals["windows"])
+    known = docs.sparkSession.sparkContext.broadcast(bloom.to_array())
     key = document_key(id_column, text_column)
     windows = map_column(
         docs.select(key.alias("key"), named(text_column).alias("text")),
@@ -190,23 +187,6 @@ def _too_little_to_leak(stock: DataFrame, rule: LeakRule) -> Lookup:
     return Lookup.measure(stock.join(safe, "item", "left_semi"))
 
 
-def _bloom_filter(items: Lookup) -> np.ndarray:
-    """A window's high bits pick a word of the filter, and its low bits the bits set there."""
-    bits = int(np.clip((8 * items.totals["windows"]).bit_length(), *_FILTER_BITS))
-    probes = (
-        F.expr(f"shiftleft(1L, int(shiftright(window, {6 * probe}) & 63))")
-        for probe in range(FILTER_PROBES)
-    )
-    words = (
-        items.rows.groupBy(F.shiftrightunsigned("window", 64 - bits).alias("place"))
-        .agg(F.bit_or(reduce(lambda a, b: a.bitwiseOR(b), probes)).alias("word"))
-        .toArrow()
-    )
-    known = np.zeros(1 << bits, np.int64)
-    known[words["place"].to_numpy()] = words["word"].to_numpy()
-    return known.view(np.uint64)
-
-
 def _consistent_passages(hits: DataFrame) -> DataFrame:
     """The item's `words` that each passage covers, and whether it has `changed` a slot.
 

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wiretally.llm.bloom import sparse_join
 from wiretally.llm.buckets import link_buckets
 from wiretally.llm.minhash import CirculantMinHash, miss_probability, shingle_sets
 from wiretally.llm.tasks import PerWorker, document_key, keyed_rows, map_column, named
@@ -89,7 +90,7 @@ def drop_near_duplicates(
         .drop("count"),
         repeated=F.count_if("is_kept"),
     )
-    marked = lookup_join(keyed_rows(docs, id_column, text_column), surplus, "key", "left")
+    marked = sparse_join(keyed_rows(docs, id_column, text_column), surplus, "key", "left")
     kept = marked.where("is_kept IS NULL")
     if surplus.totals["repeated"]:
         kept = kept.union(marked.where("is_kept").dropDuplicates(["key"]))
@@ -111,7 +112,7 @@ def _with_leaders(
     )
     members = checkpoint(_shared_buckets(nodes))
     candidates = nodes.select("node", "key").join(members.select("node").distinct(), "node")
-    node_texts = lookup_join(texts, candidates, "key").drop("key").dropDuplicates(["node"])
+    node_texts = sparse_join(texts, candidates, "key").drop("key").dropDuplicates(["node"])
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
     labels = link_buckets(members, checkpoint(node_texts), similarity.shingle_words, threshold)
 

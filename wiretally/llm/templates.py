@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from wiretally.llm.bloom import passing
 from wiretally.llm.tasks import lists
 from wiretally.llm.words import DIGIT, SIGN, HashSet, Tokeniser, offsets_of, owners, run_hashes
 
@@ -51,8 +52,6 @@ WINDOWS = (
     "kinds: array<tinyint>, values: array<bigint>>>"
 )
 
-FILTER_PROBES = 3
-
 
 @dataclass(frozen=True)
 class _View:
@@ -92,13 +91,13 @@ class Canonicaliser:
     def known_windows(
         self, texts: Sequence[str], known: np.ndarray, widths: Sequence[int]
     ) -> pa.ListArray:
-        """Each text's windows that pass `known`, a Bloom filter of one 64-bit word per key."""
+        """Each text's windows that pass `known`, the array of a Bloom filter."""
         views = self._views(texts)
         found = []
         for view in views:
             for width in widths:
                 keys = run_hashes(view.symbols, width)
-                at = _passing(keys, known)
+                at = passing(keys, known)
                 found.append(self._describe(views[0], view, width, at, keys[at]))
         return _by_text(found, len(texts))
 
@@ -161,14 +160,6 @@ class Canonicaliser:
         return text, pa.record_batch(fields).to_struct_array()
 
 
-def _passing(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    words = known.take((keys >> 65 - len(known).bit_length()).view(np.int64))
-    at = np.flatnonzero(words != 0)
-    for probe in range(FILTER_PROBES):
-        at = at[words[at] >> (keys[at] >> 6 * probe & 63) & 1 == 1]
-    return at
-
-
 def _by_text(found: Sequence[tuple[np.ndarray, pa.StructArray]], texts: int) -> pa.ListArray:
     text = np.concatenate([owner for owner, _ in found])
     windows = pa.concat_arrays([part for _, part in found]).take(np.argsort(text, kind="stable"))
