@@ -1,6 +1,6 @@
 """From raw documents to training tokens: drop what is toxic, repeated or leaked, then encode.
 
-    spark-submit corpus_pipeline.py TABLES_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py TABLES_DIR OUTPUT_DIR [--resume]
 
 `wiretally.llm.queries` lists the tables. A stage takes a session, the documents that the stage
 before it kept, and the folder of tables. The first three return those rows unchanged or not at all.
@@ -11,6 +11,7 @@ repeated rows one stays. Extra columns pass the filters, whatever their names.
 from __future__ import annotations
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from wiretally.llm.duplicates import drop_near_duplicates
 from wiretally.llm.queries import PIECE_MODEL, corpus_lexicon, read_table, read_texts
 from wiretally.llm.toxicity import drop_toxic
 from wiretally.session import build_session, scratch_folder
+from wiretally.storage.folder import Folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,23 +52,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False
+) -> DataFrame:
     """Run all stages on `documents`, and return the last one's table.
 
     Each stage is written as Parquet to a new subfolder of `output_dir`, and read back for the next.
     By default that is a new folder below `spark.checkpoint.dir`.
+
+    With `resume`, a run over the same tables goes on after the last stage that is complete there.
+    A half-written subfolder is left alone, and its stage gets one that ends in `-retry1` and so on.
     """
-    folder = output_dir or scratch_folder(spark, "corpus")
-    docs = read_texts(spark, sf_dir, "documents")
-    for number, (name, stage) in enumerate(STAGES, start=1):
-        stage(spark, docs, sf_dir).write.parquet(location := f"{folder}/{number}-{name}")
-        docs = spark.read.parquet(location)
-    return docs
+    output = Folder(spark, output_dir or scratch_folder(spark, "corpus"))
+
+    def kept_after(stages: int) -> DataFrame:
+        if not stages:
+            return read_texts(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        subfolder = _usable_name(output, f"{stages}-{name}") if resume else f"{stages}-{name}"
+        location = f"{output.location}/{subfolder}"
+        if not output.exists(subfolder):
+            stage(spark, kept_after(stages - 1), sf_dir).write.parquet(location)
+        elif not resume:
+            raise FileExistsError(f"{location} exists; resume that run, or choose a new folder")
+        return spark.read.parquet(location)
+
+    return kept_after(len(STAGES))
+
+
+def _usable_name(output: Folder, name: str) -> str:
+    """The first of a stage's subfolders that is either complete or not yet begun."""
+    names = (f"{name}-retry{attempt}" if attempt else name for attempt in count())
+    return next(n for n in names if output.exists(f"{n}/_SUCCESS") or not output.exists(n))
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables_dir", help="holds documents, labels and benchmark as Parquet")
     parser.add_argument("output_dir", help="gets one new subfolder for each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that are complete")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables_dir, arguments.output_dir)
+    run(build_session(), arguments.tables_dir, arguments.output_dir, resume=arguments.resume)
