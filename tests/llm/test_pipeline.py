@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.made_up import documents, prose
 from tests.support.compare import assert_rows
@@ -45,3 +47,32 @@ def test_each_stage_drops_its_own_cases_from_what_the_last_one_kept(spark, tmp_p
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
+
+
+def test_a_failed_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    tables = write_tables(spark, tmp_path, [(doc_id, "text") for doc_id in range(4)])
+    output, begun = tmp_path / "stages", []
+    torn = output / "2-second" / "part-0.parquet"
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            begun.append(doc_id)
+            if begun == [1, 2]:
+                torn.parent.mkdir()
+                torn.write_bytes(b"PAR1")  # A made-up remnant of a write that was cut off.
+                raise ConnectionError("the cluster is gone")
+            return docs.where(docs.doc_id != doc_id)
+
+        return stage
+
+    stages = [("first", dropping(1)), ("second", dropping(2)), ("third", dropping(3))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, tables, str(output))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, tables, str(output))
+    for _ in range(2):
+        kept = corpus_pipeline.run(spark, tables, str(output), resume=True)
+        assert_rows(kept, [(0, "text", *EXTRA)])
+    assert begun == [1, 2, 2, 3]
+    assert torn.exists() and (output / "2-second-retry1" / "_SUCCESS").exists()
